@@ -8,12 +8,16 @@ have none, because SQL cannot unpack a gzip file.
 import re
 from collections.abc import Callable
 from importlib.resources import files
+from importlib.resources.abc import Traversable
+
+
+def has_plain_sql(job: Callable) -> bool:
+    return _statement_file(job).is_file()
 
 
 def plain_sql(job: Callable) -> str:
     """The job's statement, preceded by those shared definitions of `sources/sql` that it uses."""
-    package = job.__module__.rpartition(".")[0]
-    statement = (files(package) / "sql" / f"{job.__name__}.sql").read_text()
+    statement = _statement_file(job).read_text()
     shared = sorted((files("skyledger.sources") / "sql").iterdir(), key=str)
     definitions = {file.name.removesuffix(".sql"): file.read_text() for file in shared}
     used = [
@@ -22,3 +26,7 @@ def plain_sql(job: Callable) -> str:
         if re.search(rf"\b{name}\b", statement)
     ]
     return f"WITH {', '.join(used)}\nSELECT * FROM (\n{statement})" if used else statement
+
+
+def _statement_file(job: Callable) -> Traversable:
+    return files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
