@@ -68,7 +68,8 @@ def nearest_candidates(seekers: DataFrame, points: DataFrame, slack: float) -> D
     )
     box = F.col("box")
     # A seeker's rows are the cells that touch the sphere through its nearest sample: a thin shell.
-    nearest_sample = F.min(_distance(F.col("point"), box["point"])).over(Window.partitionBy("id"))
+    per_seeker = Window.partitionBy("id")
+    nearest_sample = F.min(_distance(F.col("point"), box["point"])).over(per_seeker)
     found, side = [], _BLOCK_SIDE
     while True:
         finer = _cells(points, side / _CUTS_PER_SIDE, side)
@@ -81,13 +82,19 @@ def nearest_candidates(seekers: DataFrame, points: DataFrame, slack: float) -> D
             .where(F.col("gap") <= F.col("best"))
             .withColumn("settled", (box["low"] == box["high"]) | F.lit(side <= _FINEST_SIDE))
         )
-        found.append(contenders.where("settled").select("id", box["id"].alias("neighbour_id")))
+        found.append(contenders.where("settled"))
         frontier = contenders.where(~F.col("settled")).select(
             "id", "point", "best", box["cell"].alias("parent")
         )
         if frontier.isEmpty():
-            return reduce(DataFrame.unionByName, found)
+            break
         points = _points_in(points, frontier, side)
+    return (
+        reduce(DataFrame.unionByName, found)
+        .withColumn("best", F.min("best").over(per_seeker))
+        .where(F.col("gap") <= F.col("best"))
+        .select("id", box["id"].alias("neighbour_id"))
+    )
 
 
 def _cell_links(points: DataFrame, cells: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ import gzip
 import random
 
 from tests.support.samples import (
+    CAMERAS,
+    TELESCOPES,
     card,
     file,
     fits,
@@ -134,6 +136,8 @@ def tables(seed=1):
         for number in range(1, 31)
     ]
     return dict(
+        cameras=CAMERAS,
+        telescopes=TELESCOPES,
         frame_catalog=catalog,
         library_files=library,
         landing_files=landing,
