@@ -6,6 +6,7 @@ asked for get decoded.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,7 +39,7 @@ def leading_header(data: Column) -> Column:
 
     def before_end(head: Column) -> Column:
         return let(
-            _card_start(_keyword_fields(head), F.lit(keyword_field("END"))),
+            _first_start(_keyword_index(head), F.lit(keyword_field("END"))),
             lambda end: F.when(end > 0, F.substring(head, 1, end - 1)),
         )
 
@@ -64,8 +65,8 @@ def header_values(header: Column, keywords: Sequence[str]) -> Column:
 
     def values(cards: Column) -> Column:
         starts = let(
-            _keyword_fields(cards),
-            lambda fields: F.transform(wanted, lambda field: _card_start(fields, field)),
+            _keyword_index(cards),
+            lambda index: F.transform(wanted, lambda field: _first_start(index, field)),
         )
         return F.transform(starts, lambda start: F.when(start > 0, _value(cards, start)))
 
@@ -78,33 +79,36 @@ def header_values(header: Column, keywords: Sequence[str]) -> Column:
 def header_cards(header: Column) -> Column:
     """Every card in order, as `pos`, `keyword`, `value` and whether it `is_first` of its keyword."""
 
-    def describe(cards: Column, fields: Column, field: Column, pos: Column) -> Column:
-        return F.struct(
-            pos.alias("pos"),
-            F.rtrim(F.decode(field, "ISO-8859-1")).alias("keyword"),
-            _value(cards, pos * CARD_BYTES + 1).alias("value"),
-            (F.array_position(fields, field) == pos + 1).alias("is_first"),
-        )
+    def describe(cards: Column, index: Column) -> Column:
+        def one_card(start: Column, pos: Column) -> Column:
+            field = F.substring(cards, start, KEYWORD_BYTES)
+            return F.struct(
+                pos.alias("pos"),
+                F.rtrim(F.decode(field, "ISO-8859-1")).alias("keyword"),
+                _value(cards, start).alias("value"),
+                (_first_start(index, field) == start).alias("is_first"),
+            )
 
-    def all_cards(cards: Column) -> Column:
-        return let(
-            _keyword_fields(cards),
-            lambda fields: F.transform(fields, lambda field, i: describe(cards, fields, field, i)),
-        )
+        return F.transform(_card_starts(cards), one_card)
 
-    return let(header, all_cards)
+    return let(header, lambda cards: let(_keyword_index(cards), partial(describe, cards)))
 
 
-def _keyword_fields(data: Column) -> Column:
-    """The keyword field of every whole card."""
+def _card_starts(data: Column) -> Column:
+    """The byte position, from 1, of every whole card."""
     starts = F.sequence(F.lit(1), F.length(data) - (CARD_BYTES - 1), F.lit(CARD_BYTES))
-    fields = F.transform(starts, lambda start: F.substring(data, start, KEYWORD_BYTES))
-    return F.when(F.length(data) >= CARD_BYTES, fields)
+    return F.when(F.length(data) >= CARD_BYTES, starts)
+
+
+def _keyword_index(data: Column) -> Column:
+    """All keyword fields in hex, joined by commas: much faster to search than an array."""
+    fields = F.transform(_card_starts(data), lambda at: F.hex(F.substring(data, at, KEYWORD_BYTES)))
+    return F.array_join(fields, ",")
 
 
-def _card_start(fields: Column, field: Column) -> Column:
-    """Byte position, from 1, of the first card with this keyword field; negative without one."""
-    return F.array_position(fields, field).cast("int") * CARD_BYTES - (CARD_BYTES - 1)
+def _first_start(index: Column, field: Column) -> Column:
+    """The byte position of the first card with this keyword field; negative without one."""
+    return F.find_in_set(F.hex(field), index) * CARD_BYTES - (CARD_BYTES - 1)
 
 
 def _rest_of_card(cards: Column, start: Column, skip: int) -> Column:

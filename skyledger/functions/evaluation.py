@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate `value` once, however often `body` refers to it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    # A fold over nothing hands its start value straight to the finishing function.
+    return F.aggregate(F.array(), value, lambda start, _: start, lambda bound: body(bound))
 
 
 def pinned(value: Column) -> Column:

@@ -4,13 +4,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal whose exponent may be written with D, as Fortran writes doubles.
-_DECIMAL = r"^ *+([+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[EeDd][+-]?\d++)?) *+\z"
+_DECIMAL = r"^ *+[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[EeDd][+-]?\d++)? *+\z"
 
 
 def parse_number(text: Column) -> Column:
     """The finite double that the text spells."""
-    value = F.translate(F.regexp_extract(text, _DECIMAL, 1), "Dd", "EE").try_cast("double")
-    return F.when(F.abs(value) < float("inf"), value)
+    value = F.replace(F.upper(text), F.lit("D"), F.lit("E")).try_cast("double")
+    return F.when(text.rlike(_DECIMAL) & (F.abs(value) < float("inf")), value)
 
 
 def parse_whole_number(text: Column) -> Column:
