@@ -54,8 +54,8 @@ def measure_mosaics(solved: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     panels = _clustered(centres, _MOSAIC_REACH, "mosaic_id").withColumnRenamed("id", "panel_id")
     stretches = checkpointed(sweep(rectangle_spans(_rectangles(frames, panels))))
-    holes = find_holes(stretches).select("grid.id", "ra", "dec", "area")
-    holes = checkpointed(holes.toDF("mosaic_id", "ra_deg", "dec_deg", "area_sq_deg"))
+    holes = checkpointed(find_holes(stretches))
+    holes = holes.toDF("mosaic_id", "ra_deg", "dec_deg", "area_sq_deg")
     return _panel_report(panels, stretches, holes), holes
 
 
@@ -84,11 +84,11 @@ def _middle() -> list[Column]:
 
 
 def _rectangles(frames: DataFrame, panels: DataFrame) -> DataFrame:
-    """The few different outlines of each panel, however many frames it has, on its mosaic's grid."""
+    """Each panel's few different outlines, however many frames it has, with its mosaic's grid."""
     strip_width = F.greatest(
         F.max("usual") / _STRIPS_PER_DIAGONAL, F.max("size") / _MAX_STRIPS_PER_OUTLINE
     )
-    grid = F.struct(F.min("panel_id").alias("id"), *_middle(), strip_width.alias("width"))
+    grid = F.struct(*_middle(), strip_width.alias("width"))
     grids = with_group_totals(panels, ["mosaic_id"], ["panel_id"], grid=grid)
     likeness = [
         *(F.floor(F.log(_SIZE_STEP, side)) for side in ("width", "height")),
@@ -97,10 +97,8 @@ def _rectangles(frames: DataFrame, panels: DataFrame) -> DataFrame:
     shapes = frames.groupBy("panel_id", F.array(*likeness).alias("likeness")).agg(
         *_middle(), *(F.avg(name).alias(name) for name in ("width", "height", "angle"))
     )
-    rectangles = lookup_join(
-        shapes, checkpointed(grids.select("panel_id", "grid")), ["panel_id"], "inner", ["likeness"]
-    )
-    return rectangles.drop("likeness")
+    grids = checkpointed(grids.select("panel_id", "mosaic_id", "grid"))
+    return shapes.drop("likeness").join(grids, "panel_id")
 
 
 def _panel_report(panels: DataFrame, stretches: DataFrame, holes: DataFrame) -> DataFrame:
@@ -112,7 +110,7 @@ def _panel_report(panels: DataFrame, stretches: DataFrame, holes: DataFrame) ->
         area.alias("area_sq_deg"), F.round(F.try_divide(shared, area), 6).alias("overlap_share")
     )
     stretch = square_degrees(F.col("high") - F.col("low"))
-    cover = stretches.groupBy(F.col("grid.id").alias("mosaic_id")).agg(
+    cover = stretches.groupBy("mosaic_id").agg(
         sum_or_zero(F.when(F.col("depth") > 0, stretch)).alias("covered_sq_deg"),
         sum_or_zero(F.when(F.col("depth") > 1, stretch)).alias("overlap_sq_deg"),
     )
@@ -121,12 +119,11 @@ def _panel_report(panels: DataFrame, stretches: DataFrame, holes: DataFrame) ->
     )
     sizes = panels.groupBy("mosaic_id").agg(F.count("*").alias("n_panels"))
     mosaics = sizes.join(cover, "mosaic_id", "left").join(gaps, "mosaic_id", "left")
-    described = panels.join(per_panel, "panel_id", "left").withColumnsRenamed(
-        {"ra": "ra_deg", "dec": "dec_deg"}
-    )
     identity = ["object_name", "mosaic_id", "panel_id", "n_frames", "ra_deg", "dec_deg"]
     return (
-        lookup_join(described, mosaics, ["mosaic_id"], spread_by=["panel_id"])
+        lookup_join(panels, mosaics, ["mosaic_id"], spread_by=["panel_id"])
+        .join(per_panel, "panel_id", "left")
+        .withColumnsRenamed({"ra": "ra_deg", "dec": "dec_deg"})
         .select(*identity, *per_panel.columns[1:], *mosaics.columns[1:])
         .fillna(0)
     )

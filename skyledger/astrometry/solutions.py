@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from skyledger.catalog.selections import light_frames
 from skyledger.functions.numbers import parse_number
 from skyledger.functions.paths import sidecar_name
+from skyledger.operators.skew import lookup_join
 from skyledger.schemas import PLACE
 from skyledger.sources.archive import Archive
 from skyledger.sources.contents import card, is_readable, open_files, with_header_values
 from skyledger.sources.scratch import checkpointed
 
-# Each column of a solution and its sidecar keyword: three angles in degrees, and arcseconds a pixel.
+# A solution's columns and their sidecar keywords: three angles in degrees, and arcseconds a pixel.
 SOLUTION_KEYWORDS = {
     "ra_solved": "RA",
     "dec_solved": "DEC",
@@ -23,7 +24,7 @@ SOLUTION_KEYWORDS = {
 def match_sidecars(catalog: DataFrame, sidecars: DataFrame) -> DataFrame:
     """Every light frame with its solution, or with the `error` that leaves it without one."""
     frames = light_frames(catalog).withColumn("sidecar", sidecar_name(F.col("file_name")))
-    matched = frames.join(_parse_sidecars(sidecars), ["folder", "sidecar"], "left")
+    matched = lookup_join(frames, _parse_sidecars(sidecars), ["sidecar", "folder"])
     error = (
         F.when(F.col("readable").isNull(), "no_sidecar")
         .when(~F.col("readable"), "unreadable")

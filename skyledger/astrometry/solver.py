@@ -13,8 +13,8 @@ from skyledger.functions.paths import path_of, sidecar_name
 from skyledger.operators.skew import lookup_join
 from skyledger.schemas import PLACE
 from skyledger.sources.archive import Archive
-from skyledger.sources.file_access import Volume
-from skyledger.sources.folder_tree import for_each_row, with_fields
+from skyledger.sources.file_access import Volume, stays_below_root
+from skyledger.sources.folder_tree import below, for_each_row, with_fields
 from skyledger.sources.scratch import checkpointed
 
 # Takes an image's path, leaves a sidecar beside it, and returns None or what went wrong.
@@ -46,7 +46,7 @@ def solve_frames(frames: DataFrame, root: str, solver: Solver) -> DataFrame:
     """
 
     def outcome(volume: Volume, image: str, sidecar: str) -> str:
-        if ".." in image.split("/") or not volume.exists(image):
+        if not (stays_below_root(image) and volume.exists(image)):
             return "no_file"
         if volume.exists(sidecar):
             return "already_solved"
@@ -60,8 +60,8 @@ def solve_frames(frames: DataFrame, root: str, solver: Solver) -> DataFrame:
     files = named.select("image", path_of("folder", "sidecar").alias("sidecar_path")).dropna()
     schema = with_fields(files.schema, "outcome string")
     # Images that would share a sidecar go to one task, so two solvers never write the same file.
-    results = checkpointed(for_each_row(files.distinct(), root, solve, schema, ["sidecar_path"]))
-    solved = lookup_join(named, results.drop("sidecar_path"), ["image"])
+    results = for_each_row(below(files.distinct(), root), solve, schema, ["sidecar_path"])
+    solved = lookup_join(named, checkpointed(results.drop("sidecar_path")), ["image"])
     return solved.fillna("no_file", "outcome").drop("image")
 
 
@@ -74,14 +74,15 @@ def solve_library(archive: Archive, root: str, solver: Solver) -> DataFrame:
 def solve_light_frames(
     spark: SparkSession,
     data_dir: str,
-    root: str,
+    command: str,
     work_dir: str | None = None,
-    command: str = "astap -wcs -f {image}",
+    root: str | None = None,
     timeout_seconds: float = 300.0,
 ) -> DataFrame:
     """Run a plate solver on every light frame of a real library that has no sidecar yet.
 
-    The solver must be installed on the executors, with the library mounted below `root`.
+    `command` is the solver's command line, such as `astap -wcs -f {image}`. The program must be
+    installed on the executors, with the library mounted below `root`, by default `data_dir`.
     """
     solver = CommandSolver(command, timeout_seconds)
-    return solve_library(Archive(spark, data_dir, work_dir), root, solver)
+    return solve_library(Archive(spark, data_dir, work_dir), root or data_dir, solver)

@@ -28,7 +28,7 @@ def group_aliases(frames: DataFrame) -> DataFrame:
         return rows.where(value.isNotNull()).select(name, clue.alias("clue"))
 
     contents = evidence(named, "content", F.col("md5sum")).distinct()
-    clues = contents.union(evidence(names, "spelling", plain_spelling(name)))
+    clues = checkpointed(contents.union(evidence(names, "spelling", plain_spelling(name))))
     edges = with_first_holder(clues, "object_name", "clue").drop("clue")
     grouped = checkpointed(with_components(names, "object_name", edges, "group"))
     return with_group_totals(

@@ -9,6 +9,7 @@ from skyledger.functions.times import month_of, time_slot
 from skyledger.operators.skew import first_per_key, lookup_join, with_group_totals
 from skyledger.schemas import PLACE
 from skyledger.sources.archive import Archive
+from skyledger.sources.scratch import checkpointed
 
 # 2^14 registers keep a sketch near 16 kB and its standard error near 0.8%.
 _SKETCH_LOG_SIZE = 14
@@ -47,10 +48,11 @@ def same_content_as(catalog: DataFrame, ids: DataFrame) -> DataFrame:
     Adds whether the row itself was `asked` for, and its content's `first_asked_id`.
     """
     asked = ids.toDF("id").distinct().withColumn("asked", F.lit(True))
-    rows = catalog.where(F.col("md5sum").isNotNull()).join(asked, "id", "left")
-    first_asked = F.min(F.when(F.col("asked"), F.col("id")))
-    grouped = with_group_totals(rows, ["md5sum"], first_asked_id=first_asked)
-    return grouped.where(F.col("first_asked_id").isNotNull()).fillna(False, "asked")
+    asked = checkpointed(catalog.select("id", "md5sum").join(asked, "id"))
+    contents = asked.groupBy("md5sum").agg(F.min("id").alias("first_asked_id"))
+    found = lookup_join(catalog, contents, ["md5sum"], "inner")
+    flagged = found.join(asked.drop("md5sum"), "id", "left").fillna(False, "asked")
+    return flagged.select(*catalog.columns, "asked", "first_asked_id")
 
 
 def content_sketches(catalog: DataFrame) -> DataFrame:
@@ -77,7 +79,9 @@ def estimate_contents(sketches: DataFrame, *by: str) -> DataFrame:
 def mark_duplicates(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Mark for deletion every catalog row that repeats an earlier one's content; delete none."""
     archive = Archive(spark, data_dir, work_dir)
-    stored = archive.save("frame_catalog", with_duplicate_marks(archive.catalog()))
+    marked = with_duplicate_marks(archive.catalog())
+    as_stored = F.col("duplicate").cast("double")
+    stored = archive.save("frame_catalog", marked.withColumn("duplicate", as_stored))
     return stored.select(
         "id",
         "md5sum",

@@ -1,7 +1,5 @@
 """The catalog as CSV files that another database can load."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -11,21 +9,10 @@ from skyledger.functions.times import iso_seconds, parse_obs_timestamp, session_
 from skyledger.schemas import CATALOG, PLACE
 from skyledger.session import shuffle_partitions
 from skyledger.sources.archive import Archive
+from skyledger.sources.csv_text import csv_reader, csv_writer
 
 EXPORT_SCHEMA = StructType([*CATALOG, StructField("session_month", StringType())])
 
-# RFC 4180 quoting. Null is an empty field and empty text is "", as SQL loaders expect.
-_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-
-# Values may hold line breaks, so a reader cannot split a file and files must stay modest.
-_ROWS_PER_FILE = 1_000_000
-
 
 def write_export(catalog: DataFrame, folder: str) -> None:
     """Write the catalog, with whole-second times, into one new subfolder per session month."""
@@ -34,15 +21,11 @@ def write_export(catalog: DataFrame, folder: str) -> None:
     rows = catalog.withColumns({"date_obs": iso_seconds(time), "session_month": month})
     # Ranges of month and id give a busy month many writers and a quiet month one file.
     balanced = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), "session_month", "id")
-    writer = balanced.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE)
-    writer.partitionBy("session_month").csv(folder)
+    csv_writer(balanced).partitionBy("session_month").csv(folder)
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
-    # Spark reads any text that equals its null marker as null, even if quoted. A marker that
-    # cannot occur leaves only the empty, unquoted field to mean null.
-    reader = spark.read.options(**_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex)
-    return reader.schema(EXPORT_SCHEMA).csv(folder, mode="FAILFAST")
+    return csv_reader(spark).schema(EXPORT_SCHEMA).csv(folder)
 
 
 def export_catalog(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

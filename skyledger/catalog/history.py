@@ -64,7 +64,8 @@ def file_location_updates(
 ) -> DataFrame:
     """Show each staged frame's new place beside its place in the backup; also a SQL view.
 
-    Nothing is deduplicated, and places that did not change are shown too.
+    Nothing is deduplicated, and places that did not change are shown too. Both sides come straight
+    from a scan, so Spark itself splits an id that is repeated very often.
     """
     archive = Archive(spark, data_dir, work_dir)
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.membership import narrow_to
 from skyledger.operators.ordering import number_rows
 from skyledger.schemas import PLACE
 
@@ -27,7 +28,7 @@ def clashing_ids(rows: DataFrame, catalog: DataFrame | None = None) -> DataFrame
     """Each id in `rows` that is missing, repeated or already in the catalog, with the `reason`."""
     claims = rows.select("id", F.lit(True).alias("is_new"))
     if catalog is not None:
-        claims = claims.union(catalog.select("id", F.lit(False)))
+        claims = claims.union(narrow_to(catalog, rows, ["id"]).select("id", F.lit(False)))
     n_new, n_all = F.col("n_new"), F.col("n_all")
     reason = (
         F.when(F.col("id").isNull(), "no_id")

@@ -2,40 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from skyledger.catalog.ids import require_unique_ids
 from skyledger.functions.numbers import exact_integer
 from skyledger.functions.times import parse_obs_timestamp
-from skyledger.schemas import CATALOG, ORIGIN, TYPED_FRAME_COLUMNS
+from skyledger.schemas import ORIGIN, TYPED_FRAME_COLUMNS
 from skyledger.sources.archive import Archive
 
-# Column names in catalogs kept with older single-machine tools, and their names here.
-LEGACY_COLUMN_NAMES = {
-    "file": "file_name",
-    "object": "object_name",
-    "obs-date": "date_obs",
-    "ra": "ra_text",
-    "dec": "dec_text",
-    "filter": "filter_name",
-}
-
-
-def from_legacy_columns(rows: DataFrame, schema: StructType = CATALOG) -> DataFrame:
-    """Bring a dumped table with the older column names, or with text for every type, to a schema.
-
-    Values that do not fit their column, and columns that the dump lacks, become null.
-    """
-    renamed = rows.withColumnsRenamed(LEGACY_COLUMN_NAMES)
-    return renamed.select(
-        *(
-            (F.col(column.name) if column.name in renamed.columns else F.lit(None))
-            .try_cast(column.dataType)
-            .alias(column.name)
-            for column in schema
-        )
-    )
-
 
 def typed_catalog(catalog: DataFrame) -> DataFrame:
     """Parse the time and the flags. Text is kept exactly, and an unreviewed flag stays null."""

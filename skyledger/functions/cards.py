@@ -77,7 +77,7 @@ def header_values(header: Column, keywords: Sequence[str]) -> Column:
 
 
 def header_cards(header: Column) -> Column:
-    """Every card in order, as `pos`, `keyword`, `value` and whether it `is_first` of its keyword."""
+    """All cards in order: `pos`, `keyword`, `value` and whether it `is_first` of its keyword."""
 
     def describe(cards: Column, index: Column) -> Column:
         def one_card(start: Column, pos: Column) -> Column:

@@ -8,6 +8,8 @@ from skyledger.functions.times import session_month
 
 LANDING_ROOT = "/landing"
 LIBRARY_ROOT = "/library"
+RESTORE_ROOT = "/restore"
+SIDECAR_ENDING = ".wcs"
 
 # Observers put this anywhere in a file's name to reject the frame.
 BAD_MARK = "BAD_"
@@ -50,7 +52,7 @@ def folder_and_ancestors(folder: Column) -> Column:
 
 def sidecar_name(file_name: Column) -> Column:
     """The name of the `.wcs` file that a plate solver leaves beside an image."""
-    return F.concat(F.regexp_replace(file_name, r"\.[^.]*+\z", ""), F.lit(".wcs"))
+    return F.concat(F.regexp_replace(file_name, r"\.[^.]*+\z", ""), F.lit(SIDECAR_ENDING))
 
 
 def id_prefix() -> Column:

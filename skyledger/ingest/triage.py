@@ -1,16 +1,15 @@
 """Sort arriving images into marked bad, unreadable, already catalogued and new, in that order."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import sum_or_zero
 from skyledger.functions.paths import is_frame_file, is_marked_bad
+from skyledger.operators.membership import narrow_to
 from skyledger.operators.skew import lookup_join
 from skyledger.schemas import PLACE
 from skyledger.sources.archive import Archive
-from skyledger.sources.contents import is_readable, open_files
+from skyledger.sources.contents import is_readable, open_files, without_content
 from skyledger.sources.scratch import checkpointed
 
 VERDICT_COUNTS = ["new_files", "duplicates", "bad_files", "unreadable_files"]
@@ -21,13 +20,11 @@ def split_bad_files(files: DataFrame) -> DataFrame:
     return files.where(is_frame_file()).withColumn("is_bad", is_marked_bad())
 
 
-def screen_files(
-    files: DataFrame, opener: Callable[[DataFrame], DataFrame] = open_files
-) -> DataFrame:
+def screen_files(files: DataFrame) -> DataFrame:
     """All image files with `is_bad`. The others are opened; bad ones are never read."""
     images = split_bad_files(files)
-    unopened = images.where("is_bad").drop("file_bytes")
-    return opener(images.where(~F.col("is_bad"))).unionByName(unopened, allowMissingColumns=True)
+    opened = open_files(images.where(~F.col("is_bad")))
+    return opened.unionByName(without_content(images.where("is_bad")), allowMissingColumns=True)
 
 
 def is_acceptable() -> Column:
@@ -36,41 +33,37 @@ def is_acceptable() -> Column:
 
 
 def with_known(files: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Add whether each file's checksum is `known`: on any catalog row, even a purged one."""
-    matched = lookup_join(files, _known_checksums(catalog), ["md5sum"], spread_by=PLACE)
-    return matched.fillna(False, "known")
-
-
-def new_frames(files: DataFrame, catalog: DataFrame, include_duplicates: bool = False) -> DataFrame:
-    """Drop the files whose content the catalog has. Equal files among the rest are all kept."""
-    marked = with_known(files, catalog)
-    return marked if include_duplicates else marked.where(~F.col("known"))
-
+    """Add whether each file's checksum is `known`: on any catalog row, even a purged one.
 
-def count_verdicts(screened: DataFrame, catalog: DataFrame, *by: str) -> DataFrame:
-    """The `VERDICT_COUNTS` and `total_bytes` of screened files, overall or per group.
-
-    Copies are summed before they meet the catalog, so content sent many times is one row there.
+    The files are read once. The catalog, usually far larger, is thinned out as it is scanned, so
+    only about as many of its checksums are shuffled as there are files.
     """
-    contents = screened.groupBy(*by, "md5sum", "is_bad", "problem").agg(
-        F.count("*").alias("n"), F.sum("size_bytes").alias("size_bytes")
+    files = checkpointed(files)
+    candidates = narrow_to(catalog.select("md5sum"), files, ["md5sum"])
+    known = candidates.distinct().withColumn("known", F.lit(True))
+    return lookup_join(files, known, ["md5sum"], spread_by=PLACE).fillna(False, "known")
+
+
+def new_frames(judged: DataFrame, include_duplicates: bool = False) -> DataFrame:
+    """Of screened files with `known`, those that an ingest accepts. Equal ones are all kept."""
+    acceptable = judged.where(is_acceptable())
+    return acceptable if include_duplicates else acceptable.where(~F.col("known"))
+
+
+def count_verdicts(judged: DataFrame, *by: Column) -> DataFrame:
+    """The `VERDICT_COUNTS` and `total_bytes` of screened files with `known`."""
+    return judged.groupBy(*by).agg(
+        F.count_if(is_acceptable() & ~F.col("known")).alias("new_files"),
+        F.count_if(is_acceptable() & F.col("known")).alias("duplicates"),
+        F.count_if("is_bad").alias("bad_files"),
+        F.count_if(~is_readable()).alias("unreadable_files"),
+        sum_or_zero("size_bytes").alias("total_bytes"),
     )
-    known = F.col("known").isNotNull()
 
-    def files_where(condition: Column) -> Column:
-        return sum_or_zero(F.when(condition, F.col("n")))
 
-    return (
-        contents.join(_known_checksums(catalog), "md5sum", "left")
-        .groupBy(*by)
-        .agg(
-            files_where(is_acceptable() & ~known).alias("new_files"),
-            files_where(is_acceptable() & known).alias("duplicates"),
-            files_where(F.col("is_bad")).alias("bad_files"),
-            files_where(~is_readable()).alias("unreadable_files"),
-            sum_or_zero("size_bytes").alias("total_bytes"),
-        )
-    )
+def judge_files(files: DataFrame, catalog: DataFrame) -> DataFrame:
+    """All image files with what decides their fate: `is_bad`, `problem` and `known`."""
+    return with_known(screen_files(files).drop("header"), catalog)
 
 
 def under_option(counts: DataFrame, *include_duplicates: bool) -> DataFrame:
@@ -87,7 +80,7 @@ def under_option(counts: DataFrame, *include_duplicates: bool) -> DataFrame:
 def ingest_report(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Count what an ingest would accept, skip and purge, with and without duplicates."""
     archive = Archive(spark, data_dir, work_dir)
-    counts = count_verdicts(screen_files(archive.read("landing_files")), archive.catalog())
+    counts = count_verdicts(judge_files(archive.read("landing_files"), archive.catalog()))
     return under_option(counts, False, True)
 
 
@@ -102,10 +95,5 @@ def list_landing_images(
 def list_new_frames(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """List the landing images that an ingest would accept, with their checksums."""
     archive = Archive(spark, data_dir, work_dir)
-    acceptable = screen_files(archive.read("landing_files")).where(is_acceptable())
-    checksums = checkpointed(acceptable.select(*PLACE, "md5sum"))
-    return new_frames(checksums, archive.catalog()).select(*PLACE, "md5sum")
-
-
-def _known_checksums(catalog: DataFrame) -> DataFrame:
-    return catalog.select("md5sum").distinct().withColumn("known", F.lit(True))
+    judged = judge_files(archive.read("landing_files"), archive.catalog())
+    return new_frames(judged).select(*PLACE, "md5sum")

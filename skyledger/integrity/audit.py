@@ -1,17 +1,13 @@
-"""Does each catalog row have its file, with the content it was catalogued with?
-
-A row's file is the one at exactly its folder and name. Files are hashed where they are scanned, so
-only paths and checksums are ever shuffled.
-"""
+"""Does each catalog row have its file, with the content it was catalogued with?"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.catalog.places import is_intact, join_files, with_actual_md5, without_row
 from skyledger.functions.frames import names_where
 from skyledger.functions.paths import is_frame_file
 from skyledger.functions.times import iso_seconds, parse_obs_timestamp
 from skyledger.ingest.metadata import read_frames
-from skyledger.operators.membership import narrow_to
 from skyledger.operators.ordering import rank_in_groups
 from skyledger.schemas import PLACE
 from skyledger.sources.archive import Archive
@@ -21,40 +17,19 @@ from skyledger.sources.scratch import checkpointed
 _COPIED_FROM_HEADER = ("exposure", "filter_name", "focal_length", "frame_type", "object_name")
 
 
-def with_actual_md5(rows: DataFrame, files: DataFrame) -> DataFrame:
-    """Add the `actual_md5` and `size_bytes` of each row's file, null if it has none.
-
-    Only the files that the rows point at are hashed. `rows` is read several times.
-    """
-    hashed = content_checksum(narrow_to(files, rows, PLACE), "actual_md5")
-    return rows.join(hashed.select(*PLACE, "actual_md5", "size_bytes"), PLACE, "left")
-
-
-def is_intact() -> Column:
-    """Whether a row has a checksum and a file that matches it; never null."""
-    return F.coalesce(F.col("actual_md5") == F.col("md5sum"), F.lit(False))
-
-
-def intact_frames(catalog: DataFrame, files: DataFrame) -> DataFrame:
-    """The rows whose file is verified, with its `size_bytes`."""
-    checked = with_actual_md5(catalog.where(F.col("md5sum").isNotNull()), files)
-    return checked.where(F.col("actual_md5") == F.col("md5sum")).drop("actual_md5")
-
-
 def audit(catalog: DataFrame, files: DataFrame) -> DataFrame:
-    """A `status` for every catalog row, and a row of status `orphan` for every image without one."""
+    """A `status` for every catalog row, and an `orphan` row for every image that has none."""
+    hashed = checkpointed(content_checksum(files, "actual_md5").select(*PLACE, "actual_md5"))
     status = (
-        F.when(F.col("id").isNull(), "orphan")
-        .when(F.col("actual_md5").isNull(), "missing")
+        F.when(F.col("actual_md5").isNull(), "missing")
         .when(F.col("md5sum").isNull(), "unhashed")
         .when(is_intact(), "ok")
         .otherwise("corrupt")
     )
-    return (
-        catalog.join(content_checksum(files, "actual_md5"), PLACE, "full")
-        .where(F.col("id").isNotNull() | is_frame_file())
-        .select("id", *PLACE, status.alias("status"), "actual_md5")
-    )
+    rows = join_files(catalog, hashed, "left").withColumn("status", status)
+    orphans = without_row(hashed.where(is_frame_file()), catalog)
+    both = rows.unionByName(orphans.withColumn("status", F.lit("orphan")), allowMissingColumns=True)
+    return both.select("id", *PLACE, "status", "actual_md5")
 
 
 def draw_sample(rows: DataFrame, stratum: str, one_in: int, seed: int) -> DataFrame:
@@ -112,7 +87,7 @@ def header_catalog_drift(
         {name: ~stored[name].eqNullSafe(found[name]) for name in ("date_obs", *_COPIED_FROM_HEADER)}
     )
     return (
-        rows.join(headers.select(*PLACE, described(F.col("obs_ts")).alias("found")), PLACE)
+        join_files(rows, headers.select(*PLACE, described(F.col("obs_ts")).alias("found")))
         .where(drifted != "")
         .select(
             "id",

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.catalog.ids import next_id
+from skyledger.catalog.places import join_files, with_actual_md5, without_row
 from skyledger.catalog.staging import as_staged, as_typed, stage_table, update_catalog
 from skyledger.functions.paths import is_frame_file
 from skyledger.ingest.equipment import with_equipment
 from skyledger.ingest.metadata import HEADER_FIELDS, read_frames
-from skyledger.ingest.triage import new_frames
-from skyledger.integrity.audit import with_actual_md5
+from skyledger.ingest.triage import with_known
 from skyledger.operators.membership import narrow_to
 from skyledger.operators.skew import lookup_join
 from skyledger.schemas import PLACE, TYPED_FRAME_COLUMNS
@@ -40,8 +40,7 @@ def fill_checksums(catalog: DataFrame, files: DataFrame) -> DataFrame:
 
 def orphan_places(catalog: DataFrame, files: DataFrame) -> DataFrame:
     """Where images lie that no catalog row points at; found from names alone."""
-    places = files.where(is_frame_file()).select(*PLACE)
-    return checkpointed(places.join(catalog.select(*PLACE).distinct(), PLACE, "anti"))
+    return checkpointed(without_row(files.where(is_frame_file()).select(*PLACE), catalog))
 
 
 def find_moved_files(catalog: DataFrame, files: DataFrame) -> DataFrame:
@@ -58,8 +57,8 @@ def find_moved_files(catalog: DataFrame, files: DataFrame) -> DataFrame:
             first["file_name"].alias("new_file"),
         )
     )
-    lost = catalog.dropna(subset="md5sum").join(files, PLACE, "anti").select("id", "md5sum")
-    found = lookup_join(checkpointed(lost), candidates, ["md5sum"])
+    lost = join_files(catalog.dropna(subset="md5sum"), files.select(*PLACE), "anti")
+    found = lookup_join(checkpointed(lost.select("id", "md5sum")), candidates, ["md5sum"])
     return found.drop("md5sum").fillna(0, "n_candidates")
 
 
@@ -69,9 +68,9 @@ def find_uncatalogued_frames(catalog: DataFrame, files: DataFrame) -> DataFrame:
     `id` is the number in the file's name if nothing else has or claims it, and otherwise null.
     """
     places = orphan_places(catalog, files)
-    orphans = checkpointed(read_frames(narrow_to(files, places, PLACE)).join(places, PLACE))
+    orphans = with_known(read_frames(narrow_to(files, places, PLACE)).join(places, PLACE), catalog)
     claim = F.regexp_extract("file_name", _CLAIMED_ID, 1).try_cast("long")
-    frames = checkpointed(new_frames(orphans, catalog).withColumn("claim", claim))
+    frames = checkpointed(orphans.where(~F.col("known")).withColumn("claim", claim))
     uncontested = (
         frames.select("claim")
         .union(catalog.select("id"))

@@ -6,6 +6,7 @@ from skyledger.catalog import (
     duplicates,
     export,
     history,
+    importing,
     quality,
     selections,
     staging,
@@ -14,7 +15,7 @@ from skyledger.catalog import (
 from skyledger.ingest import equipment, filing, landing, metadata, prefilter, triage
 from skyledger.integrity import audit, repair
 from skyledger.learning import bad_frames, frame_types
-from skyledger.plans import cleanup, layout, manifests, moves, restore
+from skyledger.plans import cleanup, copying, layout, manifests, moves, restore, sidecars
 from skyledger.reports import calibration, files, processing, rigs, targets, views
 from skyledger.sources import folder_tree
 from skyledger.streaming import arrivals, ingest, library
@@ -37,6 +38,7 @@ JOBS = {
         prefilter.checksum_prefilter,
     ],
     "Catalog": [
+        importing.create_archive,
         typed.load_catalog,
         staging.append_staged_batches,
         staging.merge_staged_edits,
@@ -67,7 +69,10 @@ JOBS = {
         moves.revert_staged_moves,
         cleanup.plan_landing_cleanup,
         cleanup.plan_duplicate_purge,
+        sidecars.plan_sidecar_moves,
+        sidecars.orphan_sidecars,
         manifests.stacking_manifests,
+        copying.copy_planned_files,
     ],
     "Integrity": [
         audit.audit_library,
@@ -88,6 +93,7 @@ JOBS = {
         targets.imaging_runs,
         targets.top_targets_by_month,
         calibration.calibration_summary,
+        calibration.calibration_sets,
         calibration.match_darks,
         calibration.match_flats,
         calibration.calibration_gaps,

@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.catalog.places import join_files
 from skyledger.catalog.selections import light_frames
 from skyledger.functions.numbers import parse_number
 from skyledger.learning.splits import HOLDOUT, TRAIN, has_role, role_of
@@ -29,11 +30,9 @@ def quality_readings(catalog: DataFrame, library: DataFrame) -> DataFrame:
     headers = with_header_values(open_files(library).where(is_readable()), QUALITY_KEYWORDS)
     readings = [F.log(parse_number(card(keyword))).alias(keyword) for keyword in QUALITY_KEYWORDS]
     label = F.when(F.col("bad") == "TRUE", 1.0).when(F.col("bad") == "FALSE", 0.0)
-    return (
-        light_frames(catalog)
-        .join(headers.select(*PLACE, *readings), PLACE)
-        .select("id", label.alias("label"), role_of(label).alias("role"), *QUALITY_KEYWORDS)
-    )
+    lights = join_files(light_frames(catalog), headers.select(*PLACE, *readings))
+    role = role_of(label).alias("role")
+    return lights.select("id", label.alias("label"), role, *QUALITY_KEYWORDS)
 
 
 def fit_bad_score(examples: DataFrame) -> Column:

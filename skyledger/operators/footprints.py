@@ -14,17 +14,18 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.sky import local_axes, position_of
 from skyledger.operators.components import with_components
+from skyledger.session import shuffle_partitions
 from skyledger.sources.scratch import checkpointed
 
-# `grid` is a struct of a mosaic's `id`, the `ra` and `dec` of its middle, and its strips' `width`.
-_STRIP = ["grid", "strip"]
+# Rows also carry their mosaic's `grid`: the `ra` and `dec` of its middle, and the strips' `width`.
+_STRIP = ["mosaic_id", "strip"]
 
 
 def rectangle_spans(rectangles: DataFrame) -> DataFrame:
     """The span, `low` to `high`, that each rectangle of a `panel_id` covers in each strip.
 
-    A rectangle has a `grid`, a centre at `ra` and `dec`, a `width` and `height` in the tangent
-    plane, and the `angle` of its upward axis east of north.
+    A rectangle has a `mosaic_id` and `grid`, a centre at `ra` and `dec`, a `width` and `height` in
+    the tangent plane, and the `angle` of its upward axis east of north.
     """
     # Turning the sky so that the grid's middle is at 0 hours leaves only a tilt to apply.
     tilt = F.radians("grid.dec")
@@ -49,9 +50,10 @@ def rectangle_spans(rectangles: DataFrame) -> DataFrame:
     reach = F.when(radius < from_pole, F.degrees(F.asin(radius / from_pole))).otherwise(180)
     first, last = (F.floor((middle + side * reach) / F.col("grid.width")) for side in (-1, 1))
     crossings = (
-        rectangles.withColumns(tilted)
+        rectangles.repartition(shuffle_partitions(rectangles.sparkSession), "panel_id", "angle")
+        .withColumns(tilted)
         .withColumn("edges", F.transform(F.sequence(F.lit(0), F.lit(3)), edge))
-        .select("grid", "panel_id", "edges", F.explode(F.sequence(first, last)).alias("strip"))
+        .withColumn("strip", F.explode(F.sequence(first, last)))
     )
     lows, highs = [F.lit(-1.0)], [F.lit(1.0)]
     for side in range(4):
@@ -61,7 +63,7 @@ def rectangle_spans(rectangles: DataFrame) -> DataFrame:
         lows.append(F.when(normal[2] >= 0, -crossing))
         highs.append(F.when(normal[2] < 0, crossing))
     return crossings.select(
-        *_STRIP, "panel_id", F.greatest(*lows).alias("low"), F.least(*highs).alias("high")
+        *_STRIP, "grid", "panel_id", F.greatest(*lows).alias("low"), F.least(*highs).alias("high")
     ).where(F.col("low") < F.col("high"))
 
 
@@ -72,9 +74,8 @@ def sweep(spans: DataFrame) -> DataFrame:
     from there, `low`, to the next such place, `high`. `shared_so_far` is the length covered by two
     or more panels below `low`.
     """
-    ends = spans.select(
-        *_STRIP, "panel_id", F.stack(F.lit(2), "low", F.lit(1), "high", F.lit(-1))
-    ).toDF(*_STRIP, "panel_id", "low", "step")
+    both_ends = F.stack(F.lit(2), "low", F.lit(1), "high", F.lit(-1)).alias("low", "step")
+    ends = spans.select(*_STRIP, "grid", "panel_id", both_ends)
     upwards = ["low", F.desc("step"), "panel_id"]
     in_strip = Window.partitionBy(*_STRIP).orderBy(*upwards)
     in_panel = Window.partitionBy(*_STRIP, "panel_id").orderBy(*upwards)
@@ -96,7 +97,7 @@ def square_degrees(length: Column) -> Column:
 
 
 def find_holes(stretches: DataFrame) -> DataFrame:
-    """Each uncovered patch that panels enclose: its `grid`, `ra`, `dec` and `area`.
+    """Each uncovered patch that panels enclose: its `mosaic_id`, `ra`, `dec` and `area`.
 
     Bare stretches of neighbouring strips are chained into patches. A patch is no hole if it leads
     out of the mosaic, or if it lies in one strip only, as the tip of a notch in the rim can.
@@ -104,10 +105,10 @@ def find_holes(stretches: DataFrame) -> DataFrame:
     low, high = F.col("low"), F.col("high")
     gaps = checkpointed(
         stretches.where((F.col("depth") == 0) & (low < high)).select(
-            *_STRIP, "low", "high", F.monotonically_increasing_id().alias("gap")
+            *_STRIP, "grid", "low", "high", F.monotonically_increasing_id().alias("gap")
         )
     )
-    next_door = gaps.select("grid", F.col("strip") - 1, "low", "high", "gap").toDF(
+    next_door = gaps.select("mosaic_id", F.col("strip") - 1, "low", "high", "gap").toDF(
         *_STRIP, "other_low", "other_high", "other"
     )
     touching = gaps.join(next_door, _STRIP).where(
@@ -130,7 +131,7 @@ def find_holes(stretches: DataFrame) -> DataFrame:
     patches = (
         with_components(gaps, "gap", touching.select("gap", "other"), "patch")
         .join(walls, _STRIP, "left")
-        .groupBy("grid", "patch")
+        .groupBy("mosaic_id", "patch", "grid")
         .agg(
             (F.bool_and(walled_in) & (F.count("*") > 1)).alias("is_hole"),
             F.sum(square_degrees(high - low)).alias("area"),
@@ -144,7 +145,7 @@ def find_holes(stretches: DataFrame) -> DataFrame:
             for outwards, east, north in zip(*local_axes(F.col("grid.ra"), F.col("grid.dec")))
         )
     )
-    return patches.where("is_hole").select("grid", ra.alias("ra"), dec.alias("dec"), "area")
+    return patches.where("is_hole").select("mosaic_id", ra.alias("ra"), dec.alias("dec"), "area")
 
 
 def _longitude() -> Column:

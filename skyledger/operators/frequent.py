@@ -12,7 +12,7 @@ from skyledger.sources.scratch import checkpointed
 
 
 def frequent_items(rows: DataFrame, items: Column, share: float, error: float) -> DataFrame:
-    """The fields of each item that at least `share` of the rows hold, with an `estimate` of how many.
+    """Each item that at least `share` of the rows hold, with an `estimate` of how many do.
 
     `items` is an array of distinct structs. As in lossy counting (Manku and Motwani 2002), each
     batch of rows forgets the items that at most `error` of them hold. An estimate is therefore

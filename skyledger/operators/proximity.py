@@ -180,7 +180,7 @@ def _vector(component: Callable[[str], Column]) -> Column:
 
 
 def _length(component: Callable[[str], Column]) -> Column:
-    return F.sqrt(reduce(add, (component(axis) ** 2 for axis in _AXES)))
+    return F.sqrt(reduce(add, (part * part for part in map(component, _AXES))))
 
 
 def _distance(p: Column, q: Column) -> Column:

@@ -1,11 +1,13 @@
-"""Joins that spread a hot key over the whole cluster.
+"""Joins that spread a hot key over many tasks.
 
 Spark splits a skewed join by itself only where both sides come straight from a shuffle, which is
-not so when one of them was just grouped by the same key; and it never splits a window. Here each
-row gets a salt, and the other side is repeated only for the salts that a key really has. A key
-with one row therefore costs one row, and a key with a third of all rows reaches every task.
+not so when one of them was just grouped by the same key; and it never splits a window. Here one
+pass over the keys, with a frequent-items sketch of fixed size, finds those that are too large for
+a task. Their rows are salted, and only their partners on the other side are repeated. The sketch
+decides how the work is spread and nothing else: results are exact whatever it says.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +17,12 @@ from skyledger.session import shuffle_partitions
 
 MAX_BROADCAST_ROWS = 100_000
 
+# A key is cut into pieces of at most a quarter of a task's fair share of the rows.
+_PIECES_PER_TASK = 4
+
+# A key outside the largest thousand holds under 0.1% of the rows, and is joined unsalted.
+_MAX_HOT_KEYS = 1000
+
 _SALT = "_salt"
 
 
@@ -30,9 +38,8 @@ def lookup_join(
     `how` is `left`, `inner`, `semi` or `anti`. `spread_by` names columns that vary within a key.
     `rows` is read twice, so checkpoint it first if it is costly.
     """
-    salted = _salted(rows, spread_by)
-    repeated = salted.select(*keys, _SALT).distinct().join(lookup, list(keys))
-    return salted.join(repeated, [*keys, _SALT], how).drop(_SALT)
+    rows, lookup, keys = _salt_hot_keys(rows, lookup, keys, spread_by)
+    return rows.join(lookup, keys, how).drop(_SALT)
 
 
 def with_group_totals(
@@ -40,15 +47,10 @@ def with_group_totals(
 ) -> DataFrame:
     """Add aggregates of each row's group, as a window over `keys` would. Null is a group value.
 
-    `rows` is read twice, so checkpoint it first if it is costly.
+    `rows` is read three times, so checkpoint it first if it is costly.
     """
-    salted = _salted(rows, spread_by)
-    # A group has at most one salt per shuffle partition, which bounds the collected set.
-    groups = salted.groupBy(*keys).agg(
-        F.collect_set(_SALT).alias(_SALT), *(total.alias(name) for name, total in totals.items())
-    )
-    repeated = groups.withColumn(_SALT, F.explode(_SALT))
-    return join_null_safe(salted, repeated, [*keys, _SALT]).drop(_SALT)
+    groups = rows.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
+    return join_null_safe(*_salt_hot_keys(rows, groups, keys, spread_by)).drop(_SALT)
 
 
 def join_null_safe(
@@ -76,7 +78,27 @@ def broadcast_if_small(lookup: DataFrame, bounded_by: DataFrame | None = None) -
     return F.broadcast(lookup) if counted.count() <= MAX_BROADCAST_ROWS else lookup
 
 
-def _salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-    """The salt is a hash, so a task that is run again gives each row the same one."""
-    ways = shuffle_partitions(rows.sparkSession)
-    return rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), F.lit(ways)))
+def _salt_hot_keys(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides and the keys to join them on, which include a salt if any key is hot."""
+    # Equal keys must hash alike on both sides, and an int does not hash like a bigint.
+    types = dict(rows.dtypes)
+    key_hash = F.xxhash64(*(F.col(key).try_cast(types[key]) for key in keys))
+    hot = _pieces_of_hot_keys(rows, key_hash)
+    if not hot:
+        return rows, lookup, list(keys)
+    pieces = F.map_from_arrays(F.lit(list(hot)).cast("array<long>"), F.lit(list(hot.values())))
+    n_pieces = F.when(key_hash.isin(*hot), pieces[key_hash]).otherwise(1)
+    # The salt is a hash, so a task that is run again gives each row the same one.
+    salted = rows.withColumn(_SALT, F.pmod(F.hash(*spread_by), n_pieces))
+    repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_pieces - 1)))
+    return salted, repeated, [*keys, _SALT]
+
+
+def _pieces_of_hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
+    largest = F.call_function("approx_top_k", key_hash, F.lit(_MAX_HOT_KEYS))
+    n_rows, counts = rows.agg(F.count("*"), largest).first()
+    n_pieces = shuffle_partitions(rows.sparkSession) * _PIECES_PER_TASK
+    piece_size = math.ceil(n_rows / n_pieces)
+    return {key: math.ceil(count / piece_size) for key, count in counts if count > piece_size}

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.catalog.duplicates import all_duplicates
+from skyledger.catalog.places import intact_frames
 from skyledger.functions.paths import (
     LANDING_ROOT,
     folder_and_ancestors,
@@ -11,8 +12,7 @@ from skyledger.functions.paths import (
     path_depth,
     path_of,
 )
-from skyledger.ingest.triage import screen_files, with_known
-from skyledger.integrity.audit import intact_frames
+from skyledger.ingest.triage import judge_files, split_bad_files
 from skyledger.operators.skew import with_group_totals
 from skyledger.schemas import PLACE
 from skyledger.sources.archive import Archive
@@ -27,9 +27,8 @@ def landing_cleanup(
 
     Duplicates, unreadable images and other files stay, and keep every folder above them.
     """
-    images = checkpointed(screen_files(landing).select(*PLACE, "is_bad", "problem", "md5sum"))
     stays = ~is_readable() | F.col("known")
-    fates = with_known(images, catalog).select("folder", stays.alias("stays"))
+    fates = judge_files(landing, catalog).select("folder", stays.alias("stays"))
     others = landing.where(~is_frame_file()).select("folder", F.lit(True))
     emptied = (
         fates.union(others)
@@ -40,7 +39,7 @@ def landing_cleanup(
         .agg(F.bool_or("stays").alias("stays"))
         .where(~F.col("stays"))
     )
-    bad = images.where("is_bad").select(F.lit("delete_file"), path_of())
+    bad = split_bad_files(landing).where("is_bad").select(F.lit("delete_file"), path_of())
     actions = bad.union(emptied.select(F.lit("remove_folder"), "path")).toDF("action", "path")
     return actions.withColumn("depth", path_depth(F.col("path")))
 

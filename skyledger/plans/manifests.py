@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.catalog.duplicates import without_copies
+from skyledger.catalog.places import intact_frames
 from skyledger.catalog.selections import usable_light_frames, with_time
 from skyledger.functions.paths import path_of
-from skyledger.integrity.audit import intact_frames
 from skyledger.operators.ordering import rank_in_groups
 from skyledger.session import shuffle_partitions
 from skyledger.sources.archive import Archive
@@ -23,7 +23,7 @@ _STORED = (
 
 
 def plan_manifests(catalog: DataFrame, library: DataFrame) -> DataFrame:
-    """Each usable, verified light frame once, numbered within its manifest by time, untimed last."""
+    """Each usable, verified light frame once, numbered in its manifest by time, untimed last."""
     named = usable_light_frames(catalog).dropna(subset="object_name")
     frames = with_time(intact_frames(named, library)).select(
         "id", *MANIFEST, "md5sum", "obs_ts", path_of().alias("path")

@@ -14,7 +14,8 @@ SELECT
     batch_id,
     id,
     '/library/' || array_to_string(
-        [if(coalesce(v, '') IN ('', '.', '..'), '_none_', replace(v, '/', '_')) FOR v IN levels], '/'
+        [if(coalesce(v, '') IN ('', '.', '..'), '_none_', replace(v, '/', '_')) FOR v IN levels],
+        '/'
     ) AS folder,
     printf('%06d_', id) || unfiled.file_name AS file_name,
     unfiled.folder AS orig_folder,

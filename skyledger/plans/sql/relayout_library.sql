@@ -14,7 +14,8 @@ WITH placed AS (
 SELECT
     id,
     '/library/' || array_to_string(
-        [if(coalesce(v, '') IN ('', '.', '..'), '_none_', replace(v, '/', '_')) FOR v IN levels], '/'
+        [if(coalesce(v, '') IN ('', '.', '..'), '_none_', replace(v, '/', '_')) FOR v IN levels],
+        '/'
     ) AS folder,
     if(starts_with(orig_file, prefix), orig_file, prefix || orig_file) AS file_name,
     orig_folder,

@@ -3,11 +3,22 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skyledger.catalog.duplicates import without_copies
 from skyledger.catalog.selections import calibration_frames, light_frames, timed_frames, with_time
-from skyledger.functions.frames import BIAS, DARK, FLAT, LIGHT, UNKNOWN, is_rejected, is_type
+from skyledger.functions.frames import (
+    BIAS,
+    DARK,
+    DARK_FLAT,
+    FLAT,
+    LIGHT,
+    UNKNOWN,
+    is_rejected,
+    is_type,
+)
 from skyledger.functions.times import seconds_between
 from skyledger.operators.ordering import with_neighbours
 from skyledger.operators.skew import lookup_join
+from skyledger.operators.spells import group_by_slot, group_by_spell
 from skyledger.sources.archive import Archive
 from skyledger.sources.scratch import checkpointed
 
@@ -32,6 +43,41 @@ def calibration_summary(
     return archive.offer_view("calibration_summary", summary)
 
 
+def calibration_sets(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    pause_hours: int = 6,
+    min_frames: int = 10,
+) -> DataFrame:
+    """Find the series of calibration frames that can each be combined into one master frame.
+
+    A series has one type, camera and size. Darks must also agree in length, and flats in telescope
+    and filter. Copies count once, since they do nothing to average noise out.
+    """
+    catalog = Archive(spark, data_dir, work_dir).catalog()
+    matters = {
+        "exposure": is_type(DARK) | is_type(DARK_FLAT),
+        "telescope": is_type(FLAT),
+        "filter_name": is_type(FLAT),
+    }
+    setup, pause = ["frame_type", "camera", "x", "y", *matters], pause_hours * 3600
+    frames = (
+        matchable_frames(catalog, DARK, BIAS, FLAT, DARK_FLAT)
+        .withColumns({name: F.when(test, F.col(name)) for name, test in matters.items()})
+        .select("id", "md5sum", "obs_ts", *setup)
+    )
+    slots = group_by_slot(without_copies(frames), setup, "obs_ts", pause).agg(
+        F.min("obs_ts").alias("first_at"), F.max("obs_ts").alias("last_at"), F.count("*").alias("n")
+    )
+    series = group_by_spell(slots, setup, pause).agg(
+        F.min("first_at").alias("first_at"),
+        F.max("last_at").alias("last_at"),
+        F.sum("n").alias("n"),
+    )
+    return series.drop("spell").withColumn("enough", F.col("n") >= min_frames)
+
+
 def match_darks(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Give each light frame the dark of the same camera, size and length that is closest in time.
 

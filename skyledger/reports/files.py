@@ -1,4 +1,4 @@
-"""Reports on the files themselves: where they take space, what their headers hold, when they came."""
+"""Reports on the files themselves: the space they take, their headers, and when they came."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,7 +85,7 @@ def frequent_header_values(
 def approx_arrival_delays(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Estimate, per day of arrival, how many hours images take from exposure to the landing folder."""
+    """Estimate, per day of arrival, the hours from exposure to the landing folder."""
     images = wanted_images(Archive(spark, data_dir, work_dir).read("landing_files"))
     hours = seconds_between(F.col("obs_ts"), F.col("modified_at")).cast("double") / 3600
     quantiles = F.percentile_approx(

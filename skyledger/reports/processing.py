@@ -19,7 +19,8 @@ def read_sessions(archive: Archive) -> DataFrame:
 
 def read_links(archive: Archive) -> DataFrame:
     """Each `session_id` and `image_id` that the log pairs, once."""
-    return archive.read("process_log_files").select("session_id", "image_id").distinct()
+    links = archive.read("process_log_files").select("session_id", "image_id")
+    return checkpointed(links.distinct())
 
 
 def links_of_known_sessions(archive: Archive) -> DataFrame:
@@ -67,7 +68,7 @@ def unprocessed_lights(
 def process_session_families(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Group the sessions that share images, directly or through others, to archive them together."""
+    """Group sessions that share images, directly or through others, to archive them together."""
     archive = Archive(spark, data_dir, work_dir)
     links = checkpointed(links_of_known_sessions(archive))
     # An image is counted for the first session that used it, and so once in that session's family.
@@ -80,7 +81,7 @@ def process_session_families(
     sessions = read_sessions(archive).select("session_id").join(own_images, "session_id", "left")
     members = with_components(sessions, "session_id", ties.drop("n_shared"), "family_id")
     families = with_group_totals(
-        members,
+        checkpointed(members),
         ["family_id"],
         ["session_id"],
         n_sessions=F.count("*"),

@@ -1,5 +1,5 @@
 SELECT
-    CAST(3 - grouping(object_name) - grouping(filter_name) - grouping(session_month) AS INT) AS depth,
+    CAST(3 - bit_count(grouping(object_name, filter_name, session_month)) AS INT) AS depth,
     object_name, filter_name, session_month,
     count(*) AS n,
     count(DISTINCT night) AS n_nights,

@@ -9,4 +9,6 @@ SELECT
     (epoch_us(dark.obs_ts) - epoch_us(light.obs_ts)) / 1e6 AS gap_seconds
 FROM (SELECT * FROM frames WHERE frame_type = 'LIGHT') light
 LEFT JOIN (SELECT * FROM frames WHERE frame_type = 'DARK') dark USING (camera, x, y, exposure)
-QUALIFY row_number() OVER (PARTITION BY light.id ORDER BY abs(gap_seconds), dark.obs_ts, dark.id) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY light.id ORDER BY abs(gap_seconds), dark.obs_ts, dark.id
+) = 1

@@ -6,16 +6,31 @@ from functools import cached_property
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skyledger.functions.paths import LANDING_ROOT, LIBRARY_ROOT, RESTORE_ROOT, SIDECAR_ENDING
 from skyledger.schemas import SOURCE_TABLES
+from skyledger.sources.folder_tree import list_files
 from skyledger.sources.scratch import new_folder
+from skyledger.sources.storage import Storage
 from skyledger.sources.tables import Table
 
+# The real folder, and the ending of the names in it, that can stand in for a table of files.
+_TREES = {
+    "landing_files": (LANDING_ROOT, ""),
+    "library_files": (LIBRARY_ROOT, ""),
+    "restore_files": (RESTORE_ROOT, ""),
+    "solver_sidecars": (LIBRARY_ROOT, SIDECAR_ENDING),
+}
+
 
 class Archive:
     """Read-only source tables `<data_dir>/<name>.parquet`, and a work folder for all changes.
 
+    Where a table of files is absent, the real folder `landing`, `library` or `restore` in
+    `data_dir` is read in its place.
+
     A job that changes a source table changes its working copy in `work_dir`, and later jobs given
     the same `work_dir` read that copy. Without `work_dir`, output goes to a new folder under
     `spark.checkpoint.dir`, which makes any job a trial run.
@@ -34,20 +49,27 @@ class Archive:
     def table(self, name: str, schema: StructType | None = None) -> Table:
         """A table in the work folder. It is opened once, so a job sees one version throughout."""
         if name not in self._open_tables:
-            base = self._source_path(name) if name in SOURCE_TABLES else None
+            base = self.source_path(name) if name in SOURCE_TABLES else None
             self._open_tables[name] = Table(
                 self.spark, f"{self.work_dir}/{name}", schema or SOURCE_TABLES.get(name), base
             )
         return self._open_tables[name]
 
     def read(self, name: str) -> DataFrame:
-        if self._given_work_dir or name in self._open_tables or name not in SOURCE_TABLES:
+        """A table as it is now: its working copy if a job has changed it, else its source."""
+        may_have_changed = self._given_work_dir or name in self._open_tables
+        if name not in SOURCE_TABLES or (may_have_changed and self.table(name).version):
             return self.table(name).read()
         return self.source(name)
 
     def source(self, name: str) -> DataFrame:
         """A source table as delivered, without the changes in its working copy."""
-        return self.spark.read.schema(SOURCE_TABLES[name]).parquet(self._source_path(name))
+        table = self.source_path(name)
+        if name not in _TREES or Storage(self.spark, table).exists(table):
+            return self.spark.read.schema(SOURCE_TABLES[name]).parquet(table)
+        folder, ending = _TREES[name]
+        files = list_files(self.spark, self._data_dir, folder)
+        return files.where(F.col("file_name").endswith(ending))
 
     def catalog(self) -> DataFrame:
         return self.read("frame_catalog")
@@ -72,12 +94,19 @@ class Archive:
 
     def stream(self, name: str, files_per_delivery: int | None = None) -> DataFrame:
         """A source table as a stream, to which every new Parquet file is an arrival."""
-        reader = self.spark.readStream.schema(SOURCE_TABLES[name])
-        if files_per_delivery:
-            reader = reader.option("maxFilesPerTrigger", files_per_delivery)
-        # Spark would skip files stamped a week before the newest, and it follows a table that is
-        # a single file only if the path is a pattern.
-        return reader.option("maxFileAge", "36500d").parquet(self._source_path(f"{{{name}}}"))
-
-    def _source_path(self, name: str) -> str:
+        # Spark follows a table that is a single file only if the path is a pattern.
+        pattern = self.source_path(f"{{{name}}}")
+        return follow_parquet(self.spark, pattern, SOURCE_TABLES[name], files_per_delivery)
+
+    def source_path(self, name: str) -> str:
         return f"{self._data_dir}/{name}.parquet"
+
+
+def follow_parquet(
+    spark: SparkSession, path: str, schema: StructType, files_per_delivery: int | None = None
+) -> DataFrame:
+    """Parquet files as a stream, even those stamped long before the newest, which Spark skips."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    if files_per_delivery:
+        reader = reader.option("maxFilesPerTrigger", files_per_delivery)
+    return reader.parquet(path)

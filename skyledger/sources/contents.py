@@ -1,51 +1,41 @@
-"""From file bytes to checksums and headers.
+"""From files to their checksums and headers.
 
-This is the only place that touches `file_bytes`. All of it happens in the task that scans the
-table, so image data never enters a shuffle, a cache or a checkpoint.
+Files come as a table with their `file_bytes`, or as a listing of a real tree with its `root`. This
+is the only place that reads either, and it passes on slim rows, so image data never enters a
+shuffle, a cache or a checkpoint.
 """
 
 import io
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from skyledger.functions import cards
 from skyledger.functions.evaluation import pinned
-from skyledger.sources.file_access import read_header
+from skyledger.schemas import PLACE
+from skyledger.sources.file_access import Volume, checksum, read_header
+from skyledger.sources.folder_tree import for_each_row, with_fields
 
 
 def content_checksum(files: DataFrame, name: str = "md5sum") -> DataFrame:
-    """Swap `file_bytes` for their lower-case hex MD5, taken over the bytes as stored."""
-    return files.withColumn(name, F.md5("file_bytes")).drop("file_bytes")
+    """The files without their content, but with its lower-case hex MD5, taken as it is stored."""
+    if _is_listing(files):
+        return _open_listed(files).drop("header").withColumnRenamed("md5sum", name)
+    return without_content(files.withColumn(name, F.md5("file_bytes")))
 
 
 def open_files(files: DataFrame) -> DataFrame:
-    """Swap `file_bytes` for `md5sum`, `header` and `problem`, which is null for a readable file.
+    """The files without their content, but with `md5sum`, `header` and any `problem` reading it."""
+    opened = _open_listed(files) if _is_listing(files) else _open_stored(files)
+    return opened.withColumn("problem", cards.header_problem(F.col("header")))
 
-    Only gzip files visit Python, because Spark has no function to unpack them.
-    """
-    data = F.col("file_bytes")
-    opened = (
-        files.withColumns(
-            {
-                "md5sum": F.md5(data),
-                "header": F.when(~cards.is_gzip(data), cards.leading_header(data)),
-            }
-        )
-        .withColumn("packed", pinned(F.when(cards.is_gzip(data), data)))
-        .drop("file_bytes")
-    )
-    unpacked = F.arrow_udf(_unpack_headers, BinaryType())("packed")
-    return with_problem(
-        opened.withColumn("header", pinned(F.coalesce("header", unpacked))).drop("packed")
-    )
 
-
-def with_problem(opened: DataFrame) -> DataFrame:
-    return opened.withColumn("problem", cards.header_problem(F.col("header")))
+def without_content(files: DataFrame) -> DataFrame:
+    return files.drop("file_bytes", "root")
 
 
 def is_readable() -> Column:
@@ -54,7 +44,7 @@ def is_readable() -> Column:
 
 def with_header_values(opened: DataFrame, keywords: Sequence[str]) -> DataFrame:
     """Swap `header` for the values of these keywords, to be read with `card`."""
-    values = cards.header_values(F.col("header"), keywords)
+    values = _values_column(opened.sparkSession, tuple(keywords))
     return opened.withColumn("cards", pinned(values)).drop("header")
 
 
@@ -66,10 +56,48 @@ def card(keyword: str) -> Column:
 def unreadable_files(opened: DataFrame) -> DataFrame:
     """The rows of a quarantine table: each file that cannot be read, with the reason."""
     return opened.where(~is_readable()).select(
-        "folder", "file_name", "size_bytes", "md5sum", F.col("problem").alias("reason")
+        *PLACE, "size_bytes", "md5sum", F.col("problem").alias("reason")
     )
 
 
+def _is_listing(files: DataFrame) -> bool:
+    return "file_bytes" not in files.columns
+
+
+def _open_listed(listing: DataFrame) -> DataFrame:
+    def read(volume: Volume, file: dict) -> Iterator[dict]:
+        with volume.open(f"{file['folder']}/{file['file_name']}") as stream:
+            yield file | {"header": read_header(stream), "md5sum": checksum(stream)}
+
+    schema = with_fields(without_content(listing).schema, "md5sum string, header binary")
+    return for_each_row(listing, read, schema, PLACE)
+
+
+def _open_stored(files: DataFrame) -> DataFrame:
+    """Only gzip files visit Python, because Spark has no function to unpack them."""
+    data = F.col("file_bytes")
+    plain_header = F.when(~cards.is_gzip(data), _header_column(files.sparkSession))
+    unpacked_header = F.arrow_udf(_unpack_headers, BinaryType())("packed")
+    return (
+        files.withColumns({"md5sum": F.md5(data), "header": plain_header})
+        .withColumn("packed", pinned(F.when(cards.is_gzip(data), data)))
+        .transform(without_content)
+        .withColumn("header", pinned(F.coalesce("header", unpacked_header)))
+        .drop("packed")
+    )
+
+
+# These two expressions take hundreds of calls into the JVM to build, so a session builds each once.
+@lru_cache
+def _header_column(_session: SparkSession) -> Column:
+    return cards.leading_header(F.col("file_bytes"))
+
+
+@lru_cache
+def _values_column(_session: SparkSession, keywords: tuple[str, ...]) -> Column:
+    return cards.header_values(F.col("header"), keywords)
+
+
 def _unpack_headers(packed: pa.Array) -> pa.Array:
     headers = [data and read_header(io.BytesIO(data)) for data in packed.to_pylist()]
     return pa.array(headers, pa.binary())

@@ -34,7 +34,7 @@ class Volume:
     """Files below `root`: a path that every executor has mounted, or a URI that Arrow can open."""
 
     def __init__(self, root: str):
-        if "://" in root or root.startswith("file:"):
+        if is_uri(root):
             self._files, root = fs.FileSystem.from_uri(root)
         else:
             self._files = fs.LocalFileSystem()
@@ -62,12 +62,18 @@ class Volume:
     def open(self, path: str) -> BinaryIO:
         return self._files.open_input_file(self.locate(path))
 
-    def copy(self, source: str, target: str, md5sum: str) -> str:
+    def copy(self, source: str, target: str, md5sum: str | None = None) -> str:
         """Put a verified copy at `target` and say how that went. Repeating it is harmless.
 
         The bytes go to a hidden draft that is renamed once whole. An existing file is never
-        replaced: it is `present` if it has the right content and `occupied` if not.
+        replaced: it is `present` if it has the right content and `occupied` if not. The right
+        content is that with `md5sum` or, without one, what the source holds.
         """
+        if not (stays_below_root(source) and stays_below_root(target)):
+            return "outside_root"
+        if md5sum is None:
+            with self.open(source) as old:
+                md5sum = checksum(old)
         if self.exists(target):
             with self.open(target) as existing:
                 return "present" if checksum(existing) == md5sum else "occupied"
@@ -83,6 +89,15 @@ class Volume:
         return "copied"
 
 
+def is_uri(root: str) -> bool:
+    return "://" in root or root.startswith("file:")
+
+
+def stays_below_root(path: str) -> bool:
+    """Paths come from hand-edited rows, so they are checked before anything is written by them."""
+    return path.startswith("/") and ".." not in path.split("/")
+
+
 def checksum(stream: BinaryIO, copy_to: BinaryIO | None = None) -> str:
     """Hex MD5 of the whole stream."""
     digest = hashlib.md5(usedforsecurity=False)

@@ -6,9 +6,10 @@ that starts with `_` or `.`, such as `_CALIBRATION_`, and it fails on names that
 
 import errno
 import itertools
+import os
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator
-from functools import reduce
+from functools import cache, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +20,7 @@ from pyspark.sql.types import StructType
 from skyledger.functions.paths import is_frame_file, is_marked_bad
 from skyledger.schemas import FILE_LISTING, PLACE
 from skyledger.session import shuffle_partitions
-from skyledger.sources.contents import with_problem
-from skyledger.sources.file_access import Volume, checksum, read_header
+from skyledger.sources.file_access import Volume, is_uri
 from skyledger.sources.scratch import checkpointed
 
 FileWork = Callable[[Volume, dict], Iterable[dict]]
@@ -38,7 +38,7 @@ _LASTING_ERRORS = {
 
 
 def list_files(spark: SparkSession, root: str, start: str = "") -> DataFrame:
-    """Every file below the folder `start` of `root`, with folders stated without `root`.
+    """Every file below the folder `start` of `root`, which is a column of its own in the result.
 
     A walk lists a fixed number of folders and hands back those it has not reached, to be spread
     over the cluster for the next pass. So no task is stuck with a large subtree.
@@ -46,11 +46,11 @@ def list_files(spark: SparkSession, root: str, start: str = "") -> DataFrame:
     waiting = spark.range(1, numPartitions=1).select(F.lit(start.rstrip("/")).alias("folder"))
     passes = []
     while True:
-        found = checkpointed(for_each_row(waiting, root, _walk, FILE_LISTING, ["folder"]))
+        found = checkpointed(for_each_row(below(waiting, root), _walk, FILE_LISTING, ["folder"]))
         passes.append(found.where(F.col("file_name").isNotNull()))
         waiting = found.where(F.col("file_name").isNull()).select("folder")
         if waiting.isEmpty():
-            return reduce(DataFrame.unionByName, passes)
+            return below(reduce(DataFrame.unionByName, passes), root)
 
 
 def scan_frame_files(
@@ -61,25 +61,24 @@ def scan_frame_files(
     return images.select(*PLACE, "size_bytes", is_marked_bad().alias("is_bad"))
 
 
-def open_listed_files(listing: DataFrame, root: str) -> DataFrame:
-    """Add `md5sum`, `header` and `problem` to listed files, as `open_files` does for a table."""
-    schema = with_fields(listing.schema, "md5sum string, header binary")
-    return with_problem(for_each_row(listing, root, _open, schema, PLACE))
-
-
 def copy_files(moves: DataFrame, root: str) -> DataFrame:
-    """Copy each `src_path` to `dst_path` now, check it against `md5sum` and add the `outcome`.
+    """Copy each `src_path` to `dst_path` now, check it against any `md5sum` and add the `outcome`.
 
     `copied` and `present` mean that the target holds the content. Sources stay untouched.
     """
     schema = with_fields(moves.schema, "outcome string")
-    return checkpointed(for_each_row(moves, root, _copy, schema, ["dst_path"]))
+    return checkpointed(for_each_row(below(moves, root), _copy, schema, ["dst_path"]))
+
+
+def below(rows: DataFrame, root: str) -> DataFrame:
+    """State the `root` that the rows' paths start from, in a form that holds on any executor."""
+    return rows.withColumn("root", F.lit(root if is_uri(root) else os.path.abspath(root)))
 
 
 def for_each_row(
-    rows: DataFrame, root: str, work: FileWork, schema: StructType, spread_by: list[str]
+    rows: DataFrame, work: FileWork, schema: StructType, spread_by: list[str]
 ) -> DataFrame:
-    """Spread the rows evenly over tasks and gather what `work` yields for each.
+    """Spread rows that have a `root` evenly over tasks, and gather what `work` yields for each.
 
     The number of tasks is stated, because Spark would size them by these small rows and not by
     the files they stand for.
@@ -87,10 +86,9 @@ def for_each_row(
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        volume = Volume(root)
-        results = (
-            result for batch in batches for row in batch.to_pylist() for result in work(volume, row)
-        )
+        volume_at = cache(Volume)
+        todo = (row for batch in batches for row in batch.to_pylist())
+        results = (result for row in todo for result in work(volume_at(row["root"]), row))
         while chunk := list(itertools.islice(results, _ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
 
@@ -122,14 +120,9 @@ def _walk(volume: Volume, start: dict) -> Iterator[dict]:
                 yield {"folder": f"{folder}/{entry.name}"}
 
 
-def _open(volume: Volume, file: dict) -> Iterator[dict]:
-    with volume.open(f"{file['folder']}/{file['file_name']}") as stream:
-        yield file | {"header": read_header(stream), "md5sum": checksum(stream)}
-
-
 def _copy(volume: Volume, move: dict) -> Iterator[dict]:
     try:
-        outcome = volume.copy(move["src_path"], move["dst_path"], move["md5sum"])
+        outcome = volume.copy(move["src_path"], move["dst_path"], move.get("md5sum"))
     except pa.ArrowInvalid:
         outcome = "invalid_target"
     except OSError as error:

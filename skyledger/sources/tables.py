@@ -12,7 +12,6 @@ from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.sources.storage import Storage
@@ -116,7 +115,7 @@ class Table:
         return f"{self.path}/versions/{number:08d}.json"
 
     def _latest_number(self) -> int:
-        """Versions count up from 1 without gaps, so a few probes find the last without a listing."""
+        """Versions count up from 1 without gaps, so a few probes find the last."""
         latest, step = 0, 1
         while step:
             if self._storage.exists(self._file(latest + step)):
@@ -128,11 +127,5 @@ class Table:
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """The schema's columns in its order and types, null if `rows` lacks them, then any others."""
-    present = rows.columns
-    declared = [
-        (F.col(column.name) if column.name in present else F.lit(None))
-        .cast(column.dataType.simpleString())
-        .alias(column.name)
-        for column in schema
-    ]
-    return rows.select(*declared, *(name for name in present if name not in schema.names))
+    others = [column for column in rows.schema if column.name not in schema.names]
+    return rows.to(StructType([*schema, *others]).toNullable())

@@ -8,10 +8,11 @@ from skyledger.catalog.selections import light_frames
 from skyledger.functions.numbers import sum_or_zero
 from skyledger.functions.times import hour_start, night_of
 from skyledger.ingest.metadata import read_frames, wanted_images
-from skyledger.ingest.triage import VERDICT_COUNTS, count_verdicts, screen_files
+from skyledger.ingest.triage import VERDICT_COUNTS, count_verdicts, screen_files, with_known
 from skyledger.operators.spells import group_by_slot, group_by_spell
 from skyledger.schemas import PLACE
 from skyledger.sources.archive import Archive
+from skyledger.sources.contents import without_content
 from skyledger.streaming.deliveries import Delivery, RunningTotals, handle_deliveries
 
 # A transfer has gone quiet when its folder gets no file for longer than this.
@@ -54,12 +55,12 @@ def stream_arrival_counts(
     table = archive.table("arrival_counts", StructType.fromDDL(_HOURLY_COUNTS))
     counts = RunningTotals(table, dict.fromkeys([*VERDICT_COUNTS, "total_bytes"], F.sum))
     images = screen_files(archive.stream("landing_files", files_per_delivery))
-    arrivals = images.withColumn("hour_start", hour_start(F.col("modified_at"))).drop("header")
+    hour = hour_start(F.col("modified_at")).alias("hour_start")
 
     def count(delivery: Delivery) -> None:
-        counts.add(count_verdicts(delivery.rows, archive.catalog(), "hour_start"), delivery)
+        counts.add(count_verdicts(with_known(delivery.rows, archive.catalog()), hour), delivery)
 
-    handle_deliveries(archive, "arrival_counts", arrivals, count)
+    handle_deliveries(archive, "arrival_counts", images.drop("header"), count)
     return counts.read()
 
 
@@ -112,7 +113,7 @@ def stream_transfer_bursts(
         )
         slots.add(gained, delivery)
 
-    files = archive.stream("landing_files", files_per_delivery).drop("file_bytes")
+    files = without_content(archive.stream("landing_files", files_per_delivery))
     handle_deliveries(archive, "transfer_slots", files, add_up)
     bursts = group_by_spell(slots.read(), ["folder"], QUIET_SECONDS).agg(
         F.min("first_at").alias("burst_start"),

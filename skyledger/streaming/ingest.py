@@ -9,7 +9,7 @@ from skyledger.catalog.typed import typed_catalog
 from skyledger.functions.paths import LIBRARY_ROOT
 from skyledger.ingest.landing import number_batch, rejected_files
 from skyledger.ingest.metadata import with_frame_metadata
-from skyledger.ingest.triage import screen_files
+from skyledger.ingest.triage import screen_files, with_known
 from skyledger.operators.skew import first_per_key
 from skyledger.plans.layout import plan_layout
 from skyledger.schemas import PLACE, TYPED_FRAME_COLUMNS
@@ -22,13 +22,13 @@ def ingest_delivery(archive: Archive, delivery: Delivery, library_root: str = LI
     """Catalog one delivery of scanned images. Each table skips a delivery that it already holds."""
     if delivery.is_in(archive.table("frame_catalog")):
         return
-    scan = checkpointed(delivery.rows)
+    scan = checkpointed(with_known(delivery.rows, archive.catalog()))
     for name, rows in rejected_files(scan).items():
         if not delivery.is_in(archive.table(name)):
             archive.table(name).append(rows, delivery.receipt)
-    batch = number_batch(archive, scan)
+    batch = checkpointed(plan_layout(number_batch(archive, scan), library_root))
     if not batch.isEmpty():
-        append_catalog(archive, plan_layout(batch, library_root), delivery.receipt)
+        append_catalog(archive, batch, delivery.receipt)
 
 
 def ingest_stream(

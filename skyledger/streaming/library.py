@@ -8,7 +8,7 @@ from skyledger.functions.paths import is_frame_file, sidecar_name
 from skyledger.functions.times import seconds_between
 from skyledger.ingest.metadata import read_frames
 from skyledger.schemas import PLACE
-from skyledger.sources.archive import Archive
+from skyledger.sources.archive import Archive, follow_parquet
 from skyledger.sources.contents import is_readable, open_files
 from skyledger.streaming.deliveries import append_to_log
 
@@ -76,7 +76,7 @@ def stream_solve_backlog(
     lights_log = append_to_log(archive, "filed_lights", lights)
 
     pairs = timely_sidecars(
-        spark.readStream.schema(lights.schema).parquet(lights_log),
+        follow_parquet(spark, lights_log, lights.schema),
         archive.stream("solver_sidecars", files_per_delivery),
     )
     pairs_log = append_to_log(archive, "timely_sidecars", pairs)

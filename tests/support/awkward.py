@@ -174,7 +174,8 @@ def _catalog(draw):
     for number in [*range(1, 401), 999_999, 1_000_000, 12_345_678]:
         usual = f"{number:06d}_a.fit"
         odd = [f"{number:09d}_a.b.fits", f"000007_{usual}", f"{number}_a.fit", f"{number:06d}_"]
-        odd += [f"{'9' * 25}_{number}.fit", f"٠٠٠٠٠٧_{number}.fit", "shared.fit", "shared.fits", None]
+        odd += [f"{'9' * 25}_{number}.fit", f"٠٠٠٠٠٧_{number}.fit"]
+        odd += ["shared.fit", "shared.fits", None]
         row = frame(
             number,
             **_described(draw),
@@ -232,7 +233,8 @@ def _landing(draw):
         file(f"{draw.choice(folders)}/_{n}{draw.choice(endings)}", data, draw.choice(ARRIVALS))
         for n, data in enumerate(contents)
     ]
-    for name in ["BAD_a.fit", "x_BAD_.fit", "bad_a.fit", "BAD-a.fit", "a.FIT", ".a.fit", "BAD_.txt"]:
+    names = ["BAD_a.fit", "x_BAD_.fit", "bad_a.fit", "BAD-a.fit", "a.FIT", ".a.fit", "BAD_.txt"]
+    for name in names:
         files.append(file(f"/landing/named/{name} only/deep/{name}", image(name)))
     files.append(file("/landing/emptied/BAD_empty.fit", b""))
     files.append(file("/landing/emptied/night/new.fit", image("leaves")))
@@ -250,7 +252,7 @@ def _backup_files(draw, library):
 
 def _sidecars(draw, catalog):
     broken = [sidecar(angle=None), sidecar(ra="unsure"), sidecar()[:300], b""]
-    files = []
+    files = [file("/library/a/000001_A.wcs", sidecar()), file("/library/gone/a.wcs", sidecar())]
     for row in _placed(catalog):
         solution = sidecar(
             ra=draw.choice([0.04, 359.96, 0.5, -0.04, 180.04]),

@@ -207,7 +207,8 @@ def stage_landing_batch(tables):
 def ingest_report(tables):
     counts = verdict_counts(judged(tables))
     all_new = dict(new_files=counts["new_files"] + counts["duplicates"], duplicates=0)
-    return [counts | dict(include_duplicates=False), counts | all_new | dict(include_duplicates=True)]
+    yield counts | dict(include_duplicates=False)
+    yield counts | all_new | dict(include_duplicates=True)
 
 
 def plan_landing_cleanup(tables):
@@ -241,7 +242,8 @@ def reidentify_equipment(tables):
 def header_catalog_drift(tables):
     compared = ["exposure", "filter_name", "focal_length", "frame_type", "object_name"]
     for row, file in with_headers(tables):
-        seconds = {t and t.replace(microsecond=0) for t in (parsing.time(row["date_obs"]), file["obs_ts"])}
+        times = [parsing.time(row["date_obs"]), file["obs_ts"]]
+        seconds = {time and time.replace(microsecond=0) for time in times}
         drifted = ["date_obs"] * (len(seconds) - 1) + [c for c in compared if row[c] != file[c]]
         if drifted:
             yield dict(
@@ -287,6 +289,16 @@ def match_backup_copies(tables):
     return restore_from_backup(tables)
 
 
+def plan_sidecar_moves(tables):
+    sidecars = set(map(place, tables["solver_sidecars"]))
+    for row in tables["frame_catalog"]:
+        if (old := sidecar_place(row)) in sidecars:
+            prefix = f"{row['id']:06d}_"
+            folder = library_folder(row | dict(obs_ts=parsing.time(row["date_obs"])))
+            if (new := (folder, prefix + old[1].removeprefix(prefix))) != old:
+                yield dict(id=row["id"], src_path="/".join(old), dst_path="/".join(new))
+
+
 def header_keyword_profile(tables):
     cards = [card for card in all_cards(images(tables["library_files"])) if card["keyword"]]
     for group in grouped(cards, "keyword"):
@@ -349,7 +361,7 @@ def clipped_pixel_scales(tables):
 
 
 def frame_drift(tables):
-    solved = [row | dict(at=parsing.time(row["date_obs"])) for row in collect_plate_solutions(tables)]
+    solved = [r | dict(at=parsing.time(r["date_obs"])) for r in collect_plate_solutions(tables)]
     timed = [row | dict(night=parsing.night(row["at"])) for row in solved if row["at"]]
     for group in grouped(timed, "object_name", "camera", "telescope", "night"):
         group.sort(key=lambda row: (row["at"], row["id"]))

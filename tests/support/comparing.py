@@ -28,7 +28,7 @@ def rows_of(result, *columns):
 
 
 def assert_same_rows(result, expected):
-    """`expected` holds dicts with at least the result's columns. Only doubles may differ a little."""
+    """`expected` holds dicts with at least the result's columns. Doubles may differ slightly."""
     columns = result.columns
     wanted = sorted((tuple(row[name] for name in columns) for row in expected), key=_order)
     found = rows_of(result)

@@ -122,10 +122,14 @@ def deliver(data_dir, table, rows):
 
 
 def write_archive(data_dir, **tables):
-    """Write all source tables. Those not given are empty, but for the two equipment lists."""
+    """Write the source tables. Those not given are empty, but for the two equipment lists.
+
+    A table given as None is left out.
+    """
     tables = {"cameras": CAMERAS, "telescopes": TELESCOPES} | tables
     for name in SOURCE_TABLES:
-        deliver(data_dir, name, tables.get(name, []))
+        if (rows := tables.get(name, [])) is not None:
+            deliver(data_dir, name, rows)
     return str(data_dir)
 
 

@@ -1,12 +1,13 @@
-"""Jobs that change the catalog or a staging table: what they write, and that a repeat is harmless."""
+"""Jobs that change the catalog or a staging table: what they write, also when repeated."""
 
 import csv
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from skyledger.catalog import duplicates, export, quality, staging, typed
+from skyledger.catalog import duplicates, export, importing, quality, staging, typed
 from skyledger.catalog.ids import BadIdError
 from skyledger.ingest.equipment import reidentify_equipment
 from skyledger.ingest.landing import stage_landing_batch
@@ -66,12 +67,19 @@ def test_a_catalog_with_bad_ids_is_not_loaded(spark, archive_of, ids):
         typed.load_catalog(spark, archive_of(frame_catalog=[frame(n) for n in ids]))
 
 
-def test_a_text_dump_with_older_column_names_is_brought_to_the_schema(spark):
-    names = ["index", "id", "file", "object", "obs-date", "filter", "exposure", "file_not_found"]
-    dump = spark.createDataFrame([("0", "7", "a.fit", "M31", "2021-01-01", "R", "n/a", "1")], names)
-    known = dict(id=7, file_name="a.fit", object_name="M31", date_obs="2021-01-01", filter_name="R")
-    expected = dict.fromkeys(CATALOG.names) | known | dict(file_not_found=True)
-    assert typed.from_legacy_columns(dump).first().asDict() == expected
+def test_a_dump_with_older_column_names_starts_an_archive_once(spark, tmp_path):
+    (tmp_path / "frame_catalog.csv").write_text(
+        "index,id,file,object,obs-date,filter,exposure,file_not_found,camera\n"
+        '0,7,"a,b.fit",M31,2021-01-01,"",n/a,1,\n'
+    )
+    data_dir = str(tmp_path / "data")
+    counts = dict(rows_of(importing.create_archive(spark, data_dir, str(tmp_path))))
+    assert (counts["frame_catalog"], counts["cameras"]) == (1, 0)
+    known = dict(id=7, file_name="a,b.fit", object_name="M31", date_obs="2021-01-01")
+    expected = dict.fromkeys(CATALOG.names) | known | dict(filter_name="", file_not_found=True)
+    with pytest.raises(AnalysisException, match="already exists"):
+        importing.create_archive(spark, data_dir, str(tmp_path))
+    assert Archive(spark, data_dir).catalog().first().asDict() == expected
 
 
 def test_a_merge_keeps_flags_and_sets_conflicts_aside(spark, archive_of, work_dir):

@@ -81,9 +81,9 @@ def test_a_spot_check_judges_a_repeatable_tenth_of_each_camera(spark, data_dir,
     damaged = {row["id"]: actual.get(place(row)) != row["md5sum"] for row in rows}
 
     def check(seed):
-        report = integrity_spot_check(spark, data_dir, work_dir, seed=seed)
+        report = integrity_spot_check(spark, data_dir, work_dir, seed=seed).collect()
         verdicts = Archive(spark, data_dir, work_dir).read("spot_check")
-        return {row.camera: row for row in report.collect()}, dict(rows_of(verdicts, "id", "damaged"))
+        return {row.camera: row for row in report}, dict(rows_of(verdicts, "id", "damaged"))
 
     report, drawn = check(seed=0)
     assert drawn.items() <= damaged.items()

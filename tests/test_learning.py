@@ -13,10 +13,12 @@ TYPES = ("LIGHT", "DARK", "BIAS", "FLAT", "DARK_FLAT")
 
 
 def roles(rows, column, labels):
-    return {
-        row["id"]: ("train" if row["id"] % 5 else "holdout") if row[column] in labels else "unlabelled"
-        for row in rows
-    }
+    def role(row):
+        if row[column] not in labels:
+            return "unlabelled"
+        return "train" if row["id"] % 5 else "holdout"
+
+    return {row["id"]: role(row) for row in rows}
 
 
 def test_every_frame_gets_a_type(spark, data_dir):
@@ -57,7 +59,7 @@ def test_held_out_bad_frames_score_higher_and_that_is_reported(spark, sample_dir
     ("job", "relabelled"),
     [(predict_frame_type, dict(frame_type="BIAS")), (predict_bad_frames, dict(bad="TRUE"))],
 )
-def test_neither_held_out_labels_nor_row_order_matter(spark, sample_dir, archive_of, job, relabelled):
+def test_held_out_labels_and_order_do_not_matter(spark, sample_dir, archive_of, job, relabelled):
     tables = load_tables(sample_dir)
     catalog = [row if row["id"] % 5 else row | relabelled for row in tables["frame_catalog"]]
     altered = archive_of(frame_catalog=catalog[::-1], library_files=tables["library_files"][::-1])
@@ -69,5 +71,6 @@ def test_too_few_labels_still_give_predictions(spark, archive_of, ids):
     rows = [frame(number, bad="FALSE") for number in ids]
     files = [file(path(row), image(row["id"])) for row in rows]
     data_dir = archive_of(frame_catalog=rows, library_files=files)
-    assert {row.predicted_type for row in predict_frame_type(spark, data_dir).collect()} == {"LIGHT"}
-    assert len({row.bad_score for row in predict_bad_frames(spark, data_dir).collect()} - {None}) == 1
+    assert rows_of(predict_frame_type(spark, data_dir), "predicted_type") == [("LIGHT",)] * len(ids)
+    ((score,),) = set(rows_of(predict_bad_frames(spark, data_dir), "bad_score"))
+    assert 0 <= score <= 1

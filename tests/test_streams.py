@@ -26,7 +26,7 @@ def forget_last_delivery(work_dir):
 
 
 def run_in_deliveries(spark, job, archive_of, work_dir):
-    """Deliver the odd archive's files in three shuffled parts, over two runs with a replay between."""
+    """Deliver the odd archive's files in three shuffled parts, over two runs and a replay."""
     tables = awkward.tables()
     mixed = {name: random.Random(name).sample(tables[name], len(tables[name])) for name in STREAMED}
     data_dir = archive_of(**tables | {name: rows[0::3] for name, rows in mixed.items()})
@@ -63,15 +63,17 @@ def test_a_streamed_ingest_adds_each_content_under_gapless_ids(spark, archive_of
     tables = awkward.tables()
     assert_same_rows(result.drop("id"), brute_force.ingest_stream(tables))
     archive = Archive(spark, data_dir, work_dir)
-    last_old, *added = [n for (n,) in rows_of(archive.catalog(), "id")][len(tables["frame_catalog"]) - 1 :]
-    assert added == list(range(last_old + 1, last_old + 1 + len(added)))
+    old_ids = sorted(row["id"] for row in tables["frame_catalog"])
+    ids = [number for (number,) in rows_of(archive.catalog(), "id")]
+    assert ids == old_ids + list(range(old_ids[-1] + 1, ids[-1] + 1))
     counts = brute_force.verdict_counts(brute_force.judged(tables))
     assert archive.read("quarantine").count() == counts["unreadable_files"]
     assert archive.read("purge_list").count() == counts["bad_files"]
 
 
 def test_a_stop_between_two_tables_of_a_delivery_repeats_neither(spark, archive_of, work_dir):
-    data_dir = archive_of(landing_files=[file("/landing/a.fit", image(1)), file("/landing/b.fit", b"")])
+    landing = [file("/landing/a.fit", image(1)), file("/landing/b.fit", b"")]
+    data_dir = archive_of(landing_files=landing)
     with stopping_at("frame_catalog"):
         ingest_stream(spark, data_dir, work_dir)
     deliver(data_dir, "landing_files", [file("/landing/again.fit", image(1), "1999-01-01")])
@@ -82,7 +84,9 @@ def test_a_stop_between_two_tables_of_a_delivery_repeats_neither(spark, archive_
 
 
 def test_a_late_file_joins_two_bursts(spark, archive_of, work_dir):
-    first, between, last = (file(f"/landing/{m}", b"x", f"2021-01-01T12:{m}:00") for m in (10, 20, 30))
+    first, between, last = (
+        file(f"/landing/{minute}", b"x", f"2021-01-01T12:{minute}:00") for minute in (10, 20, 30)
+    )
     data_dir = archive_of(landing_files=[first, last])
     assert arrivals.stream_transfer_bursts(spark, data_dir, work_dir).count() == 2
     deliver(data_dir, "landing_files", [between])

@@ -55,7 +55,8 @@ def test_changes_go_to_the_working_copy_only(spark, archive_of, work_dir):
     data_dir = archive_of(frame_catalog=[frame(1)])
     before = read_tree(data_dir)
     Archive(spark, data_dir, work_dir).table("frame_catalog").append(spark.range(2, 3))
-    assert rows_of(Archive(spark, data_dir, work_dir).catalog(), "id", "x") == [(1, 4656), (2, None)]
+    working_copy = Archive(spark, data_dir, work_dir).catalog()
+    assert rows_of(working_copy, "id", "x") == [(1, 4656), (2, None)]
     assert rows_of(Archive(spark, data_dir).catalog(), "id") == [(1,)]
     assert read_tree(data_dir) == before
 
