@@ -75,7 +75,7 @@ def mosaic_panel_overlaps(
 
 def _clustered(rows: DataFrame, reach: float, name: str) -> DataFrame:
     points = as_points(rows, "ra", "dec", F.col("usual") * reach, scope=F.col("target"))
-    return checkpointed(with_clusters(points, name))
+    return checkpointed(with_clusters(points, name, exact=False))
 
 
 def _middle() -> list[Column]:

@@ -9,7 +9,7 @@ from skyledger.functions.times import iso_seconds, parse_obs_timestamp, session_
 from skyledger.schemas import CATALOG, PLACE
 from skyledger.session import shuffle_partitions
 from skyledger.sources.archive import Archive
-from skyledger.sources.csv_text import csv_reader, csv_writer
+from skyledger.sources.csv_text import LINE_END, csv_reader, csv_writer
 
 EXPORT_SCHEMA = StructType([*CATALOG, StructField("session_month", StringType())])
 
@@ -25,7 +25,7 @@ def write_export(catalog: DataFrame, folder: str) -> None:
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
-    return csv_reader(spark).schema(EXPORT_SCHEMA).csv(folder)
+    return csv_reader(spark).schema(EXPORT_SCHEMA).csv(folder, lineSep=LINE_END)
 
 
 def export_catalog(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from skyledger.catalog.ids import clashing_ids, require_unique_ids
 from skyledger.functions.numbers import parse_number
 from skyledger.functions.times import iso_text, parse_obs_timestamp
+from skyledger.operators.membership import narrow_to
 from skyledger.operators.skew import lookup_join, with_group_totals
 from skyledger.schemas import FRAME_COLUMNS, ORIGIN, PLACE, STAGING
 from skyledger.sources.archive import Archive
@@ -47,12 +48,18 @@ def append_catalog(archive: Archive, staged: DataFrame, notes: Notes | None = No
     archive.table("frame_catalog").append(as_typed(staged).select(*FRAME_COLUMNS, *ORIGIN), notes)
 
 
-def update_catalog(archive: Archive, changes: DataFrame) -> None:
-    """Overwrite catalog values with those in `changes`, which has at most one row per `id`."""
+def apply_changes(catalog: DataFrame, changes: DataFrame) -> DataFrame:
+    """Overwrite values with those in `changes`, one row per `id`; `action` says which rows were."""
     columns = [name for name in changes.columns if name != "id"]
     packed = changes.select("id", F.struct(*columns).alias("new"))
-    updated = _overwritten(archive.catalog().join(packed, "id", "left"), columns)
-    archive.save("frame_catalog", updated.drop("new"))
+    new = F.col("new")
+    values = {name: F.when(new.isNull(), F.col(name)).otherwise(new[name]) for name in columns}
+    action = F.when(new.isNull(), "kept").otherwise("updated")
+    return catalog.join(packed, "id", "left").withColumns(values | {"action": action}).drop("new")
+
+
+def update_catalog(archive: Archive, changes: DataFrame) -> None:
+    archive.save("frame_catalog", apply_changes(archive.catalog(), changes))
 
 
 def judge_batches(staged: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -83,14 +90,11 @@ def merge_edits(catalog: DataFrame, edits: DataFrame) -> DataFrame:
     An edit replaces what describes the frame, nulls included. Review flags stay, and so does the
     origin of a frame that is already catalogued.
     """
-    described = [name for name in FRAME_COLUMNS if name != "id"]
-    packed = as_typed(edits).select("id", F.struct(*described, *ORIGIN).alias("new"))
-    both = catalog.withColumn("existed", F.lit(True)).join(packed, "id", "full")
-    existed, new = F.col("existed"), F.col("new")
-    action = F.when(new.isNull(), "kept").when(existed, "updated").otherwise("inserted")
-    origin = {name: F.when(existed, F.col(name)).otherwise(new[name]) for name in ORIGIN}
-    merged = _overwritten(both, described).withColumns(origin | {"action": action})
-    return merged.drop("new", "existed")
+    rows = as_typed(edits).select(*FRAME_COLUMNS, *ORIGIN)
+    unknown = rows.join(narrow_to(catalog.select("id"), edits, ["id"]), "id", "anti")
+    return apply_changes(catalog, rows.drop(*ORIGIN)).unionByName(
+        unknown.withColumn("action", F.lit("inserted")), allowMissingColumns=True
+    )
 
 
 def append_staged_batches(
@@ -147,11 +151,3 @@ def merge_staged_edits(
     return archive.save("frame_catalog", merged).select(
         "id", "file_name", "folder", *shown, "action"
     )
-
-
-def _overwritten(rows: DataFrame, columns: list[str]) -> DataFrame:
-    """Take these columns from the struct `new` wherever a row has one."""
-    new = F.col("new")
-    return rows.withColumns(
-        {name: F.when(new.isNull(), F.col(name)).otherwise(new[name]) for name in columns}
-    )

@@ -41,6 +41,8 @@ def _star_forest(edges: DataFrame) -> DataFrame:
     """Rewire edges until each node but a component's lowest has one edge, to that lowest node."""
     while True:
         links = edges.where(F.col("node") != F.col("parent")).distinct()
+        # Sorted, so that a task which is run again cuts the same chunks and emits the same edges.
+        links = links.sortWithinPartitions("parent", "node")
         edges = written(links.mapInArrow(_shorten_chains, links.schema).distinct())
         if _is_star_forest(edges):
             return edges

@@ -131,8 +131,9 @@ def find_holes(stretches: DataFrame) -> DataFrame:
     patches = (
         with_components(gaps, "gap", touching.select("gap", "other"), "patch")
         .join(walls, _STRIP, "left")
-        .groupBy("mosaic_id", "patch", "grid")
+        .groupBy("mosaic_id", "patch")
         .agg(
+            F.first("grid").alias("grid"),
             (F.bool_and(walled_in) & (F.count("*") > 1)).alias("is_hole"),
             F.sum(square_degrees(high - low)).alias("area"),
             middle(_longitude()).alias("lon"),

@@ -17,6 +17,9 @@ _KEYS_PER_WORD = 5
 _BITS_PER_KEY = 5
 _MIN_WORDS = 2048
 
+# With more keys than this in each word, a filter lets nearly everything through.
+_SATURATING_KEYS_PER_WORD = 40
+
 
 @dataclass(frozen=True)
 class BloomFilter:
@@ -50,13 +53,16 @@ class BloomFilter:
 
 
 def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep every row whose key is in `wanted`, and few others, without moving any row.
+    """Keep every row whose key is in `wanted`, and shed others, without moving any row.
 
     This goes before costly work on wide rows, such as hashing files; an exact join on the slim
     result follows. Up to a checked count the keys' hashes are broadcast. Beyond it a Bloom filter
     of bounded size is, which lets more unwanted rows through but never loses a wanted one.
+    Where even that would be saturated, all rows are kept.
     """
     n_keys = wanted.count()
+    if n_keys > MAX_BROADCAST_WORDS * _SATURATING_KEYS_PER_WORD:
+        return rows
     if n_keys <= MAX_BROADCAST_WORDS:
         hashes = wanted.select(F.xxhash64(*keys).alias("_wanted"))
         return rows.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_wanted"), "semi")

@@ -30,6 +30,7 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1
         .sortWithinPartitions(*order)
         .withColumns({_SLICE: F.spark_partition_id(), name: position})
     )
+    # One row per shuffle partition, however many rows there are.
     sizes = dict(slices.groupBy(_SLICE).count().collect())
     in_order = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
     firsts = ", ".join(f"{first}L" for first in itertools.accumulate(in_order, initial=start))

@@ -44,11 +44,17 @@ def as_points(
     return checkpointed(rows.withColumns({"scope": scope, "point": F.struct(*scaled)}))
 
 
-def with_clusters(points: DataFrame, name: str) -> DataFrame:
-    """Add the lowest id that each point is joined to by a chain of points within reach."""
+def with_clusters(points: DataFrame, name: str, exact: bool = True) -> DataFrame:
+    """Add the lowest id that each point is joined to by a chain of points within reach.
+
+    Unless `exact`, cells are linked as soon as their boxes are within reach. That is much faster,
+    and may also join clusters that lie a little farther apart.
+    """
     cells = checkpointed(_cells(points, _LINKING_SIDE, _BLOCK_SIDE))
     anchors = cells.select(F.col("box.cell").alias("cell"), F.col("box.id").alias("anchor"))
-    clusters = with_components(anchors, "anchor", _cell_links(points, cells), name).drop("anchor")
+    pairs = _close_cells(cells)
+    links = _proven_links(points, pairs) if exact else pairs.select("from_id", "to_id")
+    clusters = with_components(anchors, "anchor", links, name).drop("anchor")
     located = points.withColumn("cell", _cell_of_point(_LINKING_SIDE))
     return lookup_join(located, clusters, ["cell"], "inner").drop("cell", "scope", "point")
 
@@ -97,18 +103,26 @@ def nearest_candidates(seekers: DataFrame, points: DataFrame, slack: float) -> D
     )
 
 
-def _cell_links(points: DataFrame, cells: DataFrame) -> DataFrame:
-    """The sample ids of each two linking cells that hold points within reach of each other."""
+def _close_cells(cells: DataFrame) -> DataFrame:
+    """Each two cells, `a` and `b`, whose boxes are within reach, with the ids of their samples.
+
+    A block has room for a fixed number of cells, which bounds the partners of each.
+    """
     a, b = F.col("a"), F.col("b")
     reaching = cells.select(
         F.col("box").alias("a"),
         F.explode(_blocks_within_reach(F.col("parent.scope"), F.col("box"))).alias("parent"),
     )
-    pairs = (
+    return (
         reaching.join(cells.withColumnRenamed("box", "b"), "parent")
-        .where(a["id"] < b["id"])
+        .where((a["id"] < b["id"]) & (_gap(a, b) <= 1))
         .select(a["id"].alias("from_id"), b["id"].alias("to_id"), a, b)
     )
+
+
+def _proven_links(points: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Those pairs of cells that really hold two points within reach of each other."""
+    a, b = F.col("a"), F.col("b")
     links, side = [], _LINKING_SIDE
     while True:
         close = checkpointed(pairs.where(_gap(a, b) <= 1))

@@ -29,15 +29,22 @@ class Archive:
     """Read-only source tables `<data_dir>/<name>.parquet`, and a work folder for all changes.
 
     Where a table of files is absent, the real folder `landing`, `library` or `restore` in
-    `data_dir` is read in its place.
+    `data_dir` is read in its place. `elsewhere` gives, by table name, other Parquet paths to use.
 
     A job that changes a source table changes its working copy in `work_dir`, and later jobs given
     the same `work_dir` read that copy. Without `work_dir`, output goes to a new folder under
     `spark.checkpoint.dir`, which makes any job a trial run.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, work_dir: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        work_dir: str | None = None,
+        **elsewhere: str | None,
+    ):
         self.spark = spark
+        self._elsewhere = elsewhere
         self._data_dir = str(data_dir).rstrip("/")
         self._given_work_dir = work_dir
         self._open_tables: dict[str, Table] = {}
@@ -65,7 +72,8 @@ class Archive:
     def source(self, name: str) -> DataFrame:
         """A source table as delivered, without the changes in its working copy."""
         table = self.source_path(name)
-        if name not in _TREES or Storage(self.spark, table).exists(table):
+        may_be_a_tree = name in _TREES and not self._elsewhere.get(name)
+        if not may_be_a_tree or Storage(self.spark, table).exists(table):
             return self.spark.read.schema(SOURCE_TABLES[name]).parquet(table)
         folder, ending = _TREES[name]
         files = list_files(self.spark, self._data_dir, folder)
@@ -95,11 +103,12 @@ class Archive:
     def stream(self, name: str, files_per_delivery: int | None = None) -> DataFrame:
         """A source table as a stream, to which every new Parquet file is an arrival."""
         # Spark follows a table that is a single file only if the path is a pattern.
-        pattern = self.source_path(f"{{{name}}}")
+        folder, slash, table = self.source_path(name).rpartition("/")
+        pattern = f"{folder}{slash}{{{table}}}"
         return follow_parquet(self.spark, pattern, SOURCE_TABLES[name], files_per_delivery)
 
     def source_path(self, name: str) -> str:
-        return f"{self._data_dir}/{name}.parquet"
+        return self._elsewhere.get(name) or f"{self._data_dir}/{name}.parquet"
 
 
 def follow_parquet(

@@ -7,20 +7,22 @@ from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSessio
 _DIALECT = {
     "header": True,
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
 
+LINE_END = "\n"
+
 # Values may hold line breaks, so a reader cannot split a file and files must stay modest.
 _ROWS_PER_FILE = 1_000_000
 
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
-    return rows.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE)
+    return rows.write.options(**_DIALECT, lineSep=LINE_END, maxRecordsPerFile=_ROWS_PER_FILE)
 
 
 def csv_reader(spark: SparkSession) -> DataFrameReader:
+    """Line ends are detected. Pass `lineSep` where they are known, as a value can mislead that."""
     # Spark reads any text that equals its null marker as null, even if quoted. A marker that
     # cannot occur leaves only the empty, unquoted field to mean null.
     never = uuid.uuid4().hex

@@ -7,6 +7,7 @@ import posixpath
 import uuid
 import zlib
 from collections.abc import Iterator
+from contextlib import suppress
 from typing import BinaryIO, NamedTuple
 
 from pyarrow import fs
@@ -26,8 +27,7 @@ _SIMPLE, _END = keyword_field("SIMPLE"), keyword_field("END")
 class Entry(NamedTuple):
     name: str
     is_folder: bool
-    modified_ns: int = 0
-    size_bytes: int = 0
+    info: fs.FileInfo | None = None
 
 
 class Volume:
@@ -43,21 +43,27 @@ class Volume:
     def locate(self, path: str) -> str:
         return self._root + path
 
+    def info(self, path: str) -> fs.FileInfo:
+        return self._files.get_file_info(self.locate(path))
+
     def exists(self, path: str) -> bool:
-        return self._files.get_file_info(self.locate(path)).type != fs.FileType.NotFound
+        return self.info(path).type != fs.FileType.NotFound
 
     def entries(self, folder: str) -> Iterator[Entry]:
-        """A folder's files and subfolders. Links to folders are not followed."""
+        """A folder's files and subfolders, with their `info` if it comes free with the listing.
+
+        Links to folders are not followed.
+        """
         if not isinstance(self._files, fs.LocalFileSystem):
             for info in self._files.get_file_info(fs.FileSelector(self.locate(folder))):
-                yield Entry(info.base_name, not info.is_file, info.mtime_ns or 0, info.size or 0)
+                yield Entry(info.base_name, not info.is_file, info)
             return
         with os.scandir(self.locate(folder) + "/") as found:
             for entry in found:
                 if entry.is_dir(follow_symlinks=False):
                     yield Entry(entry.name, True)
                 elif entry.is_file():
-                    yield Entry(entry.name, False, entry.stat().st_mtime_ns, entry.stat().st_size)
+                    yield Entry(entry.name, False)
 
     def open(self, path: str) -> BinaryIO:
         return self._files.open_input_file(self.locate(path))
@@ -80,13 +86,15 @@ class Volume:
         folder = self.locate(posixpath.dirname(target))
         self._files.create_dir(folder)
         draft = f"{folder}/.{uuid.uuid4().hex}.draft"
-        with self.open(source) as old, self._files.open_output_stream(draft, None) as new:
-            unchanged = checksum(old, copy_to=new) == md5sum
-        if not unchanged:
-            self._files.delete_file(draft)
-            return "source_changed"
-        self._files.move(draft, self.locate(target))
-        return "copied"
+        try:
+            with self.open(source) as old, self._files.open_output_stream(draft, None) as new:
+                if checksum(old, copy_to=new) != md5sum:
+                    return "source_changed"
+            self._files.move(draft, self.locate(target))
+            return "copied"
+        finally:
+            with suppress(FileNotFoundError):
+                self._files.delete_file(draft)
 
 
 def is_uri(root: str) -> bool:

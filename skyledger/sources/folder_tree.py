@@ -20,12 +20,13 @@ from pyspark.sql.types import StructType
 from skyledger.functions.paths import is_frame_file, is_marked_bad
 from skyledger.schemas import FILE_LISTING, PLACE
 from skyledger.session import shuffle_partitions
-from skyledger.sources.file_access import Volume, is_uri
+from skyledger.sources.file_access import Entry, Volume, is_uri
 from skyledger.sources.scratch import checkpointed
 
 FileWork = Callable[[Volume, dict], Iterable[dict]]
 
 _FOLDERS_PER_WALK = 64
+_FILES_PER_WALK = 10_000
 _ROWS_PER_BATCH = 2048
 
 # Failures that no retry mends. Any other error fails the task, which Spark then runs again.
@@ -40,15 +41,18 @@ _LASTING_ERRORS = {
 def list_files(spark: SparkSession, root: str, start: str = "") -> DataFrame:
     """Every file below the folder `start` of `root`, which is a column of its own in the result.
 
-    A walk lists a fixed number of folders and hands back those it has not reached, to be spread
-    over the cluster for the next pass. So no task is stuck with a large subtree.
+    A walk looks at a fixed number of folders and files. It hands back the names of the rest, to be
+    spread over the cluster for the next pass, so no task is stuck with a large subtree or with
+    looking up every file of a crowded folder.
     """
-    waiting = spark.range(1, numPartitions=1).select(F.lit(start.rstrip("/")).alias("folder"))
+    waiting = spark.range(1, numPartitions=1).select(
+        F.lit(start.rstrip("/")).alias("folder"), F.lit(None).cast("string").alias("file_name")
+    )
     passes = []
     while True:
-        found = checkpointed(for_each_row(below(waiting, root), _walk, FILE_LISTING, ["folder"]))
-        passes.append(found.where(F.col("file_name").isNotNull()))
-        waiting = found.where(F.col("file_name").isNull()).select("folder")
+        found = checkpointed(for_each_row(below(waiting, root), _walk, FILE_LISTING, PLACE))
+        passes.append(found.where(F.col("size_bytes").isNotNull()))
+        waiting = found.where(F.col("size_bytes").isNull()).select(*PLACE)
         if waiting.isEmpty():
             return below(reduce(DataFrame.unionByName, passes), root)
 
@@ -101,23 +105,36 @@ def with_fields(schema: StructType, fields: str) -> StructType:
 
 
 def _walk(volume: Volume, start: dict) -> Iterator[dict]:
+    if start["file_name"] is not None:
+        yield from _described(volume, start["folder"], Entry(start["file_name"], False))
+        return
     waiting = deque([start["folder"]])
-    budget = _FOLDERS_PER_WALK - 1
+    folders_left, files_left = _FOLDERS_PER_WALK - 1, _FILES_PER_WALK
     while waiting:
         folder = waiting.popleft()
         for entry in volume.entries(folder):
-            if not entry.is_folder:
-                yield {
-                    "folder": folder,
-                    "file_name": entry.name,
-                    "modified_at": entry.modified_ns // 1000,
-                    "size_bytes": entry.size_bytes,
-                }
-            elif budget:
+            if entry.is_folder and folders_left > 0:
                 waiting.append(f"{folder}/{entry.name}")
-                budget -= 1
-            else:
+                folders_left -= 1
+            elif entry.is_folder:
                 yield {"folder": f"{folder}/{entry.name}"}
+            elif entry.info or files_left > 0:
+                yield from _described(volume, folder, entry)
+                files_left -= 1
+            else:
+                yield {"folder": folder, "file_name": entry.name}
+
+
+def _described(volume: Volume, folder: str, file: Entry) -> Iterator[dict]:
+    """The file's row of a listing, unless it has vanished since its name was seen."""
+    info = file.info or volume.info(f"{folder}/{file.name}")
+    if info.is_file:
+        yield {
+            "folder": folder,
+            "file_name": file.name,
+            "modified_at": (info.mtime_ns or 0) // 1000,
+            "size_bytes": info.size,
+        }
 
 
 def _copy(volume: Volume, move: dict) -> Iterator[dict]:

@@ -15,6 +15,9 @@ class Storage:
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
+    def absolute(self, path: str) -> str:
+        return self._files.makeQualified(self._path(path)).toString()
+
     def read_text(self, path: str) -> str:
         stream = self._files.open(self._path(path))
         try:

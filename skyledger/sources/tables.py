@@ -37,6 +37,9 @@ class Table:
     With `base` it is a working copy: it starts out with the rows of that Parquet table, which it
     neither copies nor changes. `notes` are stored in the same step as the rows they come with, so
     a restarted job can tell from them which of its writes took effect.
+
+    Written rows may have columns beyond a declared `schema`, such as what a job did to each row.
+    Those are stored with that version, and are read by opening the table without a schema.
     """
 
     def __init__(
@@ -51,7 +54,7 @@ class Table:
         self._schema = schema
         self._storage = Storage(spark, path)
         self.version = self._latest_number()
-        self._state = _Version(base)
+        self._state = _Version(base and Storage(spark, base).absolute(base))
         if self.version:
             self._state = _Version(**json.loads(self._storage.read_text(self._file(self.version))))
 

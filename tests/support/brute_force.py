@@ -381,16 +381,15 @@ def clusters(positions, reach):
     """The lowest id that each position, given by id, is chained to; every pair is compared."""
     ids = sorted(positions)
     vectors = np.array([parsing.direction(*positions[number]) for number in ids])
-    limit, labels = 2 * np.sin(np.radians(reach) / 2), {}
+    limit, labels = 2 * np.sin(np.radians(reach) / 2), np.full(len(ids), -1)
     for start, first in enumerate(ids):
-        waiting = [start]
+        waiting = [start] if labels[start] < 0 else []
         while waiting:
-            index = waiting.pop()
-            if ids[index] not in labels:
-                labels[ids[index]] = first
-                distances = np.linalg.norm(vectors - vectors[index], axis=1)
-                waiting.extend(np.flatnonzero(distances <= limit))
-    return labels
+            distances = np.linalg.norm(vectors - vectors[waiting.pop()], axis=1)
+            reached = np.flatnonzero((distances <= limit) & (labels < 0))
+            labels[reached] = first
+            waiting.extend(reached)
+    return dict(zip(ids, labels.tolist()))
 
 
 def sky_field_clusters(tables):

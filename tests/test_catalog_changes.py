@@ -67,10 +67,12 @@ def test_a_catalog_with_bad_ids_is_not_loaded(spark, archive_of, ids):
         typed.load_catalog(spark, archive_of(frame_catalog=[frame(n) for n in ids]))
 
 
-def test_a_dump_with_older_column_names_starts_an_archive_once(spark, tmp_path):
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_dump_with_older_column_names_starts_an_archive_once(spark, tmp_path, line_end):
     (tmp_path / "frame_catalog.csv").write_text(
-        "index,id,file,object,obs-date,filter,exposure,file_not_found,camera\n"
-        '0,7,"a,b.fit",M31,2021-01-01,"",n/a,1,\n'
+        "index,id,file,object,obs-date,filter,exposure,camera,file_not_found\n"
+        '0,7,"a,b.fit",M31,2021-01-01,"",n/a,,1\n',
+        newline=line_end,
     )
     data_dir = str(tmp_path / "data")
     counts = dict(rows_of(importing.create_archive(spark, data_dir, str(tmp_path))))
