@@ -95,7 +95,8 @@ def field_of_view(pixels: str) -> Column:
 
 
 def _unsigned(text: Column) -> Column:
-    return F.ltrim(text, F.lit("+-"))
+    has_sign = F.substring(text, 1, 1).isin("+", "-")
+    return F.when(has_sign, F.substr(text, F.lit(2))).otherwise(text)
 
 
 def _field(text: Column, start: int, width: int | Column) -> Column:

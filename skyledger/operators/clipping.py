@@ -1,6 +1,6 @@
 """Sigma clipping: drop outliers, recompute the spread, and repeat until none is left."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 import numpy as np
@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.skew import with_group_totals
+from skyledger.operators.skew import broadcast_if_small, join_null_safe, with_group_totals
 from skyledger.sources.scratch import checkpointed, written
 
 # Groups with at most this many values are clipped inside one task.
@@ -27,12 +27,9 @@ def clipped_means(rows: DataFrame, keys: Sequence[str], value: str, sigmas: floa
     values = rows.select("id", *keys, F.col(value).alias("value"))
     sized = checkpointed(with_group_totals(checkpointed(values), keys, n=F.count("*")))
     is_small = F.col("n") <= MAX_VALUES_PER_TASK
-    results = [_clip_in_tasks(sized.where(is_small), keys, sigmas)]
-    remaining = sized.where(~is_small)
-    while not remaining.isEmpty():
-        settled, remaining = _clip_once(remaining, keys, sigmas)
-        results.append(settled)
-    return reduce(DataFrame.unionByName, results)
+    small = _clip_in_tasks(sized.where(is_small), keys, sigmas)
+    large = _clip_across_tasks(sized.where(~is_small), keys, sigmas)
+    return reduce(DataFrame.unionByName, large, small)
 
 
 def _clip_in_tasks(rows: DataFrame, keys: Sequence[str], sigmas: float) -> DataFrame:
@@ -51,20 +48,30 @@ def _clip_in_tasks(rows: DataFrame, keys: Sequence[str], sigmas: float) -> DataF
     return groups.withColumn("clipped", clip_each("values")).select(*keys, "n", "clipped.*")
 
 
-def _clip_once(rows: DataFrame, keys: Sequence[str], sigmas: float) -> tuple[DataFrame, DataFrame]:
-    """The results of the groups that have no outlier, and the surviving rows of the others."""
-    mean = F.avg("value")
-    measured = written(
-        with_group_totals(
-            rows,
-            keys,
-            n_kept=F.count("*"),
-            mean=mean,
-            allowed=sigmas * F.stddev_pop("value") + _TOLERANCE,
-            farthest=F.greatest(F.max("value") - mean, mean - F.min("value")),
+def _clip_across_tasks(rows: DataFrame, keys: Sequence[str], sigmas: float) -> Iterator[DataFrame]:
+    """Yield the groups that each step settles.
+
+    What is left of a group is always a range of values. So only two bounds per group pass from
+    step to step, and the rows are scanned again but never rewritten.
+    """
+    value, low, high = F.col("value"), F.col("low"), F.col("high")
+    mean, allowed = F.avg(value), sigmas * F.stddev_pop(value) + _TOLERANCE
+    extremes = [F.min(value).alias("low"), F.max(value).alias("high")]
+    bounds = checkpointed(rows.groupBy(*keys).agg(*extremes))
+    while not bounds.isEmpty():
+        steps = written(
+            join_null_safe(rows, broadcast_if_small(bounds), keys)
+            .where(value.between(low, high))
+            .groupBy(*keys, "n")
+            .agg(
+                F.count("*").alias("n_kept"),
+                mean.alias("mean"),
+                *extremes,
+                F.greatest(F.min(value), mean - allowed).alias("next_low"),
+                F.least(F.max(value), mean + allowed).alias("next_high"),
+            )
         )
-    )
-    has_outlier = F.col("farthest") > F.col("allowed")
-    survives = F.abs(F.col("value") - F.col("mean")) <= F.col("allowed")
-    settled = measured.where(~has_outlier).select(*keys, "n", "n_kept", "mean").distinct()
-    return settled, measured.where(has_outlier & survives).select(*rows.columns)
+        is_settled = (F.col("next_low") == low) & (F.col("next_high") == high)
+        yield steps.where(is_settled).select(*keys, "n", "n_kept", "mean")
+        narrower = steps.where(~is_settled).select(*keys, "next_low", "next_high")
+        bounds = narrower.toDF(*bounds.columns)

@@ -25,9 +25,12 @@ _AXES = ("x", "y", "z")
 # All points in a linking cell are within reach of each other, since its diagonal is below 1.
 _LINKING_SIDE = 0.5
 _BLOCK_SIDE = 4.0
-_CUTS_PER_SIDE = 16
 _FINEST_SIDE = 2.0**-40
 
+# Parts that a side is cut into per step: fewer where both cells of a pair are cut at once.
+_SEARCH_CUTS = 8
+_LINKING_CUTS = 4
+
 
 def as_points(
     rows: DataFrame, ra: str, dec: str, reach: Column, scope: Column | None = None
@@ -78,8 +81,8 @@ def nearest_candidates(seekers: DataFrame, points: DataFrame, slack: float) -> D
     nearest_sample = F.min(_distance(F.col("point"), box["point"])).over(per_seeker)
     found, side = [], _BLOCK_SIDE
     while True:
-        finer = _cells(points, side / _CUTS_PER_SIDE, side)
-        side /= _CUTS_PER_SIDE
+        finer = _cells(points, side / _SEARCH_CUTS, side)
+        side /= _SEARCH_CUTS
         contenders = checkpointed(
             lookup_join(frontier, finer, ["parent"], "inner")
             .withColumn("gap", _gap(spot, box) - slack)
@@ -133,9 +136,8 @@ def _proven_links(points: DataFrame, pairs: DataFrame) -> DataFrame:
             return reduce(DataFrame.unionByName, links)
         in_question = unsettled.select(F.explode(F.array(a["cell"], b["cell"])).alias("parent"))
         points = _points_in(points, in_question, side)
-        # Both cells of a pair are cut, so they are cut more gently than in a one-sided search.
-        finer = _cells(points, side / 4, side)
-        side /= 4
+        finer = _cells(points, side / _LINKING_CUTS, side)
+        side /= _LINKING_CUTS
         pairs = _cut(_cut(unsettled, "a", finer).where(_gap(a, b) <= 1), "b", finer)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from skyledger.functions import cards
-from skyledger.functions.evaluation import pinned
+from skyledger.functions.evaluation import let, pinned
 from skyledger.schemas import PLACE
 from skyledger.sources.file_access import Volume, checksum, read_header
 from skyledger.sources.folder_tree import for_each_row, with_fields
@@ -76,10 +76,9 @@ def _open_listed(listing: DataFrame) -> DataFrame:
 def _open_stored(files: DataFrame) -> DataFrame:
     """Only gzip files visit Python, because Spark has no function to unpack them."""
     data = F.col("file_bytes")
-    plain_header = F.when(~cards.is_gzip(data), _header_column(files.sparkSession))
     unpacked_header = F.arrow_udf(_unpack_headers, BinaryType())("packed")
     return (
-        files.withColumns({"md5sum": F.md5(data), "header": plain_header})
+        files.withColumns({"md5sum": F.md5(data), "header": _plain_header(files.sparkSession)})
         .withColumn("packed", pinned(F.when(cards.is_gzip(data), data)))
         .transform(without_content)
         .withColumn("header", pinned(F.coalesce("header", unpacked_header)))
@@ -89,8 +88,11 @@ def _open_stored(files: DataFrame) -> DataFrame:
 
 # These two expressions take hundreds of calls into the JVM to build, so a session builds each once.
 @lru_cache
-def _header_column(_session: SparkSession) -> Column:
-    return cards.leading_header(F.col("file_bytes"))
+def _plain_header(_session: SparkSession) -> Column:
+    def unless_packed(data: Column) -> Column:
+        return F.when(~cards.is_gzip(data), cards.leading_header(data))
+
+    return let(F.col("file_bytes"), unless_packed)
 
 
 @lru_cache

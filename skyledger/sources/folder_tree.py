@@ -28,6 +28,7 @@ FileWork = Callable[[Volume, dict], Iterable[dict]]
 _FOLDERS_PER_WALK = 64
 _FILES_PER_WALK = 10_000
 _ROWS_PER_BATCH = 2048
+_MIN_ROWS_PER_TASK = 100
 
 # Failures that no retry mends. Any other error fails the task, which Spark then runs again.
 _LASTING_ERRORS = {
@@ -96,7 +97,9 @@ def for_each_row(
         while chunk := list(itertools.islice(results, _ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
 
-    spread = rows.repartition(shuffle_partitions(rows.sparkSession), *spread_by)
+    spark = rows.sparkSession
+    n_tasks = max(spark.sparkContext.defaultParallelism, rows.count() // _MIN_ROWS_PER_TASK)
+    spread = rows.repartition(min(n_tasks, shuffle_partitions(spark)), *spread_by)
     return spread.mapInArrow(run, schema)
 
 
