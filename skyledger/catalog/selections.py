@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions import sky
+from skyledger.functions.evaluation import pinned
 from skyledger.functions.frames import LIGHT, is_calibration_name, is_rejected, is_type
 from skyledger.functions.times import night_of, parse_obs_timestamp
 from skyledger.sources.archive import Archive
@@ -31,7 +32,7 @@ def usable_target_frames(catalog: DataFrame) -> DataFrame:
 
 def with_time(catalog: DataFrame) -> DataFrame:
     """Add `obs_ts` and its `night`; both are null where `date_obs` is no time."""
-    timed = catalog.withColumn("obs_ts", parse_obs_timestamp(F.col("date_obs")))
+    timed = catalog.withColumn("obs_ts", pinned(parse_obs_timestamp(F.col("date_obs"))))
     return timed.withColumn("night", night_of(F.col("obs_ts")))
 
 
@@ -42,8 +43,10 @@ def timed_frames(catalog: DataFrame) -> DataFrame:
 
 def pointed_frames(catalog: DataFrame) -> DataFrame:
     """Frames whose mount reported a well-formed position, with `ra_deg` and `dec_deg`."""
-    return catalog.where(sky.has_pointing()).withColumns(
-        {"ra_deg": sky.ra_degrees(F.col("ra_text")), "dec_deg": sky.dec_degrees(F.col("dec_text"))}
+    return (
+        catalog.where(sky.has_pointing())
+        .withColumn("ra_deg", pinned(sky.ra_degrees(F.col("ra_text"))))
+        .withColumn("dec_deg", pinned(sky.dec_degrees(F.col("dec_text"))))
     )
 
 

@@ -5,6 +5,9 @@ not so when one of them was just grouped by the same key; and it never splits a
 pass over the keys, with a frequent-items sketch of fixed size, finds those that are too large for
 a task. Their rows are salted, and only their partners on the other side are repeated. The sketch
 decides how the work is spread and nothing else: results are exact whatever it says.
+
+Rows that are alike in every way get the same salt. But both sides of a salted join do come straight
+from a shuffle, so Spark can split what is left.
 """
 
 import math

@@ -26,10 +26,9 @@ def image_scales(spark: SparkSession, data_dir: str, work_dir: str | None = None
     """
     archive = Archive(spark, data_dir, work_dir)
     lights = archive.catalog().where(F.col("frame_type").rlike(rf"(?i)^{LIGHT}\z"))
-    unstated = F.coalesce("focal_length", F.lit(0)) == 0
-    setups = lights.groupBy("object_name", "camera").agg(
-        F.min_by("focal_length", F.struct(unstated, "id")).alias("focal_length")
-    )
+    stating_id = F.when(F.col("focal_length") != 0, F.col("id"))
+    length = F.coalesce(F.min_by("focal_length", stating_id), F.min_by("focal_length", "id"))
+    setups = lights.groupBy("object_name", "camera").agg(length.alias("focal_length"))
     scales = with_sensor(setups, archive.read("cameras"), "inner").select(
         "object_name", "camera", "x_res", "y_res", "pixel_size", "focal_length", *_scales()
     )

@@ -27,23 +27,30 @@ def summarize_targets(catalog: DataFrame) -> DataFrame:
     `camera` and `exposure` are those of the group's lowest id, and `total_exposure` assumes that
     all its frames are that long. `sum_exposure` is the true sum, which differs where they are not.
     """
-    first = F.min_by(F.struct("camera", "exposure"), "id")
-    return (
+    keys = ["object_name", "filter_name", "obs_date"]
+    # Picking a text value makes Spark sort an aggregation's input. Grouping by camera first keeps
+    # the pass over all frames a hash aggregation, and leaves only its totals to sort.
+    per_camera = (
         with_time(usable_target_frames(catalog))
-        .groupBy("object_name", "filter_name", F.col("obs_ts").cast("date").alias("obs_date"))
-        .agg(first.alias("first"), F.count("*").alias("n"), F.sum("exposure").alias("sum_exposure"))
-        .select(
-            "object_name",
-            "first.camera",
-            "filter_name",
-            "obs_date",
-            "first.exposure",
-            "n",
-            (F.col("first.exposure") * F.col("n")).alias("total_exposure"),
-            "sum_exposure",
+        .withColumn("obs_date", F.col("obs_ts").cast("date"))
+        .groupBy(*keys, "camera")
+        .agg(
+            F.min("id").alias("first_id"),
+            F.min_by("exposure", "id").alias("first_exposure"),
+            F.count("*").alias("n"),
+            F.sum("exposure").alias("sum_exposure"),
         )
-        .orderBy("object_name", "filter_name", "obs_date")
     )
+    exposure, n = F.min_by("first_exposure", "first_id"), F.sum("n")
+    summary = per_camera.groupBy(*keys).agg(
+        F.min_by("camera", "first_id").alias("camera"),
+        exposure.alias("exposure"),
+        n.alias("n"),
+        (exposure * n).alias("total_exposure"),
+        F.sum("sum_exposure").alias("sum_exposure"),
+    )
+    totals = ["exposure", "n", "total_exposure", "sum_exposure"]
+    return summary.select("object_name", "camera", "filter_name", "obs_date", *totals).orderBy(keys)
 
 
 def nightly_totals(catalog: DataFrame) -> DataFrame:
