@@ -77,7 +77,11 @@ def estimate_contents(sketches: DataFrame, *by: str) -> DataFrame:
 
 
 def mark_duplicates(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Mark for deletion every catalog row that repeats an earlier one's content; delete none."""
+    """Mark for deletion every catalog row that repeats an earlier one's content; delete none.
+
+    The catalog's new version has `duplicate` and `instances` afresh, and `keep_id` and `delete_me`
+    beside them.
+    """
     archive = Archive(spark, data_dir, work_dir)
     marked = with_duplicate_marks(archive.catalog())
     as_stored = F.col("duplicate").cast("double")

@@ -65,6 +65,8 @@ STAGING = _schema(
     **(_FRAME | {"focal_length": _TEXT}), orig_folder=_TEXT, orig_file=_TEXT, batch_id=_LONG
 )
 
+COPY_LOG = _schema(id=_LONG, src_path=_TEXT, dst_path=_TEXT, outcome=_TEXT)
+
 SOURCE_TABLES = {
     "landing_files": FILES,
     "library_files": FILES,
