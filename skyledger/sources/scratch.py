@@ -40,6 +40,6 @@ def written(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression="zstd")
     Storage(spark, folder).discard_at_exit(folder)
     return spark.read.schema(rows.schema).parquet(folder)
