@@ -37,6 +37,17 @@ def with_first_holder(holdings: DataFrame, holder: str, item: str) -> DataFrame:
     return with_group_totals(holdings, [item], [holder], first_holder=F.min(holder))
 
 
+def lowest_linked(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Within one task: the lowest node that each of the nodes from 0 reaches over these edges."""
+    root = np.arange(n_nodes)
+    while (left != right).any():
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while (root[root] != root).any():
+            root = root[root]
+        left, right = root[left], root[right]
+    return root
+
+
 def _star_forest(edges: DataFrame) -> DataFrame:
     """Rewire edges until each node but a component's lowest has one edge, to that lowest node."""
     while True:
@@ -91,12 +102,6 @@ def _local_stars(edges: pa.Table) -> pa.RecordBatch:
     """Edges with the same connectivity in which every node points at the lowest it reaches."""
     ends = pa.chunked_array(edges["node"].chunks + edges["parent"].chunks)
     nodes = ends.unique().sort()
-    left, right = np.split(pc.index_in(ends, nodes).to_numpy(), 2)
-    root = np.arange(len(nodes))
-    while (left != right).any():
-        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-        while (root[root] != root).any():
-            root = root[root]
-        left, right = root[left], root[right]
+    root = lowest_linked(len(nodes), *np.split(pc.index_in(ends, nodes).to_numpy(), 2))
     children = np.flatnonzero(root != np.arange(len(nodes)))
     return pa.record_batch([nodes.take(children), nodes.take(root[children])], ["node", "parent"])

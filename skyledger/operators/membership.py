@@ -52,6 +52,17 @@ class BloomFilter:
         return matched.withColumn(answer, unset_bits.eqNullSafe(0)).drop("word", "bits")
 
 
+def prefiltered(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shed most rows whose key is not in `wanted`, to lighten an exact join that follows.
+
+    No row is moved and no wanted row is lost. The filter's size is bounded, so the more keys are
+    wanted beyond some twenty million, the more is left to the join.
+    """
+    n_words = min(BloomFilter.words_for(wanted.count()), MAX_BROADCAST_WORDS)
+    answered = BloomFilter.build(wanted, keys, n_words).ask(rows, keys, "_wanted")
+    return answered.where("_wanted").drop("_wanted")
+
+
 def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep every row whose key is in `wanted`, and shed others, without moving any row.
 

@@ -35,13 +35,15 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "left",
     spread_by: Sequence[str] = ("id",),
+    counted_by: str | None = None,
 ) -> DataFrame:
     """Equi-join `rows`, where a key may be hot, to `lookup`, which has few rows per key.
 
     `how` is `left`, `inner`, `semi` or `anti`. `spread_by` names columns that vary within a key.
-    `rows` is read twice, so checkpoint it first if it is costly.
+    `rows` is read twice, so checkpoint it first if it is costly. Where `lookup` already counts the
+    rows of each key, name that column as `counted_by`: then `lookup` is read twice instead.
     """
-    rows, lookup, keys = _salt_hot_keys(rows, lookup, keys, spread_by)
+    rows, lookup, keys = _salt_hot_keys(rows, lookup, keys, spread_by, counted_by)
     return rows.join(lookup, keys, how).drop(_SALT)
 
 
@@ -82,26 +84,30 @@ def broadcast_if_small(lookup: DataFrame, bounded_by: DataFrame | None = None) -
 
 
 def _salt_hot_keys(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    counted_by: str | None = None,
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Both sides and the keys to join them on, which include a salt if any key is hot."""
     # Equal keys must hash alike on both sides, and an int does not hash like a bigint.
     types = dict(rows.dtypes)
     key_hash = F.xxhash64(*(F.col(key).try_cast(types[key]) for key in keys))
-    hot = _pieces_of_hot_keys(rows, key_hash)
+    if counted_by:
+        largest = lookup.select(key_hash, counted_by).orderBy(F.desc(counted_by))
+        counts = largest.take(_MAX_HOT_KEYS)
+        n_rows = sum(count for _, count in counts)
+    else:
+        largest = F.call_function("approx_top_k", key_hash, F.lit(_MAX_HOT_KEYS))
+        n_rows, counts = rows.agg(F.count("*"), largest).first()
+    piece_size = math.ceil(n_rows / shuffle_partitions(rows.sparkSession) / _PIECES_PER_TASK)
+    hot = {key: math.ceil(count / piece_size) for key, count in counts if count > piece_size}
     if not hot:
         return rows, lookup, list(keys)
-    pieces = F.map_from_arrays(F.lit(list(hot)).cast("array<long>"), F.lit(list(hot.values())))
+    pieces = F.expr(f"map({', '.join(f'{key}L, {n}' for key, n in hot.items())})")
     n_pieces = F.when(key_hash.isin(*hot), pieces[key_hash]).otherwise(1)
     # The salt is a hash, so a task that is run again gives each row the same one.
     salted = rows.withColumn(_SALT, F.pmod(F.hash(*spread_by), n_pieces))
     repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_pieces - 1)))
     return salted, repeated, [*keys, _SALT]
-
-
-def _pieces_of_hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
-    largest = F.call_function("approx_top_k", key_hash, F.lit(_MAX_HOT_KEYS))
-    n_rows, counts = rows.agg(F.count("*"), largest).first()
-    n_pieces = shuffle_partitions(rows.sparkSession) * _PIECES_PER_TASK
-    piece_size = math.ceil(n_rows / n_pieces)
-    return {key: math.ceil(count / piece_size) for key, count in counts if count > piece_size}

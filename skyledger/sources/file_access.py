@@ -34,11 +34,7 @@ class Volume:
     """Files below `root`: a path that every executor has mounted, or a URI that Arrow can open."""
 
     def __init__(self, root: str):
-        if is_uri(root):
-            self._files, root = fs.FileSystem.from_uri(root)
-        else:
-            self._files = fs.LocalFileSystem()
-        self._root = root.rstrip("/")
+        self._files, self._root = file_system_of(root)
 
     def locate(self, path: str) -> str:
         return self._root + path
@@ -101,6 +97,12 @@ def is_uri(root: str) -> bool:
     return "://" in root or root.startswith("file:")
 
 
+def file_system_of(location: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a URI or a mounted path, and the path within it."""
+    files, path = fs.FileSystem.from_uri(location) if is_uri(location) else (None, location)
+    return files or fs.LocalFileSystem(), path.rstrip("/")
+
+
 def stays_below_root(path: str) -> bool:
     """Paths come from hand-edited rows, so they are checked before anything is written by them."""
     return path.startswith("/") and ".." not in path.split("/")

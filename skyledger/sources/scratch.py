@@ -26,6 +26,13 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/skyledger-{label}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new, empty folder in shared storage that is kept until the application ends."""
+    folder = new_folder(spark, label)
+    Storage(spark, folder).create_temporary(folder)
+    return folder
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows once, so that every later reader sees the same rows and partitions."""
     shared_folder(rows.sparkSession)
@@ -39,7 +46,6 @@ def written(rows: DataFrame) -> DataFrame:
     squares, while a written table has a real size.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, "step")
-    rows.write.parquet(folder, compression="zstd")
-    Storage(spark, folder).discard_at_exit(folder)
+    folder = scratch_folder(spark, "step")
+    rows.write.parquet(folder, mode="append", compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder)

@@ -36,6 +36,9 @@ class Storage:
         if self.exists(path) or not self._files.rename(draft, self._path(path)):
             raise FileExistsError(path)
 
-    def discard_at_exit(self, own_folder: str) -> None:
-        """Have a folder that this application created removed when the application ends."""
-        self._files.deleteOnExit(self._path(own_folder))
+    def create_temporary(self, folder: str) -> None:
+        """Make a folder that did not exist, and have it removed when the application ends."""
+        if self.exists(folder):
+            raise FileExistsError(folder)
+        self._files.mkdirs(self._path(folder))
+        self._files.deleteOnExit(self._path(folder))
