@@ -33,14 +33,14 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 # The split pattern that belongs to the rank file.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_ID_BITS = 24
+# A link has an id in its lowest bits and a rank in its highest, with room for a place in between.
+_ID_BITS = 18
+_RANK_SHIFT = 63 - _ID_BITS
+_PLACE_MASK = (1 << _RANK_SHIFT - _ID_BITS) - 1
 
 # The id before and after every word, which merges with nothing, and the link of no merge.
 _EDGE = (1 << _ID_BITS) - 1
-_NO_MERGE = _EDGE << _ID_BITS
-
-# Two primes: one above every id, and one that spreads the pairs over the rank maps.
-_PAIR_FACTOR, _N_RANK_MAPS = 1_000_000_007, 32_749
+_NO_MERGE = _EDGE << _RANK_SHIFT
 
 _STEPS_PER_SWEEP = 1024
 _MANY_PLACES = 24
@@ -90,14 +90,15 @@ class Merger:
     def bound_to(cls, vocabulary: Vocabulary, body: Callable[["Merger"], Column]) -> Column:
         """`body` with a merger whose literals are in the plan only once.
 
-        Spark searches a map from end to end, so the rank map is many tiny maps, picked by a hash.
+        Spark searches a map from end to end, so the rank map is many tiny maps. The XOR of a pair's
+        ids picks one, and within it the right id alone tells the pairs apart.
         """
-        if max(vocabulary.ranks.values()) >= _EDGE:
+        highest = max(vocabulary.ranks.values())
+        if highest >= _EDGE:
             raise ValueError(f"ranks must lie below {_EDGE}")
-        maps = [{} for _ in range(_N_RANK_MAPS)]
+        maps = [{} for _ in range(1 << (highest + 1).bit_length())]
         for left, right, rank in vocabulary.merges():
-            pair = _pair_key(left, right)
-            maps[pair % _N_RANK_MAPS][pair] = rank << _ID_BITS
+            maps[left ^ right][right] = (rank << _RANK_SHIFT) + left
         rank_maps = _literal(maps, "array<map<string, long>>").cast("array<map<long, long>>")
         byte_ids = _literal([vocabulary.ranks[bytes([byte])] for byte in range(256)], "array<long>")
         return let(rank_maps, lambda bound: body(cls(byte_ids, bound)))
@@ -118,15 +119,15 @@ class Merger:
             return _ids_of(F.slice(links, 2, F.size(links) - 2)).cast("array<int>")
 
         edge = F.array(F.lit(_EDGE))
-        ids = F.concat(edge, F.transform(word, lambda byte: self.byte_ids[_unsigned(byte)]), edge)
+        ids = _joined(edge, F.transform(word, lambda byte: self.byte_ids[_unsigned(byte)]), edge)
         sweeps = F.sequence(F.lit(0), F.size(word), F.lit(_STEPS_PER_SWEEP))
         return F.aggregate(sweeps, let(ids, self._links), sweep, without_edges)
 
     def _step(self, links: Column) -> Column:
-        """Apply the lowest-ranked merge. Doing so everywhere at once only saves time."""
+        """Apply the lowest-ranked merge at its first place. All places at once only saves time."""
 
         def apply(best: Column) -> Column:
-            n_places = F.size(links) - F.size(F.array_remove(links, best))
+            n_places = F.size(links) - F.size(F.array_remove(links, links[_place_of(best)]))
             is_everywhere = (F.size(links) > _MANY_PLACES) & (n_places > _MANY_PLACES)
             return (
                 F.when(best >= _NO_MERGE, links)
@@ -134,32 +135,35 @@ class Merger:
                 .otherwise(self._merged_once(links, best))
             )
 
-        return let(F.array_min(links), apply)
+        # Looking the minimum up with array_position would take longer than all the rest.
+        placed = F.transform(links, lambda link, i: link + F.shiftleft(i.cast("long"), _ID_BITS))
+        return let(F.array_min(placed), apply)
 
     def _merged_once(self, links: Column, best: Column) -> Column:
         def at(place: Column) -> Column:
-            new = F.shiftright(best, _ID_BITS)
-            before, after = _id_of(links[place - 2]), _id_of(links[place + 1])
-            changed = F.array(self._link(before, new), self._link(new, after))
-            rest = F.slice(links, place + 2, F.size(links))
-            return F.concat(F.slice(links, 1, place - 2), changed, rest)
+            before, after = _id_of(links[place - 1]), _id_of(links[place + 2])
+            changed = F.array(self._link(before, _rank_of(best)), self._link(_rank_of(best), after))
+            rest = F.slice(links, place + 3, F.size(links))
+            return _joined(F.slice(links, 1, place - 1), changed, rest)
 
-        return let(F.array_position(links, best).cast("int"), at)
+        return let(_place_of(best), at)
 
     def _merged_everywhere(self, links: Column, best: Column) -> Column:
         """Replacing text goes from the left and never overlaps, just as merging does in `aaa`."""
-        right = _id_of(links[F.array_position(links, best)])
-        spelled = F.format_string(" %s ", F.array_join(_ids_of(links).cast("array<string>"), "  "))
-        pair = F.format_string(" %d  %d ", _id_of(best), right)
-        merged = F.replace(spelled, pair, F.format_string(" %d ", F.shiftright(best, _ID_BITS)))
-        return let(F.split(F.trim(merged), "  ").cast("array<long>"), self._links)
+
+        def spelled(*ids: Column) -> Column:
+            return F.concat(F.lit(" "), F.concat_ws("  ", *ids), F.lit(" "))
+
+        old = spelled(_ids_of(links).cast("array<string>"))
+        pair = spelled(_id_of(best), _id_of(links[_place_of(best) + 1]))
+        new = F.replace(old, pair, spelled(_rank_of(best)))
+        return let(F.split(F.trim(new), "  ").cast("array<long>"), self._links)
 
     def _links(self, ids: Column) -> Column:
         return F.zip_with(ids, F.slice(ids, 2, F.size(ids)), lambda a, b: self._link(a, b))
 
     def _link(self, left: Column, right: Column) -> Column:
-        pair = _pair_key(left, right)
-        return F.coalesce(self.rank_maps[pair % _N_RANK_MAPS][pair], F.lit(_NO_MERGE)) + left
+        return F.coalesce(F.get(self.rank_maps, left.bitwiseXOR(right))[right], left + _NO_MERGE)
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = 32 << 20) -> DataFrame:
@@ -206,14 +210,23 @@ def concatenated(numbers: Column, pieces: Sequence[bytes]) -> Column:
     return F.array_join(F.transform(numbers, lambda n: F.get(as_strings, n)), "").cast("binary")
 
 
-def _pair_key(left: Column | int, right: Column | int) -> Column | int:
-    return left * _PAIR_FACTOR + right
+def _joined(*arrays: Column) -> Column:
+    """Inside a higher-order function this is several times faster than `concat`."""
+    return F.flatten(F.array(*arrays))
 
 
 def _id_of(link: Column) -> Column:
     return link.bitwiseAND(_EDGE)
 
 
+def _place_of(link: Column) -> Column:
+    return F.shiftright(link, _ID_BITS).bitwiseAND(_PLACE_MASK).cast("int")
+
+
+def _rank_of(link: Column) -> Column:
+    return F.shiftright(link, _RANK_SHIFT)
+
+
 def _ids_of(links: Column) -> Column:
     return F.transform(links, _id_of)
 
