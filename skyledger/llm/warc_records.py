@@ -120,7 +120,10 @@ class _Member(io.RawIOBase):
         return 0
 
     def readall(self) -> bytes:
-        return self._unpacker.decompress(self._unpacker.unconsumed_tail + self._more(self._left))
+        data = self._unpacker.decompress(self._unpacker.unconsumed_tail + self._more(self._left))
+        if not self._unpacker.eof:
+            raise EOFError("a gzip member ends before its checksum")
+        return data
 
     def _more(self, n_bytes: int) -> bytes:
         data = self._stream.read(min(n_bytes, self._left))

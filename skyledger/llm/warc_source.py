@@ -1,12 +1,14 @@
 """The data source `warc`, for `spark.read` and `DataFrame.write`, once it is registered.
 
 A row is a record: the header fields of `COLUMNS`, all other fields as the map `headers`, and the
-block as `http_head` and `payload`. Predicates on header columns are pushed down, and the payloads
-of the records that fail them are skipped.
+block as `http_head` and `payload`. `read_records` pushes predicates on header columns down, and
+the payloads of the records that fail them are skipped.
 
 Options:
     fields: more header columns, as `column=Field-Name,...`.
     payloads: `false` reads headers only. Spark does not tell a source which columns it needs.
+    pushdown: `true` takes predicates on. Spark 4.1 applies the last ones pushed to every use of a
+        loaded DataFrame, so with this option load it anew for each, or leave it to `read_records`.
     partition_bytes: how many bytes of files one task reads. A file is never split.
     compression: `gzip` (a member per record) or `none`.
     file_bytes: the size at which the writer starts another file.
@@ -24,10 +26,12 @@ import uuid
 import zlib
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import cache
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import SparkSession, datasource
+from pyspark.sql import Column, DataFrame, SparkSession, datasource
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, MapType, StringType, StructField, StructType
 
@@ -72,12 +76,21 @@ _NULL_TESTS = {
 }
 
 
+@cache
 def register(spark: SparkSession) -> None:
     """Make the format known to the session, and let it push predicates into Python sources."""
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcDataSource)
 
 
+def read_records(spark: SparkSession, path: str, where: Column | str = "true", **options) -> DataFrame:
+    """The records that meet `where`, as a DataFrame that is safe to filter and use again."""
+    register(spark)
+    records = spark.read.load(path, "warc", pushdown=True, **options).where(where)
+    # Spark moves no later predicate past one that it takes to be non-deterministic.
+    return records.where(F.spark_partition_id() >= 0)
+
+
 class WarcDataSource(datasource.DataSource):
     @classmethod
     def name(cls) -> str:
@@ -105,12 +118,13 @@ class WarcReader(datasource.DataSourceReader):
         self._partition_bytes = int(options.get("partition_bytes", 16 << 20))
         self._fields = {column: field.lower() for column, field in _columns(options).items()}
         self._schema = to_arrow_schema(schema)
+        self._takes_filters = options.get("pushdown", "false").lower() == "true"
         self._filters: list[datasource.Filter] = []
 
     def pushFilters(self, filters: list[datasource.Filter]) -> list[datasource.Filter]:
         """Take on the predicates on header columns, and hand back the rest."""
-        self._filters = [test for test in filters if self._can_decide(test)]
-        return [test for test in filters if not self._can_decide(test)]
+        self._filters = [test for test in filters if self._takes_filters and self._can_decide(test)]
+        return [test for test in filters if test not in self._filters]
 
     def partitions(self) -> list[datasource.InputPartition]:
         """Largest files first, packed into tasks of about `partition_bytes`."""

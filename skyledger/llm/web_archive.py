@@ -68,12 +68,11 @@ def read_pages(spark: SparkSession, folder: str, with_html: bool = True) -> Data
     `record_type`, `refers_to` (the response's page), `url` and, if asked for, `html`. A revisit
     whose response is not in the folder has nulls for all that comes from the response.
     """
-    warc_source.register(spark)
 
     def records(record_type: str, payloads: bool) -> DataFrame:
-        found = spark.read.load(folder, "warc", fields=_MORE_FIELDS, payloads=payloads)
+        is_wanted = F.col("record_type") == record_type
         return (
-            found.where(F.col("record_type") == record_type)
+            warc_source.read_records(spark, folder, is_wanted, fields=_MORE_FIELDS, payloads=payloads)
             .withColumn("page_id", F.col("page_id").try_cast("long"))
             .withColumnRenamed("target_uri", "url")
         )
