@@ -14,6 +14,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from skyledger.llm.batches import offsets_of
 
 _WINDOWS_AT_ONCE = 1 << 14
+_TEXTS_TO_LEARN_FROM = 100
 
 # The row of padding and of unknown features, which stays zero.
 _BLANK = 0
@@ -117,23 +118,27 @@ class ConvNet:
         """The first dimension starts as each feature's evidence, and every filter looks at it.
 
         Only a filter's strongest window gets a gradient. From a random start that is hardly ever
-        the one telling word among hundreds, and the network learns the texts by heart instead.
+        the one telling word among hundreds, and the network learns the texts by heart instead. For
+        the same reason the other dimensions start close to zero for features of only a few texts.
         """
-        hashes, evidence = _evidence(texts, labels)
+        hashes, n_texts, evidence = _evidence(texts, labels)
         n_rows = 1 << training.table_bits
-        strongest_first = np.argsort(-evidence, kind="stable")
+        strongest_first = np.lexsort((-n_texts, -evidence))
         rows, firsts = np.unique(hashes[strongest_first] & (n_rows - 1), return_index=True)
+        owning = strongest_first[firsts]
         owners = np.zeros(n_rows, np.int32)
-        owners[rows] = hashes[strongest_first[firsts]]
+        owners[rows] = hashes[owning]
+        spread = 0.1 * n_texts[owning, None] / (n_texts[owning, None] + _TEXTS_TO_LEARN_FROM)
         embeddings = np.zeros((n_rows, training.dimensions), np.float32)
-        embeddings[rows] = random.normal(0, 0.01, (len(rows), training.dimensions))
-        embeddings[rows, 0] = evidence[strongest_first[firsts]]
+        embeddings[rows] = spread * random.normal(size=(len(rows), training.dimensions))
+        embeddings[rows, 0] = evidence[owning]
         embeddings[_BLANK] = 0
         filters = random.normal(0, 0.1, in_reach.shape)
         filters[:, 0] += 0.5
         log_odds = np.log((labels.sum() + 1) / ((~labels).sum() + 1))
-        n_filters = len(filters)
-        dense = (filters * in_reach, np.zeros(n_filters), np.full(n_filters, 0.1), [log_odds])
+        # The biases start well above zero, so that the first steps cannot silence every filter.
+        biases, weights = np.full(len(filters), 0.5), np.full(len(filters), 0.1)
+        dense = (filters * in_reach, biases, weights, [log_odds - biases @ weights])
         return cls(owners, embeddings, *(np.array(values, np.float32) for values in dense))
 
     @property
@@ -158,8 +163,8 @@ class ConvNet:
         return (1 + np.tanh(logits / 2)) / 2
 
 
-def _evidence(texts: Sequence[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The features of two texts or more, and how surely each raises the share of the label.
+def _evidence(texts: Sequence[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The features of two texts or more, of how many, and how surely each raises the label's share.
 
     That is the lower end of the share's Wilson interval above the overall share, scaled to 0 to 1.
     """
@@ -174,4 +179,4 @@ def _evidence(texts: Sequence[np.ndarray], labels: np.ndarray) -> tuple[np.ndarr
     hits[np.searchsorted(hashes, labelled)] = n_labelled
     z, overall = 3, (labels.sum() + 1) / (len(labels) + 2)
     at_least = (hits + z * z / 2 - z * np.sqrt(hits * (1 - hits / n) + z * z / 4)) / (n + z * z)
-    return hashes[n > 1], np.maximum(at_least - overall, 0)[n > 1] / (1 - overall)
+    return hashes[n > 1], n[n > 1], np.maximum(at_least - overall, 0)[n > 1] / (1 - overall)
