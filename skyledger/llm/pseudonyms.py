@@ -31,7 +31,7 @@ _START = r"(?<![0-9A-Za-z])(?<![0-9]\.)"
 _END = r"(?![0-9A-Za-z]|\.[0-9])"
 
 _EMAIL = r"[0-9A-Za-z][0-9A-Za-z._%+-]{0,63}+@(?:[0-9A-Za-z-]{1,63}\.){1,8}[A-Za-z]{2,24}"
-_CARD = r"[2-6]\d{12,18}|[2-6]\d{3}(?:[ -]\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{4,5}"
+_CARD = r"[2-9]\d{12,18}|[2-9]\d{3}(?:[ -]\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{4,5}"
 _OCTET = r"(?:0|[1-9]\d{0,2})"
 _AMERICAN_PHONE = r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}"
 _INTERNATIONAL_PHONE = r"\+[1-9](?:(?:[ -]| ?\(|\) ?)?\d){7,14}"

@@ -46,6 +46,11 @@ def swapped(spark):
     return {values[row.doc_id]: (row.pseudonyms, row.text[2:-1]) for row in result.collect()}
 
 
+def passes_luhn(digits):
+    doubled = (int(digit) * (1 + place % 2) for place, digit in enumerate(reversed(digits)))
+    return sum(sum(divmod(term, 10)) for term in doubled) % 10 == 0
+
+
 def shape(value):
     return re.sub("[A-Z]", "A", re.sub("[a-z]", "a", re.sub("[0-9]", "0", value)))
 
@@ -67,8 +72,7 @@ def test_a_value_stays_linked_and_valid_in_every_spelling(swapped):
         [swapped[value][1] for value in VALID[kind]] for kind in ("card", "phone", "date", "email")
     )
     assert card[0] == card[1].replace(" ", "")
-    doubled = (int(digit) * (1 + place % 2) for place, digit in enumerate(reversed(card[0])))
-    assert sum(sum(divmod(term, 10)) for term in doubled) % 10 == 0
+    assert passes_luhn(card[0])
     assert re.sub(r"\D", "", phone[0]) == "1" + re.sub(r"\D", "", phone[1])
     assert re.fullmatch(r"[2-9]\d\d-[2-9]\d\d-\d{4}", phone[1])
     layouts = ["%Y-%m-%d", "%d.%m.%Y", "%m/%d/%Y"]
@@ -102,6 +106,7 @@ def test_the_job_leaves_no_personal_data_and_touches_nothing_else(spark, sample_
     personal = re.compile(r"\S+@\S+|\b\d{16}\b|\d+\.\d+\.\d+\.\d+|\(\d{3}\) \d{3}-\d{4}")
     new = dict(rows_of(pseudonyms.pii_pseudonyms(spark, sample_dir), "doc_id", "text"))
     for doc in table_rows(sample_dir, "documents"):
-        values = personal.findall(doc["text"])
-        assert not any(value in new[doc["doc_id"]] for value in values)
+        for value in personal.findall(doc["text"]):
+            is_look_alike = value.isdigit() and not passes_luhn(value)
+            assert (value in new[doc["doc_id"]]) == is_look_alike
         assert personal.sub("", new[doc["doc_id"]]) == personal.sub("", doc["text"])
