@@ -1,5 +1,7 @@
 """Mosaics: the panels in which a target was imaged, how they overlap, and what they leave out."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,35 +24,40 @@ _SIZE_STEP = 1.05
 _ANGLE_STEP = 5
 
 _STRIPS_PER_DIAGONAL = 100
-_MAX_STRIPS_PER_OUTLINE = 2000
+
+# One setup has one scale. A solution this many times larger or smaller than its median is false.
+_SETUP = ["object_name", "camera", "telescope", "focal_length", "x", "y"]
+_MAX_SCALE_RATIO = 1.25
 
 
 def frame_outlines(solved: DataFrame) -> DataFrame:
-    """Each named frame's rectangle on the sky, with its target's first id and usual diagonal."""
+    """Each named frame's rectangle on the sky, with the `reason` why it is false, if it is."""
     width, height = (F.col(pixels) * F.col("pixscale") / 3600 for pixels in "xy")
     has_extent = (F.col("x") > 0) & (F.col("y") > 0) & (F.col("pixscale") > 0)
     outlines = solved.where(has_extent & (F.col("object_name") != "")).select(
         "id",
-        "object_name",
+        *_SETUP,
+        "pixscale",
         F.col("ra_solved").alias("ra"),
         F.col("dec_solved").alias("dec"),
         F.pmod("angle_solved", F.lit(180)).alias("angle"),
         width.alias("width"),
         height.alias("height"),
     )
-    # A geometric mean is little moved by false scales. No lens is outside the two limits.
-    diagonal = F.exp(F.round(F.avg(F.log(F.hypot("width", "height"))), 3))
-    usual = F.least(F.greatest(diagonal, F.lit(0.01)), F.lit(90.0))
-    return with_group_totals(
-        checkpointed(outlines), ["object_name"], target=F.min("id"), usual=usual
-    )
+    compared = with_group_totals(checkpointed(outlines), _SETUP, usual_scale=_median("pixscale"))
+    is_off = F.abs(F.log(F.col("pixscale") / F.col("usual_scale"))) > math.log(_MAX_SCALE_RATIO)
+    is_impossible = F.hypot("width", "height") * _MOSAIC_REACH > 180
+    reason = F.when(is_off, "scale_off").when(is_impossible, "field_too_wide")
+    return checkpointed(compared.withColumn("reason", reason))
 
 
-def measure_mosaics(solved: DataFrame) -> tuple[DataFrame, DataFrame]:
+def measure_mosaics(outlines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """One table of panels, each with its mosaic's totals, and one of the holes between them."""
-    frames = _clustered(frame_outlines(solved), _PANEL_REACH, "panel_id")
+    usual = _median(F.hypot("width", "height"))
+    frames = with_group_totals(outlines, ["object_name"], target=F.min("id"), usual=usual)
+    frames = _clustered(frames, _PANEL_REACH, "panel_id")
     centres = frames.groupBy(F.col("panel_id").alias("id"), "object_name", "target", "usual").agg(
-        *_middle(), F.count("*").alias("n_frames"), F.max(F.hypot("width", "height")).alias("size")
+        *_middle(), F.count("*").alias("n_frames")
     )
     panels = _clustered(centres, _MOSAIC_REACH, "mosaic_id").withColumnRenamed("id", "panel_id")
     stretches = checkpointed(sweep(rectangle_spans(_rectangles(frames, panels))))
@@ -65,17 +72,26 @@ def mosaic_panel_overlaps(
     """Work out each target's mosaic panels from solved frames, with their overlaps and holes.
 
     Returns one row per panel; `overlap_share` is the part of it that another panel covers too.
-    `mosaic_holes` says where to point to fill each hole. Areas are good to about 2%.
+    `mosaic_holes` says where to point to fill each hole. Areas are good to about 2% for frames of
+    their target's usual size, and null for a panel too small beside those to be measured. Frames
+    whose scale cannot be right take no part, and are listed in `false_solutions`.
     """
     archive = Archive(spark, data_dir, work_dir)
-    panels, holes = measure_mosaics(solved_frames(archive))
-    archive.save("mosaic_holes", holes)
+    outlines, is_false = frame_outlines(solved_frames(archive)), F.col("reason").isNotNull()
+    panels, holes = measure_mosaics(outlines.where(~is_false))
+    false = outlines.where(is_false).select("id", "object_name", "pixscale", "usual_scale", "reason")
+    archive.save_all({"mosaic_holes": holes, "false_solutions": false})
     return panels
 
 
 def _clustered(rows: DataFrame, reach: float, name: str) -> DataFrame:
     points = as_points(rows, "ra", "dec", F.col("usual") * reach, scope=F.col("target"))
-    return checkpointed(with_clusters(points, name, exact=False))
+    return checkpointed(with_clusters(points, name))
+
+
+def _median(size: Column | str) -> Column:
+    """In steps of 1%, so that even a huge group has few different values to keep count of."""
+    return F.exp(F.median(F.round(F.log(size), 2)))
 
 
 def _middle() -> list[Column]:
@@ -85,9 +101,7 @@ def _middle() -> list[Column]:
 
 def _rectangles(frames: DataFrame, panels: DataFrame) -> DataFrame:
     """Each panel's few different outlines, however many frames it has, with its mosaic's grid."""
-    strip_width = F.greatest(
-        F.max("usual") / _STRIPS_PER_DIAGONAL, F.max("size") / _MAX_STRIPS_PER_OUTLINE
-    )
+    strip_width = F.max("usual") / _STRIPS_PER_DIAGONAL
     grid = F.struct(*_middle(), strip_width.alias("width"))
     grids = with_group_totals(panels, ["mosaic_id"], ["panel_id"], grid=grid)
     likeness = [
@@ -125,5 +139,5 @@ def _panel_report(panels: DataFrame, stretches: DataFrame, holes: DataFrame) ->
         .join(per_panel, "panel_id", "left")
         .withColumnsRenamed({"ra": "ra_deg", "dec": "dec_deg"})
         .select(*identity, *per_panel.columns[1:], *mosaics.columns[1:])
-        .fillna(0)
+        .fillna(0, gaps.columns[1:])
     )

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.skew import with_group_totals
+from skyledger.operators.skew import lookup_join, with_group_totals
 from skyledger.sources.scratch import checkpointed, written
 
 _EDGES_PER_CHUNK = 1_000_000
@@ -69,7 +69,7 @@ def _is_star_forest(edges: DataFrame) -> bool:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each node's higher neighbours at the lowest node around it."""
-    around = with_group_totals(_both_ways(edges), ["node"], ["parent"], lowest=F.min("parent"))
+    around = _with_lowest_parent(_both_ways(edges))
     return around.where(F.col("parent") > F.col("node")).select(
         F.col("parent").alias("node"), F.least("node", "lowest").alias("parent")
     )
@@ -77,11 +77,18 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node and its lower neighbours at the lowest of them."""
-    around = with_group_totals(edges, ["node"], ["parent"], lowest=F.min("parent"))
+    around = _with_lowest_parent(edges)
     moved = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("parent"))
     return around.select(moved.alias("node"), F.col("lowest").alias("parent"))
 
 
+def _with_lowest_parent(edges: DataFrame) -> DataFrame:
+    nodes = checkpointed(
+        edges.groupBy("node").agg(F.min("parent").alias("lowest"), F.count("*").alias("degree"))
+    )
+    return lookup_join(edges, nodes, ["node"], "inner", ["parent"], counted_by="degree")
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.union(edges.select("parent", "node"))
 

@@ -20,6 +20,9 @@ from skyledger.sources.scratch import checkpointed
 # Rows also carry their mosaic's `grid`: the `ra` and `dec` of its middle, and the strips' `width`.
 _STRIP = ["mosaic_id", "strip"]
 
+# Gaps look for their neighbours within bands of latitude that are as high as this many strips.
+_STRIPS_PER_BAND = 100
+
 
 def rectangle_spans(rectangles: DataFrame) -> DataFrame:
     """The span, `low` to `high`, that each rectangle of a `panel_id` covers in each strip.
@@ -108,10 +111,13 @@ def find_holes(stretches: DataFrame) -> DataFrame:
             *_STRIP, "grid", "low", "high", F.monotonically_increasing_id().alias("gap")
         )
     )
-    next_door = gaps.select("mosaic_id", F.col("strip") - 1, "low", "high", "gap").toDF(
-        *_STRIP, "other_low", "other_high", "other"
+    band_height = F.radians(F.col("grid.width") * _STRIPS_PER_BAND)
+    bands = F.sequence(F.floor(low / band_height), F.floor(high / band_height))
+    banded = gaps.select(*_STRIP, F.explode(bands).alias("band"), "low", "high", "gap")
+    next_door = banded.withColumn("strip", F.col("strip") - 1).toDF(
+        *_STRIP, "band", "other_low", "other_high", "other"
     )
-    touching = gaps.join(next_door, _STRIP).where(
+    touching = banded.join(next_door, [*_STRIP, "band"]).where(
         (low < F.col("other_high")) & (F.col("other_low") < high)
     )
     sides = F.explode(F.array(F.col("strip") - 1, F.col("strip") + 1))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.sky import chord, unit_vector
 from skyledger.operators.components import with_components
-from skyledger.operators.membership import narrow_to
+from skyledger.operators.membership import prefiltered
 from skyledger.operators.skew import lookup_join
 from skyledger.sources.scratch import checkpointed
 
@@ -47,19 +47,15 @@ def as_points(
     return checkpointed(rows.withColumns({"scope": scope, "point": F.struct(*scaled)}))
 
 
-def with_clusters(points: DataFrame, name: str, exact: bool = True) -> DataFrame:
-    """Add the lowest id that each point is joined to by a chain of points within reach.
-
-    Unless `exact`, cells are linked as soon as their boxes are within reach. That is much faster,
-    and may also join clusters that lie a little farther apart.
-    """
-    cells = checkpointed(_cells(points, _LINKING_SIDE, _BLOCK_SIDE))
-    anchors = cells.select(F.col("box.cell").alias("cell"), F.col("box.id").alias("anchor"))
-    pairs = _close_cells(cells)
-    links = _proven_links(points, pairs) if exact else pairs.select("from_id", "to_id")
+def with_clusters(points: DataFrame, name: str) -> DataFrame:
+    """Add the lowest id that each point is joined to by a chain of points within reach."""
+    cells = checkpointed(_cells(points, _LINKING_SIDE, _BLOCK_SIDE, n_points=F.count("*")))
+    anchors = cells.select("box.cell", F.col("box.id").alias("anchor"), "n_points")
+    links = _proven_links(points, _close_cells(cells.drop("n_points")))
     clusters = with_components(anchors, "anchor", links, name).drop("anchor")
     located = points.withColumn("cell", _cell_of_point(_LINKING_SIDE))
-    return lookup_join(located, clusters, ["cell"], "inner").drop("cell", "scope", "point")
+    joined = lookup_join(located, clusters, ["cell"], "inner", counted_by="n_points")
+    return joined.drop("cell", "scope", "point", "n_points")
 
 
 def nearest_candidates(seekers: DataFrame, points: DataFrame, slack: float) -> DataFrame:
@@ -150,10 +146,10 @@ def _cut(pairs: DataFrame, end: str, finer: DataFrame) -> DataFrame:
 def _points_in(points: DataFrame, wanted: DataFrame, side: float) -> DataFrame:
     """Shed the points outside the `parent` cells that are still in question."""
     located = points.select("id", "scope", "point", _cell_of_point(side).alias("parent"))
-    return checkpointed(narrow_to(located, wanted, ["parent"]).drop("parent"))
+    return checkpointed(prefiltered(located, wanted, ["parent"]).drop("parent"))
 
 
-def _cells(points: DataFrame, side: float, parent_side: float) -> DataFrame:
+def _cells(points: DataFrame, side: float, parent_side: float, **totals: Column) -> DataFrame:
     """One row per occupied cell: the coarser `parent` cell it lies in, and its `box`."""
     point = F.col("point")
     return (
@@ -165,8 +161,9 @@ def _cells(points: DataFrame, side: float, parent_side: float) -> DataFrame:
             _vector(lambda axis: F.min_by(point[axis], "id")).alias("point"),
             _vector(lambda axis: F.min(point[axis])).alias("low"),
             _vector(lambda axis: F.max(point[axis])).alias("high"),
+            *(total.alias(name) for name, total in totals.items()),
         )
-        .select("parent", F.struct("cell", "id", "point", "low", "high").alias("box"))
+        .select("parent", F.struct("cell", "id", "point", "low", "high").alias("box"), *totals)
     )
 
 

@@ -20,8 +20,9 @@ from skyledger.session import shuffle_partitions
 
 MAX_BROADCAST_ROWS = 100_000
 
-# A key is cut into pieces of at most a quarter of a task's fair share of the rows.
+# A key is cut into pieces of a quarter of a task's fair share of the rows, unless those are tiny.
 _PIECES_PER_TASK = 4
+_MIN_PIECE_ROWS = 32
 
 # A key outside the largest thousand holds under 0.1% of the rows, and is joined unsalted.
 _MAX_HOT_KEYS = 1000
@@ -80,7 +81,8 @@ def broadcast_if_small(lookup: DataFrame, bounded_by: DataFrame | None = None) -
     `bounded_by` may name a table that is cheaper to count and has at least as many rows.
     """
     counted = lookup if bounded_by is None else bounded_by
-    return F.broadcast(lookup) if counted.count() <= MAX_BROADCAST_ROWS else lookup
+    is_small = counted.select().offset(MAX_BROADCAST_ROWS).isEmpty()
+    return F.broadcast(lookup) if is_small else lookup
 
 
 def _salt_hot_keys(
@@ -101,7 +103,8 @@ def _salt_hot_keys(
     else:
         largest = F.call_function("approx_top_k", key_hash, F.lit(_MAX_HOT_KEYS))
         n_rows, counts = rows.agg(F.count("*"), largest).first()
-    piece_size = math.ceil(n_rows / shuffle_partitions(rows.sparkSession) / _PIECES_PER_TASK)
+    fair_share = n_rows / shuffle_partitions(rows.sparkSession)
+    piece_size = max(math.ceil(fair_share / _PIECES_PER_TASK), _MIN_PIECE_ROWS)
     hot = {key: math.ceil(count / piece_size) for key, count in counts if count > piece_size}
     if not hot:
         return rows, lookup, list(keys)

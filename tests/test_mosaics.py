@@ -8,7 +8,7 @@ import pytest
 from skyledger.astrometry.mosaics import mosaic_panel_overlaps
 from skyledger.sources.archive import Archive
 from tests.support import brute_force, parsing
-from tests.support.comparing import load_tables
+from tests.support.comparing import load_tables, rows_of
 from tests.support.samples import frame, sidecar, sidecar_of, write_archive
 
 # Offsets in degrees of frames that are one degree square.
@@ -69,6 +69,20 @@ def test_a_ring_of_panels_has_a_hole_in_its_middle(measured, name):
     assert parsing.distance((hole.ra_deg, hole.dec_deg), LAYOUTS[name][0][:2]) < 0.01
 
 
+@pytest.mark.parametrize("factor", [4, 10_000])
+def test_one_false_scale_is_set_aside(spark, archive_of, work_dir, factor):
+    solutions = [(pose(10.0, 20.0, 0, *step), 3.6) for step in RING]
+    solutions.append((solutions[0][0], 3.6 * factor))
+    rows = [frame(number, x=1000, y=1000) for number in range(1, len(solutions) + 1)]
+    sidecars = [sidecar_of(row, sidecar(*at, scale)) for row, (at, scale) in zip(rows, solutions)]
+    data_dir = archive_of(frame_catalog=rows, solver_sidecars=sidecars)
+    panels = mosaic_panel_overlaps(spark, data_dir, work_dir).collect()
+    assert [panel.area_sq_deg for panel in panels] == pytest.approx([1] * 8, rel=0.02)
+    assert {panel.n_holes for panel in panels} == {1}
+    false = Archive(spark, data_dir, work_dir).read("false_solutions")
+    assert rows_of(false, "id", "reason") == [(9, "scale_off")]
+
+
 def test_a_gap_that_opens_outwards_is_no_hole(measured):
     assert {(p.n_panels, p.n_holes, p.hole_sq_deg) for p in measured[0]["horseshoe"]} == {(7, 0, 0)}
 
