@@ -9,7 +9,7 @@ from skyledger.functions.paths import sidecar_name
 from skyledger.operators.skew import lookup_join
 from skyledger.schemas import PLACE
 from skyledger.sources.archive import Archive
-from skyledger.sources.contents import card, is_readable, open_files, with_header_values
+from skyledger.sources.contents import card, is_readable, open_headers, with_header_values
 from skyledger.sources.scratch import checkpointed
 
 # A solution's columns and their sidecar keywords: three angles in degrees, and arcseconds a pixel.
@@ -67,7 +67,7 @@ def _errors(matched: DataFrame) -> DataFrame:
 
 
 def _parse_sidecars(sidecars: DataFrame) -> DataFrame:
-    parsed = with_header_values(open_files(sidecars), list(SOLUTION_KEYWORDS.values()))
+    parsed = with_header_values(open_headers(sidecars), list(SOLUTION_KEYWORDS.values()))
     return parsed.select(
         "folder",
         F.col("file_name").alias("sidecar"),

@@ -13,7 +13,7 @@ from skyledger.functions.paths import path_of, sidecar_name
 from skyledger.operators.skew import lookup_join
 from skyledger.schemas import PLACE
 from skyledger.sources.archive import Archive
-from skyledger.sources.file_access import Volume, stays_below_root
+from skyledger.sources.file_access import Volume
 from skyledger.sources.folder_tree import below, for_each_row, with_fields
 from skyledger.sources.scratch import checkpointed
 
@@ -41,17 +41,20 @@ class CommandSolver:
 def solve_frames(frames: DataFrame, root: str, solver: Solver) -> DataFrame:
     """Solve the frames' files below `root`, and add each frame's `sidecar` name and `outcome`.
 
-    A file is solved once however many rows point at it, and not at all if it has a sidecar. The
-    sidecars are thus the record of progress, for a retried task as for a later run.
+    A file is solved once however many rows point at it, and not at all if it has a sidecar that
+    is not empty. The sidecars are thus the record of progress, for a retried task as for a later run.
     """
 
+    def has_content(volume: Volume, sidecar: str) -> bool:
+        return volume.holds(sidecar) and volume.info(sidecar).size > 0
+
     def outcome(volume: Volume, image: str, sidecar: str) -> str:
-        if not (stays_below_root(image) and volume.exists(image)):
+        if not volume.holds(image):
             return "no_file"
-        if volume.exists(sidecar):
+        if has_content(volume, sidecar):
             return "already_solved"
         problem = solver(volume.locate(image))
-        return problem or ("solved" if volume.exists(sidecar) else "no_sidecar")
+        return problem or ("solved" if has_content(volume, sidecar) else "no_sidecar")
 
     def solve(volume: Volume, file: dict) -> Iterator[dict]:
         yield file | {"outcome": outcome(volume, file["image"], file["sidecar_path"])}

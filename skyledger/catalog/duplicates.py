@@ -20,7 +20,7 @@ def with_duplicate_marks(catalog: DataFrame) -> DataFrame:
 
     Adds `keep_id` and `delete_me`. All four are null on rows without a checksum.
     """
-    rows = catalog.drop("instances", "duplicate")
+    rows = catalog.drop("instances", "duplicate", "keep_id", "delete_me")
     has_checksum = F.col("md5sum").isNotNull()
     grouped = with_group_totals(
         rows.where(has_checksum), ["md5sum"], instances=F.count("*"), keep_id=F.min("id")
@@ -118,11 +118,21 @@ def flagged_duplicates(
     )
 
 
-def find_duplicates(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Find every catalog row with the same content as an image that a processing session used."""
+def find_duplicates(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, ids_path: str | None = None
+) -> DataFrame:
+    """Find every catalog row with the same content as one of the frames asked for.
+
+    `ids_path` names a Parquet table with their ids in its first column. By default they are the
+    images that processing sessions used.
+    """
     archive = Archive(spark, data_dir, work_dir)
-    used = archive.read("process_log_files").select("image_id")
-    return same_content_as(archive.catalog().select("id", *PLACE, "md5sum"), used)
+    if ids_path:
+        table = spark.read.parquet(ids_path)
+        ids = table.select(table[0].cast("long"))
+    else:
+        ids = archive.read("process_log_files").select("image_id")
+    return same_content_as(archive.catalog().select("id", *PLACE, "md5sum"), ids)
 
 
 def resaved_exposures(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -19,6 +19,7 @@ def write_export(catalog: DataFrame, folder: str) -> None:
     time = parse_obs_timestamp(F.col("date_obs"))
     month = F.coalesce(session_month(time), F.lit(NO_VALUE))
     rows = catalog.withColumns({"date_obs": iso_seconds(time), "session_month": month})
+    rows = rows.select(*EXPORT_SCHEMA.names)
     # Ranges of month and id give a busy month many writers and a quiet month one file.
     balanced = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), "session_month", "id")
     csv_writer(balanced).partitionBy("session_month").csv(folder)

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.membership import narrow_to
+from skyledger.operators.membership import prefiltered
 from skyledger.operators.ordering import number_rows
 from skyledger.schemas import PLACE
+from skyledger.sources.archive import Archive
 
 _EXAMPLES_IN_MESSAGE = 5
 
@@ -19,6 +20,13 @@ def next_id(catalog: DataFrame) -> int:
     return (catalog.agg(F.max("id")).first()[0] or 0) + 1
 
 
+def next_free_id(archive: Archive) -> int:
+    """`next_id`, past the ids that pending files of a real landing folder hold too."""
+    ledger = archive.table("landing_ledger")
+    ids = archive.catalog().select("id")
+    return next_id(ids.union(ledger.read().select("id")) if ledger.version else ids)
+
+
 def assign_ids(files: DataFrame, first_id: int) -> DataFrame:
     """Number files without gaps by folder and name, so the same files always get the same ids."""
     return number_rows(files, PLACE, "id", first_id)
@@ -28,7 +36,7 @@ def clashing_ids(rows: DataFrame, catalog: DataFrame | None = None) -> DataFrame
     """Each id in `rows` that is missing, repeated or already in the catalog, with the `reason`."""
     claims = rows.select("id", F.lit(True).alias("is_new"))
     if catalog is not None:
-        claims = claims.union(narrow_to(catalog, rows, ["id"]).select("id", F.lit(False)))
+        claims = claims.union(prefiltered(catalog, rows, ["id"]).select("id", F.lit(False)))
     n_new, n_all = F.col("n_new"), F.col("n_all")
     reason = (
         F.when(F.col("id").isNull(), "no_id")

@@ -3,9 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.membership import narrow_to
 from skyledger.operators.skew import lookup_join
-from skyledger.sources.contents import content_checksum
+from skyledger.sources.contents import content_checksum, open_only
 
 # The name comes first because folders share long beginnings, which makes them slow to sort by.
 _NAME_AND_FOLDER = ["file_name", "folder"]
@@ -27,8 +26,9 @@ def with_actual_md5(rows: DataFrame, files: DataFrame) -> DataFrame:
     Only the files that the rows point at are hashed, and that where they are scanned, so nothing
     but paths and checksums is shuffled. `rows` is read several times.
     """
-    hashed = content_checksum(narrow_to(files, rows, _NAME_AND_FOLDER), "actual_md5")
-    return join_files(rows, hashed.select(*_NAME_AND_FOLDER, "actual_md5", "size_bytes"), "left")
+    hashed = open_only(files, rows, _NAME_AND_FOLDER, content_checksum)
+    actual = F.col("md5sum").alias("actual_md5")
+    return join_files(rows, hashed.select(*_NAME_AND_FOLDER, actual, "size_bytes"), "left")
 
 
 def is_intact() -> Column:

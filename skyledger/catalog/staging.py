@@ -1,13 +1,13 @@
 """Staging tables hold batches for review; appending or merging takes them into the catalog."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.catalog.ids import clashing_ids, require_unique_ids
 from skyledger.functions.numbers import parse_number
 from skyledger.functions.times import iso_text, parse_obs_timestamp
-from skyledger.operators.membership import narrow_to
-from skyledger.operators.skew import lookup_join, with_group_totals
+from skyledger.operators.membership import prefiltered
+from skyledger.operators.skew import lookup_join
 from skyledger.schemas import FRAME_COLUMNS, ORIGIN, PLACE, STAGING
 from skyledger.sources.archive import Archive
 from skyledger.sources.scratch import checkpointed
@@ -45,7 +45,19 @@ def stage_table(archive: Archive, name: str, rows: DataFrame) -> DataFrame:
 def append_catalog(archive: Archive, staged: DataFrame, notes: Notes | None = None) -> None:
     """Add staged rows to the catalog in one step, or raise `BadIdError` and add none."""
     require_unique_ids(staged, archive.catalog())
-    archive.table("frame_catalog").append(as_typed(staged).select(*FRAME_COLUMNS, *ORIGIN), notes)
+    append_numbered(archive, staged, notes)
+
+
+def append_numbered(
+    archive: Archive, staged: DataFrame, notes: Notes | None = None, added_by: Column | None = None
+) -> DataFrame:
+    """Add staged rows whose ids are known to be free, and return them as written.
+
+    The catalog records what they were `added_by`, which by default is their batch.
+    """
+    tag = (_batch_tag() if added_by is None else added_by).alias("added_by")
+    rows = as_typed(staged).select(*FRAME_COLUMNS, *ORIGIN, tag)
+    return archive.table("frame_catalog").append(rows, notes)
 
 
 def apply_changes(catalog: DataFrame, changes: DataFrame) -> DataFrame:
@@ -59,14 +71,21 @@ def apply_changes(catalog: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def update_catalog(archive: Archive, changes: DataFrame) -> None:
-    archive.save("frame_catalog", apply_changes(archive.catalog(), changes))
+    if not changes.isEmpty():
+        archive.save("frame_catalog", apply_changes(archive.catalog(), changes))
 
 
-def judge_batches(staged: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Add the `reason` why a row's id clashes, if it does, and its batch's `n_clashes`."""
-    clashes = clashing_ids(staged, catalog)
-    rows = checkpointed(lookup_join(staged, clashes, ["id"], spread_by=STAGED_ROW))
-    return with_group_totals(rows, ["batch_id"], STAGED_ROW, n_clashes=F.count("reason"))
+def judge_rows(staged: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Add whether a row is `already_in` from its batch, or else any `reason` why its id clashes."""
+    rows = staged.withColumn("already_in", F.lit(False))
+    if "added_by" in catalog.columns:
+        earlier = catalog.select("id", "added_by", F.lit(True).alias("already_in")).dropna()
+        tagged = staged.withColumn("added_by", _batch_tag())
+        rows = lookup_join(tagged, earlier, ["id", "added_by"], spread_by=STAGED_ROW)
+        rows = checkpointed(rows.drop("added_by").fillna(False, "already_in"))
+    clashes = clashing_ids(rows.where(~F.col("already_in")), catalog)
+    judged = lookup_join(rows, clashes, ["id"], spread_by=STAGED_ROW)
+    return checkpointed(judged.withColumn("reason", F.when(~F.col("already_in"), F.col("reason"))))
 
 
 def latest_edits(staged: DataFrame) -> DataFrame:
@@ -91,7 +110,7 @@ def merge_edits(catalog: DataFrame, edits: DataFrame) -> DataFrame:
     origin of a frame that is already catalogued.
     """
     rows = as_typed(edits).select(*FRAME_COLUMNS, *ORIGIN)
-    unknown = rows.join(narrow_to(catalog.select("id"), edits, ["id"]), "id", "anti")
+    unknown = rows.join(prefiltered(catalog.select("id"), edits, ["id"]), "id", "anti")
     return apply_changes(catalog, rows.drop(*ORIGIN)).unionByName(
         unknown.withColumn("action", F.lit("inserted")), allowMissingColumns=True
     )
@@ -106,27 +125,28 @@ def append_staged_batches(
     """Append each staged batch to the catalog, unless one of its ids is taken or repeated.
 
     All accepted batches enter in one step. Rows of the others go to `refused_rows` with a reason.
-    Returns one row per batch.
+    Returns one row per batch. A rerun knows the batches that went in before, and reports the same.
     """
     archive = Archive(spark, data_dir, work_dir)
-    judged = checkpointed(judge_batches(archive.read(staging_table), archive.catalog()))
-    is_accepted = F.col("n_clashes") == 0
-    refused = judged.where(~is_accepted).fillna("clash_in_batch", "reason").drop("n_clashes")
-    accepted = as_typed(judged.where(is_accepted)).select(*FRAME_COLUMNS, *ORIGIN, "batch_id")
-    archive.save("refused_rows", refused)
-    appended = archive.table("frame_catalog").append(accepted)
-    return (
-        judged.groupBy("batch_id", "n_clashes")
-        .agg(F.count("*").alias("n_rows"))
-        .join(appended.groupBy("batch_id").count(), "batch_id", "left")
-        .select(
-            "batch_id",
-            "n_rows",
-            "n_clashes",
-            is_accepted.alias("appended"),
-            F.coalesce("count", F.lit(0)).alias("n_appended"),
+    rows = judge_rows(archive.read(staging_table), archive.catalog())
+    batches = checkpointed(
+        rows.groupBy("batch_id", _batch_tag().alias("added_by")).agg(
+            F.count("*").alias("n_rows"),
+            F.count("reason").alias("n_clashes"),
+            (F.count("reason") == 0).alias("appended"),
+            F.count_if("already_in").alias("n_appended"),
         )
     )
+    verdicts = batches.select("added_by", "n_rows", "appended")
+    tagged = rows.where(~F.col("already_in")).withColumn("added_by", _batch_tag())
+    judged = lookup_join(tagged, verdicts, ["added_by"], "inner", STAGED_ROW, counted_by="n_rows")
+    refused = judged.where(~F.col("appended")).fillna("clash_in_batch", "reason")
+    archive.save("refused_rows", refused.drop(*verdicts.columns, "already_in"))
+    if not batches.where(F.col("appended") & (F.col("n_appended") < F.col("n_rows"))).isEmpty():
+        added = append_numbered(archive, judged.where("appended")).groupBy("added_by").count()
+        n_appended = F.col("n_appended") + F.coalesce("count", F.lit(0))
+        batches = batches.join(added, "added_by", "left").withColumn("n_appended", n_appended)
+    return batches.select("batch_id", "n_rows", "n_clashes", "appended", "n_appended")
 
 
 def merge_staged_edits(
@@ -151,3 +171,7 @@ def merge_staged_edits(
     return archive.save("frame_catalog", merged).select(
         "id", "file_name", "folder", *shown, "action"
     )
+
+
+def _batch_tag() -> Column:
+    return F.concat_ws(" ", F.lit("batch"), "batch_id")

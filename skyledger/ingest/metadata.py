@@ -15,6 +15,7 @@ from skyledger.sources.contents import (
     content_checksum,
     is_readable,
     open_files,
+    open_headers,
     unreadable_files,
     with_header_values,
 )
@@ -59,14 +60,14 @@ def wanted_images(files: DataFrame) -> DataFrame:
 
 
 def read_frames(files: DataFrame, *columns: str) -> DataFrame:
-    """The readable files, with their checksum and the named metadata columns. Needs no shuffle."""
-    return with_frame_metadata(open_files(files).where(is_readable()).drop("problem"), *columns)
+    """The readable files, with the named metadata columns. Only their headers are read."""
+    return with_frame_metadata(open_headers(files).where(is_readable()).drop("problem"), *columns)
 
 
 def list_cards(files: DataFrame) -> DataFrame:
     """One row per header card of each readable file. CONTINUE cards join the card they extend."""
     cards = F.inline(header_cards(F.col("header")))
-    listed = open_files(files).where(is_readable()).select(*PLACE, cards)
+    listed = open_headers(files).where(is_readable()).select(*PLACE, cards)
     return listed.where(F.col("keyword") != "CONTINUE")
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import sum_or_zero
 from skyledger.functions.paths import is_frame_file, is_marked_bad
-from skyledger.operators.membership import narrow_to
+from skyledger.operators.membership import prefiltered
 from skyledger.operators.skew import lookup_join
 from skyledger.schemas import PLACE
 from skyledger.sources.archive import Archive
@@ -39,7 +39,7 @@ def with_known(files: DataFrame, catalog: DataFrame) -> DataFrame:
     only about as many of its checksums are shuffled as there are files.
     """
     files = checkpointed(files)
-    candidates = narrow_to(catalog.select("md5sum"), files, ["md5sum"])
+    candidates = prefiltered(catalog.select("md5sum"), files, ["md5sum"])
     known = candidates.distinct().withColumn("known", F.lit(True))
     return lookup_join(files, known, ["md5sum"], spread_by=PLACE).fillna(False, "known")
 

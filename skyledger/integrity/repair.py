@@ -8,13 +8,12 @@ from skyledger.catalog.places import join_files, with_actual_md5, without_row
 from skyledger.catalog.staging import as_staged, as_typed, stage_table, update_catalog
 from skyledger.functions.paths import is_frame_file
 from skyledger.ingest.equipment import with_equipment
-from skyledger.ingest.metadata import HEADER_FIELDS, read_frames
+from skyledger.ingest.metadata import HEADER_FIELDS, with_frame_metadata
 from skyledger.ingest.triage import with_known
-from skyledger.operators.membership import narrow_to
 from skyledger.operators.skew import lookup_join
 from skyledger.schemas import PLACE, TYPED_FRAME_COLUMNS
 from skyledger.sources.archive import Archive
-from skyledger.sources.contents import content_checksum
+from skyledger.sources.contents import content_checksum, is_readable, open_files, open_only
 from skyledger.sources.scratch import checkpointed
 
 # The id at the start of a library file's name; 18 digits always fit a bigint.
@@ -22,7 +21,7 @@ _CLAIMED_ID = r"^(\d{6,18})_"
 
 
 def fill_checksums(catalog: DataFrame, files: DataFrame) -> DataFrame:
-    """Hash the files of rows without a checksum, and add which rows were `hashed`.
+    """Hash the files of rows without a checksum, and add which rows were `hashed` or `changed`.
 
     Such a row is flagged `file_not_found` if its file is gone. The flag is never cleared.
     """
@@ -32,10 +31,12 @@ def fill_checksums(catalog: DataFrame, files: DataFrame) -> DataFrame:
             "md5sum": F.col("actual_md5"),
             "file_not_found": F.when(found, F.col("file_not_found")).otherwise(True),
             "hashed": found,
+            "changed": found | ~F.col("file_not_found").eqNullSafe(True),
         }
     )
-    untouched = catalog.where(~lacks_checksum).withColumn("hashed", F.lit(False))
-    return untouched.unionByName(filled.select(*untouched.columns))
+    unchanged = dict.fromkeys(["hashed", "changed"], F.lit(False))
+    untouched = catalog.where(~lacks_checksum).withColumns(unchanged)
+    return untouched.unionByName(checkpointed(filled.select(*untouched.columns)))
 
 
 def orphan_places(catalog: DataFrame, files: DataFrame) -> DataFrame:
@@ -48,7 +49,7 @@ def find_moved_files(catalog: DataFrame, files: DataFrame) -> DataFrame:
     places = orphan_places(catalog, files)
     first = F.min(F.struct(*PLACE))
     candidates = (
-        content_checksum(narrow_to(files, places, PLACE))
+        open_only(files, places, PLACE, content_checksum)
         .join(places, PLACE)
         .groupBy("md5sum")
         .agg(
@@ -68,7 +69,8 @@ def find_uncatalogued_frames(catalog: DataFrame, files: DataFrame) -> DataFrame:
     `id` is the number in the file's name if nothing else has or claims it, and otherwise null.
     """
     places = orphan_places(catalog, files)
-    orphans = with_known(read_frames(narrow_to(files, places, PLACE)).join(places, PLACE), catalog)
+    opened = open_only(files, places, PLACE, open_files).where(is_readable()).drop("problem")
+    orphans = with_known(with_frame_metadata(opened).join(places, PLACE), catalog)
     claim = F.regexp_extract("file_name", _CLAIMED_ID, 1).try_cast("long")
     frames = checkpointed(orphans.where(~F.col("known")).withColumn("claim", claim))
     uncontested = (
@@ -88,7 +90,9 @@ def backfill_checksums(
     """Fill in the catalog's missing checksums, and flag those rows whose file is gone."""
     archive = Archive(spark, data_dir, work_dir)
     filled = fill_checksums(archive.catalog(), archive.read("library_files"))
-    return archive.save("frame_catalog", filled).select("id", "md5sum", "file_not_found", "hashed")
+    if not filled.where("changed").isEmpty():
+        filled = archive.save("frame_catalog", filled.drop("changed"))
+    return filled.select("id", "md5sum", "file_not_found", "hashed")
 
 
 def relink_moved_files(

@@ -11,7 +11,7 @@ from skyledger.functions.numbers import parse_number
 from skyledger.learning.splits import HOLDOUT, TRAIN, has_role, role_of
 from skyledger.schemas import PLACE
 from skyledger.sources.archive import Archive
-from skyledger.sources.contents import card, is_readable, open_files, with_header_values
+from skyledger.sources.contents import card, is_readable, open_headers, with_header_values
 from skyledger.sources.scratch import checkpointed
 
 # Star size, guiding error, star count and air mass, as capture programs record them.
@@ -27,7 +27,7 @@ _SCORE_BINS = 10_000
 
 def quality_readings(catalog: DataFrame, library: DataFrame) -> DataFrame:
     """The light frames with a readable file: `label`, `role` and the logarithm of each reading."""
-    headers = with_header_values(open_files(library).where(is_readable()), QUALITY_KEYWORDS)
+    headers = with_header_values(open_headers(library).where(is_readable()), QUALITY_KEYWORDS)
     readings = [F.log(parse_number(card(keyword))).alias(keyword) for keyword in QUALITY_KEYWORDS]
     label = F.when(F.col("bad") == "TRUE", 1.0).when(F.col("bad") == "FALSE", 0.0)
     lights = join_files(light_frames(catalog), headers.select(*PLACE, *readings))

@@ -1,19 +1,14 @@
 """Sigma clipping: drop outliers, recompute the spread, and repeat until none is left."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.skew import broadcast_if_small, join_null_safe, with_group_totals
+from skyledger.operators.skew import broadcast_if_small, join_null_safe
 from skyledger.sources.scratch import checkpointed, written
 
-# Groups with at most this many values are clipped inside one task.
-MAX_VALUES_PER_TASK = 100_000
-
 # Keeps rounding noise from clipping a group whose values are all but equal.
 _TOLERANCE = 1e-9
 
@@ -21,57 +16,27 @@ _TOLERANCE = 1e-9
 def clipped_means(rows: DataFrame, keys: Sequence[str], value: str, sigmas: float) -> DataFrame:
     """Per group: its size `n`, the values left after clipping, `n_kept`, and their `mean`.
 
-    Rows need a unique `id`. Groups are counted first: small ones finish in a single pass, and
-    large ones stay spread over the cluster at the price of one pass per clipping step.
-    """
-    values = rows.select("id", *keys, F.col(value).alias("value"))
-    sized = checkpointed(with_group_totals(checkpointed(values), keys, n=F.count("*")))
-    is_small = F.col("n") <= MAX_VALUES_PER_TASK
-    small = _clip_in_tasks(sized.where(is_small), keys, sigmas)
-    large = _clip_across_tasks(sized.where(~is_small), keys, sigmas)
-    return reduce(DataFrame.unionByName, large, small)
-
-
-def _clip_in_tasks(rows: DataFrame, keys: Sequence[str], sigmas: float) -> DataFrame:
-    def clip(values: np.ndarray) -> dict:
-        while True:
-            kept = values[np.abs(values - values.mean()) <= sigmas * values.std() + _TOLERANCE]
-            if len(kept) == len(values):
-                return {"n_kept": len(kept), "mean": kept.mean()}
-            values = kept
-
-    @F.arrow_udf("n_kept bigint, mean double")
-    def clip_each(groups: pa.Array) -> pa.Array:
-        return pa.array([clip(group.values.to_numpy()) for group in groups])
-
-    groups = rows.groupBy(*keys, "n").agg(F.sort_array(F.collect_list("value")).alias("values"))
-    return groups.withColumn("clipped", clip_each("values")).select(*keys, "n", "clipped.*")
-
-
-def _clip_across_tasks(rows: DataFrame, keys: Sequence[str], sigmas: float) -> Iterator[DataFrame]:
-    """Yield the groups that each step settles.
-
     What is left of a group is always a range of values. So only two bounds per group pass from
     step to step, and the rows are scanned again but never rewritten.
     """
-    value, low, high = F.col("value"), F.col("low"), F.col("high")
-    mean, allowed = F.avg(value), sigmas * F.stddev_pop(value) + _TOLERANCE
-    extremes = [F.min(value).alias("low"), F.max(value).alias("high")]
-    bounds = checkpointed(rows.groupBy(*keys).agg(*extremes))
-    while not bounds.isEmpty():
-        steps = written(
-            join_null_safe(rows, broadcast_if_small(bounds), keys)
-            .where(value.between(low, high))
-            .groupBy(*keys, "n")
-            .agg(
+    values = checkpointed(rows.select(*keys, F.col(value).alias("value")))
+    own, low, high = F.col("value"), F.col("low"), F.col("high")
+    mean, allowed = F.avg(own), sigmas * F.stddev_pop(own) + _TOLERANCE
+    left, size, settled = values, F.count("*"), []
+    while True:
+        step = written(
+            left.groupBy(*keys).agg(
+                size.alias("n"),
                 F.count("*").alias("n_kept"),
                 mean.alias("mean"),
-                *extremes,
-                F.greatest(F.min(value), mean - allowed).alias("next_low"),
-                F.least(F.max(value), mean + allowed).alias("next_high"),
+                F.greatest(F.min(own), mean - allowed).alias("low"),
+                F.least(F.max(own), mean + allowed).alias("high"),
+                ((F.min(own) < mean - allowed) | (F.max(own) > mean + allowed)).alias("clips"),
             )
         )
-        is_settled = (F.col("next_low") == low) & (F.col("next_high") == high)
-        yield steps.where(is_settled).select(*keys, "n", "n_kept", "mean")
-        narrower = steps.where(~is_settled).select(*keys, "next_low", "next_high")
-        bounds = narrower.toDF(*bounds.columns)
+        settled.append(step.where(~F.col("clips")).select(*keys, "n", "n_kept", "mean"))
+        bounds = step.where("clips").select(*keys, "n", "low", "high")
+        if bounds.isEmpty():
+            return reduce(DataFrame.unionByName, settled)
+        left = join_null_safe(values, broadcast_if_small(bounds), keys).where(own.between(low, high))
+        size = F.max("n")

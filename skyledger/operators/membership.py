@@ -1,6 +1,6 @@
 """Test keys against a large set without shuffling the rows that carry them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.skew import lookup_join
+from skyledger.sources.scratch import checkpointed
 
 # The most 64-bit hashes or filter words that are ever broadcast.
 MAX_BROADCAST_WORDS = 4_000_000
@@ -17,9 +18,6 @@ _KEYS_PER_WORD = 5
 _BITS_PER_KEY = 5
 _MIN_WORDS = 2048
 
-# With more keys than this in each word, a filter lets nearly everything through.
-_SATURATING_KEYS_PER_WORD = 40
-
 
 @dataclass(frozen=True)
 class BloomFilter:
@@ -63,23 +61,41 @@ def prefiltered(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Data
     return answered.where("_wanted").drop("_wanted")
 
 
-def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep every row whose key is in `wanted`, and shed others, without moving any row.
+def on_wanted_rows(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], work: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply costly `work` to just those wide rows of a Parquet table whose key is in `wanted`.
 
-    This goes before costly work on wide rows, such as hashing files; an exact join on the slim
-    result follows. Up to a checked count the keys' hashes are broadcast. Beyond it a Bloom filter
-    of bounded size is, which lets more unwanted rows through but never loses a wanted one.
-    Where even that would be saturated, all rows are kept.
+    No row is moved. Up to a checked count the keys' hashes are broadcast. Beyond it, a join on the
+    keys alone turns them into a bitmap of row positions, and the table's files are read in as many
+    turns as it takes to broadcast that within the same bound.
     """
-    n_keys = wanted.count()
-    if n_keys > MAX_BROADCAST_WORDS * _SATURATING_KEYS_PER_WORD:
-        return rows
-    if n_keys <= MAX_BROADCAST_WORDS:
-        hashes = wanted.select(F.xxhash64(*keys).alias("_wanted"))
-        return rows.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_wanted"), "semi")
-    n_words = min(BloomFilter.words_for(n_keys), MAX_BROADCAST_WORDS)
-    answered = BloomFilter.build(wanted, keys, n_words).ask(rows, keys, "_wanted")
-    return answered.where("_wanted").drop("_wanted")
+    if wanted.count() <= MAX_BROADCAST_WORDS:
+        hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias("_wanted")))
+        return work(rows.join(hashes, F.xxhash64(*keys) == F.col("_wanted"), "semi"))
+    stored = rows.metadataColumn("_metadata")
+    positions = {
+        "_file": F.xxhash64(stored["file_path"]),
+        "_word": F.shiftright(stored["row_index"], 6),
+        "_bit": _bit(stored["row_index"]),
+    }
+    placed = rows.withColumns(positions)
+    bitmap = checkpointed(
+        placed.join(wanted.select(*keys).distinct(), list(keys), "semi")
+        .groupBy("_file", "_word")
+        .agg(F.bit_or("_bit").alias("_bits"))
+    )
+    # Files are dealt to turns by chance, so a turn is planned to be half full.
+    turn = F.pmod("_file", F.lit(2 * bitmap.count() // MAX_BROADCAST_WORDS + 1))
+
+    def worked_off(number: int) -> DataFrame:
+        own = F.broadcast(bitmap.where(turn == number))
+        marked = placed.where(turn == number).join(own, ["_file", "_word"])
+        chosen = marked.where(F.col("_bits").bitwiseAND(F.col("_bit")) != 0)
+        return checkpointed(work(chosen.select(*rows.columns)))
+
+    turns = [number for (number,) in bitmap.select(turn).distinct().collect()]
+    return reduce(DataFrame.unionByName, map(worked_off, turns or [0]))
 
 
 def _word(keys: Sequence[str], n_words: int) -> Column:
@@ -89,9 +105,10 @@ def _word(keys: Sequence[str], n_words: int) -> Column:
 def _mask(keys: Sequence[str]) -> Column:
     """Each six bits of a second hash pick one bit of the word."""
     picks = F.xxhash64(F.lit("mask"), *keys)
-    one = F.lit(1).cast("long")
-    bits = [
-        F.call_function("shiftleft", one, F.shiftright(picks, 6 * i).bitwiseAND(63).cast("int"))
-        for i in range(_BITS_PER_KEY)
-    ]
+    bits = [_bit(F.shiftright(picks, 6 * i)) for i in range(_BITS_PER_KEY)]
     return reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)
+
+
+def _bit(number: Column) -> Column:
+    """A word with the one bit set that the lowest six bits of `number` pick."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int"))

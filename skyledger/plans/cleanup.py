@@ -53,7 +53,7 @@ def duplicate_purge(catalog: DataFrame, library: DataFrame) -> DataFrame:
     twins = checkpointed(all_duplicates(catalog).select("id", *PLACE, "md5sum"))
     intact = checkpointed(intact_frames(twins, library))
     keepers = with_group_totals(
-        intact, ["md5sum"], keep_id=F.min("id"), keep_path=F.min_by(path_of(), "id")
+        intact.drop("keep_id"), ["md5sum"], keep_id=F.min("id"), keep_path=F.min_by(path_of(), "id")
     )
     spare = keepers.where(path_of() != F.col("keep_path"))
     return spare.select("id", *PLACE, "keep_id", "size_bytes")

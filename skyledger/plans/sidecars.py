@@ -26,13 +26,19 @@ def plan_sidecar_moves(
     data_dir: str,
     work_dir: str | None = None,
     library_root: str = LIBRARY_ROOT,
+    after_rename: bool = False,
 ) -> DataFrame:
     """Write the `sidecar_plan` that goes with a relayout, so that no frame must be solved again.
 
-    Frames that share a sidecar each get a row, because they part ways.
+    With `after_rename` it goes with the saved `rename_plan` instead. Frames that share a sidecar
+    each get a row, because they part ways.
     """
     archive = Archive(spark, data_dir, work_dir)
-    placed = plan_relayout(archive.catalog(), library_root)
+    if after_rename:
+        renames = archive.read("rename_plan").select("id", "folder", "old_file", "folder", "new_file")
+        placed = renames.toDF("id", *ORIGIN, *PLACE)
+    else:
+        placed = plan_relayout(archive.catalog(), library_root)
     return archive.save("sidecar_plan", sidecar_moves(placed, archive.read("solver_sidecars")))
 
 

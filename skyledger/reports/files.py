@@ -10,7 +10,7 @@ from skyledger.functions.times import seconds_between
 from skyledger.ingest.metadata import list_cards, read_frames, wanted_images
 from skyledger.operators.frequent import frequent_items
 from skyledger.sources.archive import Archive
-from skyledger.sources.contents import is_readable, open_files
+from skyledger.sources.contents import is_readable, open_headers
 
 _DELAY_PERCENTILES = (50, 90, 99)
 
@@ -78,7 +78,7 @@ def frequent_header_values(
         header_cards(F.col("header")), lambda card: card["is_first"] & card["value"].isNotNull()
     )
     settings = F.transform(deciding, lambda card: card.dropFields("pos", "is_first"))
-    common = frequent_items(open_files(images).where(is_readable()), settings, share, 0.4 * share)
+    common = frequent_items(open_headers(images).where(is_readable()), settings, share, 0.4 * share)
     return common.withColumnRenamed("estimate", "approx_files")
 
 

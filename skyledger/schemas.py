@@ -5,6 +5,7 @@ from pyspark.sql.types import (
     BooleanType,
     DataType,
     DoubleType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -13,6 +14,7 @@ from pyspark.sql.types import (
 )
 
 _TEXT, _LONG, _DOUBLE, _FLAG = StringType(), LongType(), DoubleType(), BooleanType()
+_TIME = TimestampNTZType()
 
 
 def _schema(**columns: DataType) -> StructType:
@@ -44,9 +46,7 @@ TYPED_FRAME_COLUMNS = ["obs_ts" if name == "date_obs" else name for name in _FRA
 PLACE = ["folder", "file_name"]
 ORIGIN = ["orig_folder", "orig_file"]
 
-FILE_LISTING = _schema(
-    folder=_TEXT, file_name=_TEXT, modified_at=TimestampNTZType(), size_bytes=_LONG
-)
+FILE_LISTING = _schema(folder=_TEXT, file_name=_TEXT, modified_at=_TIME, size_bytes=_LONG)
 FILES = StructType([*FILE_LISTING, StructField("file_bytes", BinaryType())])
 
 CATALOG = _schema(
@@ -60,12 +60,21 @@ CATALOG = _schema(
     orig_file=_TEXT,
 )
 
+# The working copy also keeps the duplicate marks, and the batch or stream that added each row.
+WORKING_CATALOG = StructType([*CATALOG, *_schema(keep_id=_LONG, delete_me=_FLAG, added_by=_TEXT)])
+
 # Staged rows are edited by hand, so their focal length is free text.
 STAGING = _schema(
     **(_FRAME | {"focal_length": _TEXT}), orig_folder=_TEXT, orig_file=_TEXT, batch_id=_LONG
 )
 
-COPY_LOG = _schema(id=_LONG, src_path=_TEXT, dst_path=_TEXT, outcome=_TEXT)
+COPY_LOG = _schema(id=_LONG, src_path=_TEXT, dst_path=_TEXT, outcome=_TEXT, dst_md5=_TEXT)
+
+# One entry for each time that a landing file was taken. Only accepted files have an id and a place.
+_ARRIVAL = _schema(
+    size_bytes=_LONG, modified_at=_TIME, run_no=IntegerType(), status=_TEXT, reason=_TEXT
+)
+LEDGER = StructType([*STAGING, *_ARRIVAL])
 
 SOURCE_TABLES = {
     "landing_files": FILES,
@@ -90,3 +99,14 @@ SOURCE_TABLES = {
     ),
     "telescopes": _schema(telescope_id=_LONG, telescope_name=_TEXT, focal_length=_DOUBLE),
 }
+
+# Tables in the work folder that jobs add to.
+WORKING_TABLES = SOURCE_TABLES | {
+    "frame_catalog": WORKING_CATALOG,
+    "copy_log": COPY_LOG,
+    "landing_ledger": LEDGER,
+    "integrity_alerts": _schema(id=_LONG, modified_at=_TIME, actual_md5=_TEXT, damage=_TEXT),
+    "filed_lights": _schema(folder=_TEXT, file_name=_TEXT, sidecar=_TEXT, filed_at=_TIME),
+    "written_sidecars": _schema(folder=_TEXT, sidecar=_TEXT, sidecar_at=_TIME),
+    "timely_sidecars": _schema(folder=_TEXT, file_name=_TEXT, filed_at=_TIME, sidecar_at=_TIME),
+}

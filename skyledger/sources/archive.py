@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.functions.paths import LANDING_ROOT, LIBRARY_ROOT, RESTORE_ROOT, SIDECAR_ENDING
-from skyledger.schemas import SOURCE_TABLES
+from skyledger.schemas import SOURCE_TABLES, WORKING_TABLES
 from skyledger.sources.folder_tree import list_files
 from skyledger.sources.scratch import new_folder
 from skyledger.sources.storage import Storage
@@ -58,7 +58,7 @@ class Archive:
         if name not in self._open_tables:
             base = self.source_path(name) if name in SOURCE_TABLES else None
             self._open_tables[name] = Table(
-                self.spark, f"{self.work_dir}/{name}", schema or SOURCE_TABLES.get(name), base
+                self.spark, f"{self.work_dir}/{name}", schema or WORKING_TABLES.get(name), base
             )
         return self._open_tables[name]
 
@@ -105,17 +105,11 @@ class Archive:
         # Spark follows a table that is a single file only if the path is a pattern.
         folder, slash, table = self.source_path(name).rpartition("/")
         pattern = f"{folder}{slash}{{{table}}}"
-        return follow_parquet(self.spark, pattern, SOURCE_TABLES[name], files_per_delivery)
+        # Spark would skip files that are stamped long before the newest.
+        reader = self.spark.readStream.schema(SOURCE_TABLES[name]).option("maxFileAge", "36500d")
+        if files_per_delivery:
+            reader = reader.option("maxFilesPerTrigger", files_per_delivery)
+        return reader.parquet(pattern)
 
     def source_path(self, name: str) -> str:
         return self._elsewhere.get(name) or f"{self._data_dir}/{name}.parquet"
-
-
-def follow_parquet(
-    spark: SparkSession, path: str, schema: StructType, files_per_delivery: int | None = None
-) -> DataFrame:
-    """Parquet files as a stream, even those stamped long before the newest, which Spark skips."""
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    if files_per_delivery:
-        reader = reader.option("maxFilesPerTrigger", files_per_delivery)
-    return reader.parquet(path)

@@ -6,7 +6,7 @@ shuffle, a cache or a checkpoint.
 """
 
 import io
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 
 import pyarrow as pa
@@ -16,22 +16,41 @@ from pyspark.sql.types import BinaryType
 
 from skyledger.functions import cards
 from skyledger.functions.evaluation import let, pinned
+from skyledger.operators.membership import on_wanted_rows
 from skyledger.schemas import PLACE
-from skyledger.sources.file_access import Volume, checksum, read_header
+from skyledger.sources.file_access import Volume, checksum, is_valid_name, read_header
 from skyledger.sources.folder_tree import for_each_row, with_fields
+from skyledger.sources.scratch import checkpointed
+
+# The problem of a listed file that was gone when it was to be opened.
+VANISHED = "vanished"
 
 
 def content_checksum(files: DataFrame, name: str = "md5sum") -> DataFrame:
     """The files without their content, but with its lower-case hex MD5, taken as it is stored."""
     if _is_listing(files):
-        return _open_listed(files).drop("header").withColumnRenamed("md5sum", name)
+        hashed = _open_listed(files, md5sum=checksum).drop("header", "problem")
+        return hashed.withColumnRenamed("md5sum", name)
     return without_content(files.withColumn(name, F.md5("file_bytes")))
 
 
 def open_files(files: DataFrame) -> DataFrame:
     """The files without their content, but with `md5sum`, `header` and any `problem` reading it."""
-    opened = _open_listed(files) if _is_listing(files) else _open_stored(files)
-    return opened.withColumn("problem", cards.header_problem(F.col("header")))
+    return _open(files, md5sum=checksum)
+
+
+def open_headers(files: DataFrame) -> DataFrame:
+    """`open_files` without the checksum, so that a plain real file is read up to END only."""
+    return _open(files).drop("md5sum")
+
+
+def open_only(
+    files: DataFrame, wanted: DataFrame, keys: Sequence[str], read: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply `read` to exactly those files whose `keys` are in `wanted`, however many they are."""
+    if _is_listing(files):
+        return read(checkpointed(files.join(wanted.select(*keys).distinct(), list(keys), "semi")))
+    return on_wanted_rows(files, wanted, keys, read)
 
 
 def without_content(files: DataFrame) -> DataFrame:
@@ -64,13 +83,30 @@ def _is_listing(files: DataFrame) -> bool:
     return "file_bytes" not in files.columns
 
 
-def _open_listed(listing: DataFrame) -> DataFrame:
-    def read(volume: Volume, file: dict) -> Iterator[dict]:
-        with volume.open(f"{file['folder']}/{file['file_name']}") as stream:
-            yield file | {"header": read_header(stream), "md5sum": checksum(stream)}
+def _open(files: DataFrame, **readers: Callable) -> DataFrame:
+    problem = cards.header_problem(F.col("header"))
+    if _is_listing(files):
+        opened = _open_listed(files, header=read_header, **readers)
+        return opened.withColumn("problem", F.coalesce("problem", problem))
+    return _open_stored(files).withColumn("problem", problem)
+
 
-    schema = with_fields(without_content(listing).schema, "md5sum string, header binary")
-    return for_each_row(listing, read, schema, PLACE)
+def _open_listed(listing: DataFrame, **readers: Callable) -> DataFrame:
+    """Fill the columns named by `readers`. A file that cannot be opened gets a `problem` instead."""
+
+    def read(volume: Volume, file: dict) -> Iterator[dict]:
+        path = f"{file['folder']}/{file['file_name']}"
+        found = {"problem": "invalid_name"}
+        if is_valid_name(path):
+            try:
+                with volume.open(path) as stream:
+                    found = {name: reader(stream) for name, reader in readers.items()}
+            except FileNotFoundError:
+                found = {"problem": VANISHED}
+        yield file | found
+
+    added = "md5sum string, header binary, problem string"
+    return for_each_row(listing, read, with_fields(without_content(listing).schema, added), PLACE)
 
 
 def _open_stored(files: DataFrame) -> DataFrame:

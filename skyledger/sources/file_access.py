@@ -1,5 +1,6 @@
 """What a task does with one folder or file. Nothing here holds a whole image in memory."""
 
+import errno
 import gzip
 import hashlib
 import os
@@ -7,10 +8,10 @@ import posixpath
 import uuid
 import zlib
 from collections.abc import Iterator
-from contextlib import suppress
+from contextlib import contextmanager, suppress
 from typing import BinaryIO, NamedTuple
 
-from pyarrow import fs
+from pyarrow import ArrowInvalid, fs
 
 from skyledger.functions.cards import (
     BLOCK_BYTES,
@@ -23,6 +24,20 @@ from skyledger.functions.cards import (
 _CHUNK_BYTES = 1 << 18
 _SIMPLE, _END = keyword_field("SIMPLE"), keyword_field("END")
 
+# Failures that no retry mends. Any other error fails the task, which Spark then runs again.
+_LASTING_ERRORS = {errno.ENOENT, errno.ENAMETOOLONG, errno.ENOTDIR, errno.EISDIR, errno.EEXIST}
+
+# Bytes of a name that are not UTF-8 cannot be in a row, so private-use characters stand for them.
+_STAND_INS = {0xDC00 + byte: 0x10FF00 + byte for byte in range(0x80, 0x100)}
+_STOOD_FOR = {stand_in: byte for byte, stand_in in _STAND_INS.items()}
+
+
+class Copy(NamedTuple):
+    """How a copy went, and the checksum of what lies at its target now."""
+
+    outcome: str
+    dst_md5: str | None
+
 
 class Entry(NamedTuple):
     name: str
@@ -42,56 +57,84 @@ class Volume:
     def info(self, path: str) -> fs.FileInfo:
         return self._files.get_file_info(self.locate(path))
 
-    def exists(self, path: str) -> bool:
-        return self.info(path).type != fs.FileType.NotFound
+    def holds(self, path: str) -> bool:
+        """Whether a file lies at the path."""
+        with _unless_lasting_error():
+            return stays_below_root(path) and self.info(path).is_file
+        return False
+
+    def checksum_at(self, path: str) -> str | None:
+        if self.holds(path):
+            with _unless_lasting_error(), self.open(path) as stream:
+                return checksum(stream)
+        return None
 
     def entries(self, folder: str) -> Iterator[Entry]:
-        """A folder's files and subfolders, with their `info` if it comes free with the listing.
+        """A folder's files and subfolders, with their `info` unless it is better asked for later.
 
-        Links to folders are not followed.
+        Links to folders are not followed. A folder that has vanished is empty.
         """
-        if not isinstance(self._files, fs.LocalFileSystem):
+        with suppress(FileNotFoundError):
+            if isinstance(self._files, fs.LocalFileSystem):
+                yield from self._local_entries(folder)
+                return
             for info in self._files.get_file_info(fs.FileSelector(self.locate(folder))):
                 yield Entry(info.base_name, not info.is_file, info)
-            return
-        with os.scandir(self.locate(folder) + "/") as found:
-            for entry in found:
-                if entry.is_dir(follow_symlinks=False):
-                    yield Entry(entry.name, True)
-                elif entry.is_file():
-                    yield Entry(entry.name, False)
 
     def open(self, path: str) -> BinaryIO:
         return self._files.open_input_file(self.locate(path))
 
-    def copy(self, source: str, target: str, md5sum: str | None = None) -> str:
+    def copy(
+        self, source: str, target: str, md5sum: str | None = None, replacing: str | None = None
+    ) -> Copy:
         """Put a verified copy at `target` and say how that went. Repeating it is harmless.
 
-        The bytes go to a hidden draft that is renamed once whole. An existing file is never
-        replaced: it is `present` if it has the right content and `occupied` if not. The right
-        content is that with `md5sum` or, without one, what the source holds.
+        An existing file is `present` if it has the right content, and otherwise `occupied` unless
+        its checksum is the one to be replaced. The right content is that with `md5sum` or, without
+        one, what the source holds.
         """
-        if not (stays_below_root(source) and stays_below_root(target)):
-            return "outside_root"
-        if md5sum is None:
-            with self.open(source) as old:
-                md5sum = checksum(old)
-        if self.exists(target):
-            with self.open(target) as existing:
-                return "present" if checksum(existing) == md5sum else "occupied"
+        there = self.checksum_at(target)
+        if there is not None and there == (md5sum or self.checksum_at(source)):
+            return Copy("present", there)
+        if there is not None and there != replacing:
+            return Copy("occupied", there)
+        if self.holds(source) and stays_below_root(target):
+            with _unless_lasting_error():
+                if self._put(source, target, md5sum):
+                    return Copy("copied", self.checksum_at(target))
+        actual = self.checksum_at(source)
+        if actual is None:
+            return Copy("source_missing", there)
+        return Copy("failed" if md5sum in (None, actual) else "source_changed", there)
+
+    def _put(self, source: str, target: str, md5sum: str | None) -> bool:
+        """The bytes go to a hidden draft, which is renamed once it is whole and right."""
         folder = self.locate(posixpath.dirname(target))
         self._files.create_dir(folder)
         draft = f"{folder}/.{uuid.uuid4().hex}.draft"
         try:
             with self.open(source) as old, self._files.open_output_stream(draft, None) as new:
-                if checksum(old, copy_to=new) != md5sum:
-                    return "source_changed"
-            self._files.move(draft, self.locate(target))
-            return "copied"
+                is_right = md5sum in (None, checksum(old, copy_to=new))
+            if is_right:
+                self._files.move(draft, self.locate(target))
+            return is_right
         finally:
             with suppress(FileNotFoundError):
                 self._files.delete_file(draft)
 
+    def _local_entries(self, folder: str) -> Iterator[Entry]:
+        with os.scandir(self.locate(folder.translate(_STOOD_FOR)) + "/") as found:
+            for entry in found:
+                name = entry.name.translate(_STAND_INS)
+                if entry.is_dir(follow_symlinks=False):
+                    yield Entry(name, True)
+                elif entry.is_file() and is_valid_name(folder + name):
+                    yield Entry(name, False)
+                elif entry.is_file():
+                    with suppress(FileNotFoundError):
+                        about = {"size": entry.stat().st_size, "mtime_ns": entry.stat().st_mtime_ns}
+                        yield Entry(name, False, fs.FileInfo(name, fs.FileType.File, **about))
+
 
 def is_uri(root: str) -> bool:
     return "://" in root or root.startswith("file:")
@@ -105,7 +148,12 @@ def file_system_of(location: str) -> tuple[fs.FileSystem, str]:
 
 def stays_below_root(path: str) -> bool:
     """Paths come from hand-edited rows, so they are checked before anything is written by them."""
-    return path.startswith("/") and ".." not in path.split("/")
+    return path.startswith("/") and {"", ".", ".."}.isdisjoint(path.split("/")[1:])
+
+
+def is_valid_name(path: str) -> bool:
+    """False for a listed path that is not UTF-8 on disk. No job opens such a file."""
+    return path.isascii() or path == path.translate(_STOOD_FOR)
 
 
 def checksum(stream: BinaryIO, copy_to: BinaryIO | None = None) -> str:
@@ -136,6 +184,17 @@ def read_header(stream: BinaryIO) -> bytes | None:
     return header
 
 
+@contextmanager
+def _unless_lasting_error() -> Iterator[None]:
+    try:
+        yield
+    except ArrowInvalid:
+        pass
+    except OSError as error:
+        if error.errno not in _LASTING_ERRORS:
+            raise
+
+
 def _cards_before_end(stream: BinaryIO) -> bytes:
     block = stream.read(BLOCK_BYTES)
     first_field, offset = block[:KEYWORD_BYTES], 0

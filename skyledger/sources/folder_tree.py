@@ -4,7 +4,6 @@ Spark's `binaryFile` source cannot serve here: it skips empty files and everythi
 that starts with `_` or `.`, such as `_CALIBRATION_`, and it fails on names that contain a colon.
 """
 
-import errno
 import itertools
 import os
 from collections import deque
@@ -12,14 +11,14 @@ from collections.abc import Callable, Iterable, Iterator
 from functools import cache, reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from skyledger.functions.paths import is_frame_file, is_marked_bad
 from skyledger.schemas import FILE_LISTING, PLACE
-from skyledger.session import shuffle_partitions
 from skyledger.sources.file_access import Entry, Volume, is_uri
 from skyledger.sources.scratch import checkpointed
 
@@ -28,15 +27,8 @@ FileWork = Callable[[Volume, dict], Iterable[dict]]
 _FOLDERS_PER_WALK = 64
 _FILES_PER_WALK = 10_000
 _ROWS_PER_BATCH = 2048
-_MIN_ROWS_PER_TASK = 100
-
-# Failures that no retry mends. Any other error fails the task, which Spark then runs again.
-_LASTING_ERRORS = {
-    errno.ENOENT: "source_missing",
-    errno.ENAMETOOLONG: "invalid_target",
-    errno.ENOTDIR: "invalid_target",
-    errno.EEXIST: "invalid_target",
-}
+_ROWS_PER_TASK = 1000
+_BYTES_PER_TASK = 1 << 30
 
 
 def list_files(spark: SparkSession, root: str, start: str = "") -> DataFrame:
@@ -44,8 +36,11 @@ def list_files(spark: SparkSession, root: str, start: str = "") -> DataFrame:
 
     A walk looks at a fixed number of folders and files. It hands back the names of the rest, to be
     spread over the cluster for the next pass, so no task is stuck with a large subtree or with
-    looking up every file of a crowded folder.
+    looking up every file of a crowded folder. A `start` that is absent is an error, so that a volume
+    which is not mounted never passes for an empty one.
     """
+    if Volume(root).info(start).type != fs.FileType.Directory:
+        raise FileNotFoundError(f"{root}{start} is no folder")
     waiting = spark.range(1, numPartitions=1).select(
         F.lit(start.rstrip("/")).alias("folder"), F.lit(None).cast("string").alias("file_name")
     )
@@ -67,12 +62,19 @@ def scan_frame_files(
 
 
 def copy_files(moves: DataFrame, root: str) -> DataFrame:
-    """Copy each `src_path` to `dst_path` now, check it against any `md5sum` and add the `outcome`.
+    """Copy each `src_path` to `dst_path` now, checked against any `md5sum`, by `Volume.copy`."""
+    return with_outcomes(moves, root, _copy, ["dst_path"])
 
-    `copied` and `present` mean that the target holds the content. Sources stay untouched.
-    """
-    schema = with_fields(moves.schema, "outcome string")
-    return checkpointed(for_each_row(below(moves, root), _copy, schema, ["dst_path"]))
+
+def with_outcomes(moves: DataFrame, root: str, work: FileWork, spread_by: list[str]) -> DataFrame:
+    """Do `work` once and now for each row, which adds the `outcome` and `dst_md5`."""
+    schema = with_fields(moves.schema, "outcome string, dst_md5 string")
+    return checkpointed(for_each_row(below(moves, root), work, schema, spread_by))
+
+
+def has_arrived() -> Column:
+    """Whether a copy's outcome means that its target holds the right content."""
+    return F.col("outcome").isin("copied", "present")
 
 
 def below(rows: DataFrame, root: str) -> DataFrame:
@@ -86,7 +88,7 @@ def for_each_row(
     """Spread rows that have a `root` evenly over tasks, and gather what `work` yields for each.
 
     The number of tasks is stated, because Spark would size them by these small rows and not by
-    the files they stand for.
+    the files they stand for. It follows their `size_bytes`, where they have that column.
     """
     arrow_schema = to_arrow_schema(schema)
 
@@ -97,10 +99,11 @@ def for_each_row(
         while chunk := list(itertools.islice(results, _ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
 
-    spark = rows.sparkSession
-    n_tasks = max(spark.sparkContext.defaultParallelism, rows.count() // _MIN_ROWS_PER_TASK)
-    spread = rows.repartition(min(n_tasks, shuffle_partitions(spark)), *spread_by)
-    return spread.mapInArrow(run, schema)
+    size = F.col("size_bytes") if "size_bytes" in rows.columns else F.lit(0)
+    n_rows, n_bytes = rows.agg(F.count("*"), F.sum(size)).first()
+    n_cores = min(rows.sparkSession.sparkContext.defaultParallelism, n_rows)
+    n_tasks = max(n_cores, n_rows // _ROWS_PER_TASK, (n_bytes or 0) // _BYTES_PER_TASK, 1)
+    return rows.repartition(n_tasks, *spread_by).mapInArrow(run, schema)
 
 
 def with_fields(schema: StructType, fields: str) -> StructType:
@@ -141,12 +144,4 @@ def _described(volume: Volume, folder: str, file: Entry) -> Iterator[dict]:
 
 
 def _copy(volume: Volume, move: dict) -> Iterator[dict]:
-    try:
-        outcome = volume.copy(move["src_path"], move["dst_path"], move.get("md5sum"))
-    except pa.ArrowInvalid:
-        outcome = "invalid_target"
-    except OSError as error:
-        if error.errno not in _LASTING_ERRORS:
-            raise
-        outcome = _LASTING_ERRORS[error.errno]
-    yield move | {"outcome": outcome}
+    yield move | volume.copy(move["src_path"], move["dst_path"], move.get("md5sum"))._asdict()

@@ -8,7 +8,6 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.sources.archive import Archive
 from skyledger.sources.tables import Notes, Table, conform
@@ -30,6 +29,11 @@ class Delivery:
     def is_in(self, table: Table) -> bool:
         return all(table.notes.get(key, -1) >= number for key, number in self.receipt.items())
 
+    def add(self, table: Table, rows: DataFrame) -> None:
+        """Append what this delivery gives for a table, unless the table already holds that."""
+        if not self.is_in(table):
+            table.append(rows, self.receipt)
+
 
 @dataclass(frozen=True)
 class RunningTotals:
@@ -69,16 +73,5 @@ def handle_deliveries(
 ) -> None:
     """Pass each delivery that the stream called `name` has not finished to `handle`."""
     writer = stream.writeStream.foreachBatch(lambda rows, n: handle(Delivery(name, n, rows)))
-    _run(archive, name, writer)
-
-
-def append_to_log(archive: Archive, name: str, stream: DataFrame) -> str:
-    """Append the stream's new rows to a Parquet folder, exactly once, and return its path."""
-    folder = f"{archive.work_dir}/{name}"
-    _run(archive, name, stream.writeStream.format("parquet").option("path", folder))
-    return folder
-
-
-def _run(archive: Archive, name: str, writer: DataStreamWriter) -> None:
     positioned = writer.option("checkpointLocation", f"{archive.work_dir}/streams/{name}")
     positioned.trigger(availableNow=True).start().awaitTermination()

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.catalog.ids import next_id
-from skyledger.catalog.staging import append_catalog
+from skyledger.catalog.staging import append_numbered
 from skyledger.catalog.typed import typed_catalog
 from skyledger.functions.paths import LIBRARY_ROOT
 from skyledger.ingest.landing import number_batch, rejected_files
 from skyledger.ingest.metadata import with_frame_metadata
-from skyledger.ingest.triage import screen_files, with_known
+from skyledger.ingest.triage import new_frames, screen_files, with_known
 from skyledger.operators.skew import first_per_key
 from skyledger.plans.layout import plan_layout
 from skyledger.schemas import PLACE, TYPED_FRAME_COLUMNS
@@ -17,6 +16,8 @@ from skyledger.sources.archive import Archive
 from skyledger.sources.scratch import checkpointed
 from skyledger.streaming.deliveries import Delivery, handle_deliveries
 
+_ADDED_BY = "stream"
+
 
 def ingest_delivery(archive: Archive, delivery: Delivery, library_root: str = LIBRARY_ROOT) -> None:
     """Catalog one delivery of scanned images. Each table skips a delivery that it already holds."""
@@ -24,11 +25,10 @@ def ingest_delivery(archive: Archive, delivery: Delivery, library_root: str = LI
         return
     scan = checkpointed(with_known(delivery.rows, archive.catalog()))
     for name, rows in rejected_files(scan).items():
-        if not delivery.is_in(archive.table(name)):
-            archive.table(name).append(rows, delivery.receipt)
-    batch = checkpointed(plan_layout(number_batch(archive, scan), library_root))
-    if not batch.isEmpty():
-        append_catalog(archive, batch, delivery.receipt)
+        delivery.add(archive.table(f"stream_{name}"), rows)
+    if not new_frames(scan).isEmpty():
+        batch = plan_layout(number_batch(archive, scan), library_root)
+        append_numbered(archive, batch, delivery.receipt, F.lit(_ADDED_BY))
 
 
 def ingest_stream(
@@ -40,14 +40,15 @@ def ingest_stream(
 ) -> DataFrame:
     """Ingest the landing files that have arrived since the last run.
 
-    The growing catalog is the stream's memory, so content is compared with all history. Returns
-    the first row of each content that the working catalog has gained so far.
+    The growing catalog is the stream's memory, so content is compared with all history. Rejected
+    files are added to `stream_quarantine` and `stream_purge_list`. Returns the first row of each
+    content that the stream has added so far.
     """
     archive = Archive(spark, data_dir, work_dir)
     scans = with_frame_metadata(screen_files(archive.stream("landing_files", files_per_delivery)))
     handle_deliveries(
         archive, "ingest", scans, lambda delivery: ingest_delivery(archive, delivery, library_root)
     )
-    added = archive.catalog().where(F.col("id") >= next_id(archive.source("frame_catalog")))
+    added = archive.catalog().where(F.col("added_by") == _ADDED_BY)
     frames = typed_catalog(added).select(*TYPED_FRAME_COLUMNS).drop(*PLACE)
     return first_per_key(frames, ["md5sum"], "id")

@@ -1,46 +1,53 @@
-"""Watch files as they are written to the library."""
+"""Watch files as they are written to the library.
+
+These streams keep no state of their own. Each delivery is matched with a table, which is thinned
+out to the delivery's places while it is scanned, so what is shuffled follows the delivery's size.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.catalog.places import join_files
 from skyledger.catalog.selections import light_frames
 from skyledger.functions.paths import is_frame_file, sidecar_name
 from skyledger.functions.times import seconds_between
 from skyledger.ingest.metadata import read_frames
+from skyledger.operators.membership import prefiltered
 from skyledger.schemas import PLACE
-from skyledger.sources.archive import Archive, follow_parquet
+from skyledger.sources.archive import Archive
 from skyledger.sources.contents import is_readable, open_files
-from skyledger.streaming.deliveries import append_to_log
+from skyledger.sources.scratch import checkpointed
+from skyledger.streaming.deliveries import Delivery, handle_deliveries
 
 # A filed light frame is overdue unless the solver leaves its sidecar within this time.
 SOLVE_WITHIN_SECONDS = 24 * 3600
 
+_SIDECAR = ["folder", "sidecar"]
+
 
-def integrity_alerts(files: DataFrame, catalog: DataFrame) -> DataFrame:
-    """One alert per catalog row whose file, in a table or a stream, has another checksum."""
-    written = open_files(files).withColumnRenamed("md5sum", "actual_md5")
+def written_files(files: DataFrame) -> DataFrame:
+    """Each file's `actual_md5`, and the `damage` to report should that be the wrong one."""
     damage = (
-        F.when(F.col("actual_md5") == F.md5(F.lit(b"")), "empty")
+        F.when(F.col("md5sum") == F.md5(F.lit(b"")), "empty")
         .when(~is_readable(), "unreadable")
         .otherwise("changed")
     )
-    return (
-        written.join(catalog, PLACE)
-        .where(F.col("actual_md5") != F.col("md5sum"))
-        .select("id", "modified_at", "actual_md5", damage.alias("damage"))
-    )
+    actual = F.col("md5sum").alias("actual_md5")
+    return open_files(files).select(*PLACE, "modified_at", actual, damage.alias("damage"))
+
+
+def integrity_alerts(written: DataFrame, catalog: DataFrame) -> DataFrame:
+    """One alert per catalog row whose file, among `written_files`, has another checksum."""
+    rows = checkpointed(prefiltered(catalog.select("id", *PLACE, "md5sum"), written, PLACE))
+    alerts = join_files(rows, written).where(F.col("actual_md5") != F.col("md5sum"))
+    return alerts.select("id", "modified_at", "actual_md5", "damage")
 
 
 def timely_sidecars(frames: DataFrame, sidecars: DataFrame) -> DataFrame:
-    """The frames whose sidecar was written in time, whichever of the two is delivered first."""
-    written = sidecars.select(*PLACE, "modified_at").toDF("folder", "sidecar", "sidecar_at")
+    """The frames whose sidecar was written in time."""
     wait = seconds_between(F.col("filed_at"), F.col("sidecar_at"))
-    return (
-        frames.withColumn("sidecar", sidecar_name(F.col("file_name")))
-        .join(written, ["folder", "sidecar"])
-        .where(wait.between(0, SOLVE_WITHIN_SECONDS))
-        .select(*PLACE, "filed_at", "sidecar_at")
-    )
+    pairs = frames.join(sidecars, _SIDECAR).where(wait.between(0, SOLVE_WITHIN_SECONDS))
+    return pairs.select(*PLACE, "filed_at", "sidecar_at")
 
 
 def stream_integrity_alerts(
@@ -51,10 +58,14 @@ def stream_integrity_alerts(
 ) -> DataFrame:
     """Append to `integrity_alerts` whenever a library file differs from its catalogued checksum."""
     archive = Archive(spark, data_dir, work_dir)
-    files = archive.stream("library_files", files_per_delivery)
-    alerts = integrity_alerts(files, archive.catalog())
-    folder = append_to_log(archive, "integrity_alerts", alerts)
-    return spark.read.schema(alerts.schema).parquet(folder)
+    alerts = archive.table("integrity_alerts")
+
+    def check(delivery: Delivery) -> None:
+        delivery.add(alerts, integrity_alerts(checkpointed(delivery.rows), archive.catalog()))
+
+    files = written_files(archive.stream("library_files", files_per_delivery))
+    handle_deliveries(archive, "integrity_alerts", files, check)
+    return alerts.read()
 
 
 def stream_solve_backlog(
@@ -65,22 +76,37 @@ def stream_solve_backlog(
 ) -> DataFrame:
     """Pair light frames with their sidecars as both arrive, and show which are overdue.
 
-    Frames are logged in `filed_lights`, and a join of that log's stream with the sidecars' logs the
-    pairs in `timely_sidecars`. A streaming outer join would have to give up on late sidecars; here
-    a frame is overdue only until its pair turns up.
+    The two streams are logged in `filed_lights` and `written_sidecars`. Each delivery looks for its
+    partners in the other log and adds the pairs to `timely_sidecars`. A streaming outer join would
+    have to give up on late sidecars; here a frame is overdue only until its pair turns up.
     """
     archive = Archive(spark, data_dir, work_dir)
-    images = archive.stream("library_files", files_per_delivery).where(is_frame_file())
-    lights = light_frames(read_frames(images, "frame_type"))
-    lights = lights.select(*PLACE, F.col("modified_at").alias("filed_at"))
-    lights_log = append_to_log(archive, "filed_lights", lights)
+    lights, sidecars, pairs = map(
+        archive.table, ["filed_lights", "written_sidecars", "timely_sidecars"]
+    )
 
-    pairs = timely_sidecars(
-        follow_parquet(spark, lights_log, lights.schema),
-        archive.stream("solver_sidecars", files_per_delivery),
+    def take_sidecars(delivery: Delivery) -> None:
+        new = checkpointed(delivery.rows)
+        if lights.version:
+            delivery.add(pairs, timely_sidecars(prefiltered(lights.read(), new, _SIDECAR), new))
+        delivery.add(sidecars, new)
+
+    def take_lights(delivery: Delivery) -> None:
+        new = checkpointed(delivery.rows)
+        # Logged first, so that sidecars which come before this delivery is replayed find it.
+        delivery.add(lights, new)
+        delivery.add(pairs, timely_sidecars(new, prefiltered(sidecars.read(), new, _SIDECAR)))
+
+    written = archive.stream("solver_sidecars", files_per_delivery).select(*PLACE, "modified_at")
+    handle_deliveries(archive, "sidecars", written.toDF(*_SIDECAR, "sidecar_at"), take_sidecars)
+    images = archive.stream("library_files", files_per_delivery).where(is_frame_file())
+    filed = light_frames(read_frames(images, "frame_type")).select(
+        *PLACE,
+        sidecar_name(F.col("file_name")).alias("sidecar"),
+        F.col("modified_at").alias("filed_at"),
     )
-    pairs_log = append_to_log(archive, "timely_sidecars", pairs)
+    handle_deliveries(archive, "lights", filed, take_lights)
 
-    filed = spark.read.schema(lights.schema).parquet(lights_log)
-    backlog = filed.join(spark.read.schema(pairs.schema).parquet(pairs_log), filed.columns, "left")
+    frames = lights.read().drop("sidecar")
+    backlog = frames.join(pairs.read().distinct(), frames.columns, "left")
     return backlog.withColumn("overdue", F.col("sidecar_at").isNull())

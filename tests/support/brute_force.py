@@ -430,3 +430,98 @@ def stream_integrity_alerts(tables):
         if file and row["md5sum"] not in (None, md5(data := file["file_bytes"])):
             damage = "changed" if parsing.cards(data) else "unreadable" if data else "empty"
             yield file | dict(id=row["id"], actual_md5=md5(data), damage=damage)
+
+
+def checksums_by_path(tables, *names):
+    return {path(file): md5(file["file_bytes"]) for name in names for file in tables[name]}
+
+
+def can_be_written(target):
+    first, *parts = target.split("/")
+    return not first and all(p not in ("", ".", "..") and len(p.encode()) < 256 for p in parts)
+
+
+def placed_rows(tables):
+    return [row for row in tables["frame_catalog"] if None not in place(row)]
+
+
+def ingest_new_arrivals(tables):
+    """Over three runs, which take the files of each third of a month."""
+    catalog = list(tables["frame_catalog"])
+    for run_no in (1, 2, 3):
+        files = [f for f in tables["landing_files"] if delivery_of(f) == run_no]
+        seen = tables | dict(landing_files=files, frame_catalog=list(catalog))
+        accepted = {(row["orig_folder"], row["orig_file"]): row for row in ingest_landing(seen)}
+        readable = set(map(place, described(wanted(files))))
+        for file in images(files):
+            row = accepted.get(place(file), dict.fromkeys(["id", "folder", "file_name"]))
+            if "BAD_" in file["file_name"]:
+                status = "bad"
+            elif row["id"] is None:
+                status = "duplicate" if place(file) in readable else "unreadable"
+            else:
+                status = "filed" if can_be_written(path(row)) else "pending"
+            library_md5 = row["md5sum"] if status == "filed" else None
+            catalog += [dict(id=row["id"], md5sum=library_md5)] if row["id"] else []
+            origin = dict(orig_folder=file["folder"], orig_file=file["file_name"])
+            yield row | origin | dict(run_no=run_no, status=status, library_md5=library_md5)
+
+
+def delivery_of(file):
+    return min((file["modified_at"].day + 9) // 10, 3)
+
+
+def carried_out(moves, tree):
+    """`moves` has each move's recorded checksums by id and paths, `tree` each path's checksum."""
+    n_arriving = Counter(target for _, _, target in moves)
+    for (number, source, target), recorded in moves.items():
+        outcomes = {
+            "source_missing": source not in tree,
+            "source_changed": set(recorded) - {None, tree.get(source)},
+            "present": tree.get(target) == tree.get(source),
+            "occupied": target in tree,
+            "clash": n_arriving[target] > 1,
+            "failed": not can_be_written(target),
+        }
+        outcome = next((name for name, holds in outcomes.items() if holds), "copied")
+        dst_md5 = tree.get(source if outcome == "copied" else target)
+        yield dict(id=number, src_path=source, dst_path=target, outcome=outcome, dst_md5=dst_md5)
+
+
+def restore_damaged_files(tables):
+    library = checksums_by_path(tables, "library_files")
+    copies = {r["old_id"]: f"{r['new_folder']}/{r['new_file']}" for r in restore_from_backup(tables)}
+    rows = [row for row in placed_rows(tables) if row["md5sum"] is not None]
+    expected_at = Counter(target for target, _ in {(path(row), row["md5sum"]) for row in rows})
+    for row in rows:
+        target, source = path(row), copies.get(row["id"])
+        if library.get(target) == row["md5sum"]:
+            continue
+        outcome = "restored" if can_be_written(target) else "failed"
+        outcome = "no_copy" if not source else "conflict" if expected_at[target] > 1 else outcome
+        yield dict(
+            id=row["id"],
+            damage="corrupt" if target in library else "missing",
+            src_path=source,
+            dst_path=target,
+            outcome=outcome,
+            dst_md5=row["md5sum"] if outcome == "restored" else library.get(target),
+        )
+
+
+def backup_library(tables):
+    files = {place(file): file["file_bytes"] for file in tables["library_files"]}
+    saved = {copy["md5sum"] for copy in described(wanted(tables["restore_files"]))}
+    by_content = defaultdict(list)
+    for row in sorted(tables["frame_catalog"], key=lambda row: row["id"]):
+        if row["md5sum"] is not None and row["purged"] != "TRUE":
+            by_content[row["md5sum"]].append(row)
+    for md5sum, rows in by_content.items():
+        intact = [row for row in rows if place(row) in files and md5(files[place(row)]) == md5sum]
+        status = "backed_up" if md5sum in saved else "copied" if intact else "no_intact_file"
+        copy = dict.fromkeys(["source_id", "backup_path", "size_bytes", "backup_md5"])
+        if status == "copied":
+            ending = ".gz" * intact[0]["file_name"].endswith(".gz")
+            target = f"/restore/by_content/{md5sum[:2]}/{md5sum}_1.fits{ending}"
+            copy = dict(zip(copy, [intact[0]["id"], target, len(files[place(intact[0])]), md5sum]))
+        yield dict(md5sum=md5sum, n_frames=len(rows), status=status) | copy

@@ -1,6 +1,8 @@
 """Load an archive outside Spark, and compare results with what is expected."""
 
+import re
 from functools import cache
+from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
@@ -17,8 +19,9 @@ def load_tables(data_dir):
 def run_sql(data_dir, statement):
     """The result as an Arrow table."""
     with duckdb.connect() as database:
-        for name in SOURCE_TABLES:
-            database.from_arrow(pq.read_table(f"{data_dir}/{name}.parquet")).create(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            if re.search(rf"\b{table.stem}\b", statement):
+                database.from_arrow(pq.read_table(table)).create(table.stem)
         return database.sql(statement).to_arrow_table()
 
 

@@ -14,7 +14,7 @@ from skyledger.ingest.landing import stage_landing_batch
 from skyledger.integrity import repair
 from skyledger.plans import layout
 from skyledger.reports.targets import target_summary
-from skyledger.schemas import CATALOG, STAGING
+from skyledger.schemas import CATALOG, STAGING, WORKING_CATALOG
 from skyledger.sources.archive import Archive
 from tests.support.comparing import rows_of
 from tests.support.samples import file, frame, image, md5, path, staged
@@ -47,9 +47,10 @@ def test_batches_are_appended_whole_once_or_refused_with_reasons(spark, archive_
         (3, "id_repeated"),
         (3, "id_repeated"),
     ]
+    added = [frame(number, added_by="batch 4") for number in (4, 5)]
     for _ in range(2):
         staging.append_staged_batches(spark, data_dir, work_dir)
-        expected = spark.createDataFrame([frame(1, bad="TRUE"), frame(4), frame(5)], CATALOG)
+        expected = spark.createDataFrame([frame(1, bad="TRUE"), *added], WORKING_CATALOG)
         assert rows_of(Archive(spark, data_dir, work_dir).catalog()) == rows_of(expected)
 
 
@@ -93,7 +94,7 @@ def test_a_merge_keeps_flags_and_sets_conflicts_aside(spark, archive_of, work_di
     for _ in range(2):
         staging.merge_staged_edits(spark, data_dir, work_dir)
         archive = Archive(spark, data_dir, work_dir)
-        assert rows_of(archive.catalog()) == rows_of(spark.createDataFrame(merged, CATALOG))
+        assert rows_of(archive.catalog()) == rows_of(spark.createDataFrame(merged, WORKING_CATALOG))
     conflicts = archive.read("merge_conflicts")
     assert rows_of(conflicts, "id", "focal_length") == [(2, "952"), (2, "952.0")]
 
@@ -114,10 +115,12 @@ def test_a_repair_is_stored_and_a_repeat_changes_nothing(spark, archive_of, work
         frame_catalog=[sound[0] | flaw, sound[1]],
         library_files=[file(path(row), image(row["id"])) for row in sound],
     )
+    if job is duplicates.mark_duplicates:
+        sound = [row | dict(keep_id=row["id"], delete_me=False) for row in sound]
     for _ in range(2):
         job(spark, data_dir, work_dir)
         catalog = Archive(spark, data_dir, work_dir).catalog()
-        assert rows_of(catalog) == rows_of(spark.createDataFrame(sound, CATALOG))
+        assert rows_of(catalog) == rows_of(spark.createDataFrame(sound, WORKING_CATALOG))
 
 
 def test_a_merged_relayout_leaves_nothing_to_move(spark, awkward_dir, work_dir):
@@ -147,7 +150,7 @@ def test_recovered_frames_can_be_appended(spark, archive_of, work_dir):
     repair.recover_orphan_frames(spark, data_dir, work_dir)
     staging.append_staged_batches(spark, data_dir, work_dir, "recovered_batch")
     recovered = Archive(spark, data_dir, work_dir).catalog().first().asDict()
-    assert recovered == dict.fromkeys(CATALOG.names) | frame(9, md5sum=md5(image(9)))
+    assert recovered == dict.fromkeys(WORKING_CATALOG.names) | frame(9, added_by="batch 1")
 
 
 def test_quality_failures_are_listed_by_id(spark, archive_of, work_dir):

@@ -67,8 +67,8 @@ def test_a_streamed_ingest_adds_each_content_under_gapless_ids(spark, archive_of
     ids = [number for (number,) in rows_of(archive.catalog(), "id")]
     assert ids == old_ids + list(range(old_ids[-1] + 1, ids[-1] + 1))
     counts = brute_force.verdict_counts(brute_force.judged(tables))
-    assert archive.read("quarantine").count() == counts["unreadable_files"]
-    assert archive.read("purge_list").count() == counts["bad_files"]
+    assert archive.read("stream_quarantine").count() == counts["unreadable_files"]
+    assert archive.read("stream_purge_list").count() == counts["bad_files"]
 
 
 def test_a_stop_between_two_tables_of_a_delivery_repeats_neither(spark, archive_of, work_dir):
@@ -80,7 +80,7 @@ def test_a_stop_between_two_tables_of_a_delivery_repeats_neither(spark, archive_
     ingest_stream(spark, data_dir, work_dir)
     archive = Archive(spark, data_dir, work_dir)
     assert rows_of(archive.catalog(), "id", "orig_file") == [(1, "a.fit")]
-    assert rows_of(archive.read("quarantine"), "file_name") == [("b.fit",)]
+    assert rows_of(archive.read("stream_quarantine"), "file_name") == [("b.fit",)]
 
 
 def test_a_late_file_joins_two_bursts(spark, archive_of, work_dir):
