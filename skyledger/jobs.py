@@ -13,7 +13,7 @@ from skyledger.catalog import (
     typed,
 )
 from skyledger.ingest import equipment, filing, landing, metadata, prefilter, triage
-from skyledger.integrity import audit, repair
+from skyledger.integrity import audit, backup, repair
 from skyledger.learning import bad_frames, frame_types
 from skyledger.plans import cleanup, copying, layout, manifests, moves, restore, sidecars
 from skyledger.reports import calibration, files, processing, rigs, targets, views
@@ -24,6 +24,7 @@ JOBS = {
     "Ingest": [
         landing.ingest_landing,
         filing.ingest_folder_tree,
+        filing.ingest_new_arrivals,
         landing.stage_landing_batch,
         triage.ingest_report,
         triage.list_landing_images,
@@ -84,6 +85,8 @@ JOBS = {
         restore.restore_from_backup,
         restore.match_backup_copies,
         restore.backup_coverage,
+        backup.backup_library,
+        backup.restore_damaged_files,
     ],
     "Reports": [
         targets.target_summary,
