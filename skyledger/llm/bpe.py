@@ -1,32 +1,29 @@
 """Byte-level BPE in Spark's higher-order functions, with the same ids as tiktoken.
 
-Texts are split into words, and a block of texts becomes one row with its distinct words. A fold
-merges the bytes of each of those by a literal rank map, and each text then gathers its words' ids.
-Words are made distinct per block because a corpus-wide list would have to be joined back, which
-shuffles every word of every text. So nothing is shuffled, and no frequent word is a hot key.
+A fold merges the bytes of each distinct word by a literal rank map. Joining its results back would
+shuffle every word of every text, so they meet the texts in two other ways. The most frequent words,
+of which there is a fixed number, are folded once and broadcast. All others are folded where they
+occur, once per block of texts. So no text is shuffled, and no frequent word is a hot key.
 """
 
 import base64
-import itertools
 import json
 import os
-from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from skyledger.functions.evaluation import let
-from skyledger.llm.batches import chunks, offsets_of, pack_lists
+from skyledger.llm.batches import chunks
 from skyledger.llm.corpus import INPUT, beside_input, input_row, read_table
 from skyledger.llm.text import text_or_empty
+from skyledger.llm.word_blocks import as_one_row, fill_in, word_counts
+from skyledger.session import shuffle_partitions
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
@@ -50,7 +47,8 @@ _MANY_PLACES = 24
 class Vocabulary:
     """Pieces of bytes with their ranks, which are both their ids and their order of merging.
 
-    As in any trained vocabulary, every byte is a piece, and a piece ranks after its two parts.
+    As in any trained vocabulary, every byte is a piece, and a piece ranks after its two parts. As
+    in the usual split patterns, a space that follows a printed character starts a new match.
     """
 
     ranks: Mapping[bytes, int]
@@ -104,7 +102,7 @@ class Merger:
         return let(rank_maps, lambda bound: body(cls(byte_ids, bound)))
 
     def ids(self, word: Column) -> Column:
-        """The ids of a word, which is an array of signed bytes.
+        """The ids of a word that is not empty.
 
         A fold cannot stop early, and copies its state even in idle steps. So the steps come in
         sweeps, of which a long word skips those that it does not need.
@@ -119,8 +117,9 @@ class Merger:
             return _ids_of(F.slice(links, 2, F.size(links) - 2)).cast("array<int>")
 
         edge = F.array(F.lit(_EDGE))
-        ids = _joined(edge, F.transform(word, lambda byte: self.byte_ids[_unsigned(byte)]), edge)
-        sweeps = F.sequence(F.lit(0), F.size(word), F.lit(_STEPS_PER_SWEEP))
+        all_bytes = F.split(F.decode(word.cast("binary"), "ISO-8859-1"), "")
+        ids = _joined(edge, F.transform(all_bytes, lambda byte: self.byte_ids[F.ascii(byte)]), edge)
+        sweeps = F.sequence(F.lit(0), F.octet_length(word), F.lit(_STEPS_PER_SWEEP))
         return F.aggregate(sweeps, let(ids, self._links), sweep, without_edges)
 
     def _step(self, links: Column) -> Column:
@@ -166,33 +165,81 @@ class Merger:
         return F.coalesce(F.get(self.rank_maps, left.bitwiseXOR(right))[right], left + _NO_MERGE)
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = 32 << 20) -> DataFrame:
+@dataclass(frozen=True)
+class Effort:
+    """Trades memory for fewer words merged twice. No setting changes any id.
+
+    The `shared_words` most frequent words of about `counted_docs` documents are broadcast, and a
+    task holds about `block_bytes` of whole texts at a time.
+    """
+
+    shared_words: int = 1 << 20
+    max_shared_word_bytes: int = 32
+    counted_docs: int = 1 << 16
+    block_bytes: int = 16 << 20
+
+
+def frequent_words(texts: DataFrame, vocabulary: Vocabulary, effort: Effort) -> pa.Table:
+    """A bounded number of the words that are most worth merging only once, with their `ids`."""
+    pattern, block_bytes = vocabulary.pattern, effort.block_bytes
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (word_counts(own["text"], pattern) for own in chunks(batches, "text", block_bytes))
+
+    ids = Merger.bound_to(vocabulary, lambda merger: merger.ids(F.col("word")))
+    return (
+        texts.select("text")
+        .sample(min(effort.counted_docs / max(texts.count(), 1), 1.0), seed=0)
+        .mapInArrow(count, "word string, n long")
+        .where(F.octet_length("word") <= effort.max_shared_word_bytes)
+        .groupBy("word")
+        .agg(F.sum("n").alias("n"))
+        .orderBy(F.desc("n"))
+        .limit(effort.shared_words)
+        .repartition(shuffle_partitions(texts.sparkSession), "word")
+        .select("word", ids.alias("ids"))
+        .toArrow()
+        .combine_chunks()
+    )
+
+
+def encode(docs: DataFrame, vocabulary: Vocabulary, effort: Effort = Effort()) -> DataFrame:
     """Swap each row's `text` for its `token_ids`. The text of a special token is ordinary text.
 
-    A null or empty text has no ids. Every row comes back, repeated ones too, and other columns pass
-    through unless named `token_ids`. A task holds about `block_bytes` of whole texts at a time:
-    larger blocks take more memory and merge fewer words twice, with the same result.
+    A null or empty text has no ids. Every row comes back, repeated ones too, no rows give no rows,
+    and other columns pass through unless named `token_ids`.
     """
     texts = docs.select(input_row(docs, without=["text"]), text_or_empty().alias("text"))
-    text_type = StructType([texts.schema[INPUT]]).add("word_numbers", ArrayType(IntegerType()))
-    blocks = texts.mapInArrow(
-        partial(_split_into_blocks, vocabulary.pattern, block_bytes),
-        StructType.fromDDL("words array<array<byte>>").add("texts", ArrayType(text_type)),
+    known = docs.sparkSession.sparkContext.broadcast(frequent_words(texts, vocabulary, effort))
+    pattern, block_bytes = vocabulary.pattern, effort.block_bytes
+    text_type = StructType(
+        [texts.schema[INPUT], *StructType.fromDDL("runs array<array<int>>, gaps array<int>")]
     )
 
-    def gathered(ids_by_word: Column) -> Column:
-        def with_ids(text: Column) -> Column:
-            ids = F.flatten(F.transform(text["word_numbers"], lambda number: ids_by_word[number]))
-            return F.struct(text[INPUT].alias(INPUT), ids.alias("token_ids"))
+    def into_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in chunks(batches, "text", block_bytes):
+            words, *parts = fill_in(block["text"], pattern, known.value)
+            rows = pa.StructArray.from_arrays([block[INPUT], *parts], text_type.names)
+            yield pa.record_batch([as_one_row(words), as_one_row(rows)], ["words", "texts"])
 
-        return F.transform("texts", with_ids)
+    def completed(ids_by_word: Column) -> Column:
+        def with_gap(run: Column, gap: Column) -> Column:
+            return F.array(run, F.coalesce(ids_by_word[gap], F.array()))
 
+        def without_gaps(text: Column) -> Column:
+            runs = F.flatten(F.zip_with(text["runs"], text["gaps"], with_gap))
+            return F.struct(text[INPUT].alias(INPUT), runs.alias("runs"))
+
+        return F.transform("texts", without_gaps)
+
+    block_type = StructType.fromDDL("words array<string>").add("texts", ArrayType(text_type))
     merged = Merger.bound_to(vocabulary, lambda merger: F.transform("words", merger.ids))
-    return beside_input(blocks.select(F.inline(let(merged, gathered))), "token_ids")
+    rows = texts.mapInArrow(into_blocks, block_type).select(F.inline(let(merged, completed)))
+    return beside_input(rows.withColumn("token_ids", F.flatten("runs")), "token_ids")
 
 
 def decoded(token_ids: Column, vocabulary: Vocabulary) -> Column:
-    """The bytes that the ids stand for. Null gives null, and an unknown id stands for nothing."""
+    """The bytes that the ids stand for. A null list or id, or an unknown id, stands for none."""
     return concatenated(token_ids, vocabulary.pieces())
 
 
@@ -205,9 +252,9 @@ def packed(token_ids: Column, vocabulary: Vocabulary) -> Column:
 def concatenated(numbers: Column, pieces: Sequence[bytes]) -> Column:
     """The pieces with these numbers, end to end."""
     table = _literal([base64.b64encode(piece).decode() for piece in pieces], "array<binary>")
+    picked = F.transform(numbers, lambda number: F.get(table, number))
     # Only strings can be joined in one pass. Casting to and from them leaves any bytes as they are.
-    as_strings = table.cast("array<string>")
-    return F.array_join(F.transform(numbers, lambda n: F.get(as_strings, n)), "").cast("binary")
+    return F.concat_ws("", picked.cast("array<string>")).cast("binary")
 
 
 def _joined(*arrays: Column) -> Column:
@@ -231,38 +278,11 @@ def _ids_of(links: Column) -> Column:
     return F.transform(links, _id_of)
 
 
-def _unsigned(byte: Column) -> Column:
-    return byte.bitwiseAND(0xFF)
-
-
 def _literal(value: list, schema: str) -> Column:
     """Spark folds this into one constant; an expression per entry would take minutes to plan."""
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), schema)
 
 
-def _split_into_blocks(
-    pattern: str, block_bytes: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    find_words = regex.compile(pattern).findall
-    for block in chunks(batches, "text", block_bytes):
-        numbers = defaultdict(itertools.count().__next__)
-        word_numbers = pack_lists(
-            [
-                np.fromiter(map(numbers.__getitem__, find_words(text.as_py())), np.int32)
-                for text in block["text"]
-            ]
-        )
-        texts = pa.StructArray.from_arrays([block[INPUT], word_numbers], [INPUT, "word_numbers"])
-        words = pa.ListArray.from_arrays(
-            offsets_of([len(word.encode()) for word in numbers]).astype(np.int32),
-            np.frombuffer("".join(numbers).encode(), np.int8),
-        )
-        yield pa.record_batch(
-            [pa.ListArray.from_arrays([0, len(items)], items) for items in (words, texts)],
-            ["words", "texts"],
-        )
-
-
 def bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
