@@ -79,7 +79,7 @@ def mosaic_panel_overlaps(
     archive = Archive(spark, data_dir, work_dir)
     outlines, is_false = frame_outlines(solved_frames(archive)), F.col("reason").isNotNull()
     panels, holes = measure_mosaics(outlines.where(~is_false))
-    false = outlines.where(is_false).select("id", "object_name", "pixscale", "usual_scale", "reason")
+    false = outlines.where(is_false).select("id", "pixscale", "usual_scale", "reason")
     archive.save_all({"mosaic_holes": holes, "false_solutions": false})
     return panels
 

@@ -42,7 +42,7 @@ def solve_frames(frames: DataFrame, root: str, solver: Solver) -> DataFrame:
     """Solve the frames' files below `root`, and add each frame's `sidecar` name and `outcome`.
 
     A file is solved once however many rows point at it, and not at all if it has a sidecar that
-    is not empty. The sidecars are thus the record of progress, for a retried task as for a later run.
+    is not empty. So the sidecars record the progress, for a retried task as for a later run.
     """
 
     def has_content(volume: Volume, sidecar: str) -> bool:

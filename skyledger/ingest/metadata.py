@@ -64,6 +64,11 @@ def read_frames(files: DataFrame, *columns: str) -> DataFrame:
     return with_frame_metadata(open_headers(files).where(is_readable()).drop("problem"), *columns)
 
 
+def read_hashed_frames(files: DataFrame, *columns: str) -> DataFrame:
+    """`read_frames` with each file's checksum, for which all of it is read."""
+    return with_frame_metadata(open_files(files).where(is_readable()).drop("problem"), *columns)
+
+
 def list_cards(files: DataFrame) -> DataFrame:
     """One row per header card of each readable file. CONTINUE cards join the card they extend."""
     cards = F.inline(header_cards(F.col("header")))

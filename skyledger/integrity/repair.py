@@ -8,12 +8,12 @@ from skyledger.catalog.places import join_files, with_actual_md5, without_row
 from skyledger.catalog.staging import as_staged, as_typed, stage_table, update_catalog
 from skyledger.functions.paths import is_frame_file
 from skyledger.ingest.equipment import with_equipment
-from skyledger.ingest.metadata import HEADER_FIELDS, with_frame_metadata
+from skyledger.ingest.metadata import HEADER_FIELDS, read_hashed_frames
 from skyledger.ingest.triage import with_known
 from skyledger.operators.skew import lookup_join
 from skyledger.schemas import PLACE, TYPED_FRAME_COLUMNS
 from skyledger.sources.archive import Archive
-from skyledger.sources.contents import content_checksum, is_readable, open_files, open_only
+from skyledger.sources.contents import content_checksum, open_only
 from skyledger.sources.scratch import checkpointed
 
 # The id at the start of a library file's name; 18 digits always fit a bigint.
@@ -69,8 +69,8 @@ def find_uncatalogued_frames(catalog: DataFrame, files: DataFrame) -> DataFrame:
     `id` is the number in the file's name if nothing else has or claims it, and otherwise null.
     """
     places = orphan_places(catalog, files)
-    opened = open_only(files, places, PLACE, open_files).where(is_readable()).drop("problem")
-    orphans = with_known(with_frame_metadata(opened).join(places, PLACE), catalog)
+    opened = open_only(files, places, PLACE, read_hashed_frames)
+    orphans = with_known(opened.join(places, PLACE), catalog)
     claim = F.regexp_extract("file_name", _CLAIMED_ID, 1).try_cast("long")
     frames = checkpointed(orphans.where(~F.col("known")).withColumn("claim", claim))
     uncontested = (

@@ -38,5 +38,5 @@ def clipped_means(rows: DataFrame, keys: Sequence[str], value: str, sigmas: floa
         bounds = step.where("clips").select(*keys, "n", "low", "high")
         if bounds.isEmpty():
             return reduce(DataFrame.unionByName, settled)
-        left = join_null_safe(values, broadcast_if_small(bounds), keys).where(own.between(low, high))
-        size = F.max("n")
+        left = join_null_safe(values, broadcast_if_small(bounds), keys)
+        left, size = left.where(own.between(low, high)), F.max("n")

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.skew import lookup_join, with_group_totals
+from skyledger.operators.skew import with_group_totals
 from skyledger.sources.scratch import checkpointed, written
 
 _EDGES_PER_CHUNK = 1_000_000
@@ -83,10 +83,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _with_lowest_parent(edges: DataFrame) -> DataFrame:
-    nodes = checkpointed(
-        edges.groupBy("node").agg(F.min("parent").alias("lowest"), F.count("*").alias("degree"))
-    )
-    return lookup_join(edges, nodes, ["node"], "inner", ["parent"], counted_by="degree")
+    return with_group_totals(edges, ["node"], ["parent"], lowest=F.min("parent"))
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

@@ -1,10 +1,10 @@
 """Joins that spread a hot key over many tasks.
 
 Spark splits a skewed join by itself only where both sides come straight from a shuffle, which is
-not so when one of them was just grouped by the same key; and it never splits a window. Here one
-pass over the keys, with a frequent-items sketch of fixed size, finds those that are too large for
-a task. Their rows are salted, and only their partners on the other side are repeated. The sketch
-decides how the work is spread and nothing else: results are exact whatever it says.
+not so when one of them was just grouped by the same key; and it never splits a window. Here the
+keys that are too large for a task are found first: from their counts where those are at hand, and
+else by one pass with a frequent-items sketch of fixed size. Their rows are salted, and only their
+partners on the other side are repeated. That spreads the work; the results are exact either way.
 
 Rows that are alike in every way get the same salt. But both sides of a salted join do come straight
 from a shuffle, so Spark can split what is left.
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.session import shuffle_partitions
+from skyledger.sources.scratch import checkpointed
 
 MAX_BROADCAST_ROWS = 100_000
 
@@ -27,7 +28,7 @@ _MIN_PIECE_ROWS = 32
 # A key outside the largest thousand holds under 0.1% of the rows, and is joined unsalted.
 _MAX_HOT_KEYS = 1000
 
-_SALT = "_salt"
+_SALT, _N_ROWS = "_salt", "_n_rows"
 
 
 def lookup_join(
@@ -53,10 +54,12 @@ def with_group_totals(
 ) -> DataFrame:
     """Add aggregates of each row's group, as a window over `keys` would. Null is a group value.
 
-    `rows` is read three times, so checkpoint it first if it is costly.
+    `rows` is read twice, so checkpoint it first if it is costly.
     """
-    groups = rows.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
-    return join_null_safe(*_salt_hot_keys(rows, groups, keys, spread_by)).drop(_SALT)
+    named = (total.alias(name) for name, total in {**totals, _N_ROWS: F.count("*")}.items())
+    groups = checkpointed(rows.groupBy(*keys).agg(*named))
+    salted = _salt_hot_keys(rows, groups, keys, spread_by, _N_ROWS)
+    return join_null_safe(*salted).drop(_SALT, _N_ROWS)
 
 
 def join_null_safe(

@@ -35,8 +35,8 @@ def plan_sidecar_moves(
     """
     archive = Archive(spark, data_dir, work_dir)
     if after_rename:
-        renames = archive.read("rename_plan").select("id", "folder", "old_file", "folder", "new_file")
-        placed = renames.toDF("id", *ORIGIN, *PLACE)
+        ends = ["folder", "old_file", "folder", "new_file"]
+        placed = archive.read("rename_plan").select("id", *ends).toDF("id", *ORIGIN, *PLACE)
     else:
         placed = plan_relayout(archive.catalog(), library_root)
     return archive.save("sidecar_plan", sidecar_moves(placed, archive.read("solver_sidecars")))

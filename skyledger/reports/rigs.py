@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from skyledger.catalog.selections import light_frames
 from skyledger.functions.frames import LIGHT, UNKNOWN, is_flagged
 from skyledger.functions.sky import field_of_view
-from skyledger.operators.ordering import with_neighbours
 from skyledger.operators.skew import broadcast_if_small, first_per_key
 from skyledger.sources.archive import Archive
 
@@ -53,43 +52,33 @@ def rig_summary(spark: SparkSession, data_dir: str, work_dir: str | None = None)
 def unknown_equipment(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Show the widths and focal lengths that no ingest recognised, with the closest listed ones.
 
-    Unknown and listed sizes are sorted together, so each is compared with its two neighbours only.
+    The equipment lists do not grow with the archive, so each is searched as one array.
     """
     archive = Archive(spark, data_dir, work_dir)
     catalog = archive.catalog()
 
-    def sizes(kind: str, seen_as: str, listed_as: str) -> DataFrame:
+    def nearest_listed(kind: str, seen_as: str, listed_as: str) -> DataFrame:
         unknown = (
-            catalog.where(F.col(kind) == UNKNOWN)
-            .groupBy(F.col(seen_as).cast("double").alias("measure"))
+            catalog.where((F.col(kind) == UNKNOWN) & F.col(seen_as).isNotNull())
+            .groupBy(F.lit(kind).alias("kind"), F.col(seen_as).cast("double").alias("measure"))
             .agg(F.count("*").alias("n"))
         )
-        entry = F.struct(F.col(f"{kind}_id").alias("id"), F.col(f"{kind}_name").alias("name"))
-        listed = (
-            archive.read(f"{kind}s")
-            .dropna(subset=f"{kind}_name")
-            .groupBy(F.col(listed_as).cast("double").alias("measure"))
-            .agg(F.min(entry).alias("entry"))
+        listed = archive.read(f"{kind}s").select(listed_as, f"{kind}_id", f"{kind}_name")
+        entries = listed.toDF("size", "id", "name").dropna().agg(F.collect_list(F.struct("*")))
+
+        def candidate(entry: Column) -> Column:
+            distance = F.abs(entry["size"] - F.col("measure")).alias("distance")
+            return F.struct(distance, entry["id"].alias("id"), entry["name"].alias("nearest_name"))
+
+        nearest = F.array_min(F.transform("entries", candidate))
+        return (
+            unknown.withColumn("entries", entries.scalar())
+            .withColumn("nearest", nearest)
+            .select(*unknown.columns, "nearest.nearest_name", "nearest.distance")
         )
-        both = unknown.unionByName(listed, allowMissingColumns=True)
-        return both.dropna(subset="measure").withColumn("kind", F.lit(kind))
-
-    def candidate(side: str) -> Column:
-        distance = F.abs(F.col(f"{side}.measure") - F.col("measure")).alias("distance")
-        return F.when(F.col(side).isNotNull(), F.struct(distance, F.col(f"{side}.entry")))
-
-    scale = sizes("camera", "x", "x_res").union(sizes("telescope", "focal_length", "focal_length"))
-    is_listed = F.col("entry").isNotNull()
-    listed = F.when(is_listed, F.struct("measure", "entry"))
-    around = with_neighbours(scale, ["kind"], ["measure", "n"], listed, "below", "above")
-    nearest = F.least(candidate("below"), candidate("above"))
-    return around.where(~is_listed).select(
-        "kind",
-        "measure",
-        "n",
-        nearest["entry"]["name"].alias("nearest_name"),
-        nearest["distance"].alias("distance"),
-    )
+
+    cameras = nearest_listed("camera", "x", "x_res")
+    return cameras.union(nearest_listed("telescope", "focal_length", "focal_length"))
 
 
 def _scales() -> list[Column]:

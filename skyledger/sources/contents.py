@@ -92,7 +92,7 @@ def _open(files: DataFrame, **readers: Callable) -> DataFrame:
 
 
 def _open_listed(listing: DataFrame, **readers: Callable) -> DataFrame:
-    """Fill the columns named by `readers`. A file that cannot be opened gets a `problem` instead."""
+    """Fill the columns named by `readers`. A file that cannot be opened gets a `problem`."""
 
     def read(volume: Volume, file: dict) -> Iterator[dict]:
         path = f"{file['folder']}/{file['file_name']}"

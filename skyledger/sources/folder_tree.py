@@ -36,8 +36,8 @@ def list_files(spark: SparkSession, root: str, start: str = "") -> DataFrame:
 
     A walk looks at a fixed number of folders and files. It hands back the names of the rest, to be
     spread over the cluster for the next pass, so no task is stuck with a large subtree or with
-    looking up every file of a crowded folder. A `start` that is absent is an error, so that a volume
-    which is not mounted never passes for an empty one.
+    looking up every file of a crowded folder. An absent `start` is an error, so that a volume which
+    is not mounted never passes for an empty one.
     """
     if Volume(root).info(start).type != fs.FileType.Directory:
         raise FileNotFoundError(f"{root}{start} is no folder")

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from skyledger.catalog.selections import light_frames
 from skyledger.functions.numbers import sum_or_zero
 from skyledger.functions.times import hour_start, night_of
-from skyledger.ingest.metadata import read_frames, wanted_images
+from skyledger.ingest.metadata import read_hashed_frames, wanted_images
 from skyledger.ingest.triage import VERDICT_COUNTS, count_verdicts, screen_files, with_known
 from skyledger.operators.spells import group_by_slot, group_by_spell
 from skyledger.schemas import PLACE
@@ -75,7 +75,8 @@ def stream_target_totals(
     table = archive.table("target_totals", StructType.fromDDL(_TARGET_TOTALS))
     totals = RunningTotals(table, {"n": F.sum, "total_exposure": F.sum})
     images = wanted_images(archive.stream("landing_files", files_per_delivery))
-    frames = read_frames(images, "frame_type", "object_name", "filter_name", "obs_ts", "exposure")
+    needed = ("frame_type", "object_name", "filter_name", "obs_ts", "exposure")
+    frames = read_hashed_frames(images, *needed)
 
     def add_up(delivery: Delivery) -> None:
         night = night_of(F.col("obs_ts")).alias("night")

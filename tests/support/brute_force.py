@@ -490,7 +490,8 @@ def carried_out(moves, tree):
 
 def restore_damaged_files(tables):
     library = checksums_by_path(tables, "library_files")
-    copies = {r["old_id"]: f"{r['new_folder']}/{r['new_file']}" for r in restore_from_backup(tables)}
+    plan = restore_from_backup(tables)
+    copies = {row["old_id"]: f"{row['new_folder']}/{row['new_file']}" for row in plan}
     rows = [row for row in placed_rows(tables) if row["md5sum"] is not None]
     expected_at = Counter(target for target, _ in {(path(row), row["md5sum"]) for row in rows})
     for row in rows:

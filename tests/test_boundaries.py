@@ -38,7 +38,8 @@ def test_of_equally_close_darks_the_earlier_and_then_the_lower_id_wins(spark, ar
 
 def test_flats_serve_their_own_night_until_noon_and_no_earlier_one(spark, archive_of):
     rows = [shot(day, "LIGHT", f"01-{day}T22:00:00") for day in (10, 11, 14)]
-    rows += [shot(1, "FLAT", "01-12T11:59:59"), *(shot(n, "FLAT", "01-12T12:00:00") for n in (2, 3))]
+    flats = enumerate(["11:59:59", "12:00:00", "12:00:00"], 1)
+    rows += [shot(number, "FLAT", f"01-12T{time}") for number, time in flats]
     matches = calibration.match_flats(spark, archive_of(frame_catalog=rows))
     assert rows_of(matches, "night", "flat_night", "n_flats", "age_days") == [
         (date(2021, 1, 10), None, 0, None),
@@ -121,13 +122,13 @@ def test_a_column_has_changed_if_it_differs_in_any_backup_row(spark, archive_of)
     catalog = [frame(1, camera=None), frame(2), frame(3)]
     backup = [frame(1, camera=None, x=1), frame(2, telescope=None), frame(2, camera="mono16")]
     data_dir = archive_of(frame_catalog=catalog, catalog_backup=[*backup, frame(4), frame(4)])
-    differences = rows_of(catalog_snapshot_diff(spark, data_dir))
-    assert differences == [(2, "changed", "camera,telescope"), (3, "added", None), (4, "removed", None)]
+    expected = [(2, "changed", "camera,telescope"), (3, "added", None), (4, "removed", None)]
+    assert rows_of(catalog_snapshot_diff(spark, data_dir)) == expected
 
 
 def test_duplicates_of_chosen_ids_come_once(spark, archive_of, tmp_path):
-    checksums = ["a", "a", "a", "b", None, None, "c"]
-    data_dir = archive_of(frame_catalog=[frame(n, md5sum=own) for n, own in enumerate(checksums, 1)])
+    checksums = enumerate(["a", "a", "a", "b", None, None, "c"], 1)
+    data_dir = archive_of(frame_catalog=[frame(n, md5sum=own) for n, own in checksums])
     pq.write_table(pa.table({"chosen": [3, 2, 2, 4, 5, 99, None]}), tmp_path / "ids.parquet")
     found = find_duplicates(spark, data_dir, ids_path=str(tmp_path / "ids.parquet"))
     expected = [(1, False, 2), (2, True, 2), (3, True, 2), (4, True, 4)]

@@ -17,7 +17,7 @@ from skyledger.reports.targets import target_summary
 from skyledger.schemas import CATALOG, STAGING, WORKING_CATALOG
 from skyledger.sources.archive import Archive
 from tests.support.comparing import rows_of
-from tests.support.samples import file, frame, image, md5, path, staged
+from tests.support.samples import file, frame, image, path, staged
 from tests.support.stops import stopping_at
 
 

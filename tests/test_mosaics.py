@@ -99,11 +99,13 @@ def test_an_outline_turns_with_its_position_angle(measured):
     assert shares == pytest.approx([0.25, 0.25], abs=0.02)
 
 
-def test_every_named_solved_frame_is_in_one_panel(spark, data_dir):
+def test_every_named_solved_frame_is_in_one_panel_or_set_aside(spark, data_dir, work_dir):
     solved = brute_force.collect_plate_solutions(load_tables(data_dir))
     outlined = [r for r in solved if r["object_name"] and r["x"] and r["y"] and r["pixscale"] > 0]
-    panels = mosaic_panel_overlaps(spark, data_dir).collect()
-    assert sum(panel.n_frames for panel in panels) == len(outlined)
+    panels = mosaic_panel_overlaps(spark, data_dir, work_dir).collect()
+    n_false = Archive(spark, data_dir, work_dir).read("false_solutions").count()
+    assert sum(panel.n_frames for panel in panels) + n_false == len(outlined)
+    assert n_false < 0.03 * len(outlined)
     for panel in panels:
         assert 0 <= panel.overlap_share <= 1
         assert 0 < panel.area_sq_deg <= panel.covered_sq_deg + 1e-9
