@@ -4,34 +4,38 @@ import argparse
 import inspect
 import textwrap
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.jobs import JOBS
 from skyledger.session import build_session
 
+Jobs = Mapping[str, Sequence[Callable[..., DataFrame]]]
 
-def build_parser() -> argparse.ArgumentParser:
+
+def build_parser(by_topic: Jobs = JOBS) -> argparse.ArgumentParser:
     overview = "\n\n".join(
         f"{topic}:\n" + textwrap.indent(textwrap.fill(", ".join(j.__name__ for j in jobs)), "  ")
-        for topic, jobs in JOBS.items()
+        for topic, jobs in by_topic.items()
     )
     parser = argparse.ArgumentParser(
         prog="skyledger",
-        description="Catalog, file and audit an archive of FITS images.",
+        description="Run one job, and print or store its result.",
         epilog=overview,
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     commands = parser.add_subparsers(metavar="JOB", required=True, help="see JOB --help")
-    for jobs in JOBS.values():
+    for jobs in by_topic.values():
         for job in jobs:
             _add_options(commands.add_parser(job.__name__, description=inspect.getdoc(job)), job)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None, spark: SparkSession | None = None, by_topic: Jobs = JOBS
+) -> None:
+    options = vars(build_parser(by_topic).parse_args(arguments))
     job, output, n_shown = options.pop("job"), options.pop("output"), options.pop("show")
     result = job(spark or build_session(), **options)
     if output:
