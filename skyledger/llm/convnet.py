@@ -38,7 +38,7 @@ class ConvNet:
     """`owners` has the hash that owns each row of `embeddings`; other hashes there are unknown.
 
     Without that test a long text would sooner or later hit a telling word's row by chance, and max
-    pooling would make the most of it. Each filter is a row over the embeddings of the widest window.
+    pooling would make the most of it. A filter is a row over the embeddings of the widest window.
     """
 
     owners: np.ndarray
@@ -52,10 +52,10 @@ class ConvNet:
     def fit(
         cls, texts: Sequence[np.ndarray], labels: np.ndarray, training: Training = Training()
     ) -> "ConvNet":
-        """Minimise the logistic loss on boolean labels. Without both labels, scores are constant."""
+        """Minimise the logistic loss. Unless both boolean labels occur, all scores are equal."""
         random = np.random.default_rng(training.seed)
         widths = np.repeat(training.widths, training.filters_per_width)
-        in_reach = np.arange(max(widths) * training.dimensions) < training.dimensions * widths[:, None]
+        in_reach = np.repeat(np.arange(max(widths)), training.dimensions) < widths[:, None]
         net = cls._initial(texts, labels, in_reach, training, random)
         if labels.all() or not labels.any():
             net.weights[:] = 0
@@ -88,7 +88,7 @@ class ConvNet:
     def gradients(
         self, texts: Sequence[np.ndarray], labels: np.ndarray
     ) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-        """Of the mean loss: by filters, biases, weights and intercept; then rows and their slopes."""
+        """Of the mean loss: by filters, biases, weights and intercept; then by table rows."""
         rows, starts = self._laid_out(texts)
         windows = self._windows(rows)
         responses = self.filters @ windows.T
@@ -146,7 +146,7 @@ class ConvNet:
         return self.filters.shape[1] // self.embeddings.shape[1]
 
     def _laid_out(self, texts: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """All words' table rows, with blanks so that no window spans two texts, and their starts."""
+        """The texts' table rows and starts, with blanks so that no window spans two texts."""
         gap = np.zeros((max(self._width - 1, 1), texts[0].shape[1]), np.int32)
         hashes = np.concatenate([part for text in texts for part in (gap, text)] + [gap])
         rows = hashes & (len(self.owners) - 1)

@@ -60,8 +60,10 @@ class SparseRows(NamedTuple):
     buckets: np.ndarray
 
 
-def train(docs: DataFrame, features: Features = Features(), smoothing: float = 0.1) -> LanguageModel:
-    """Learn from all rows that have a `lang`. A null text is empty, and repeated rows each count."""
+def train(
+    docs: DataFrame, features: Features = Features(), smoothing: float = 0.1
+) -> LanguageModel:
+    """Learn from all rows with a `lang`. A null text is empty, and repeated rows each count."""
     letters = docs.sparkSession.sparkContext.broadcast(_letter_codes())
     n_buckets = 1 << features.bits
 

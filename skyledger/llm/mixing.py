@@ -30,7 +30,7 @@ _LANES_PER_TASK = 16
 
 @dataclass(frozen=True)
 class Mix:
-    """`share` is the mix's size relative to the corpus; no word is taken over `max_epochs` times."""
+    """The mix is `share` times the corpus's size, and takes no word over `max_epochs` times."""
 
     share: float = 1.0
     max_epochs: int = 3
@@ -121,9 +121,9 @@ def apportion(sources: DataFrame, n_blocks: int, shard_blocks: int) -> DataFrame
 def plan_mix(docs: DataFrame, weigh: Weighing, mix: Mix = Mix()) -> DataFrame:
     """One row per document: what the mix takes of it, and for which shards.
 
-    The columns are `doc_id`, `size` (words), `source_size`, `target` (its source's), `taken` (words,
-    repeats counted), `source`, `row_key` and `pieces`: the `epoch`, `shard`, `first_word` and
-    `n_words` of each stretch taken. Only one document per source is cut by the end of the mix.
+    The columns are `doc_id`, `size` (words), `source_size`, `target` (its source's), `taken`
+    (words, repeats counted), `source`, `row_key` and `pieces`: the `epoch`, `shard`, `first_word`
+    and `n_words` of each stretch taken. Only one document per source is cut by the end of the mix.
     `weigh` adds a `weight` to a table of sources.
 
     A null or empty text has size 0 and is not taken. Null is a source like any other. Repeated rows

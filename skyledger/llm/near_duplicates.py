@@ -117,25 +117,25 @@ def _with_homes(leaves: DataFrame, method: ChosenPath) -> DataFrame:
             F.collect_set(F.struct("membership", "bucket_size")).alias("buckets"),
         )
     )
-    load = F.greatest(F.count("*") / method.block_texts, F.sum("n_shingles") / method.block_shingles)
-    anchors = placed.groupBy("anchor").agg(
-        F.count("*").alias("n_texts"), F.ceil(load).alias("n_homes")
-    )
+    n_texts = F.count("*")
+    load = F.greatest(n_texts / method.block_texts, F.sum("n_shingles") / method.block_shingles)
+    anchors = placed.groupBy("anchor").agg(n_texts.alias("n_texts"), F.ceil(load).alias("n_homes"))
     home = F.xxhash64("anchor", F.pmod(F.xxhash64("text_key"), F.col("n_homes")))
     sized = lookup_join(placed, anchors, ["anchor"], "inner", ["text_key"], "n_texts")
     return sized.select("text_key", "buckets", home.alias("home"))
 
 
 def _likely_visits(leaves: DataFrame, texts: DataFrame, method: ChosenPath) -> DataFrame:
-    """The texts whose signature is close to another in a bucket, with the homes of those `hosts`."""
+    """The texts whose signature is close to others in a bucket, whose homes are its `hosts`."""
     min_shared = method.min_shared_tokens
     about_text = ["text_key", "doc_id", "copies", "home"]
 
     def compare(tile: pa.Table) -> pa.Table:
         sketches = pc.list_flatten(tile["sketch"]).to_numpy().reshape(tile.num_rows, -1)
         hosts = shingles.homes_with_a_match(sketches, tile["home"].to_numpy(), min_shared)
-        found = tile.select(about_text).append_column("hosts", pa.array(hosts, pa.list_(pa.int64())))
-        return found.filter([bool(own) for own in hosts])
+        hosts = pa.array(hosts, pa.list_(pa.int64()))
+        found = tile.select(about_text).append_column("hosts", hosts)
+        return found.filter(hosts.value_lengths().to_numpy() > 0)
 
     # One byte of each token is enough to compare signatures.
     sketch = F.transform("signature", lambda token: F.shiftright(token, 24).cast("byte"))

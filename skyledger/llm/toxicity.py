@@ -72,7 +72,7 @@ def train(
         .join(F.broadcast(drawn(True).union(drawn(False))), "doc_id")
         .select("is_toxic", "budget", text_or_empty().alias("text"))
         .distinct()
-        .withColumns({"draw": F.xxhash64(F.lit(sample.seed), "is_toxic", "text")})
+        .withColumn("draw", F.xxhash64(F.lit(sample.seed), "is_toxic", "text"))
         .withColumn("hashes", _feature_hashes())
         .withColumn("n_words", F.size("hashes") / (1 + len(_STEM_LENGTHS)))
         .drop("text")
@@ -130,7 +130,8 @@ def language_thresholds(
         .count()
         .withColumn("n_docs", F.sum("count").over(of_language))
         .withColumn("n_reaching", F.sum("count").over(of_language.orderBy(F.desc("step"))))
-        .where((F.col("n_docs") >= min_docs) & (F.col("n_reaching") > false_alarms * F.col("n_docs")))
+        .where(F.col("n_docs") >= min_docs)
+        .where(F.col("n_reaching") > false_alarms * F.col("n_docs"))
         .groupBy("lang")
         .agg(F.greatest(highest_too_low + 1 / _THRESHOLD_STEPS, F.lit(lowest)).alias("threshold"))
     )

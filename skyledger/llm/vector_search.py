@@ -37,14 +37,15 @@ def top_k(
     """Each query's `k` highest inner products: `query_id`, `rank` from 1, `vec_id` and `score`.
 
     Both inputs have a `vec_id` and an integer `vector`; other columns are ignored. A vector with
-    the query's id is no candidate, and ties go to the smaller id. A row takes no part if its id, its
-    vector or a component is null, or if its length of 3e9 or more could overflow a score. Missing
-    components are zero. A repeated query is asked once, a repeated vector can be found twice, and
-    an empty input gives no rows. A task holds about `block_components` numbers of each side.
+    the query's id is no candidate, and ties go to the smaller id. A row takes no part if its id,
+    its vector or a component is null, or if its length of 3e9 or more could overflow a score.
+    Missing components are zero. A repeated query is asked once, a repeated vector can be found
+    twice, and an empty input gives no rows. A task holds about `block_components` of each side.
     """
     vectors = written(_usable(vectors).withColumn("row_id", F.monotonically_increasing_id()))
-    about_band = (F.count("*").alias("size"), F.max("norm").alias("longest"))
-    bands = vectors.groupBy("band").agg(*about_band, F.max(F.size("vector")).alias("axes")).collect()
+    about_band = {"size": F.count("*"), "longest": F.max("norm"), "axes": F.max(F.size("vector"))}
+    totals = (total.alias(name) for name, total in about_band.items())
+    bands = vectors.groupBy("band").agg(*totals).collect()
     n_axes = max((band.axes for band in bands), default=0)
     # Components beyond those of every vector add nothing to a score.
     trimmed = _usable(queries).withColumn("vector", F.slice("vector", 1, n_axes))

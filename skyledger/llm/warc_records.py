@@ -46,8 +46,7 @@ def scan(stream: BinaryIO) -> Iterator[tuple[Fields, Callable[[], bytes]]]:
         begin = stream.seek(-len(start), io.SEEK_CUR)
         flags, _, extra, length, _ = struct.unpack(_SIZED_HEADER, start.ljust(_SIZED_HEADER_BYTES))
         if (flags, extra) != (_WITH_EXTRA, _LENGTHS_FIELD) or length <= len(start):
-            is_packed = start.startswith(GZIP_MAGIC)
-            yield from _scan_plain(gzip.GzipFile(fileobj=stream, mode="rb") if is_packed else stream)
+            yield from _scan_plain(gzip.open(stream) if start.startswith(GZIP_MAGIC) else stream)
             return
         member = io.BufferedReader(_Member(stream, length), _HEADER_STEP_BYTES)
         fields = _read_fields(member)

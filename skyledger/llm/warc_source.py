@@ -83,7 +83,9 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(WarcDataSource)
 
 
-def read_records(spark: SparkSession, path: str, where: Column | str = "true", **options) -> DataFrame:
+def read_records(
+    spark: SparkSession, path: str, where: Column | str = "true", **options: str | int | bool
+) -> DataFrame:
     """The records that meet `where`, as a DataFrame that is safe to filter and use again."""
     register(spark)
     records = spark.read.load(path, "warc", pushdown=True, **options).where(where)

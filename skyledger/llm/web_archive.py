@@ -5,8 +5,8 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import warc_source
 from skyledger.llm.corpus import fingerprint, read_table
+from skyledger.llm.warc_source import read_records, register
 from skyledger.operators.skew import lookup_join
 from skyledger.sources.scratch import scratch_folder, written
 
@@ -29,7 +29,7 @@ def write_pages(
     null URL is `about:blank`. A repeated row is the same record written again. No rows make a
     folder without archives, and other columns are ignored.
     """
-    warc_source.register(pages.sparkSession)
+    register(pages.sparkSession)
     payload = F.coalesce("html", F.lit("")).cast("binary")
     records = (
         pages.select("page_id", "url", payload.alias("payload"))
@@ -70,11 +70,10 @@ def read_pages(spark: SparkSession, folder: str, with_html: bool = True) -> Data
     """
 
     def records(record_type: str, payloads: bool) -> DataFrame:
-        is_wanted = F.col("record_type") == record_type
-        return (
-            warc_source.read_records(spark, folder, is_wanted, fields=_MORE_FIELDS, payloads=payloads)
-            .withColumn("page_id", F.col("page_id").try_cast("long"))
-            .withColumnRenamed("target_uri", "url")
+        wanted = F.col("record_type") == record_type
+        found = read_records(spark, folder, wanted, fields=_MORE_FIELDS, payloads=payloads)
+        return found.withColumns(
+            {"page_id": F.col("page_id").try_cast("long"), "url": F.col("target_uri")}
         )
 
     content = {

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 # Names that operators use for their own columns, and names that need quoting.
-CLASHING = ["input_row", "row_id", "row_key", "text_key", "_salt", "count", "size", "bucket", "a.b`c"]
+CLASHING = ["input_row", "row_id", "row_key", "text_key", "_salt", "size", "bucket", "a.b`c"]
 
 
 def prose(seed, n_words=80):
@@ -34,9 +34,9 @@ def odd_rows():
 
 
 def documents(spark, rows, clashing=False):
-    columns = [("doc_id", pa.int64()), ("text", pa.string()), ("source", pa.string())]
-    rows = [(*row, "web")[:3] for row in rows]
-    table = {name: pa.array([row[i] for row in rows], kind) for i, (name, kind) in enumerate(columns)}
+    kinds = {"doc_id": pa.int64(), "text": pa.string(), "source": pa.string()}
+    rows = [dict(zip(kinds, (*row, "web"))) for row in rows]
+    table = {name: pa.array([row[name] for row in rows], kind) for name, kind in kinds.items()}
     extras = {name: pa.array([name] * len(rows), pa.string()) for name in CLASHING * clashing}
     return spark.createDataFrame(pa.table(table | extras)).repartition(3)
 

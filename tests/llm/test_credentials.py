@@ -9,11 +9,8 @@ from skyledger.llm import credentials
 from tests.llm.support import assert_extras_survive, documents, odd_rows, table_rows
 from tests.support.comparing import rows_of
 
-BASE = {
-    "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 6),
-    "access": ("AKIA[A-Z0-9]+", 0, 20),
-    "hex": ("[0-9a-f]+", 0, 24),
-}
+ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
+BASE = {"assign": (ASSIGN, 2, 6), "access": ("AKIA[A-Z0-9]+", 0, 20), "hex": ("[0-9a-f]+", 0, 24)}
 HEX = "0123456789abcdef01234567"
 ACCESS = "AKIA" + "MADEUPFORTESTS12"
 OPAQUE = "madeUp1ForThe2Tests3AndNothing4Else"
@@ -79,7 +76,8 @@ def test_redaction_masks_overlapping_secrets_once(spark):
         None: None,
     }
     found = credentials.find_secrets(documents(spark, enumerate(texts)))
-    assert dict(found.select("text", credentials.redacted(found.text, found.findings)).collect()) == texts
+    masked = found.select("text", credentials.redacted(found.text, found.findings))
+    assert dict(masked.collect()) == texts
 
 
 def test_no_documents(spark):

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from skyledger.llm import language
 from tests.llm.support import assert_extras_survive, documents, odd_rows, table_rows
-from tests.support.comparing import rows_of
 
 TAUGHT = [("the cat sat", "en"), ("The hat!", "en"), ("die Katze saß", "de"), (None, "de")]
 
@@ -51,7 +50,8 @@ def test_scores_are_those_of_naive_bayes_on_unhashed_ngrams(spark, model, monkey
 
 
 def test_odd_rows_and_a_long_text_that_changes_language(spark, model):
-    rows = [*odd_rows(), (8, "12 + 3!"), (9, "the cat " * 30_000 + "die Katze " * 60_000), (10, "字")]
+    changing = "the cat " * 30_000 + "die Katze " * 60_000
+    rows = [*odd_rows(), (8, "12 + 3!"), (9, changing), (10, "字")]
     docs = documents(spark, rows, clashing=True).withColumn("Score", F.lit("old"))
     found = language.identify(docs, model).collect()
     assert len(found) == len(rows)
@@ -63,5 +63,5 @@ def test_odd_rows_and_a_long_text_that_changes_language(spark, model):
 
 def test_without_documents(spark):
     model = language.train(spark.createDataFrame([], "text string, lang string"))
-    assert rows_of(language.identify(documents(spark, [(1, "a")]), model), "lang_pred") == [("und",)]
+    assert language.identify(documents(spark, [(1, "a")]), model).first().lang_pred == "und"
     assert language.identify(documents(spark, []), model).collect() == []

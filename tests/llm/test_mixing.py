@@ -29,7 +29,8 @@ def assert_on_target(plan, texts_and_sources):
     targets = targets_of(sizes)
     assert len(plan) == len(texts_and_sources)
     for row in plan:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert 0 <= row.taken <= 3 * row.size
         taken[row.source] += row.taken
     assert taken == pytest.approx(targets, rel=0.01, abs=1)
@@ -65,7 +66,7 @@ def test_shards_are_even_and_only_the_seed_changes_the_plan(spread_out):
 
     def plan(own_rows, seed):
         mix = mixing.Mix(max_block_words=10, shard_words=2000, seed=seed)
-        return mixing.plan_mix(documents(spread_out, own_rows), weigh, mix).orderBy("doc_id").collect()
+        return sorted(mixing.plan_mix(documents(spread_out, own_rows), weigh, mix).collect())
 
     first = plan(rows, 0)
     assert first == plan(rows[::-1], 0) != plan(rows, 1)
@@ -76,7 +77,8 @@ def test_shards_are_even_and_only_the_seed_changes_the_plan(spread_out):
             assert 0 <= piece.first_word < piece.first_word + piece.n_words <= row.size
             words[piece.shard, row.source] += piece.n_words
     n_full = sum(words.values()) // 2000
-    assert {tuple(words[shard, own] for own in "abc") for shard in range(n_full)} == {(500, 1000, 500)}
+    shares = {tuple(words[shard, source] for source in "abc") for shard in range(n_full)}
+    assert shares == {(500, 1000, 500)}
 
 
 def test_documents_are_repeated_or_left_out_whole(spark):

@@ -35,7 +35,8 @@ def edited(text, n_edits, seed):
 
 
 def classes_of(spark, texts, **options):
-    found = near_duplicates.jaccard_classes(documents(spark, enumerate(texts)), ChosenPath(**options))
+    docs = documents(spark, enumerate(texts))
+    found = near_duplicates.jaccard_classes(docs, ChosenPath(**options))
     return rows_of(found, "doc_id", "class_id", "n_links")
 
 

@@ -2,7 +2,7 @@
 
 import itertools
 import re
-from datetime import date, datetime
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -76,7 +76,7 @@ def test_a_value_stays_linked_and_valid_in_every_spelling(swapped):
     assert re.sub(r"\D", "", phone[0]) == "1" + re.sub(r"\D", "", phone[1])
     assert re.fullmatch(r"[2-9]\d\d-[2-9]\d\d-\d{4}", phone[1])
     layouts = ["%Y-%m-%d", "%d.%m.%Y", "%m/%d/%Y"]
-    assert {datetime.strptime(*own).date() for own in zip(day, layouts)} == {date.fromisoformat(day[0])}
+    assert len({datetime.strptime(*own) for own in zip(day, layouts)}) == 1
     assert email[0].lower() == email[1]
 
 
@@ -85,7 +85,8 @@ def test_the_network_is_a_permutation_that_depends_on_the_key(spark):
     radices = F.lit([7, 10, 3])
     one, other = (Feistel(key).permute(symbols, radices, "test") for key in (KEY, "another key"))
     back = Feistel(KEY, inverse=True).permute(one, radices, "test")
-    given, first, second, undone = zip(*spark.range(210).select(symbols, one, other, back).collect())
+    rows = spark.range(210).select(symbols, one, other, back).collect()
+    given, first, second, undone = zip(*rows)
     assert sorted(first) == sorted(second) == sorted(given) and undone == given
     assert sum(a == b for a, b in zip(first, second)) < 10
 

@@ -18,7 +18,7 @@ def random_texts(random, n_texts, n_words=30):
     return [random.integers(10, 500, (n_words, 1), np.int32) for _ in range(n_texts)]
 
 
-def test_held_out_documents_are_judged_well_and_their_labels_are_not_used(spark, sample_dir, tmp_path):
+def test_held_out_documents_are_judged_well_without_their_labels(spark, sample_dir, tmp_path):
     labels = table_rows(sample_dir, "labels")
     result = toxicity.toxicity_scores(spark, sample_dir)
     predicted = {row.doc_id: row.predicted for row in result.where("held_out").collect()}
@@ -38,7 +38,8 @@ def test_one_word_at_the_end_of_a_long_text_is_found_among_odd_rows(spark):
         return " blarg" + random.Random(n).choice(["ish", "oid", "ful"]) if n % 4 == 0 else ""
 
     taught = documents(spark, [(n, prose(n) + insult(n)) for n in range(100, 500)] + odd_rows())
-    marks = [(n, int(n % 4 == 0)) for n in range(100, 500)] + [(3, 0), (100, 0), (None, 1), (2, None)]
+    marks = [(n, int(n % 4 == 0)) for n in range(100, 500)]
+    marks += [(3, 0), (100, 0), (None, 1), (2, None)]
     labels = spark.createDataFrame(marks, "doc_id long, toxic int")
     net = toxicity.train(taught, toxicity.verdicts(labels), toxicity.Sample(300, 20_000))
     rows = [*odd_rows(), (8, prose(5, 60_000) + " BLARGISH!", "a")]

@@ -22,7 +22,7 @@ FIELDS = [
 
 
 def archive(pack):
-    return [warc_records.record_bytes(own, prose(n, 900).encode(), pack) for n, own in enumerate(FIELDS)]
+    return [warc_records.record_bytes(own, prose(str(own), 900).encode(), pack) for own in FIELDS]
 
 
 def described(page_id, html, refers_to=None):
@@ -74,8 +74,8 @@ def test_pushed_predicates_select_what_spark_would_from_any_file(spark, tmp_path
         "NOT lang <=> 'fr' AND record_type > 'request'",
         "record_type = 'request' OR lang = 'en'",
     ]:
-        found, expected = (own.drop("headers") for own in (read(condition), stored.where(condition)))
-        assert rows_of(found) == rows_of(expected) != []
+        expected = rows_of(stored.where(condition).drop("headers"))
+        assert rows_of(read(condition).drop("headers")) == expected != []
     read("lang = 'en'").where("record_type = 'response'").explain("formatted")
     (pushed,) = re.findall(r"PushedFilters: \[.*?\]", capsys.readouterr().out)
     assert "EqualTo(lang,en)" in pushed and "record_type" not in pushed
