@@ -26,6 +26,7 @@ Weighing = Callable[[DataFrame], DataFrame]
 # Blocks shrink until the smallest target has this many, so that rounding moves none by over 1%.
 _MIN_BLOCKS_PER_SOURCE = 100
 _LANES_PER_TASK = 16
+_SHARDS_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
@@ -95,9 +96,8 @@ def apportion(sources: DataFrame, n_blocks: int, shard_blocks: int) -> DataFrame
         return F.floor(F.col("target") / total * F.greatest(seats + margin, F.lit(0)) + 0.5)
 
     margin = n_bidders / 2 + 1
-    shards = F.sequence(F.lit(0), F.lit(max(n_blocks - 1, 0) // shard_blocks))
     bids = (
-        bidders.withColumn("shard", F.explode(shards))
+        _for_every_shard(bidders, max(n_blocks - 1, 0) // shard_blocks)
         .withColumn("certain", rounded_share(-margin))
         .withColumn("block", F.explode(F.sequence("certain", rounded_share(margin))))
         .withColumn("rank_by", -F.col("target") / (2 * F.col("block") + 1))
@@ -173,6 +173,17 @@ def mix_documents(docs: DataFrame, weigh: Weighing, mix: Mix = Mix()) -> DataFra
     return beside_input(chosen.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))))
 
 
+def _for_every_shard(sources: DataFrame, last_shard: int) -> DataFrame:
+    """In two steps, so that the few rows of sources do not all grow within one task."""
+    last = F.lit(last_shard)
+    firsts = F.explode(F.sequence(F.lit(0), last, F.lit(_SHARDS_AT_ONCE)))
+    shards = F.explode(F.sequence("shard", F.least(F.col("shard") + _SHARDS_AT_ONCE - 1, last)))
+    spread = sources.withColumn("shard", firsts)
+    if last_shard >= _SHARDS_AT_ONCE:
+        spread = spread.repartition(shuffle_partitions(sources.sparkSession), "source", "shard")
+    return spread.withColumn("shard", shards)
+
+
 def _row_key() -> Column:
     return fingerprint("doc_id", "source", "text")
 

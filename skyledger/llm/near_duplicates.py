@@ -96,6 +96,11 @@ def _precedence() -> Column:
     return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
 
 
+def _block_among(n_blocks: Column) -> Column:
+    """Blocks are ranges of one hash, so a block of a crowd's sketches spans few of its homes."""
+    return F.floor(F.shiftrightunsigned(F.xxhash64("text_key"), 32) / (1 << 32) * n_blocks)
+
+
 def _sign(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes, signatures = [], []
@@ -120,7 +125,7 @@ def _with_homes(leaves: DataFrame, method: ChosenPath) -> DataFrame:
     n_texts = F.count("*")
     load = F.greatest(n_texts / method.block_texts, F.sum("n_shingles") / method.block_shingles)
     anchors = placed.groupBy("anchor").agg(n_texts.alias("n_texts"), F.ceil(load).alias("n_homes"))
-    home = F.xxhash64("anchor", F.pmod(F.xxhash64("text_key"), F.col("n_homes")))
+    home = F.xxhash64("anchor", _block_among(F.col("n_homes")))
     sized = lookup_join(placed, anchors, ["anchor"], "inner", ["text_key"], "n_texts")
     return sized.select("text_key", "buckets", home.alias("home"))
 
@@ -140,7 +145,7 @@ def _likely_visits(leaves: DataFrame, texts: DataFrame, method: ChosenPath) -> D
     # One byte of each token is enough to compare signatures.
     sketch = F.transform("signature", lambda token: F.shiftright(token, 24).cast("byte"))
     n_blocks = F.ceil(F.col("bucket_size") / (method.block_texts * _SKETCH_BLOCK_FACTOR))
-    own, other = F.pmod(F.xxhash64("text_key"), n_blocks), F.col("other_block")
+    own, other = _block_among(n_blocks), F.col("other_block")
     return checkpointed(
         _with_homes(leaves, method)
         .join(texts.select("text_key", "doc_id", "copies", sketch.alias("sketch")), "text_key")

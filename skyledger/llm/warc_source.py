@@ -76,11 +76,10 @@ _NULL_TESTS = {
 }
 
 
-@cache
 def register(spark: SparkSession) -> None:
     """Make the format known to the session, and let it push predicates into Python sources."""
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
-    spark.dataSource.register(WarcDataSource)
+    _add_format(spark)
 
 
 def read_records(
@@ -238,6 +237,11 @@ class WarcWriter(datasource.DataSourceArrowWriter):
         return record_bytes(fields, block, self._pack)
 
 
+@cache
+def _add_format(spark: SparkSession) -> None:
+    spark.dataSource.register(WarcDataSource)
+
+
 def _columns(options: Mapping[str, str]) -> dict[str, str]:
     more = (entry.split("=") for entry in options.get("fields", "").split(",") if entry)
     return COLUMNS | {column.strip(): field.strip() for column, field in more}

@@ -47,7 +47,8 @@ def test_odd_rows_meet_their_capped_targets(spark):
     assert_on_target(plan.collect(), [row[1:] for row in rows])
 
 
-def test_quotas_are_those_of_handing_out_one_block_at_a_time(spread_out):
+def test_quotas_are_those_of_handing_out_one_block_at_a_time(spread_out, monkeypatch):
+    monkeypatch.setattr(mixing, "_SHARDS_AT_ONCE", 8)
     targets = {"a": 53.0, "b": 24.0, "c": 24.0, "d": 8.0, "e": 0.3, "f": 0.0}
     held, expected = Counter(), Counter()
     for seat in range(205):
