@@ -7,8 +7,10 @@ from skyledger.operators.membership import prefiltered
 from skyledger.operators.ordering import number_rows
 from skyledger.schemas import PLACE
 from skyledger.sources.archive import Archive
+from skyledger.sources.tables import Notes
 
 _EXAMPLES_IN_MESSAGE = 5
+_NEXT_ID, _NOTED_FOR_VERSION = "next_id", "next_id_as_of"
 
 
 class BadIdError(ValueError):
@@ -22,9 +24,15 @@ def next_id(catalog: DataFrame) -> int:
 
 def next_free_id(archive: Archive) -> int:
     """`next_id`, past the ids that pending files of a real landing folder hold too."""
-    ledger = archive.table("landing_ledger")
-    ids = archive.catalog().select("id")
-    return next_id(ids.union(ledger.read().select("id")) if ledger.version else ids)
+    catalog, ledger = archive.table("frame_catalog"), archive.table("landing_ledger")
+    is_noted = catalog.notes.get(_NOTED_FOR_VERSION) == catalog.version
+    free = catalog.notes[_NEXT_ID] if is_noted else next_id(archive.catalog())
+    return max(free, next_id(ledger.read())) if ledger.version else free
+
+
+def next_id_note(archive: Archive, free_id: int) -> Notes:
+    """To store with the catalog's next version, so that the next ingest need not scan for ids."""
+    return {_NEXT_ID: free_id, _NOTED_FOR_VERSION: archive.table("frame_catalog").version + 1}
 
 
 def assign_ids(files: DataFrame, first_id: int) -> DataFrame:

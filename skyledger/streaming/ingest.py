@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.catalog.ids import next_free_id, next_id_note
 from skyledger.catalog.staging import append_numbered
 from skyledger.catalog.typed import typed_catalog
 from skyledger.functions.paths import LIBRARY_ROOT
@@ -26,9 +27,11 @@ def ingest_delivery(archive: Archive, delivery: Delivery, library_root: str = LI
     scan = checkpointed(with_known(delivery.rows, archive.catalog()))
     for name, rows in rejected_files(scan).items():
         delivery.add(archive.table(f"stream_{name}"), rows)
-    if not new_frames(scan).isEmpty():
-        batch = plan_layout(number_batch(archive, scan), library_root)
-        append_numbered(archive, batch, delivery.receipt, F.lit(_ADDED_BY))
+    if n_new := new_frames(scan).count():
+        first_id = next_free_id(archive)
+        batch = plan_layout(number_batch(archive, scan, first_id), library_root)
+        notes = delivery.receipt | next_id_note(archive, first_id + n_new)
+        append_numbered(archive, batch, notes, F.lit(_ADDED_BY))
 
 
 def ingest_stream(
