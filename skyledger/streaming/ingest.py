@@ -52,6 +52,6 @@ def ingest_stream(
     handle_deliveries(
         archive, "ingest", scans, lambda delivery: ingest_delivery(archive, delivery, library_root)
     )
-    added = archive.catalog().where(F.col("added_by") == _ADDED_BY)
+    added = archive.table("frame_catalog").read().where(F.col("added_by") == _ADDED_BY)
     frames = typed_catalog(added).select(*TYPED_FRAME_COLUMNS).drop(*PLACE)
     return first_per_key(frames, ["md5sum"], "id")
