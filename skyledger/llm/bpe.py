@@ -173,10 +173,10 @@ class Effort:
     task holds about `block_bytes` of whole texts at a time.
     """
 
-    shared_words: int = 1 << 20
+    shared_words: int = 1 << 19
     max_shared_word_bytes: int = 32
     counted_docs: int = 1 << 16
-    block_bytes: int = 16 << 20
+    block_bytes: int = 4 << 20
 
 
 def frequent_words(texts: DataFrame, vocabulary: Vocabulary, effort: Effort) -> pa.Table:
@@ -199,7 +199,6 @@ def frequent_words(texts: DataFrame, vocabulary: Vocabulary, effort: Effort) ->
         .repartition(shuffle_partitions(texts.sparkSession), "word")
         .select("word", ids.alias("ids"))
         .toArrow()
-        .combine_chunks()
     )
 
 

@@ -50,8 +50,13 @@ def fill_in(
     but the last, the number of the other word that belongs there.
     """
     words, numbers = split_words(texts, pattern)
-    word_ids = known["ids"].take(pc.index_in(words, known["word"])).combine_chunks()
-    is_new = word_ids.is_null().to_numpy(zero_copy_only=False)
+    # Asked this way round, the hash table holds the block's words and not all known ones.
+    number_in_block = pc.index_in(known["word"], words)
+    present = known["ids"].filter(number_in_block.is_valid()).combine_chunks()
+    row_of_word = np.full(len(words), -1)
+    row_of_word[number_in_block.drop_null().to_numpy()] = np.arange(len(present))
+    is_new = row_of_word < 0
+    word_ids = present.take(pa.array(row_of_word, mask=is_new))
     sequence, text_starts = numbers.values.to_numpy(), numbers.offsets.to_numpy()
     gaps = np.flatnonzero(is_new[sequence])
     gaps_before = np.searchsorted(gaps, text_starts)
