@@ -48,7 +48,8 @@ class Vocabulary:
     """Pieces of bytes with their ranks, which are both their ids and their order of merging.
 
     As in any trained vocabulary, every byte is a piece, and a piece ranks after its two parts. As
-    in the usual split patterns, a space that follows a printed character starts a new match.
+    in the usual split patterns, the matches cover the whole text, and a space that follows a
+    printed character starts a new one.
     """
 
     ranks: Mapping[bytes, int]

@@ -1,5 +1,6 @@
 """What a task of the BPE encoder does with a block of texts: split it into distinct words."""
 
+import itertools
 from collections.abc import Sequence
 
 import numpy as np
@@ -18,18 +19,11 @@ def split_words(texts: pa.StringArray, pattern: str) -> tuple[pa.StringArray, pa
     No match goes on into a space after a printed character. So the texts are first cut there, and
     the pattern only has to be run on the distinct phrases that this leaves.
     """
-    text_edges = offsets_of(pc.binary_length(texts).to_numpy())
-    data = pc.binary_join(as_one_row(texts), "")[0].as_buffer()
-    signed = np.frombuffer(data, np.int8)
-    is_edge = np.zeros(len(signed) + 1, bool)
-    is_edge[1:-1] = (signed[1:] == _SPACE) & (signed[:-1] > _SPACE)
-    is_edge[text_edges] = True
-    edges = np.flatnonzero(is_edge).astype(np.int32)
-    phrases = pa.StringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), data)
-    phrases = phrases.dictionary_encode()
-
-    found = map(regex.compile(pattern).findall, phrases.dictionary.to_pylist())
-    split = pa.array(found, pa.list_(pa.string()))
+    data, text_edges, is_cut = _end_to_end(texts)
+    is_cut[text_edges] = True
+    edges = np.flatnonzero(is_cut)
+    phrases = _strings(data, edges).dictionary_encode()
+    split = _matches(phrases.dictionary, pattern)
     words = split.values.dictionary_encode()
     numbers = _lists(split.offsets, words.indices).take(phrases.indices)
     text_starts = numbers.offsets.take(np.searchsorted(edges, text_edges))
@@ -74,5 +68,31 @@ def as_one_row(items: pa.Array) -> pa.ListArray:
     return _lists([0, len(items)], items)
 
 
+def _matches(phrases: pa.StringArray, pattern: str) -> pa.ListArray:
+    """A call costs far more than a match, so phrases that cannot run together share one."""
+    data, edges, is_cut = _end_to_end(phrases)
+    stretches = _strings(data, edges[~is_cut[edges]]).to_pylist()
+    found = itertools.chain.from_iterable(map(regex.compile(pattern).findall, stretches))
+    matches = pa.array(found, pa.string())
+    return _lists(np.searchsorted(_edges_of(matches), edges), matches)
+
+
+def _end_to_end(strings: pa.StringArray) -> tuple[pa.Buffer, np.ndarray, np.ndarray]:
+    """The strings' bytes, where each starts, and where a space follows a printed character."""
+    data = pc.binary_join(as_one_row(strings), "")[0].as_buffer()
+    signed = np.frombuffer(data, np.int8)
+    is_cut = np.zeros(len(signed) + 1, bool)
+    is_cut[1:-1] = (signed[1:] == _SPACE) & (signed[:-1] > _SPACE)
+    return data, _edges_of(strings), is_cut
+
+
+def _edges_of(strings: pa.StringArray) -> np.ndarray:
+    return offsets_of(pc.binary_length(strings).to_numpy())
+
+
+def _strings(data: pa.Buffer, edges: np.ndarray) -> pa.StringArray:
+    return pa.StringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges.astype(np.int32)), data)
+
+
 def _lists(offsets: Sequence[int], items: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.asarray(offsets, np.int32), items)
