@@ -109,6 +109,9 @@ def _salt_hot_keys(
     fair_share = n_rows / shuffle_partitions(rows.sparkSession)
     piece_size = max(math.ceil(fair_share / _PIECES_PER_TASK), _MIN_PIECE_ROWS)
     hot = {key: math.ceil(count / piece_size) for key, count in counts if count > piece_size}
+    if counted_by and counts and not hot:
+        # Counts come stored, with no partitioning to keep, so one plan can serve even data too.
+        hot = {counts[0][0]: 1}
     if not hot:
         return rows, lookup, list(keys)
     pieces = F.expr(f"map({', '.join(f'{key}L, {n}' for key, n in hot.items())})")
