@@ -58,7 +58,7 @@ class ConvNet:
         in_reach = np.repeat(np.arange(max(widths)), training.dimensions) < widths[:, None]
         net = cls._initial(texts, labels, in_reach, training, random)
         if labels.all() or not labels.any():
-            net.weights[:] = 0
+            net.filters[:] = 0
             return net
         dense = (net.filters, net.biases, net.weights, net.intercept)
         squares = [np.full_like(values, 1e-4) for values in dense]
