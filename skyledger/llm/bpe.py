@@ -22,7 +22,7 @@ from skyledger.functions.evaluation import let
 from skyledger.llm.batches import chunks
 from skyledger.llm.corpus import INPUT, beside_input, input_row, read_table
 from skyledger.llm.text import text_or_empty
-from skyledger.llm.word_blocks import as_one_row, fill_in, word_counts
+from skyledger.llm.word_blocks import as_bytes, as_one_row, fill_in, word_counts
 from skyledger.session import shuffle_partitions
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -67,11 +67,12 @@ class Vocabulary:
         return [by_id.get(rank, b"") for rank in range(max(by_id) + 1)]
 
     def merges(self) -> Iterator[tuple[int, int, int]]:
-        """The ids of every two pieces that make a piece, and its rank."""
+        """The ids of every two earlier pieces that make a piece, and its rank."""
         for piece, rank in self.ranks.items():
             for cut in range(1, len(piece)):
-                if piece[:cut] in self.ranks and piece[cut:] in self.ranks:
-                    yield self.ranks[piece[:cut]], self.ranks[piece[cut:]], rank
+                left, right = self.ranks.get(piece[:cut], rank), self.ranks.get(piece[cut:], rank)
+                if max(left, right) < rank:
+                    yield left, right, rank
 
 
 @dataclass(frozen=True)
@@ -111,8 +112,8 @@ class Merger:
 
         def sweep(links: Column, _: Column) -> Column:
             steps = F.array_repeat(F.lit(0), F.least(F.size(links) - 3, F.lit(_STEPS_PER_SWEEP)))
-            merged = F.aggregate(steps, links, lambda state, _: self._step(state))
-            return F.when(F.array_min(links) < _NO_MERGE, merged).otherwise(links)
+            merged = F.aggregate(steps, links, lambda old, _: _unless_done(old, self._step(old)))
+            return _unless_done(links, merged)
 
         def without_edges(links: Column) -> Column:
             return _ids_of(F.slice(links, 2, F.size(links) - 2)).cast("array<int>")
@@ -129,11 +130,8 @@ class Merger:
         def apply(best: Column) -> Column:
             n_places = F.size(links) - F.size(F.array_remove(links, links[_place_of(best)]))
             is_everywhere = (F.size(links) > _MANY_PLACES) & (n_places > _MANY_PLACES)
-            return (
-                F.when(best >= _NO_MERGE, links)
-                .when(is_everywhere, self._merged_everywhere(links, best))
-                .otherwise(self._merged_once(links, best))
-            )
+            everywhere = F.when(is_everywhere, self._merged_everywhere(links, best))
+            return everywhere.otherwise(self._merged_once(links, best))
 
         # Looking the minimum up with array_position would take longer than all the rest.
         placed = F.transform(links, lambda link, i: link + F.shiftleft(i.cast("long"), _ID_BITS))
@@ -204,38 +202,49 @@ def frequent_words(texts: DataFrame, vocabulary: Vocabulary, effort: Effort) ->
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, effort: Effort = Effort()) -> DataFrame:
-    """Swap each row's `text` for its `token_ids`. The text of a special token is ordinary text.
+    """Swap each row's `text` for its `token_ids`, and the same as `packed_ids` (see `packed`).
 
-    A null or empty text has no ids. Every row comes back, repeated ones too, no rows give no rows,
-    and other columns pass through unless named `token_ids`.
+    The text of a special token is ordinary text, and a null or empty text has no ids. Every row
+    comes back, repeated ones too, no rows give no rows, and other columns pass through unless they
+    are named like a result.
     """
     texts = docs.select(input_row(docs, without=["text"]), text_or_empty().alias("text"))
     known = docs.sparkSession.sparkContext.broadcast(frequent_words(texts, vocabulary, effort))
     pattern, block_bytes = vocabulary.pattern, effort.block_bytes
-    text_type = StructType(
-        [texts.schema[INPUT], *StructType.fromDDL("runs array<array<int>>, gaps array<int>")]
-    )
+    parts = StructType.fromDDL("runs array<array<int>>, packed_runs array<binary>, gaps array<int>")
+    text_type = StructType([texts.schema[INPUT], *parts])
 
     def into_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in chunks(batches, "text", block_bytes):
-            words, *parts = fill_in(block["text"], pattern, known.value)
-            rows = pa.StructArray.from_arrays([block[INPUT], *parts], text_type.names)
+            words, runs, gaps = fill_in(block["text"], pattern, known.value)
+            columns = [block[INPUT], runs, as_bytes(runs), gaps]
+            rows = pa.StructArray.from_arrays(columns, text_type.names)
             yield pa.record_batch([as_one_row(words), as_one_row(rows)], ["words", "texts"])
 
     def completed(ids_by_word: Column) -> Column:
-        def with_gap(run: Column, gap: Column) -> Column:
-            return F.array(run, F.coalesce(ids_by_word[gap], F.array()))
+        def missing(gap: Column) -> Column:
+            return F.coalesce(ids_by_word[gap], F.array())
 
         def without_gaps(text: Column) -> Column:
-            runs = F.flatten(F.zip_with(text["runs"], text["gaps"], with_gap))
-            return F.struct(text[INPUT].alias(INPUT), runs.alias("runs"))
+            def filled(name: str, form: Callable[[Column], Column]) -> Column:
+                pairs = F.zip_with(
+                    text[name], text["gaps"], lambda run, gap: F.array(run, form(missing(gap)))
+                )
+                return F.flatten(pairs).alias(name)
+
+            return F.struct(
+                text[INPUT].alias(INPUT),
+                filled("runs", lambda ids: ids),
+                filled("packed_runs", lambda ids: packed(ids, vocabulary)),
+            )
 
         return F.transform("texts", without_gaps)
 
     block_type = StructType.fromDDL("words array<string>").add("texts", ArrayType(text_type))
     merged = Merger.bound_to(vocabulary, lambda merger: F.transform("words", merger.ids))
     rows = texts.mapInArrow(into_blocks, block_type).select(F.inline(let(merged, completed)))
-    return beside_input(rows.withColumn("token_ids", F.flatten("runs")), "token_ids")
+    results = {"token_ids": F.flatten("runs"), "packed_ids": _joined_bytes(F.col("packed_runs"))}
+    return beside_input(rows.withColumns(results), *results)
 
 
 def decoded(token_ids: Column, vocabulary: Vocabulary) -> Column:
@@ -252,9 +261,16 @@ def packed(token_ids: Column, vocabulary: Vocabulary) -> Column:
 def concatenated(numbers: Column, pieces: Sequence[bytes]) -> Column:
     """The pieces with these numbers, end to end."""
     table = _literal([base64.b64encode(piece).decode() for piece in pieces], "array<binary>")
-    picked = F.transform(numbers, lambda number: F.get(table, number))
-    # Only strings can be joined in one pass. Casting to and from them leaves any bytes as they are.
-    return F.concat_ws("", picked.cast("array<string>")).cast("binary")
+    return _joined_bytes(F.transform(numbers, lambda number: F.get(table, number)))
+
+
+def _unless_done(links: Column, merged: Column) -> Column:
+    return F.when(F.array_min(links) < _NO_MERGE, merged).otherwise(links)
+
+
+def _joined_bytes(pieces: Column) -> Column:
+    """Only strings can be joined in one pass. Casting to and from them changes no byte."""
+    return F.concat_ws("", pieces.cast("array<string>")).cast("binary")
 
 
 def _joined(*arrays: Column) -> Column:
@@ -292,6 +308,6 @@ def bpe_round_trip(
     return encode(docs, vocabulary).select(
         "doc_id",
         F.size(ids).cast("long").alias("n_tokens"),
-        F.sha2(packed(ids, vocabulary), 256).alias("ids_sha256"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2(decoded(ids, vocabulary), 256).alias("decoded_sha256"),
     )

@@ -64,6 +64,13 @@ def fill_in(
     )
 
 
+def as_bytes(runs: pa.ListArray) -> pa.ListArray:
+    """Each text's runs, with every id as four little-endian bytes."""
+    ids = runs.values
+    data = pa.py_buffer(ids.values.to_numpy().astype("<i4", copy=False))
+    return _lists(runs.offsets, _strings(data, 4 * ids.offsets.to_numpy()).view(pa.binary()))
+
+
 def as_one_row(items: pa.Array) -> pa.ListArray:
     return _lists([0, len(items)], items)
 
