@@ -2,14 +2,15 @@
 
 A fold merges the bytes of each distinct word by a literal rank map. Joining its results back would
 shuffle every word of every text, so they meet the texts in two other ways. The most frequent words,
-of which there is a fixed number, are folded once and broadcast. All others are folded where they
-occur, once per block of texts. So no text is shuffled, and no frequent word is a hot key.
+of which there is a fixed number, are folded once into a small table that every task reads. All
+others are folded where they occur, once per block of texts. So no text is shuffled, and no
+frequent word is a hot key.
 """
 
 import base64
 import json
 import os
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -22,8 +23,8 @@ from skyledger.functions.evaluation import let
 from skyledger.llm.batches import chunks
 from skyledger.llm.corpus import INPUT, beside_input, input_row, read_table
 from skyledger.llm.text import text_or_empty
-from skyledger.llm.word_blocks import as_bytes, as_one_row, fill_in, word_counts
-from skyledger.session import shuffle_partitions
+from skyledger.llm.word_blocks import as_bytes, as_one_row, fill_in, read_known, word_counts
+from skyledger.sources.scratch import written
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
@@ -168,7 +169,7 @@ class Merger:
 class Effort:
     """Trades memory for fewer words merged twice. No setting changes any id.
 
-    The `shared_words` most frequent words of about `counted_docs` documents are broadcast, and a
+    The `shared_words` most frequent words of about `counted_docs` documents are shared, and a
     task holds about `block_bytes` of whole texts at a time.
     """
 
@@ -178,15 +179,17 @@ class Effort:
     block_bytes: int = 4 << 20
 
 
-def frequent_words(texts: DataFrame, vocabulary: Vocabulary, effort: Effort) -> pa.Table:
-    """A bounded number of the words that are most worth merging only once, with their `ids`."""
+def frequent_words(texts: DataFrame, vocabulary: Vocabulary, effort: Effort) -> list[str]:
+    """Parquet files of a bounded number of words that are worth merging only once, and their `ids`.
+
+    They lie in the session's shared folder, from which tasks read them with Arrow.
+    """
     pattern, block_bytes = vocabulary.pattern, effort.block_bytes
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (word_counts(own["text"], pattern) for own in chunks(batches, "text", block_bytes))
 
-    ids = Merger.bound_to(vocabulary, lambda merger: merger.ids(F.col("word")))
-    return (
+    words = written(
         texts.select("text")
         .sample(min(effort.counted_docs / max(texts.count(), 1), 1.0), seed=0)
         .mapInArrow(count, "word string, n long")
@@ -195,10 +198,11 @@ def frequent_words(texts: DataFrame, vocabulary: Vocabulary, effort: Effort) ->
         .agg(F.sum("n").alias("n"))
         .orderBy(F.desc("n"))
         .limit(effort.shared_words)
-        .repartition(shuffle_partitions(texts.sparkSession), "word")
-        .select("word", ids.alias("ids"))
-        .toArrow()
+        .select("word")
+        .repartition(texts.sparkSession.sparkContext.defaultParallelism, "word")
     )
+    ids = Merger.bound_to(vocabulary, lambda merger: merger.ids(F.col("word")))
+    return written(words.withColumn("ids", ids)).inputFiles()
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, effort: Effort = Effort()) -> DataFrame:
@@ -209,14 +213,15 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, effort: Effort = Effort()) -
     are named like a result.
     """
     texts = docs.select(input_row(docs, without=["text"]), text_or_empty().alias("text"))
-    known = docs.sparkSession.sparkContext.broadcast(frequent_words(texts, vocabulary, effort))
+    known_files = frequent_words(texts, vocabulary, effort)
     pattern, block_bytes = vocabulary.pattern, effort.block_bytes
     parts = StructType.fromDDL("runs array<array<int>>, packed_runs array<binary>, gaps array<int>")
     text_type = StructType([texts.schema[INPUT], *parts])
 
     def into_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = read_known(known_files)
         for block in chunks(batches, "text", block_bytes):
-            words, runs, gaps = fill_in(block["text"], pattern, known.value)
+            words, runs, gaps = fill_in(block["text"], pattern, known)
             columns = [block[INPUT], runs, as_bytes(runs), gaps]
             rows = pa.StructArray.from_arrays(columns, text_type.names)
             yield pa.record_batch([as_one_row(words), as_one_row(rows)], ["words", "texts"])
@@ -235,7 +240,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, effort: Effort = Effort()) -
             return F.struct(
                 text[INPUT].alias(INPUT),
                 filled("runs", lambda ids: ids),
-                filled("packed_runs", lambda ids: packed(ids, vocabulary)),
+                filled("packed_runs", packed),
             )
 
         return F.transform("texts", without_gaps)
@@ -249,19 +254,15 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, effort: Effort = Effort()) -
 
 def decoded(token_ids: Column, vocabulary: Vocabulary) -> Column:
     """The bytes that the ids stand for. A null list or id, or an unknown id, stands for none."""
-    return concatenated(token_ids, vocabulary.pieces())
+    pieces = [base64.b64encode(piece).decode() for piece in vocabulary.pieces()]
+    table = _literal(pieces, "array<binary>")
+    return _joined_bytes(F.transform(token_ids, lambda number: F.get(table, number)))
 
 
-def packed(token_ids: Column, vocabulary: Vocabulary) -> Column:
+def packed(token_ids: Column) -> Column:
     """The ids as little-endian unsigned 32-bit integers, as training loaders read them."""
-    n_ids = len(vocabulary.pieces())
-    return concatenated(token_ids, [number.to_bytes(4, "little") for number in range(n_ids)])
-
-
-def concatenated(numbers: Column, pieces: Sequence[bytes]) -> Column:
-    """The pieces with these numbers, end to end."""
-    table = _literal([base64.b64encode(piece).decode() for piece in pieces], "array<binary>")
-    return _joined_bytes(F.transform(numbers, lambda number: F.get(table, number)))
+    digits = F.array_join(F.transform(token_ids, lambda own: F.lpad(F.hex(own), 8, "0")), "")
+    return F.unhex(F.regexp_replace(digits, "(..)(..)(..)(..)", "$4$3$2$1"))
 
 
 def _unless_done(links: Column, merged: Column) -> Column:

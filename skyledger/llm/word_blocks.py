@@ -6,11 +6,14 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import regex
 
 from skyledger.llm.batches import offsets_of
+from skyledger.sources.file_access import file_system_of
 
 _SPACE = ord(" ")
+_KNOWN = pa.schema({"word": pa.string(), "ids": pa.list_(pa.int32())})
 
 
 def split_words(texts: pa.StringArray, pattern: str) -> tuple[pa.StringArray, pa.ListArray]:
@@ -35,6 +38,14 @@ def word_counts(texts: pa.StringArray, pattern: str) -> pa.RecordBatch:
     return pa.record_batch([words, np.bincount(numbers.values.to_numpy())], ["word", "n"])
 
 
+def read_known(files: Sequence[str]) -> pa.Table:
+    tables = [_KNOWN.empty_table()]
+    for store, path in map(file_system_of, files):
+        with store.open_input_file(path) as file:
+            tables.append(pq.ParquetFile(file).read(use_threads=False).cast(_KNOWN))
+    return pa.concat_tables(tables)
+
+
 def fill_in(
     texts: pa.StringArray, pattern: str, known: pa.Table
 ) -> tuple[pa.StringArray, pa.ListArray, pa.ListArray]:
