@@ -14,13 +14,14 @@ from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from skyledger.functions.evaluation import let
-from skyledger.llm.batches import chunks
+from skyledger.llm.batches import chunks, offsets_of
 from skyledger.llm.corpus import INPUT, beside_input, input_row, read_table
 from skyledger.llm.text import text_or_empty
 from skyledger.llm.word_blocks import as_bytes, as_one_row, fill_in, read_known, word_counts
@@ -75,10 +76,25 @@ class Vocabulary:
                 if max(left, right) < rank:
                     yield left, right, rank
 
+    def rank_maps(self) -> pa.MapArray:
+        """The link of every pair that merges (see `Merger`).
+
+        Spark searches a map from end to end, so the rank map is many tiny maps. The XOR of a pair's
+        ids picks one, and within it the right id alone tells the pairs apart.
+        """
+        highest = max(self.ranks.values())
+        if highest >= _EDGE:
+            raise ValueError(f"ranks must lie below {_EDGE}")
+        merges = np.fromiter(self.merges(), np.dtype((np.int64, 3)))
+        left, right, rank = merges[np.argsort(merges[:, 0] ^ merges[:, 1], kind="stable")].T
+        sizes = np.bincount(left ^ right, minlength=1 << (highest + 1).bit_length())
+        offsets = pa.array(offsets_of(sizes), pa.int32())
+        return pa.MapArray.from_arrays(offsets, right, (rank << _RANK_SHIFT) + left)
+
 
 @dataclass(frozen=True)
 class Merger:
-    """Expressions that merge a word's bytes, given the literals of `bound_to`.
+    """Expressions that merge a word's bytes, given the literals of `add_column`.
 
     The state of the fold is an array of links. A link is a piece's id in the low bits and, above
     it, the rank of merging it with the next piece. So the smallest link is the next merge.
@@ -88,21 +104,18 @@ class Merger:
     rank_maps: Column
 
     @classmethod
-    def bound_to(cls, vocabulary: Vocabulary, body: Callable[["Merger"], Column]) -> Column:
-        """`body` with a merger whose literals are in the plan only once.
+    def add_column(
+        cls, rows: DataFrame, name: str, vocabulary: Vocabulary, body: Callable[["Merger"], Column]
+    ) -> DataFrame:
+        """Add `body` as the column `name`, with a merger whose rank map is in the plan only once.
 
-        Spark searches a map from end to end, so the rank map is many tiny maps. The XOR of a pair's
-        ids picks one, and within it the right id alone tells the pairs apart.
+        `rows` should be a stored table, over which Spark inlines the map, or large blocks of words.
+        After computed columns it may copy the map for each row instead.
         """
-        highest = max(vocabulary.ranks.values())
-        if highest >= _EDGE:
-            raise ValueError(f"ranks must lie below {_EDGE}")
-        maps = [{} for _ in range(1 << (highest + 1).bit_length())]
-        for left, right, rank in vocabulary.merges():
-            maps[left ^ right][right] = (rank << _RANK_SHIFT) + left
-        rank_maps = _literal(maps, "array<map<string, long>>").cast("array<map<long, long>>")
         byte_ids = _literal([vocabulary.ranks[bytes([byte])] for byte in range(256)], "array<long>")
-        return let(rank_maps, lambda bound: body(cls(byte_ids, bound)))
+        rank_maps = _large_literal(rows.sparkSession, vocabulary.rank_maps())
+        result = let(F.col(name), lambda bound: body(cls(byte_ids, bound)))
+        return rows.withColumn(name, rank_maps).withColumn(name, result)
 
     def ids(self, word: Column) -> Column:
         """The ids of a word that is not empty.
@@ -201,8 +214,8 @@ def frequent_words(texts: DataFrame, vocabulary: Vocabulary, effort: Effort) ->
         .select("word")
         .repartition(texts.sparkSession.sparkContext.defaultParallelism, "word")
     )
-    ids = Merger.bound_to(vocabulary, lambda merger: merger.ids(F.col("word")))
-    return written(words.withColumn("ids", ids)).inputFiles()
+    merged = Merger.add_column(words, "ids", vocabulary, lambda merger: merger.ids(F.col("word")))
+    return written(merged).inputFiles()
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, effort: Effort = Effort()) -> DataFrame:
@@ -246,8 +259,13 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, effort: Effort = Effort()) -
         return F.transform("texts", without_gaps)
 
     block_type = StructType.fromDDL("words array<string>").add("texts", ArrayType(text_type))
-    merged = Merger.bound_to(vocabulary, lambda merger: F.transform("words", merger.ids))
-    rows = texts.mapInArrow(into_blocks, block_type).select(F.inline(let(merged, completed)))
+    blocks = Merger.add_column(
+        texts.mapInArrow(into_blocks, block_type),
+        "ids_by_word",
+        vocabulary,
+        lambda merger: F.transform("words", merger.ids),
+    )
+    rows = blocks.select(F.inline(let(F.col("ids_by_word"), completed)))
     results = {"token_ids": F.flatten("runs"), "packed_ids": _joined_bytes(F.col("packed_runs"))}
     return beside_input(rows.withColumns(results), *results)
 
@@ -300,6 +318,15 @@ def _literal(value: list, schema: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), schema)
 
 
+def _large_literal(spark: SparkSession, items: pa.Array) -> Column:
+    """A constant array of megabytes, as the one value of a literal table.
+
+    Spark spells a plain literal out in every description of the plan, while this stays one block of
+    bytes. A higher-order function can only take it by name, so it has to be added as a column.
+    """
+    return spark.createDataFrame(pa.table([as_one_row(items)], ["items"])).scalar()
+
+
 def bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
