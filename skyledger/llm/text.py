@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.evaluation import let
 
 WORD = r"[^\x20\x09-\x0D]+"
+WHITE_SPACE = " \t\n\v\f\r"
 
 
 def text_or_empty() -> Column:
