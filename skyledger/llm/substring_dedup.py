@@ -11,7 +11,7 @@
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -99,28 +99,42 @@ def partitioned(leaves: DataFrame, windows: Windows, memory: Memory) -> DataFram
     n_bytes = _total_bytes(leaves)
     fair_share = n_bytes / (_GROUPS_PER_TASK * shuffle_partitions(leaves.sparkSession))
     group_bytes = min(max(fair_share, memory.min_group_bytes), memory.group_bytes)
-    lengthened = partial(_lengthened, limit=group_bytes / _SUBTREES_PER_GROUP)
-
-    def packed(rows: DataFrame, total_bytes: int) -> DataFrame:
-        n_groups = max(math.ceil(total_bytes / group_bytes), 1)
-        return rows.withColumn("group", F.pmod("prefix", F.lit(n_groups)))
-
-    leaves = leaves.withColumns({"prefix": F.lit(0), "is_crowded": F.lit(True)})
-    for n_words in _prefix_lengths(windows):
-        leaves, n_crowded = lengthened(leaves, F.col(f"first_{n_words}"))
-        if not n_crowded:
-            return packed(leaves, n_bytes)
-    single = _single_windows(leaves.where("is_crowded"), windows)
-    single, _ = lengthened(single, F.xxhash64("suffix", "before"))
-    spread = F.when(F.col("is_crowded"), F.xxhash64("prefix", "places")).otherwise(F.col("prefix"))
-    copies = F.col("copies") + F.col("is_crowded").cast("int")
-    single = single.withColumns({"prefix": spread, "copies": copies})
-    leaves = leaves.where(~F.col("is_crowded")).unionByName(single)
-    return packed(leaves, _total_bytes(leaves))
-
-
-def _total_bytes(leaves: DataFrame) -> int:
-    return leaves.agg(F.sum("n_bytes")).first()[0] or 0
+    is_crowded = (F.col("n_bytes") > group_bytes / _SUBTREES_PER_GROUP) & (F.col("n_leaves") > 1)
+
+    prefixes = [F.col(f"first_{n_words}") for n_words in _prefix_lengths(windows)]
+    trunk = _Trunk(_subtree_sizes(leaves, prefixes).where(is_crowded))
+    at_root = leaves.withColumns({"prefix": F.lit(0), "is_crowded": F.lit(True)})
+    placed = reduce(trunk.descend, prefixes, at_root)
+
+    window = F.xxhash64("suffix", "before")
+    stuck = _in_single_windows(trunk.descend(at_root, prefixes[-1]).where("is_crowded"), windows)
+    window_sizes = written(_subtree_sizes(stuck, [window]))
+    if more_bytes := _total_bytes(window_sizes):
+        single = _in_single_windows(placed, windows)
+        placed = _Trunk(window_sizes.where(is_crowded)).descend(single, window)
+        spread = F.when(F.col("is_crowded"), F.xxhash64("prefix", "places"))
+        copies = F.col("copies") + F.col("is_crowded").cast("int")
+        placed = placed.withColumns({"prefix": F.coalesce(spread, "prefix"), "copies": copies})
+    n_groups = max(math.ceil((n_bytes + more_bytes) / group_bytes), 1)
+    return placed.withColumn("group", F.pmod("prefix", F.lit(n_groups)))
+
+
+class _Trunk:
+    """The top of the tree: the prefixes that have too many suffixes below them for one group."""
+
+    def __init__(self, crowded: DataFrame):
+        self._prefixes = written(crowded.select("prefix", F.lit(True).alias("is_crowded")))
+        self._is_small = self._prefixes.count() <= _MAX_BROADCAST_PREFIXES
+
+    def descend(self, leaves: DataFrame, longer: Column) -> DataFrame:
+        """Give leaves whose `prefix` `is_crowded` the longer one, and tell if that is so too."""
+        prefix = F.when(F.col("is_crowded"), longer).otherwise(F.col("prefix"))
+        leaves = leaves.withColumn("prefix", prefix).drop("is_crowded")
+        if self._is_small:
+            marked = leaves.join(F.broadcast(self._prefixes), "prefix", "left")
+        else:
+            marked = written(lookup_join(leaves, self._prefixes, ["prefix"], spread_by=["places"]))
+        return marked.fillna(False, "is_crowded")
 
 
 def _prefix_lengths(windows: Windows) -> list[int]:
@@ -128,31 +142,29 @@ def _prefix_lengths(windows: Windows) -> list[int]:
     return sorted({min(1 << power, longest) for power in range(longest.bit_length() + 1)})
 
 
-def _lengthened(leaves: DataFrame, longer: Column, limit: float) -> tuple[DataFrame, int]:
-    """Give leaves with a crowded `prefix` the longer one, and count those that are crowded too."""
-    prefix = F.when(F.col("is_crowded"), longer).otherwise(F.col("prefix"))
-    leaves = leaves.withColumn("prefix", prefix)
-    is_crowded = ((F.sum("n_bytes") > limit) & (F.count("*") > 1)).alias("is_crowded")
-    sizes = leaves.where("is_crowded").groupBy("prefix").agg(is_crowded)
-    crowded, leaves = written(sizes.where("is_crowded")), leaves.drop("is_crowded")
-    if (n_crowded := crowded.count()) <= _MAX_BROADCAST_PREFIXES:
-        marked = leaves.join(F.broadcast(crowded), "prefix", "left")
-    else:
-        marked = written(lookup_join(leaves, crowded, ["prefix"], spread_by=["places"]))
-    return marked.fillna(False, "is_crowded"), n_crowded
+def _subtree_sizes(leaves: DataFrame, prefixes: list[Column]) -> DataFrame:
+    below = leaves.select(F.explode(F.array(*prefixes)).alias("prefix"), "n_bytes")
+    sizes = F.sum("n_bytes").alias("n_bytes"), F.count("*").alias("n_leaves")
+    return below.groupBy("prefix").agg(*sizes)
+
 
+def _total_bytes(rows: DataFrame) -> int:
+    return rows.agg(F.sum("n_bytes")).first()[0] or 0
+
+
+def _in_single_windows(leaves: DataFrame, windows: Windows) -> DataFrame:
+    """Replace each leaf that `is_crowded` by one for each of its windows."""
 
-def _single_windows(leaves: DataFrame, windows: Windows) -> DataFrame:
     def n_words(name: str) -> Column:
         return F.regexp_count(name, F.lit("[^ ]+"))
 
-    depths = F.sequence(windows.words - n_words("before"), n_words("suffix"))
-    depth = F.col("depth")
-    window = {
-        "before": F.call_function("substring_index", "before", F.lit(" "), depth - windows.words),
-        "suffix": F.call_function("substring_index", "suffix", F.lit(" "), depth),
-    }
-    return leaves.withColumn("depth", F.explode(depths)).withColumns(window).drop("depth")
+    def cut(name: str, count: Column) -> Column:
+        return F.coalesce(F.call_function("substring_index", name, F.lit(" "), count), name)
+
+    depths, depth = F.sequence(windows.words - n_words("before"), n_words("suffix")), F.col("depth")
+    window = {"before": cut("before", depth - windows.words), "suffix": cut("suffix", depth)}
+    split = leaves.withColumn("depth", F.explode_outer(F.when(F.col("is_crowded"), depths)))
+    return split.withColumns(window).drop("depth")
 
 
 def _leaves(texts: DataFrame, windows: Windows, memory: Memory) -> DataFrame:
