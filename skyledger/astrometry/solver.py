@@ -46,7 +46,7 @@ def solve_frames(frames: DataFrame, root: str, solver: Solver) -> DataFrame:
     """
 
     def has_content(volume: Volume, sidecar: str) -> bool:
-        return volume.holds(sidecar) and volume.info(sidecar).size > 0
+        return bool(volume.size_at(sidecar))
 
     def outcome(volume: Volume, image: str, sidecar: str) -> str:
         if not volume.holds(image):

@@ -1,5 +1,7 @@
 """File names, folder hierarchies and the library's layout rule."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,6 +29,12 @@ def is_frame_file(prefix: str = "", file_type: str = "fit*") -> Column:
     return matches if prefix.startswith(".") else matches & ~name.startswith(".")
 
 
+def frame_names(prefix: str = "", file_type: str = "fit*") -> str:
+    """`is_frame_file` as a regular expression for a whole name, which a walk can apply."""
+    pattern = re.escape(f"{prefix}*.{file_type}").replace(r"\*", ".*").replace(r"\?", ".")
+    return pattern if prefix.startswith(".") else rf"(?!\.){pattern}"
+
+
 def is_marked_bad() -> Column:
     return F.col("file_name").contains(BAD_MARK)
 

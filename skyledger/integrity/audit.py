@@ -19,9 +19,11 @@ _COPIED_FROM_HEADER = ("exposure", "filter_name", "focal_length", "frame_type",
 
 def audit(catalog: DataFrame, files: DataFrame) -> DataFrame:
     """A `status` for every catalog row, and an `orphan` row for every image that has none."""
-    hashed = checkpointed(content_checksum(files, "actual_md5").select(*PLACE, "actual_md5"))
+    hashed = content_checksum(files, "actual_md5")
+    hashed = checkpointed(hashed.select(*PLACE, "size_bytes", "actual_md5"))
     status = (
-        F.when(F.col("actual_md5").isNull(), "missing")
+        F.when(F.col("size_bytes").isNull(), "missing")
+        .when(F.col("actual_md5").isNull(), "unreadable")
         .when(F.col("md5sum").isNull(), "unhashed")
         .when(is_intact(), "ok")
         .otherwise("corrupt")
@@ -43,7 +45,10 @@ def draw_sample(rows: DataFrame, stratum: str, one_in: int, seed: int) -> DataFr
 
 
 def audit_library(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Check the catalog against the library: ok, corrupt, missing, unhashed or orphan."""
+    """Check the catalog against the library: ok, corrupt, missing, unhashed or orphan.
+
+    A file of a real folder that storage fails to deliver is `unreadable`.
+    """
     archive = Archive(spark, data_dir, work_dir)
     return audit(archive.catalog(), archive.read("library_files"))
 

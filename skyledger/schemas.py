@@ -68,11 +68,18 @@ STAGING = _schema(
     **(_FRAME | {"focal_length": _TEXT}), orig_folder=_TEXT, orig_file=_TEXT, batch_id=_LONG
 )
 
-COPY_LOG = _schema(id=_LONG, src_path=_TEXT, dst_path=_TEXT, outcome=_TEXT, dst_md5=_TEXT)
+COPY_LOG = _schema(
+    id=_LONG, src_path=_TEXT, dst_path=_TEXT, outcome=_TEXT, dst_md5=_TEXT, problem=_TEXT
+)
 
 # One entry for each time that a landing file was taken. Only accepted files have an id and a place.
 _ARRIVAL = _schema(
-    size_bytes=_LONG, modified_at=_TIME, run_no=IntegerType(), status=_TEXT, reason=_TEXT
+    size_bytes=_LONG,
+    modified_at=_TIME,
+    run_no=IntegerType(),
+    status=_TEXT,
+    reason=_TEXT,
+    entry_no=IntegerType(),
 )
 LEDGER = StructType([*STAGING, *_ARRIVAL])
 
@@ -105,6 +112,8 @@ WORKING_TABLES = SOURCE_TABLES | {
     "frame_catalog": WORKING_CATALOG,
     "copy_log": COPY_LOG,
     "landing_ledger": LEDGER,
+    "open_entries": LEDGER,
+    "id_reservations": _schema(first_id=_LONG, last_id=_LONG, holder=_TEXT),
     "integrity_alerts": _schema(id=_LONG, modified_at=_TIME, actual_md5=_TEXT, damage=_TEXT),
     "filed_lights": _schema(folder=_TEXT, file_name=_TEXT, sidecar=_TEXT, filed_at=_TIME),
     "written_sidecars": _schema(folder=_TEXT, sidecar=_TEXT, sidecar_at=_TIME),

@@ -8,6 +8,7 @@ shuffle, a cache or a checkpoint.
 import io
 from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,12 +20,10 @@ from skyledger.functions.evaluation import let, pinned
 from skyledger.operators.membership import on_wanted_rows
 from skyledger.schemas import PLACE
 from skyledger.sources.file_access import Volume, checksum, is_valid_name, read_header
+from skyledger.sources.file_errors import FileProblem
 from skyledger.sources.folder_tree import for_each_row, with_fields
 from skyledger.sources.scratch import checkpointed
 
-# The problem of a listed file that was gone when it was to be opened.
-VANISHED = "vanished"
-
 
 def content_checksum(files: DataFrame, name: str = "md5sum") -> DataFrame:
     """The files without their content, but with its lower-case hex MD5, taken as it is stored."""
@@ -94,15 +93,17 @@ def _open(files: DataFrame, **readers: Callable) -> DataFrame:
 def _open_listed(listing: DataFrame, **readers: Callable) -> DataFrame:
     """Fill the columns named by `readers`. A file that cannot be opened gets a `problem`."""
 
+    def read_all(stream: BinaryIO) -> dict:
+        return {name: reader(stream) for name, reader in readers.items()}
+
     def read(volume: Volume, file: dict) -> Iterator[dict]:
         path = f"{file['folder']}/{file['file_name']}"
         found = {"problem": "invalid_name"}
         if is_valid_name(path):
             try:
-                with volume.open(path) as stream:
-                    found = {name: reader(stream) for name, reader in readers.items()}
-            except FileNotFoundError:
-                found = {"problem": VANISHED}
+                found = volume.read(path, read_all)
+            except FileProblem as problem:
+                found = {"problem": problem.reason}
         yield file | found
 
     added = "md5sum string, header binary, problem string"

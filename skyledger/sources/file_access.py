@@ -1,17 +1,16 @@
 """What a task does with one folder or file. Nothing here holds a whole image in memory."""
 
-import errno
 import gzip
 import hashlib
 import os
 import posixpath
 import uuid
 import zlib
-from collections.abc import Iterator
-from contextlib import contextmanager, suppress
+from collections.abc import Callable, Iterator
+from contextlib import suppress
 from typing import BinaryIO, NamedTuple
 
-from pyarrow import ArrowInvalid, fs
+from pyarrow import fs
 
 from skyledger.functions.cards import (
     BLOCK_BYTES,
@@ -20,23 +19,37 @@ from skyledger.functions.cards import (
     KEYWORD_BYTES,
     keyword_field,
 )
+from skyledger.sources.file_errors import (
+    BAD_PATH,
+    IO_ERROR,
+    VANISHED,
+    FileProblem,
+    Result,
+    Retries,
+    problem_of,
+)
 
 _CHUNK_BYTES = 1 << 18
 _SIMPLE, _END = keyword_field("SIMPLE"), keyword_field("END")
 
-# Failures that no retry mends. Any other error fails the task, which Spark then runs again.
-_LASTING_ERRORS = {errno.ENOENT, errno.ENAMETOOLONG, errno.ENOTDIR, errno.EISDIR, errno.EEXIST}
-
 # Bytes of a name that are not UTF-8 cannot be in a row, so private-use characters stand for them.
 _STAND_INS = {0xDC00 + byte: 0x10FF00 + byte for byte in range(0x80, 0x100)}
 _STOOD_FOR = {stand_in: byte for byte, stand_in in _STAND_INS.items()}
 
 
 class Copy(NamedTuple):
-    """How a copy went, and the checksum of what lies at its target now."""
+    """How a copy went, the checksum of what lies at its target now, and why it `failed`."""
 
     outcome: str
     dst_md5: str | None
+    problem: str | None = None
+
+
+class Content(NamedTuple):
+    """A file's checksum, or why it could not be read. Where no file lies, there is neither."""
+
+    md5sum: str | None = None
+    problem: str | None = None
 
 
 class Entry(NamedTuple):
@@ -46,10 +59,15 @@ class Entry(NamedTuple):
 
 
 class Volume:
-    """Files below `root`: a path that every executor has mounted, or a URI that Arrow can open."""
+    """Files below `root`: a path that every executor has mounted, or a URI that Arrow can open.
+
+    `info` and `open` are single tries. All else goes by `Retries`, and says what it does if
+    storage keeps failing.
+    """
 
     def __init__(self, root: str):
         self._files, self._root = file_system_of(root)
+        self._attempt = Retries().attempt
 
     def locate(self, path: str) -> str:
         return self._root + path
@@ -57,32 +75,57 @@ class Volume:
     def info(self, path: str) -> fs.FileInfo:
         return self._files.get_file_info(self.locate(path))
 
-    def holds(self, path: str) -> bool:
-        """Whether a file lies at the path."""
-        with _unless_lasting_error():
-            return stays_below_root(path) and self.info(path).is_file
-        return False
-
-    def checksum_at(self, path: str) -> str | None:
-        if self.holds(path):
-            with _unless_lasting_error(), self.open(path) as stream:
-                return checksum(stream)
+    def open(self, path: str) -> BinaryIO:
+        return self._files.open_input_file(self.locate(path))
+
+    def look_up(self, path: str) -> fs.FileInfo | None:
+        """The `info` of the file at the path, if any. Raises `FileProblem` if that is unknown."""
+        try:
+            info = stays_below_root(path) and self._attempt(lambda: self.info(path))
+        except FileProblem as problem:
+            if problem.reason in (VANISHED, BAD_PATH):
+                return None
+            raise
+        return info if info and info.is_file else None
+
+    def size_at(self, path: str) -> int | None:
+        """The length of the file at the path; None if none can be found there."""
+        with suppress(FileProblem):
+            return (info := self.look_up(path)) and info.size
         return None
 
+    def holds(self, path: str) -> bool:
+        return self.size_at(path) is not None
+
+    def read(self, path: str, reader: Callable[[BinaryIO], Result]) -> Result:
+        """What `reader` makes of the opened file, or else a `FileProblem`."""
+
+        def once() -> Result:
+            with self.open(path) as stream:
+                return reader(stream)
+
+        return self._attempt(once)
+
+    def content_at(self, path: str) -> Content:
+        try:
+            return Content(self.look_up(path) and self.read(path, checksum))
+        except FileProblem as problem:
+            return Content() if problem.reason == VANISHED else Content(problem=problem.reason)
+
     def entries(self, folder: str) -> Iterator[Entry]:
         """A folder's files and subfolders, with their `info` unless it is better asked for later.
 
-        Links to folders are not followed. A folder that has vanished is empty.
+        Links to folders are not followed. A folder that has vanished is empty, and one that cannot
+        be read raises `FileProblem`.
         """
-        with suppress(FileNotFoundError):
-            if isinstance(self._files, fs.LocalFileSystem):
-                yield from self._local_entries(folder)
-                return
-            for info in self._files.get_file_info(fs.FileSelector(self.locate(folder))):
-                yield Entry(info.base_name, not info.is_file, info)
-
-    def open(self, path: str) -> BinaryIO:
-        return self._files.open_input_file(self.locate(path))
+        is_local = isinstance(self._files, fs.LocalFileSystem)
+        try:
+            yield from self._local_entries(folder) if is_local else self._remote_entries(folder)
+        except OSError as error:
+            raise FileProblem(problem_of(error)) from error
+        except FileProblem as problem:
+            if problem.reason != VANISHED:
+                raise
 
     def copy(
         self, source: str, target: str, md5sum: str | None = None, replacing: str | None = None
@@ -91,44 +134,59 @@ class Volume:
 
         An existing file is `present` if it has the right content, and otherwise `occupied` unless
         its checksum is the one to be replaced. The right content is that with `md5sum` or, without
-        one, what the source holds.
+        one, what the source holds. A target that cannot be read is never replaced.
         """
-        there = self.checksum_at(target)
-        if there is not None and there == (md5sum or self.checksum_at(source)):
+        there, problem = self.content_at(target)
+        if there is not None and there == (md5sum or self.content_at(source).md5sum):
             return Copy("present", there)
         if there is not None and there != replacing:
             return Copy("occupied", there)
-        if self.holds(source) and stays_below_root(target):
-            with _unless_lasting_error():
-                if self._put(source, target, md5sum):
-                    return Copy("copied", self.checksum_at(target))
-        actual = self.checksum_at(source)
-        if actual is None:
+        if not stays_below_root(target):
+            problem = BAD_PATH
+        if not problem and self.holds(source):
+            try:
+                if written := self._attempt(lambda: self._put(source, target, md5sum)):
+                    there, problem = self.content_at(target)
+                    if there == written:
+                        return Copy("copied", there)
+            except FileProblem as failure:
+                problem = failure.reason
+        actual = self.content_at(source)
+        if actual == Content():
             return Copy("source_missing", there)
-        return Copy("failed" if md5sum in (None, actual) else "source_changed", there)
+        if actual.md5sum and md5sum not in (None, actual.md5sum):
+            return Copy("source_changed", there)
+        return Copy("failed", there, actual.problem or problem or IO_ERROR)
 
-    def _put(self, source: str, target: str, md5sum: str | None) -> bool:
+    def _put(self, source: str, target: str, md5sum: str | None) -> str | None:
         """The bytes go to a hidden draft, which is renamed once it is whole and right."""
         folder = self.locate(posixpath.dirname(target))
         self._files.create_dir(folder)
         draft = f"{folder}/.{uuid.uuid4().hex}.draft"
         try:
             with self.open(source) as old, self._files.open_output_stream(draft, None) as new:
-                is_right = md5sum in (None, checksum(old, copy_to=new))
-            if is_right:
-                self._files.move(draft, self.locate(target))
-            return is_right
+                written = checksum(old, copy_to=new)
+            if md5sum not in (None, written):
+                return None
+            self._files.move(draft, self.locate(target))
+            return written
         finally:
-            with suppress(FileNotFoundError):
+            with suppress(OSError):
                 self._files.delete_file(draft)
 
+    def _remote_entries(self, folder: str) -> Iterator[Entry]:
+        selector = fs.FileSelector(self.locate(folder))
+        for info in self._attempt(lambda: self._files.get_file_info(selector)):
+            yield Entry(info.base_name, not info.is_file, info)
+
     def _local_entries(self, folder: str) -> Iterator[Entry]:
-        with os.scandir(self.locate(folder.translate(_STOOD_FOR)) + "/") as found:
+        on_disk = self.locate(folder.translate(_STOOD_FOR)) + "/"
+        with self._attempt(lambda: os.scandir(on_disk)) as found:
             for entry in found:
                 name = entry.name.translate(_STAND_INS)
                 if entry.is_dir(follow_symlinks=False):
                     yield Entry(name, True)
-                elif entry.is_file() and is_valid_name(folder + name):
+                elif is_valid_name(folder + name):
                     yield Entry(name, False)
                 elif entry.is_file():
                     with suppress(FileNotFoundError):
@@ -184,17 +242,6 @@ def read_header(stream: BinaryIO) -> bytes | None:
     return header
 
 
-@contextmanager
-def _unless_lasting_error() -> Iterator[None]:
-    try:
-        yield
-    except ArrowInvalid:
-        pass
-    except OSError as error:
-        if error.errno not in _LASTING_ERRORS:
-            raise
-
-
 def _cards_before_end(stream: BinaryIO) -> bytes:
     block = stream.read(BLOCK_BYTES)
     first_field, offset = block[:KEYWORD_BYTES], 0

@@ -6,9 +6,12 @@ that starts with `_` or `.`, such as `_CALIBRATION_`, and it fails on names that
 
 import itertools
 import os
+import re
+import warnings
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache, reduce
+from functools import cache, partial, reduce
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
@@ -17,69 +20,140 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from skyledger.functions.paths import is_frame_file, is_marked_bad
+from skyledger.functions.paths import frame_names, is_marked_bad
+from skyledger.operators.packing import packed
 from skyledger.schemas import FILE_LISTING, PLACE
+from skyledger.session import shuffle_partitions
 from skyledger.sources.file_access import Entry, Volume, is_uri
+from skyledger.sources.file_errors import FileProblem
 from skyledger.sources.scratch import checkpointed
 
 FileWork = Callable[[Volume, dict], Iterable[dict]]
 
+ANY_NAME = ".*"
+
 _FOLDERS_PER_WALK = 64
 _FILES_PER_WALK = 10_000
 _ROWS_PER_BATCH = 2048
 _ROWS_PER_TASK = 1000
 _BYTES_PER_TASK = 1 << 30
 
+# Opening a file takes about as long as reading this much of it.
+_BYTES_PER_OPENING = 1 << 16
+
+
+class Tree(NamedTuple):
+    """What a walk found. `unlisted` has the files and folders that it failed on, and the `problem`.
+
+    A folder's row there has no `file_name`.
+    """
+
+    files: DataFrame
+    folders: DataFrame
+    unlisted: DataFrame
+    n_unlisted: int
 
-def list_files(spark: SparkSession, root: str, start: str = "") -> DataFrame:
-    """Every file below the folder `start` of `root`, which is a column of its own in the result.
 
+def walk_tree(spark: SparkSession, root: str, start: str = "", names: str = ANY_NAME) -> Tree:
+    """Everything below the folder `start` of `root`, which is a column of its own in the `files`.
+
+    Only files whose whole name matches the regular expression `names` are looked up or handed on.
     A walk looks at a fixed number of folders and files. It hands back the names of the rest, to be
     spread over the cluster for the next pass, so no task is stuck with a large subtree or with
-    looking up every file of a crowded folder. An absent `start` is an error, so that a volume which
-    is not mounted never passes for an empty one.
+    looking up every file of a crowded folder.
     """
-    if Volume(root).info(start).type != fs.FileType.Directory:
-        raise FileNotFoundError(f"{root}{start} is no folder")
-    waiting = spark.range(1, numPartitions=1).select(
-        F.lit(start.rstrip("/")).alias("folder"), F.lit(None).cast("string").alias("file_name")
+    require_folder(root, start)
+    schema = with_fields(FILE_LISTING, "problem string, is_waiting boolean")
+    walk = partial(_walk, re.compile(names, re.DOTALL).fullmatch)
+    first = {"folder": F.lit(start.rstrip("/")), "file_name": F.lit(None).cast("string")}
+    waiting = spark.range(1, numPartitions=1).withColumns(first)
+    passes, n_waiting, n_unlisted = [], 1, 0
+    while n_waiting:
+        found = checkpointed(_worked_off(below(waiting.select(*PLACE), root), walk, schema))
+        passes.append(found.where(F.col("is_waiting").isNull()))
+        n_waiting, n_problems = found.agg(F.count("is_waiting"), F.count("problem")).first()
+        n_unlisted += n_problems
+        waiting = found.where("is_waiting").repartition(_tasks_for(spark, n_waiting), *PLACE)
+    found = reduce(DataFrame.unionByName, passes)
+    return Tree(
+        below(found.dropna(subset="size_bytes").select(*FILE_LISTING.names), root),
+        found.where(F.col("file_name").isNull() & F.col("problem").isNull()).select("folder"),
+        found.dropna(subset="problem").select(*PLACE, "problem"),
+        n_unlisted,
     )
-    passes = []
-    while True:
-        found = checkpointed(for_each_row(below(waiting, root), _walk, FILE_LISTING, PLACE))
-        passes.append(found.where(F.col("size_bytes").isNotNull()))
-        waiting = found.where(F.col("size_bytes").isNull()).select(*PLACE)
-        if waiting.isEmpty():
-            return below(reduce(DataFrame.unionByName, passes), root)
+
+
+def list_files(spark: SparkSession, root: str, start: str = "", names: str = ANY_NAME) -> DataFrame:
+    """The `files` of `walk_tree`, with a warning if some part of the tree could not be listed."""
+    tree = walk_tree(spark, root, start, names)
+    if tree.n_unlisted:
+        path, problem = tree.unlisted.select(F.concat_ws("/", *PLACE), "problem").first()
+        message = f"{tree.n_unlisted} paths could not be listed, such as {path} ({problem})"
+        warnings.warn(message, stacklevel=2)
+    return tree.files
+
+
+def look_up_files(places: DataFrame, root: str) -> DataFrame:
+    """A listing of the files that can be found at these places, without walking the tree."""
+
+    def look_up(volume: Volume, place: dict) -> Iterator[dict]:
+        return described(volume, place["folder"], Entry(place["file_name"], False))
+
+    found = for_each_row(below(places.select(*PLACE), root), look_up, FILE_LISTING, PLACE)
+    return below(found.dropna(subset="size_bytes"), root)
 
 
 def scan_frame_files(
     spark: SparkSession, root: str, prefix: str = "", file_type: str = "fit*", start: str = ""
 ) -> DataFrame:
     """List the files named `<prefix>*.<file_type>` in a real tree, without opening any."""
-    images = list_files(spark, root, start).where(is_frame_file(prefix, file_type))
+    images = list_files(spark, root, start, frame_names(prefix, file_type))
     return images.select(*PLACE, "size_bytes", is_marked_bad().alias("is_bad"))
 
 
+def require_folder(root: str, start: str) -> None:
+    """A volume that is not mounted must never pass for an empty one."""
+    if Volume(root).info(start).type != fs.FileType.Directory:
+        raise FileNotFoundError(f"{root}{start} is no folder")
+
+
 def copy_files(moves: DataFrame, root: str) -> DataFrame:
     """Copy each `src_path` to `dst_path` now, checked against any `md5sum`, by `Volume.copy`."""
     return with_outcomes(moves, root, _copy, ["dst_path"])
 
 
 def with_outcomes(moves: DataFrame, root: str, work: FileWork, spread_by: list[str]) -> DataFrame:
-    """Do `work` once and now for each row, which adds the `outcome` and `dst_md5`."""
-    schema = with_fields(moves.schema, "outcome string, dst_md5 string")
+    """Do `work` once and now for each row, which adds `outcome`, `dst_md5` and any `problem`."""
+    schema = with_fields(moves.schema, "outcome string, dst_md5 string, problem string")
     return checkpointed(for_each_row(below(moves, root), work, schema, spread_by))
 
 
+def with_checksums(rows: DataFrame, root: str, **paths: str) -> DataFrame:
+    """Read now the files whose paths are in these columns, and add each checksum by its keyword.
+
+    It is null where no file lies or none can be read.
+    """
+
+    def read(volume: Volume, row: dict) -> Iterator[dict]:
+        yield row | {name: volume.content_at(row[path]).md5sum for name, path in paths.items()}
+
+    schema = with_fields(rows.schema, ", ".join(f"{name} string" for name in paths))
+    return checkpointed(for_each_row(below(rows, root), read, schema, list(paths.values())))
+
+
 def has_arrived() -> Column:
     """Whether a copy's outcome means that its target holds the right content."""
     return F.col("outcome").isin("copied", "present")
 
 
+def absolute_root(root: str) -> str:
+    """The root in a form that holds on any executor."""
+    return root if is_uri(root) else os.path.abspath(root)
+
+
 def below(rows: DataFrame, root: str) -> DataFrame:
-    """State the `root` that the rows' paths start from, in a form that holds on any executor."""
-    return rows.withColumn("root", F.lit(root if is_uri(root) else os.path.abspath(root)))
+    """State the `root` that the rows' paths start from."""
+    return rows.withColumn("root", F.lit(absolute_root(root)))
 
 
 def for_each_row(
@@ -87,9 +161,41 @@ def for_each_row(
 ) -> DataFrame:
     """Spread rows that have a `root` evenly over tasks, and gather what `work` yields for each.
 
-    The number of tasks is stated, because Spark would size them by these small rows and not by
-    the files they stand for. It follows their `size_bytes`, where they have that column.
+    Spark would size the tasks by these small rows and not by the files they stand for. So rows
+    that have `size_bytes` are packed into tasks of equal bytes, and others are dealt out by count.
+    Rows that agree in `spread_by` go to one task.
     """
+    spark = rows.sparkSession
+    if rows.isStreaming:
+        spread = rows.repartition(shuffle_partitions(spark), *spread_by)
+    elif "size_bytes" in rows.columns:
+        weight = F.coalesce("size_bytes", F.lit(0)) + _BYTES_PER_OPENING
+        spread = packed(rows, weight, spread_by, partial(_tasks_for, spark))
+    else:
+        spread = rows.repartition(_tasks_for(spark, rows.count()), *spread_by)
+    return _worked_off(spread, work, schema)
+
+
+def with_fields(schema: StructType, fields: str) -> StructType:
+    return StructType([*schema, *StructType.fromDDL(fields)])
+
+
+def described(volume: Volume, folder: str, file: Entry) -> Iterator[dict]:
+    """The file's row of a listing, or its `problem`; nothing if it has vanished meanwhile."""
+    place = {"folder": folder, "file_name": file.name}
+    try:
+        if info := file.info or volume.look_up(f"{folder}/{file.name}"):
+            yield place | {"modified_at": (info.mtime_ns or 0) // 1000, "size_bytes": info.size}
+    except FileProblem as problem:
+        yield place | {"problem": problem.reason}
+
+
+def _tasks_for(spark: SparkSession, n_rows: int, n_bytes: int = 0) -> int:
+    n_cores = min(spark.sparkContext.defaultParallelism, n_rows)
+    return max(n_cores, n_rows // _ROWS_PER_TASK, n_bytes // _BYTES_PER_TASK, 1)
+
+
+def _worked_off(rows: DataFrame, work: FileWork, schema: StructType) -> DataFrame:
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,48 +205,34 @@ def for_each_row(
         while chunk := list(itertools.islice(results, _ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
 
-    size = F.col("size_bytes") if "size_bytes" in rows.columns else F.lit(0)
-    n_rows, n_bytes = rows.agg(F.count("*"), F.sum(size)).first()
-    n_cores = min(rows.sparkSession.sparkContext.defaultParallelism, n_rows)
-    n_tasks = max(n_cores, n_rows // _ROWS_PER_TASK, (n_bytes or 0) // _BYTES_PER_TASK, 1)
-    return rows.repartition(n_tasks, *spread_by).mapInArrow(run, schema)
-
-
-def with_fields(schema: StructType, fields: str) -> StructType:
-    return StructType([*schema, *StructType.fromDDL(fields)])
+    return rows.mapInArrow(run, schema)
 
 
-def _walk(volume: Volume, start: dict) -> Iterator[dict]:
+def _walk(is_wanted: Callable[[str], object], volume: Volume, start: dict) -> Iterator[dict]:
     if start["file_name"] is not None:
-        yield from _described(volume, start["folder"], Entry(start["file_name"], False))
+        yield from described(volume, start["folder"], Entry(start["file_name"], False))
         return
     waiting = deque([start["folder"]])
     folders_left, files_left = _FOLDERS_PER_WALK - 1, _FILES_PER_WALK
     while waiting:
         folder = waiting.popleft()
-        for entry in volume.entries(folder):
-            if entry.is_folder and folders_left > 0:
-                waiting.append(f"{folder}/{entry.name}")
-                folders_left -= 1
-            elif entry.is_folder:
-                yield {"folder": f"{folder}/{entry.name}"}
-            elif entry.info or files_left > 0:
-                yield from _described(volume, folder, entry)
-                files_left -= 1
-            else:
-                yield {"folder": folder, "file_name": entry.name}
-
-
-def _described(volume: Volume, folder: str, file: Entry) -> Iterator[dict]:
-    """The file's row of a listing, unless it has vanished since its name was seen."""
-    info = file.info or volume.info(f"{folder}/{file.name}")
-    if info.is_file:
-        yield {
-            "folder": folder,
-            "file_name": file.name,
-            "modified_at": (info.mtime_ns or 0) // 1000,
-            "size_bytes": info.size,
-        }
+        yield {"folder": folder}
+        try:
+            for entry in volume.entries(folder):
+                if entry.is_folder and folders_left > 0:
+                    waiting.append(f"{folder}/{entry.name}")
+                    folders_left -= 1
+                elif entry.is_folder:
+                    yield {"folder": f"{folder}/{entry.name}", "is_waiting": True}
+                elif not is_wanted(entry.name):
+                    continue
+                elif entry.info or files_left > 0:
+                    yield from described(volume, folder, entry)
+                    files_left -= 1
+                else:
+                    yield {"folder": folder, "file_name": entry.name, "is_waiting": True}
+        except FileProblem as problem:
+            yield {"folder": folder, "problem": problem.reason}
 
 
 def _copy(volume: Volume, move: dict) -> Iterator[dict]:

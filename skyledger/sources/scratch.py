@@ -5,20 +5,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.sources.storage import Storage
+from skyledger.sources.storage import Storage, qualified
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may do without it."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="skyledger-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    return qualified(spark, _checkpoint_folder(spark))
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -35,7 +27,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows once, so that every later reader sees the same rows and partitions."""
-    shared_folder(rows.sparkSession)
+    _checkpoint_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
@@ -49,3 +41,15 @@ def written(rows: DataFrame) -> DataFrame:
     folder = scratch_folder(spark, "step")
     rows.write.parquet(folder, mode="append", compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def _checkpoint_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="skyledger-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder

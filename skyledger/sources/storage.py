@@ -18,6 +18,11 @@ class Storage:
     def absolute(self, path: str) -> str:
         return self._files.makeQualified(self._path(path)).toString()
 
+    def names_in(self, folder: str) -> list[str]:
+        """What lies directly in a folder of few entries; nothing if there is no such folder."""
+        found = self._files.listStatus(self._path(folder)) if self.exists(folder) else []
+        return sorted(entry.getPath().getName() for entry in found)
+
     def read_text(self, path: str) -> str:
         stream = self._files.open(self._path(path))
         try:
@@ -42,3 +47,12 @@ class Storage:
             raise FileExistsError(folder)
         self._files.mkdirs(self._path(folder))
         self._files.deleteOnExit(self._path(folder))
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path as Spark reads it, in a form that means the same to a task that opens it with Arrow.
+
+    Spark looks for a path without a scheme on the default file system, and Arrow on the local one.
+    """
+    uri = Storage(spark, path).absolute(path)
+    return uri if path.startswith("file:") else uri.removeprefix("file:")

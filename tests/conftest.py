@@ -5,6 +5,7 @@ import pytest
 
 from skyledger.session import build_session
 from tests.support import awkward
+from tests.support.faults import FailingStorage
 from tests.support.samples import write_archive
 
 
@@ -64,3 +65,8 @@ def archive_of(tmp_path):
 @pytest.fixture
 def work_dir(tmp_path):
     return str(tmp_path / "work")
+
+
+@pytest.fixture
+def storage(tmp_path, monkeypatch):
+    return FailingStorage(tmp_path, monkeypatch)
