@@ -1,4 +1,12 @@
-"""Frame ids: handing them out and keeping them unique."""
+"""Frame ids: handing them out and keeping them unique.
+
+Some ids are given long before their rows reach the catalog: to a batch under review, or to a file
+that is yet to be copied. Those are first entered in `id_reservations`, as a range and its holder.
+Every job numbers past all reservations, and the catalog takes a reserved id only on a row that is
+`added_by` its holder. A reservation never ends, so an id is not given again after a rollback.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +18,17 @@ from skyledger.sources.archive import Archive
 from skyledger.sources.tables import Notes
 
 _EXAMPLES_IN_MESSAGE = 5
+
+# Ranges meet ids by an equi-join on all but this many low bits.
+_BIN_BITS = 10
+
+# Notes of the catalog, and of the reservations about the latest of them.
 _NEXT_ID, _NOTED_FOR_VERSION = "next_id", "next_id_as_of"
+_REQUEST, _FIRST_ID = "request", "first_id"
 
 
 class BadIdError(ValueError):
-    """Rows would leave the catalog with a missing or repeated id."""
+    """Rows would leave the catalog with a missing or repeated id, or one that another job holds."""
 
 
 def next_id(catalog: DataFrame) -> int:
@@ -23,11 +37,8 @@ def next_id(catalog: DataFrame) -> int:
 
 
 def next_free_id(archive: Archive) -> int:
-    """`next_id`, past the ids that pending files of a real landing folder hold too."""
-    catalog, ledger = archive.table("frame_catalog"), archive.table("landing_ledger")
-    is_noted = catalog.notes.get(_NOTED_FOR_VERSION) == catalog.version
-    free = catalog.notes[_NEXT_ID] if is_noted else next_id(archive.catalog())
-    return max(free, next_id(ledger.read())) if ledger.version else free
+    """The first id that is higher than all that are catalogued or reserved."""
+    return max(_past_catalog(archive), archive.table("id_reservations").notes.get(_NEXT_ID, 1))
 
 
 def next_id_note(archive: Archive, free_id: int) -> Notes:
@@ -35,32 +46,90 @@ def next_id_note(archive: Archive, free_id: int) -> Notes:
     return {_NEXT_ID: free_id, _NOTED_FOR_VERSION: archive.table("frame_catalog").version + 1}
 
 
+def reserve_ids(archive: Archive, n_ids: int, request: str, holder: Callable[[int], str]) -> int:
+    """Reserve the next free ids, and return the first. `holder` is named from that id.
+
+    A job that is run again makes the same `request`. It takes the place of the latest reservation
+    if that was for it and is still unused, so a stop leaves no gap and ids are repeatable.
+    """
+    table = archive.table("id_reservations")
+    first_id, notes = _past_catalog(archive), table.notes
+    is_repeat = notes.get(_REQUEST) == request and first_id <= notes[_FIRST_ID]
+    first_id = max(first_id, notes.get(_FIRST_ID if is_repeat else _NEXT_ID, 1))
+    if n_ids or is_repeat:
+        values = map(F.lit, (first_id, first_id + n_ids - 1, holder(first_id)))
+        new = archive.spark.range(min(n_ids, 1), numPartitions=1).select(*values)
+        rows = table.read().where(F.col("first_id") < first_id).union(new).coalesce(1)
+        table.replace(rows, {_REQUEST: request, _FIRST_ID: first_id, _NEXT_ID: first_id + n_ids})
+    return first_id
+
+
+def reservations(archive: Archive) -> DataFrame | None:
+    table = archive.table("id_reservations")
+    return table.read() if table.version else None
+
+
 def assign_ids(files: DataFrame, first_id: int) -> DataFrame:
     """Number files without gaps by folder and name, so the same files always get the same ids."""
     return number_rows(files, PLACE, "id", first_id)
 
 
-def clashing_ids(rows: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
-    """Each id in `rows` that is missing, repeated or already in the catalog, with the `reason`."""
-    claims = rows.select("id", F.lit(True).alias("is_new"))
+def held_by_others(rows: DataFrame, reserved: DataFrame) -> DataFrame:
+    """The ids in `rows` that are reserved for another holder than the one they are `added_by`."""
+    bins = F.sequence(F.shiftright("first_id", _BIN_BITS), F.shiftright("last_id", _BIN_BITS))
+    claims = rows.select("id", "added_by", F.shiftright("id", _BIN_BITS).alias("bin")).distinct()
+    return (
+        claims.join(reserved.withColumn("bin", F.explode(bins)), "bin")
+        .where(F.col("id").between(F.col("first_id"), F.col("last_id")))
+        .where(~F.equal_null("holder", "added_by"))
+        .select("id")
+    )
+
+
+def clashing_ids(
+    rows: DataFrame,
+    catalog: DataFrame | None = None,
+    reserved: DataFrame | None = None,
+    lowest_id: int | None = None,
+) -> DataFrame:
+    """Each id in `rows` that is missing, catalogued, `held_by_others` or repeated: the `reason`.
+
+    If the `lowest_id` of the rows is known, the catalog is read only from there on.
+    """
+    claims = rows.select("id", F.lit(None).cast("string").alias("rival"))
     if catalog is not None:
-        claims = claims.union(prefiltered(catalog, rows, ["id"]).select("id", F.lit(False)))
-    n_new, n_all = F.col("n_new"), F.col("n_all")
-    reason = (
-        F.when(F.col("id").isNull(), "no_id")
-        .when(n_all > n_new, "id_in_catalog")
-        .when(n_new > 1, "id_repeated")
+        if lowest_id is None:
+            catalog = prefiltered(catalog, rows, ["id"])
+        else:
+            catalog = catalog.where(F.col("id") >= lowest_id)
+        claims = claims.union(catalog.select("id", F.lit("id_in_catalog")))
+    if reserved is not None:
+        claims = claims.union(held_by_others(rows, reserved).select("id", F.lit("id_reserved")))
+    rival, n_new = F.col("rival"), F.col("n_new")
+    reason = F.coalesce(
+        F.when(F.col("id").isNull(), "no_id"), rival, F.when(n_new > 1, "id_repeated")
     )
     return (
         claims.groupBy("id")
-        .agg(F.count_if("is_new").alias("n_new"), F.count("*").alias("n_all"))
+        .agg(F.count_if(rival.isNull()).alias("n_new"), F.min(rival).alias("rival"))
         .where((n_new > 0) & reason.isNotNull())
         .select("id", reason.alias("reason"))
     )
 
 
-def require_unique_ids(rows: DataFrame, catalog: DataFrame | None = None) -> None:
-    examples = clashing_ids(rows, catalog).take(_EXAMPLES_IN_MESSAGE)
+def require_unique_ids(
+    rows: DataFrame,
+    catalog: DataFrame | None = None,
+    reserved: DataFrame | None = None,
+    lowest_id: int | None = None,
+) -> None:
+    examples = clashing_ids(rows, catalog, reserved, lowest_id).take(_EXAMPLES_IN_MESSAGE)
     if examples:
         listed = ", ".join(f"{row.id} ({row.reason})" for row in examples)
         raise BadIdError(f"ids must be present and unique; for example: {listed}")
+
+
+def _past_catalog(archive: Archive) -> int:
+    catalog = archive.table("frame_catalog")
+    is_noted = catalog.notes.get(_NOTED_FOR_VERSION) == catalog.version
+    return catalog.notes[_NEXT_ID] if is_noted else next_id(archive.catalog())

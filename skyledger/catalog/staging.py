@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.catalog.ids import clashing_ids, require_unique_ids
+from skyledger.catalog.ids import clashing_ids, held_by_others, require_unique_ids, reservations
 from skyledger.functions.numbers import parse_number
 from skyledger.functions.times import iso_text, parse_obs_timestamp
 from skyledger.operators.membership import prefiltered
@@ -16,6 +16,8 @@ from skyledger.sources.tables import Notes, conform
 # What tells staged rows apart well enough to spread them; neither ids nor batches alone do.
 STAGED_ROW = ["batch_id", "id", *PLACE]
 
+_BATCH = "batch"
+
 
 def as_staged(frames: DataFrame, batch_id: int) -> DataFrame:
     """Typed frames in the editable form of a staging table; `as_typed` undoes this exactly."""
@@ -42,22 +44,26 @@ def stage_table(archive: Archive, name: str, rows: DataFrame) -> DataFrame:
     return archive.save(name, conform(rows, STAGING))
 
 
-def append_catalog(archive: Archive, staged: DataFrame, notes: Notes | None = None) -> None:
-    """Add staged rows to the catalog in one step, or raise `BadIdError` and add none."""
-    require_unique_ids(staged, archive.catalog())
-    append_numbered(archive, staged, notes)
+def batch_holder(batch_id: int) -> str:
+    """The name under which a batch holds ids, and by which its rows are added."""
+    return f"{_BATCH} {batch_id}"
 
 
-def append_numbered(
-    archive: Archive, staged: DataFrame, notes: Notes | None = None, added_by: Column | None = None
-) -> DataFrame:
-    """Add staged rows whose ids are known to be free, and return them as written.
+def append_catalog(
+    archive: Archive,
+    staged: DataFrame,
+    notes: Notes | None = None,
+    added_by: Column | None = None,
+    lowest_id: int | None = None,
+) -> None:
+    """Add staged rows to the catalog in one step, or raise `BadIdError` and add none.
 
-    The catalog records what they were `added_by`, which by default is their batch.
+    The catalog records what they were `added_by`, which by default is their batch. Knowing their
+    `lowest_id` saves reading the ids before it.
     """
-    tag = (_batch_tag() if added_by is None else added_by).alias("added_by")
-    rows = as_typed(staged).select(*FRAME_COLUMNS, *ORIGIN, tag)
-    return archive.table("frame_catalog").append(rows, notes)
+    tagged = staged.withColumn("added_by", _batch_tag() if added_by is None else added_by)
+    require_unique_ids(tagged, archive.catalog(), reservations(archive), lowest_id)
+    _append_checked(archive, tagged, notes)
 
 
 def apply_changes(catalog: DataFrame, changes: DataFrame) -> DataFrame:
@@ -71,11 +77,13 @@ def apply_changes(catalog: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def update_catalog(archive: Archive, changes: DataFrame) -> None:
-    if not changes.isEmpty():
-        archive.save("frame_catalog", apply_changes(archive.catalog(), changes))
+    """Make `apply_changes` take effect, rewriting only the ranges of ids that it touches."""
+    archive.table("frame_catalog").rewrite(changes, lambda rows: apply_changes(rows, changes))
 
 
-def judge_rows(staged: DataFrame, catalog: DataFrame) -> DataFrame:
+def judge_rows(
+    staged: DataFrame, catalog: DataFrame, reserved: DataFrame | None = None
+) -> DataFrame:
     """Add whether a row is `already_in` from its batch, or else any `reason` why its id clashes."""
     rows = staged.withColumn("already_in", F.lit(False))
     if "added_by" in catalog.columns:
@@ -83,7 +91,8 @@ def judge_rows(staged: DataFrame, catalog: DataFrame) -> DataFrame:
         tagged = staged.withColumn("added_by", _batch_tag())
         rows = lookup_join(tagged, earlier, ["id", "added_by"], spread_by=STAGED_ROW)
         rows = checkpointed(rows.drop("added_by").fillna(False, "already_in"))
-    clashes = clashing_ids(rows.where(~F.col("already_in")), catalog)
+    claims = rows.where(~F.col("already_in")).withColumn("added_by", _batch_tag())
+    clashes = clashing_ids(claims, catalog, reserved)
     judged = lookup_join(rows, clashes, ["id"], spread_by=STAGED_ROW)
     return checkpointed(judged.withColumn("reason", F.when(~F.col("already_in"), F.col("reason"))))
 
@@ -124,11 +133,12 @@ def append_staged_batches(
 ) -> DataFrame:
     """Append each staged batch to the catalog, unless one of its ids is taken or repeated.
 
+    An id that is reserved for a pending file or for another batch counts as taken.
     All accepted batches enter in one step. Rows of the others go to `refused_rows` with a reason.
     Returns one row per batch. A rerun knows the batches that went in before, and reports the same.
     """
     archive = Archive(spark, data_dir, work_dir)
-    rows = judge_rows(archive.read(staging_table), archive.catalog())
+    rows = judge_rows(archive.read(staging_table), archive.catalog(), reservations(archive))
     batches = checkpointed(
         rows.groupBy("batch_id", _batch_tag().alias("added_by")).agg(
             F.count("*").alias("n_rows"),
@@ -143,7 +153,7 @@ def append_staged_batches(
     refused = judged.where(~F.col("appended")).fillna("clash_in_batch", "reason")
     archive.save("refused_rows", refused.drop(*verdicts.columns, "already_in"))
     if not batches.where(F.col("appended") & (F.col("n_appended") < F.col("n_rows"))).isEmpty():
-        added = append_numbered(archive, judged.where("appended")).groupBy("added_by").count()
+        added = _append_checked(archive, judged.where("appended")).groupBy("added_by").count()
         n_appended = F.col("n_appended") + F.coalesce("count", F.lit(0))
         batches = batches.join(added, "added_by", "left").withColumn("n_appended", n_appended)
     return batches.select("batch_id", "n_rows", "n_clashes", "appended", "n_appended")
@@ -158,11 +168,13 @@ def merge_staged_edits(
     """Upsert staged rows into the catalog, so that hand edits and new places take effect.
 
     An id's latest batch decides. If that batch has differing rows for it, the id is left alone and
-    those rows go to `merge_conflicts`.
+    those rows go to `merge_conflicts`. So do new rows whose id is reserved for something else.
     """
     archive = Archive(spark, data_dir, work_dir)
     staged = archive.read(staging_table)
     edits = checkpointed(latest_edits(staged))
+    if (reserved := reservations(archive)) is not None:
+        edits = checkpointed(_with_reserved_in_conflict(edits, archive.catalog(), reserved))
     keys = ["id", "batch_id"]
     undecided = edits.where("in_conflict").select(*keys)
     archive.save("merge_conflicts", lookup_join(staged, undecided, keys, "semi", staged.columns))
@@ -173,5 +185,19 @@ def merge_staged_edits(
     )
 
 
+def _with_reserved_in_conflict(
+    edits: DataFrame, catalog: DataFrame, reserved: DataFrame
+) -> DataFrame:
+    held = held_by_others(edits.withColumn("added_by", _batch_tag()), reserved)
+    new = held.join(prefiltered(catalog.select("id"), edits, ["id"]), "id", "anti")
+    marked = edits.join(new.withColumn("is_held", F.lit(True)), "id", "left")
+    return marked.withColumn("in_conflict", F.coalesce("is_held", "in_conflict")).drop("is_held")
+
+
+def _append_checked(archive: Archive, tagged: DataFrame, notes: Notes | None = None) -> DataFrame:
+    rows = as_typed(tagged).select(*FRAME_COLUMNS, *ORIGIN, "added_by")
+    return archive.table("frame_catalog").append(rows, notes)
+
+
 def _batch_tag() -> Column:
-    return F.concat_ws(" ", F.lit("batch"), "batch_id")
+    return F.concat_ws(" ", F.lit(_BATCH), "batch_id")

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.catalog.checksums import ChecksumIndex, Checksums, catalog_checksums, known_checksums
 from skyledger.functions.numbers import sum_or_zero
 from skyledger.functions.paths import is_frame_file, is_marked_bad
-from skyledger.operators.membership import prefiltered
 from skyledger.operators.skew import lookup_join
 from skyledger.schemas import PLACE
 from skyledger.sources.archive import Archive
@@ -32,15 +32,13 @@ def is_acceptable() -> Column:
     return ~F.col("is_bad") & is_readable()
 
 
-def with_known(files: DataFrame, catalog: DataFrame) -> DataFrame:
+def with_known(files: DataFrame, catalog: Checksums) -> DataFrame:
     """Add whether each file's checksum is `known`: on any catalog row, even a purged one.
 
-    The files are read once. The catalog, usually far larger, is thinned out as it is scanned, so
-    only about as many of its checksums are shuffled as there are files.
+    The files are read once.
     """
     files = checkpointed(files)
-    candidates = prefiltered(catalog.select("md5sum"), files, ["md5sum"])
-    known = candidates.distinct().withColumn("known", F.lit(True))
+    known = known_checksums(files, catalog).withColumn("known", F.lit(True))
     return lookup_join(files, known, ["md5sum"], spread_by=PLACE).fillna(False, "known")
 
 
@@ -61,7 +59,7 @@ def count_verdicts(judged: DataFrame, *by: Column) -> DataFrame:
     )
 
 
-def judge_files(files: DataFrame, catalog: DataFrame) -> DataFrame:
+def judge_files(files: DataFrame, catalog: Checksums) -> DataFrame:
     """All image files with what decides their fate: `is_bad`, `problem` and `known`."""
     return with_known(screen_files(files).drop("header"), catalog)
 
@@ -80,7 +78,7 @@ def under_option(counts: DataFrame, *include_duplicates: bool) -> DataFrame:
 def ingest_report(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Count what an ingest would accept, skip and purge, with and without duplicates."""
     archive = Archive(spark, data_dir, work_dir)
-    counts = count_verdicts(judge_files(archive.read("landing_files"), archive.catalog()))
+    counts = count_verdicts(judge_files(archive.read("landing_files"), catalog_checksums(archive)))
     return under_option(counts, False, True)
 
 
@@ -95,5 +93,14 @@ def list_landing_images(
 def list_new_frames(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """List the landing images that an ingest would accept, with their checksums."""
     archive = Archive(spark, data_dir, work_dir)
-    judged = judge_files(archive.read("landing_files"), archive.catalog())
+    judged = judge_files(archive.read("landing_files"), catalog_checksums(archive))
+    return new_frames(judged).select(*PLACE, "md5sum")
+
+
+def list_new_frames_by_index(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """`list_new_frames` through the index of checksums, which is built first if there is none."""
+    archive = Archive(spark, data_dir, work_dir)
+    judged = judge_files(archive.read("landing_files"), ChecksumIndex(archive))
     return new_frames(judged).select(*PLACE, "md5sum")

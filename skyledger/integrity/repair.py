@@ -87,11 +87,13 @@ def find_uncatalogued_frames(catalog: DataFrame, files: DataFrame) -> DataFrame:
 def backfill_checksums(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Fill in the catalog's missing checksums, and flag those rows whose file is gone."""
+    """Fill in the catalog's missing checksums, and flag those rows whose file is gone.
+
+    Only the ranges of ids in which a row changes are written again.
+    """
     archive = Archive(spark, data_dir, work_dir)
     filled = fill_checksums(archive.catalog(), archive.read("library_files"))
-    if not filled.where("changed").isEmpty():
-        filled = archive.save("frame_catalog", filled.drop("changed"))
+    update_catalog(archive, filled.where("changed").select("id", "md5sum", "file_not_found"))
     return filled.select("id", "md5sum", "file_not_found", "hashed")
 
 

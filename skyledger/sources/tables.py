@@ -8,16 +8,21 @@ reads. Earlier versions are never deleted.
 
 import json
 import uuid
-from collections.abc import Callable, Mapping
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.sources.storage import Storage
 
 Notes = Mapping[str, int | str]
 
+# Ids that differ only in this many low bits lie in one range. Stored tables rely on the number.
+ID_RANGE_BITS = 18
+_ID_RANGE = "id_range"
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer changed the table after this one opened it."""
@@ -29,6 +34,7 @@ class _Version:
     parts: list[str] = field(default_factory=list)
     schema: dict | None = None
     notes: Notes = field(default_factory=dict)
+    rewritten_ranges: list[int] = field(default_factory=list)
 
 
 class Table:
@@ -54,9 +60,8 @@ class Table:
         self._schema = schema
         self._storage = Storage(spark, path)
         self.version = self._latest_number()
-        self._state = _Version(base and Storage(spark, base).absolute(base))
-        if self.version:
-            self._state = _Version(**json.loads(self._storage.read_text(self._file(self.version))))
+        self._base = base and Storage(spark, base).absolute(base)
+        self._state = self._state_of(self.version)
 
     @property
     def notes(self) -> Notes:
@@ -70,11 +75,17 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table's rows, in the declared schema or else in that of the latest write."""
-        if self.folders:
-            return self._read(self.folders, self._schema or StructType.fromJson(self._state.schema))
-        if self._schema:
-            return conform(self.spark.range(0).select(), self._schema)
-        raise FileNotFoundError(f"no table has been written at {self.path}")
+        if not self.folders and not self._schema:
+            raise FileNotFoundError(f"no table has been written at {self.path}")
+        return self._read(self.folders, self._schema or StructType.fromJson(self._state.schema))
+
+    def appended_since(self, version: int) -> DataFrame | None:
+        """The rows added after that version, or None if any of its own have changed since."""
+        old, now = self._state_of(version), self._state
+        kept, added = now.parts[: len(old.parts)], now.parts[len(old.parts) :]
+        if (old.base, old.parts, old.rewritten_ranges) != (now.base, kept, now.rewritten_ranges):
+            return None
+        return self._read([f"{self.path}/{part}" for part in added], self.read().schema)
 
     def replace(self, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
         """Make `rows` the whole table, and return them as written."""
@@ -84,24 +95,35 @@ class Table:
         """Add `rows` to the table, and return them as written."""
         return self._write(rows, self._state, notes)
 
-    def replace_with(self, write: Callable[[str], None]) -> str:
+    def replace_with(self, write: Callable[[str], None], notes: Notes | None = None) -> str:
         """Let `write` fill a new folder in any format, make it the table and return its path."""
         part = self._new_part()
         write(f"{self.path}/{part}")
-        self._commit(_Version(parts=[part], notes=self.notes))
+        self._commit(_Version(parts=[part], notes={**self.notes, **(notes or {})}))
         return self.folders[0]
 
     def _read(self, folders: list[str], schema: StructType) -> DataFrame:
+        if not folders:
+            return conform(self.spark.range(0).select(), schema).limit(0)
         return self.spark.read.schema(schema).parquet(*folders)
 
     def _write(self, rows: DataFrame, kept: _Version, notes: Notes | None) -> DataFrame:
         if self._schema:
             rows = conform(rows, self._schema)
+        parts = self._store(rows, is_whole=kept == _Version())
+        about = {"schema": rows.schema.jsonValue(), "notes": {**self.notes, **(notes or {})}}
+        self._commit(replace(kept, parts=[*kept.parts, *parts], **about))
+        return self._read([f"{self.path}/{part}" for part in parts], rows.schema)
+
+    def _store(self, rows: DataFrame, is_whole: bool) -> list[str]:
         part = self._new_part()
         rows.write.parquet(f"{self.path}/{part}")
-        all_notes = {**self.notes, **(notes or {})}
-        self._commit(_Version(kept.base, [*kept.parts, part], rows.schema.jsonValue(), all_notes))
-        return self._read(self.folders[-1:], rows.schema)
+        return [part]
+
+    def _state_of(self, version: int) -> _Version:
+        if not version:
+            return _Version(self._base)
+        return _Version(**json.loads(self._storage.read_text(self._file(version))))
 
     def _new_part(self) -> str:
         return f"data/{self.version + 1:08d}-{uuid.uuid4().hex}"
@@ -128,7 +150,68 @@ class Table:
         return latest
 
 
+class TableByIds(Table):
+    """A table with a declared schema, in which changing a few rows rewrites only their id ranges.
+
+    Added and changed rows are written with `partitionBy`, a folder for each range. Rows that came
+    as a whole table stay where they are, and are filtered out once their range has been rewritten.
+    """
+
+    def read(self) -> DataFrame:
+        return self._rows_in(self.folders)
+
+    def rewrite(
+        self, ids: DataFrame, change: Callable[[DataFrame], DataFrame], notes: Notes | None = None
+    ) -> None:
+        """Apply `change` to the rows in the ranges of these ids; without ids, write nothing.
+
+        No other range is read. `change` may alter, drop and add rows within those ranges.
+        """
+        ranges = {number for (number,) in ids.select(_id_range()).distinct().collect()}
+        if not ranges:
+            return
+        folders = [folder for folder in self.folders if _range_of(folder) in {None, *ranges}]
+        # Parquet can skip files and row groups by these bounds.
+        bounds = min(ranges) << ID_RANGE_BITS, (max(ranges) + 1 << ID_RANGE_BITS) - 1
+        rows = self._rows_in(folders).where(F.col("id").between(*bounds) & _is_in(ranges))
+        kept = replace(
+            self._state,
+            parts=[part for part in self._state.parts if _range_of(part) not in ranges],
+            rewritten_ranges=sorted({*self._state.rewritten_ranges, *ranges}),
+        )
+        self._write(change(rows).repartition(_id_range()), kept, notes)
+
+    def _rows_in(self, folders: list[str]) -> DataFrame:
+        if not self._state.rewritten_ranges:
+            return self._read(folders, self._schema)
+        whole = self._read([own for own in folders if _range_of(own) is None], self._schema)
+        ranged = self._read([own for own in folders if _range_of(own) is not None], self._schema)
+        return whole.where(~_is_in(self._state.rewritten_ranges)).union(ranged)
+
+    def _store(self, rows: DataFrame, is_whole: bool) -> list[str]:
+        if is_whole:
+            return super()._store(rows, is_whole)
+        part = self._new_part()
+        folder = f"{self.path}/{part}"
+        rows.withColumn(_ID_RANGE, _id_range()).write.parquet(folder, partitionBy=_ID_RANGE)
+        names = self._storage.names_in(folder)
+        return [f"{part}/{name}" for name in names if name.startswith(_ID_RANGE)]
+
+
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """The schema's columns in its order and types, null if `rows` lacks them, then any others."""
     others = [column for column in rows.schema if column.name not in schema.names]
     return rows.to(StructType([*schema, *others]).toNullable())
+
+
+def _id_range() -> Column:
+    return F.shiftright("id", ID_RANGE_BITS)
+
+
+def _is_in(ranges: Collection[int]) -> Column:
+    return F.expr(f"shiftright(id, {ID_RANGE_BITS}) IN ({', '.join(map(str, ranges))})")
+
+
+def _range_of(folder: str) -> int | None:
+    column, _, number = folder.rpartition("/")[2].partition("=")
+    return int(number) if column == _ID_RANGE else None
