@@ -1,5 +1,6 @@
 """The tables that a job reads and writes."""
 
+import re
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
@@ -11,17 +12,18 @@ from pyspark.sql.types import StructType
 
 from skyledger.functions.paths import LANDING_ROOT, LIBRARY_ROOT, RESTORE_ROOT, SIDECAR_ENDING
 from skyledger.schemas import SOURCE_TABLES, WORKING_TABLES
-from skyledger.sources.folder_tree import list_files
+from skyledger.sources.folder_stream import follow_folder
+from skyledger.sources.folder_tree import ANY_NAME, list_files
 from skyledger.sources.scratch import new_folder
 from skyledger.sources.storage import Storage
-from skyledger.sources.tables import Table
+from skyledger.sources.tables import Table, TableByIds
 
-# The real folder, and the ending of the names in it, that can stand in for a table of files.
+# The real folder, and the pattern of the names in it, that can stand in for a table of files.
 _TREES = {
-    "landing_files": (LANDING_ROOT, ""),
-    "library_files": (LIBRARY_ROOT, ""),
-    "restore_files": (RESTORE_ROOT, ""),
-    "solver_sidecars": (LIBRARY_ROOT, SIDECAR_ENDING),
+    "landing_files": (LANDING_ROOT, ANY_NAME),
+    "library_files": (LIBRARY_ROOT, ANY_NAME),
+    "restore_files": (RESTORE_ROOT, ANY_NAME),
+    "solver_sidecars": (LIBRARY_ROOT, ANY_NAME + re.escape(SIDECAR_ENDING)),
 }
 
 
@@ -57,7 +59,8 @@ class Archive:
         """A table in the work folder. It is opened once, so a job sees one version throughout."""
         if name not in self._open_tables:
             base = self.source_path(name) if name in SOURCE_TABLES else None
-            self._open_tables[name] = Table(
+            kind = TableByIds if name == "frame_catalog" else Table
+            self._open_tables[name] = kind(
                 self.spark, f"{self.work_dir}/{name}", schema or WORKING_TABLES.get(name), base
             )
         return self._open_tables[name]
@@ -71,13 +74,9 @@ class Archive:
 
     def source(self, name: str) -> DataFrame:
         """A source table as delivered, without the changes in its working copy."""
-        table = self.source_path(name)
-        may_be_a_tree = name in _TREES and not self._elsewhere.get(name)
-        if not may_be_a_tree or Storage(self.spark, table).exists(table):
-            return self.spark.read.schema(SOURCE_TABLES[name]).parquet(table)
-        folder, ending = _TREES[name]
-        files = list_files(self.spark, self._data_dir, folder)
-        return files.where(F.col("file_name").endswith(ending))
+        if not self._is_a_tree(name):
+            return self.spark.read.schema(SOURCE_TABLES[name]).parquet(self.source_path(name))
+        return list_files(self.spark, self._data_dir, *_TREES[name])
 
     def catalog(self) -> DataFrame:
         return self.read("frame_catalog")
@@ -100,16 +99,32 @@ class Archive:
         report.createOrReplaceTempView(name)
         return report
 
-    def stream(self, name: str, files_per_delivery: int | None = None) -> DataFrame:
-        """A source table as a stream, to which every new Parquet file is an arrival."""
+    def stream(self, name: str, reader: str, files_per_delivery: int | None = None) -> DataFrame:
+        """A source table as a stream for the query called `reader`.
+
+        Every new Parquet file is an arrival, of which a delivery has up to `files_per_delivery`. In
+        a real folder that stands in for the table, every new or changed file is one.
+        """
+        if self._is_a_tree(name):
+            folder, names = _TREES[name]
+            return follow_folder(self.spark, self._data_dir, folder, self.journal_of(reader), names)
         # Spark follows a table that is a single file only if the path is a pattern.
         folder, slash, table = self.source_path(name).rpartition("/")
         pattern = f"{folder}{slash}{{{table}}}"
         # Spark would skip files that are stamped long before the newest.
-        reader = self.spark.readStream.schema(SOURCE_TABLES[name]).option("maxFileAge", "36500d")
+        files = self.spark.readStream.schema(SOURCE_TABLES[name]).option("maxFileAge", "36500d")
         if files_per_delivery:
-            reader = reader.option("maxFilesPerTrigger", files_per_delivery)
-        return reader.parquet(pattern)
+            files = files.option("maxFilesPerTrigger", files_per_delivery)
+        return files.parquet(pattern)
+
+    def journal_of(self, reader: str) -> str:
+        """Where a streaming query notes what it has seen of a real folder."""
+        return f"{self.work_dir}/journals/{reader}"
 
     def source_path(self, name: str) -> str:
         return self._elsewhere.get(name) or f"{self._data_dir}/{name}.parquet"
+
+    def _is_a_tree(self, name: str) -> bool:
+        table = self.source_path(name)
+        may_be_one = name in _TREES and not self._elsewhere.get(name)
+        return may_be_one and not Storage(self.spark, table).exists(table)

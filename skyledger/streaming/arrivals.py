@@ -54,7 +54,7 @@ def stream_arrival_counts(
     archive = Archive(spark, data_dir, work_dir)
     table = archive.table("arrival_counts", StructType.fromDDL(_HOURLY_COUNTS))
     counts = RunningTotals(table, dict.fromkeys([*VERDICT_COUNTS, "total_bytes"], F.sum))
-    images = screen_files(archive.stream("landing_files", files_per_delivery))
+    images = screen_files(archive.stream("landing_files", "arrival_counts", files_per_delivery))
     hour = hour_start(F.col("modified_at")).alias("hour_start")
 
     def count(delivery: Delivery) -> None:
@@ -74,7 +74,7 @@ def stream_target_totals(
     archive = Archive(spark, data_dir, work_dir)
     table = archive.table("target_totals", StructType.fromDDL(_TARGET_TOTALS))
     totals = RunningTotals(table, {"n": F.sum, "total_exposure": F.sum})
-    images = wanted_images(archive.stream("landing_files", files_per_delivery))
+    images = wanted_images(archive.stream("landing_files", "target_totals", files_per_delivery))
     needed = ("frame_type", "object_name", "filter_name", "obs_ts", "exposure")
     frames = read_hashed_frames(images, *needed)
 
@@ -114,7 +114,7 @@ def stream_transfer_bursts(
         )
         slots.add(gained, delivery)
 
-    files = without_content(archive.stream("landing_files", files_per_delivery))
+    files = without_content(archive.stream("landing_files", "transfer_slots", files_per_delivery))
     handle_deliveries(archive, "transfer_slots", files, add_up)
     bursts = group_by_spell(slots.read(), ["folder"], QUIET_SECONDS).agg(
         F.min("first_at").alias("burst_start"),

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 
 from skyledger.sources.archive import Archive
+from skyledger.sources.storage import Storage
 from skyledger.sources.tables import Notes, Table, conform
 
 
@@ -69,9 +70,28 @@ class RunningTotals:
 
 
 def handle_deliveries(
-    archive: Archive, name: str, stream: DataFrame, handle: Callable[[Delivery], None]
+    archive: Archive,
+    name: str,
+    stream: DataFrame,
+    handle: Callable[[Delivery], None],
+    every_seconds: float | None = None,
 ) -> None:
-    """Pass each delivery that the stream called `name` has not finished to `handle`."""
+    """Pass each delivery that the stream called `name` has not finished to `handle`.
+
+    With `every_seconds`, go on looking for more that often until the query is stopped.
+    """
+    position = f"{archive.work_dir}/streams/{name}"
     writer = stream.writeStream.foreachBatch(lambda rows, n: handle(Delivery(name, n, rows)))
-    positioned = writer.option("checkpointLocation", f"{archive.work_dir}/streams/{name}")
-    positioned.trigger(availableNow=True).start().awaitTermination()
+    writer = writer.option("checkpointLocation", position)
+    if every_seconds is not None:
+        writer.trigger(processingTime=f"{every_seconds} seconds").start().awaitTermination()
+        return
+    # On a real folder, Spark ends a run as soon as it has repeated an unfinished delivery.
+    for _ in range(1 + _stopped_halfway(archive, position)):
+        writer.trigger(availableNow=True).start().awaitTermination()
+
+
+def _stopped_halfway(archive: Archive, position: str) -> bool:
+    storage = Storage(archive.spark, position)
+    begun, done = (storage.names_in(f"{position}/{log}") for log in ("offsets", "commits"))
+    return any(name.isdigit() for name in set(begun) - set(done))

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.catalog.checksums import catalog_checksums
 from skyledger.catalog.ids import next_free_id, next_id_note
-from skyledger.catalog.staging import append_numbered
+from skyledger.catalog.staging import append_catalog
 from skyledger.catalog.typed import typed_catalog
 from skyledger.functions.paths import LIBRARY_ROOT
 from skyledger.ingest.landing import number_batch, rejected_files
@@ -20,18 +21,23 @@ from skyledger.streaming.deliveries import Delivery, handle_deliveries
 _ADDED_BY = "stream"
 
 
-def ingest_delivery(archive: Archive, delivery: Delivery, library_root: str = LIBRARY_ROOT) -> None:
+def ingest_delivery(
+    archive: Archive,
+    delivery: Delivery,
+    library_root: str = LIBRARY_ROOT,
+    include_duplicates: bool = False,
+) -> None:
     """Catalog one delivery of scanned images. Each table skips a delivery that it already holds."""
     if delivery.is_in(archive.table("frame_catalog")):
         return
-    scan = checkpointed(with_known(delivery.rows, archive.catalog()))
+    scan = checkpointed(with_known(delivery.rows, catalog_checksums(archive)))
     for name, rows in rejected_files(scan).items():
         delivery.add(archive.table(f"stream_{name}"), rows)
-    if n_new := new_frames(scan).count():
+    if n_new := new_frames(scan, include_duplicates).count():
         first_id = next_free_id(archive)
-        batch = plan_layout(number_batch(archive, scan, first_id), library_root)
+        batch = number_batch(archive, scan, first_id, include_duplicates)
         notes = delivery.receipt | next_id_note(archive, first_id + n_new)
-        append_numbered(archive, batch, notes, F.lit(_ADDED_BY))
+        append_catalog(archive, plan_layout(batch, library_root), notes, F.lit(_ADDED_BY), first_id)
 
 
 def ingest_stream(
@@ -40,18 +46,21 @@ def ingest_stream(
     work_dir: str | None = None,
     files_per_delivery: int | None = None,
     library_root: str = LIBRARY_ROOT,
+    include_duplicates: bool = False,
 ) -> DataFrame:
-    """Ingest the landing files that have arrived since the last run.
+    """Catalog the files that have arrived in the landing table or folder since the last run.
 
     The growing catalog is the stream's memory, so content is compared with all history. Rejected
     files are added to `stream_quarantine` and `stream_purge_list`. Returns the first row of each
-    content that the stream has added so far.
+    content that the stream has added so far. `watch_landing_folder` also copies the files.
     """
     archive = Archive(spark, data_dir, work_dir)
-    scans = with_frame_metadata(screen_files(archive.stream("landing_files", files_per_delivery)))
-    handle_deliveries(
-        archive, "ingest", scans, lambda delivery: ingest_delivery(archive, delivery, library_root)
-    )
+
+    def take(delivery: Delivery) -> None:
+        ingest_delivery(archive, delivery, library_root, include_duplicates)
+
+    files = archive.stream("landing_files", "ingest", files_per_delivery)
+    handle_deliveries(archive, "ingest", with_frame_metadata(screen_files(files)), take)
     added = archive.table("frame_catalog").read().where(F.col("added_by") == _ADDED_BY)
     frames = typed_catalog(added).select(*TYPED_FRAME_COLUMNS).drop(*PLACE)
     return first_per_key(frames, ["md5sum"], "id")

@@ -63,7 +63,7 @@ def stream_integrity_alerts(
     def check(delivery: Delivery) -> None:
         delivery.add(alerts, integrity_alerts(checkpointed(delivery.rows), archive.catalog()))
 
-    files = written_files(archive.stream("library_files", files_per_delivery))
+    files = written_files(archive.stream("library_files", "integrity_alerts", files_per_delivery))
     handle_deliveries(archive, "integrity_alerts", files, check)
     return alerts.read()
 
@@ -97,9 +97,10 @@ def stream_solve_backlog(
         delivery.add(lights, new)
         delivery.add(pairs, timely_sidecars(new, prefiltered(sidecars.read(), new, _SIDECAR)))
 
-    written = archive.stream("solver_sidecars", files_per_delivery).select(*PLACE, "modified_at")
+    written = archive.stream("solver_sidecars", "sidecars", files_per_delivery)
+    written = written.select(*PLACE, "modified_at")
     handle_deliveries(archive, "sidecars", written.toDF(*_SIDECAR, "sidecar_at"), take_sidecars)
-    images = archive.stream("library_files", files_per_delivery).where(is_frame_file())
+    images = archive.stream("library_files", "lights", files_per_delivery).where(is_frame_file())
     filed = light_frames(read_frames(images, "frame_type")).select(
         *PLACE,
         sidecar_name(F.col("file_name")).alias("sidecar"),

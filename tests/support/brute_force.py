@@ -445,6 +445,85 @@ def placed_rows(tables):
     return [row for row in tables["frame_catalog"] if None not in place(row)]
 
 
+def watch_landing_folder(tables):
+    """Over the same three deliveries, with duplicates included."""
+    known, catalog = known_checksums(tables), [row["id"] for row in tables["frame_catalog"]]
+    for number in (1, 2, 3):
+        files = [f for f in tables["landing_files"] if delivery_of(f) == number]
+        taken = [dict(id=max(catalog, default=0), md5sum=None)]
+        for row in ingest_landing(tables | dict(landing_files=files, frame_catalog=taken)):
+            catalog.append(row["id"])
+            library_md5 = row["md5sum"] if can_be_written(path(row)) else None
+            yield row | dict(known=row["md5sum"] in known, library_md5=library_md5)
+
+
+def plan_landing_clearance(tables):
+    """After one ingest of all landing files."""
+    accepted = {origin(row): row for row in ingest_landing(tables)}
+    filed = {old: row for old, row in accepted.items() if can_be_written(path(row))}
+    library = {path(row): row["md5sum"] for row in filed.values()}
+    library |= checksums_by_path(tables, "library_files")
+    rows = placed_rows(tables)
+    intact = {row["md5sum"] for row in rows if library.get(path(row)) == row["md5sum"]}
+    verdicts = {path(file): file["verdict"] for file in judged(tables)}
+    statuses = dict(bad_files="bad", unreadable_files="unreadable", duplicates="duplicate")
+    emptied = {}
+    for file in tables["landing_files"]:
+        own, md5sum = path(file), md5(file["file_bytes"])
+        status = statuses.get(verdicts.get(own), "pending" if own in accepted else "other")
+        verified = md5sum in intact if status == "duplicate" else None
+        if own in filed:
+            status, verified = "filed", library[path(filed[own])] == md5sum
+        removable = status == "bad" or (own in filed and verified)
+        yield dict(path=own, status=status, verified=verified, removable=removable)
+        while (own := own.rpartition("/")[0]) != "/landing":
+            emptied[own] = emptied.get(own, True) and removable
+    for folder, removable in emptied.items():
+        yield dict(path=folder, status="folder", verified=None, removable=removable)
+
+
+def return_ingest_run(tables):
+    """Of the second of three runs, with nothing in the way."""
+    for row in ingest_new_arrivals(tables):
+        if row["run_no"] == 2 and row["id"]:
+            is_filed = row["status"] == "filed"
+            yield row | dict(
+                landing_path=origin(row),
+                library_path=path(row),
+                outcome="returned" if is_filed else "withdrawn",
+                reason=None,
+                in_catalog=False,
+                landing_md5=row["md5sum"],
+                removable=is_filed,
+            )
+
+
+def origin(row):
+    return f"{row['orig_folder']}/{row['orig_file']}"
+
+
+def ordered_moves(moves):
+    """Each distinct move of one plan, followed along the moves that it waits for."""
+    moves = {(src, dst) for src, dst in moves if None not in (src, dst) and src != dst}
+    n_leaving, n_arriving = (Counter(move[end] for move in moves) for end in (0, 1))
+    leaving = dict(moves)
+    for src, dst in moves:
+        trail, target, status = [src], dst, None
+        while not status:
+            if n_leaving[trail[-1]] > 1 or n_arriving[target] > 1:
+                status = "clash" if len(trail) == 1 else "blocked"
+            elif target == src or target not in leaving:
+                status = "cycle" if target == src else "chain"
+            else:
+                trail.append(target)
+                target = leaving[target]
+        step = len(trail) if status in ("chain", "cycle") else None
+        if status == "cycle":
+            step = trail.index(min(trail)) or step
+        parked = status == "cycle" and src == min(trail)
+        yield dict(src_path=src, dst_path=dst, status=status, parked=parked, step=step)
+
+
 def ingest_new_arrivals(tables):
     """Over three runs, which take the files of each third of a month."""
     catalog = list(tables["frame_catalog"])

@@ -1,7 +1,6 @@
 """Streams give the same result however files are delivered, restarted or replayed."""
 
 import random
-from pathlib import Path
 
 import pytest
 
@@ -12,19 +11,11 @@ from skyledger.streaming.ingest import ingest_stream
 from tests.support import awkward, brute_force
 from tests.support.comparing import assert_same_rows, rows_of, run_sql
 from tests.support.samples import deliver, file, image
-from tests.support.stops import stopping_at
+from tests.support.stops import forget_last_delivery, stopping_at
 
 STREAMED = ("landing_files", "library_files", "solver_sidecars")
 
 
-def forget_last_delivery(work_dir):
-    """Leave the streams as if they had stopped after writing but before marking that as done."""
-    for commits in Path(work_dir).glob("streams/*/commits"):
-        last = max(int(done.name) for done in commits.glob("[0-9]*"))
-        (commits / str(last)).unlink()
-        (commits / f".{last}.crc").unlink(missing_ok=True)
-
-
 def run_in_deliveries(spark, job, archive_of, work_dir):
     """Deliver the odd archive's files in three shuffled parts, over two runs and a replay."""
     tables = awkward.tables()
