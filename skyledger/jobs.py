@@ -3,6 +3,7 @@
 from skyledger.astrometry import accuracy, mosaics, search, solutions, solver
 from skyledger.catalog import (
     aliases,
+    checksums,
     duplicates,
     export,
     history,
@@ -12,23 +13,44 @@ from skyledger.catalog import (
     staging,
     typed,
 )
-from skyledger.ingest import equipment, filing, landing, metadata, prefilter, triage
+from skyledger.ingest import (
+    clearance,
+    equipment,
+    filing,
+    landing,
+    metadata,
+    prefilter,
+    rollback,
+    triage,
+)
 from skyledger.integrity import audit, backup, repair
 from skyledger.learning import bad_frames, frame_types
-from skyledger.plans import cleanup, copying, layout, manifests, moves, restore, sidecars
+from skyledger.plans import (
+    cleanup,
+    copying,
+    layout,
+    manifests,
+    moves,
+    restore,
+    sequencing,
+    sidecars,
+)
 from skyledger.reports import calibration, files, processing, rigs, targets, views
 from skyledger.sources import folder_tree
-from skyledger.streaming import arrivals, ingest, library
+from skyledger.streaming import arrivals, ingest, library, watching
 
 JOBS = {
     "Ingest": [
         landing.ingest_landing,
         filing.ingest_folder_tree,
         filing.ingest_new_arrivals,
+        clearance.plan_landing_clearance,
+        rollback.return_ingest_run,
         landing.stage_landing_batch,
         triage.ingest_report,
         triage.list_landing_images,
         triage.list_new_frames,
+        triage.list_new_frames_by_index,
         landing.preview_ids,
         folder_tree.scan_frame_files,
         metadata.read_header_cards,
@@ -44,6 +66,7 @@ JOBS = {
         staging.append_staged_batches,
         staging.merge_staged_edits,
         export.export_catalog,
+        checksums.index_checksums,
         selections.list_light_frames,
         selections.list_calibration_frames,
         selections.list_usable_target_frames,
@@ -73,6 +96,7 @@ JOBS = {
         sidecars.plan_sidecar_moves,
         sidecars.orphan_sidecars,
         manifests.stacking_manifests,
+        sequencing.order_planned_moves,
         copying.copy_planned_files,
     ],
     "Integrity": [
@@ -127,6 +151,7 @@ JOBS = {
         mosaics.mosaic_panel_overlaps,
     ],
     "Streams": [
+        watching.watch_landing_folder,
         ingest.ingest_stream,
         arrivals.stream_arrival_counts,
         arrivals.stream_target_totals,
