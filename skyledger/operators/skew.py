@@ -49,6 +49,15 @@ def lookup_join(
     return rows.join(lookup, keys, how).drop(_SALT)
 
 
+def mark_large_groups(
+    rows: DataFrame, groups: DataFrame, key: str, spread_by: Sequence[str], counted_by: str
+) -> DataFrame:
+    """Left-join narrow rows about the large groups, whose members stay put if those are few."""
+    if _is_small(groups):
+        return rows.join(F.broadcast(groups), key, "left")
+    return lookup_join(rows, groups, [key], "left", spread_by, counted_by)
+
+
 def with_group_totals(
     rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str] = ("id",), **totals: Column
 ) -> DataFrame:
@@ -84,8 +93,11 @@ def broadcast_if_small(lookup: DataFrame, bounded_by: DataFrame | None = None) -
     `bounded_by` may name a table that is cheaper to count and has at least as many rows.
     """
     counted = lookup if bounded_by is None else bounded_by
-    is_small = counted.select().offset(MAX_BROADCAST_ROWS).isEmpty()
-    return F.broadcast(lookup) if is_small else lookup
+    return F.broadcast(lookup) if _is_small(counted) else lookup
+
+
+def _is_small(rows: DataFrame) -> bool:
+    return rows.select().offset(MAX_BROADCAST_ROWS).isEmpty()
 
 
 def _salt_hot_keys(
@@ -109,9 +121,6 @@ def _salt_hot_keys(
     fair_share = n_rows / shuffle_partitions(rows.sparkSession)
     piece_size = max(math.ceil(fair_share / _PIECES_PER_TASK), _MIN_PIECE_ROWS)
     hot = {key: math.ceil(count / piece_size) for key, count in counts if count > piece_size}
-    if counted_by and counts and not hot:
-        # Counts come stored, with no partitioning to keep, so one plan can serve even data too.
-        hot = {counts[0][0]: 1}
     if not hot:
         return rows, lookup, list(keys)
     pieces = F.expr(f"map({', '.join(f'{key}L, {n}' for key, n in hot.items())})")
