@@ -26,7 +26,6 @@ import uuid
 import zlib
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import cache
 
 import pyarrow as pa
 from pyarrow import fs
@@ -37,6 +36,7 @@ from pyspark.sql.types import BinaryType, MapType, StringType, StructField, Stru
 
 from skyledger.llm.warc_records import Fields, record_bytes, scan
 from skyledger.sources.file_access import file_system_of
+from skyledger.sources.python_sources import offer_source
 
 # The columns that every reader has, with the names of their fields in the standard.
 COLUMNS = {
@@ -77,9 +77,9 @@ _NULL_TESTS = {
 
 
 def register(spark: SparkSession) -> None:
-    """Make the format known to the session, and let it push predicates into Python sources."""
+    """Make the format usable in this thread, and let Spark push predicates into Python sources."""
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
-    _add_format(spark)
+    offer_source(spark, WarcDataSource)
 
 
 def read_records(
@@ -237,11 +237,6 @@ class WarcWriter(datasource.DataSourceArrowWriter):
         return record_bytes(fields, block, self._pack)
 
 
-@cache
-def _add_format(spark: SparkSession) -> None:
-    spark.dataSource.register(WarcDataSource)
-
-
 def _columns(options: Mapping[str, str]) -> dict[str, str]:
     more = (entry.split("=") for entry in options.get("fields", "").split(",") if entry)
     return COLUMNS | {column.strip(): field.strip() for column, field in more}

@@ -1,5 +1,6 @@
 """Store web pages as WARC archives in which a payload is kept once, and read them back."""
 
+import uuid
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,8 +27,8 @@ def write_pages(
 
     Of pages with the same payload of `min_shared_bytes` or more, that with the smallest id is the
     response and the others revisit it; null ids come last. Null html is an empty payload, and a
-    null URL is `about:blank`. A repeated row is the same record written again. No rows make a
-    folder without archives, and other columns are ignored.
+    null URL is `about:blank`. A repeated row is the same record written again, and a page of any
+    length is one record. No rows make a folder without archives, and other columns are ignored.
     """
     register(pages.sparkSession)
     payload = F.coalesce("html", F.lit("")).cast("binary")
@@ -103,7 +104,11 @@ def _record_id(digest: Column) -> Column:
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Archive every page, by default in scratch space, and list what the archives then hold."""
-    folder = folder or scratch_folder(spark, "warc")
+    """Archive every page, and list what those archives then hold.
+
+    Each run writes into a new subfolder of `folder`, or by default into scratch space.
+    """
+    own = folder and f"{folder.rstrip('/')}/run-{uuid.uuid4().hex}"
+    folder = own or scratch_folder(spark, "warc")
     write_pages(read_table(spark, data_dir, "pages"), folder)
     return read_pages(spark, folder, with_html=False)

@@ -4,6 +4,7 @@ import gzip
 import hashlib
 import io
 import re
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 import pytest
@@ -37,6 +38,16 @@ def test_the_job_reads_back_every_page(spark, sample_dir):
     assert found == sorted(described(page["page_id"], page["html"]) for page in pages)
 
 
+def test_the_job_runs_on_new_threads_and_into_a_used_folder(spark, sample_dir, tmp_path):
+    def run():
+        return rows_of(web_archive.warc_round_trip(spark, sample_dir, str(tmp_path)), "page_id")
+
+    expected = sorted((page["page_id"],) for page in table_rows(sample_dir, "pages"))
+    for _ in range(2):
+        with ThreadPoolExecutor(1) as pool:
+            assert pool.submit(run).result() == expected
+
+
 def test_odd_pages_come_back_and_copies_become_revisits(spread_out, tmp_path):
     nested = "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n" + prose(0, 200_000)
     pages = [(1, None, None), (2, "", None), (3, "x" * 99, None), (4, "x" * 99, None)]
