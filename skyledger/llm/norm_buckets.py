@@ -16,7 +16,11 @@ import pyarrow.compute as pc
 
 from skyledger.llm.batches import offsets_of
 
-NO_THRESHOLD = -(2**63)
+# Scores beyond 64 bits count as these two.
+NO_THRESHOLD, HIGHEST_SCORE = -(2**63), 2**63 - 1
+
+# No sum overflows within a product of two vectors whose lengths multiply to less than this.
+_NARROW_PRODUCT = 2.0**62
 
 # Every floating-point bound is widened by this much, so that rounding never prunes a result.
 SLACK = 1e-6
@@ -43,8 +47,9 @@ class Vectors:
     def of(cls, rows: pa.Table | pa.RecordBatch, n_axes: int) -> "Vectors":
         """From the columns `vec_id`, `vector` and `norm`. Missing components are zero."""
         lengths = pc.list_value_length(rows["vector"]).to_numpy()
-        components = np.zeros((len(lengths), n_axes), np.int64)
-        components[np.arange(n_axes) < lengths[:, None]] = pc.list_flatten(rows["vector"])
+        values = np.asarray(pc.list_flatten(rows["vector"]))
+        components = np.zeros((len(lengths), n_axes), values.dtype)
+        components[np.arange(n_axes) < lengths[:, None]] = values
         return cls(rows["vec_id"].to_numpy(), components, rows["norm"].to_numpy())
 
     def __getitem__(self, rows: np.ndarray | slice) -> "Vectors":
@@ -93,6 +98,7 @@ def search(
 
 def candidate_pairs(queries: Vectors, thresholds: np.ndarray, bucket: Vectors) -> Pairs:
     """Rows of `queries` and of `bucket`, longest first, whose product may reach the threshold."""
+    thresholds = np.where(thresholds == NO_THRESHOLD, -np.inf, thresholds)
     cosines = thresholds / np.maximum(queries.norms * bucket.norms[0], SLACK)
     is_narrow = cosines >= _MIN_COSINE_FOR_COORDINATES
     narrow, wide = np.flatnonzero(is_narrow & (cosines <= 1 + SLACK)), np.flatnonzero(~is_narrow)
@@ -133,11 +139,20 @@ def _by_coordinates(queries: Vectors, cosines: np.ndarray, bucket: Vectors) -> P
 def _exact_products(
     queries: Vectors, asking: np.ndarray, bucket: Vectors, members: np.ndarray
 ) -> np.ndarray:
+    def products(left: Vectors, right: Vectors) -> np.ndarray:
+        is_wide = np.maximum(left.norms, 1) * np.maximum(right.norms, 1) >= _NARROW_PRODUCT
+        narrow = (own.components[~is_wide].astype(np.int64) for own in (left, right))
+        scores = np.zeros(len(is_wide), np.int64)
+        scores[~is_wide] = np.einsum("ij,ij->i", *narrow)
+        for pair in np.flatnonzero(is_wide):
+            terms = zip(left.components[pair], right.components[pair])
+            exact = sum(int(a) * int(b) for a, b in terms)
+            scores[pair] = min(max(exact, NO_THRESHOLD), HIGHEST_SCORE)
+        return scores
+
     n_parts = len(asking) * queries.components.shape[1] // _COMPONENTS_AT_ONCE + 1
     parts = zip(np.array_split(asking, n_parts), np.array_split(members, n_parts))
-    return np.concatenate(
-        [np.einsum("ij,ij->i", queries.components[q], bucket.components[m]) for q, m in parts]
-    )
+    return np.concatenate([products(queries[q], bucket[m]) for q, m in parts])
 
 
 def _pooled(hits: list[Hits]) -> Hits:
@@ -146,6 +161,6 @@ def _pooled(hits: list[Hits]) -> Hits:
 
 def _top(hits: Hits, k: int) -> tuple[Hits, Hits]:
     """Each query's first `k` hits, and its k-th alone."""
-    ordered = np.array(hits)[:, np.lexsort((hits.ids, -hits.scores, hits.query_rows))]
+    ordered = np.array(hits)[:, np.lexsort((hits.ids, ~hits.scores, hits.query_rows))]
     places = np.arange(len(hits.ids)) - np.searchsorted(ordered[0], ordered[0])
     return Hits(*ordered[:, places < k]), Hits(*ordered[:, places == k - 1])

@@ -12,23 +12,30 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StructType
 
 from skyledger.llm.corpus import read_table
-from skyledger.llm.norm_buckets import NO_THRESHOLD, SLACK, Vectors, search
+from skyledger.llm.norm_buckets import HIGHEST_SCORE, NO_THRESHOLD, SLACK, Vectors, search
 from skyledger.session import shuffle_partitions
 from skyledger.sources.scratch import written
 
-# Products of vectors below this length fit 64 bits. It also bounds the bands to about 230.
-_MAX_NORM = 3e9
+# All lengths that a double can hold make fewer than 8,000 bands.
 _BAND_RATIO = 1.1
 _SEED_VECTORS = 1024
 
 
 def quantized(embedding: Column, scale: int = 1024) -> Column:
-    """Each component as `floor(scale * x)`; null if any of them is null or not finite."""
+    """Each component as `floor(scale * x)`; null if any of them is null or not finite.
+
+    The results are doubles, which hold them exactly even where no integer type would.
+    """
+
+    def floored(x: Column) -> Column:
+        return F.when(F.abs(x) < 2.0**53, F.floor(x).cast("double")).otherwise(x)
+
     components = embedding.cast("array<double>")
     is_finite = F.forall(components, lambda x: F.abs(x) < math.inf)
-    return F.when(is_finite, F.transform(components, lambda x: F.floor(scale * x)))
+    return F.when(is_finite, F.transform(components, lambda x: floored(scale * x)))
 
 
 def top_k(
@@ -36,11 +43,14 @@ def top_k(
 ) -> DataFrame:
     """Each query's `k` highest inner products: `query_id`, `rank` from 1, `vec_id` and `score`.
 
-    Both inputs have a `vec_id` and an integer `vector`; other columns are ignored. A vector with
-    the query's id is no candidate, and ties go to the smaller id. A row takes no part if its id,
-    its vector or a component is null, or if its length of 3e9 or more could overflow a score.
-    Missing components are zero. A repeated query is asked once, a repeated vector can be found
-    twice, and an empty input gives no rows. A task holds about `block_components` of each side.
+    Both inputs have a `vec_id` and a `vector` of whole numbers; other columns are ignored. A vector
+    with the query's id is no candidate, and ties go to the smaller id. A row takes no part if its
+    id, its vector or a component is null. Missing components are zero. A repeated query is asked
+    once, a repeated vector can be found twice, and an empty input gives no rows. A task holds about
+    `block_components` of each side.
+
+    Products are exact however long the vectors are. The search fails only if a score to be returned
+    does not fit a long, or if a squared length does not fit a double.
     """
     vectors = written(_usable(vectors).withColumn("row_id", F.monotonically_increasing_id()))
     about_band = {"size": F.count("*"), "longest": F.max("norm"), "axes": F.max(F.size("vector"))}
@@ -82,6 +92,8 @@ def top_k(
 
     cell, vector = ("band", "part", "block"), ("vec_id", "vector", "norm")
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    overflows = F.col("score").isin(NO_THRESHOLD, HIGHEST_SCORE)
+    too_large = F.format_string("the score of %d and %d fits no long", "query_id", "vec_id")
     return (
         sent.select(*cell, *vector, "threshold")
         .groupBy(*cell)
@@ -89,16 +101,21 @@ def top_k(
         .applyInArrow(search_cell, "query_id long, vec_id long, score long")
         .select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
         .where(F.col("rank") <= k)
+        .withColumn("score", F.when(overflows, F.raise_error(too_large)).otherwise(F.col("score")))
     )
 
 
 def _usable(rows: DataFrame) -> DataFrame:
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2)))
+    is_integral = isinstance(rows.schema["vector"].dataType.elementType, IntegralType)
+    vector = F.col("vector").cast("array<long>" if is_integral else "array<double>")
+    endless = F.raise_error(F.format_string("vector %d has no finite length", "vec_id"))
+    band = F.when(F.col("norm") < math.inf, _band(F.col("norm"))).otherwise(endless)
     return (
-        rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
+        rows.select(F.col("vec_id").cast("long"), vector)
         .withColumn("norm", norm)
-        .where(F.col("vec_id").isNotNull() & (F.col("norm") < _MAX_NORM))
-        .withColumn("band", _band(F.col("norm")))
+        .where(F.col("vec_id").isNotNull() & F.col("norm").isNotNull())
+        .withColumn("band", band)
     )
 
 
@@ -130,9 +147,8 @@ def _with_thresholds(queries: DataFrame, vectors: DataFrame, n_axes: int, k: int
             _, thresholds = search(Vectors.of(batch, n_axes), unset, held, k)
             yield batch.append_column("threshold", pa.array(thresholds))
 
-    return queries.drop("band").mapInArrow(
-        probe, "vec_id long, vector array<long>, norm double, threshold long"
-    )
+    queries = queries.drop("band")
+    return queries.mapInArrow(probe, StructType([*queries.schema]).add("threshold", "long"))
 
 
 def top_k_search(spark: SparkSession, data_dir: str) -> DataFrame:
