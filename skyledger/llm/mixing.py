@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyledger.llm.corpus import beside_input, fingerprint, read_table, rows_named_by
+from skyledger.llm.corpus import beside_input, fingerprint, input_row, read_table, rows_named_by
 from skyledger.llm.text import text_or_empty, words
 from skyledger.operators.ordering import number_rows, rank_in_groups
 from skyledger.operators.skew import join_null_safe
@@ -23,19 +23,21 @@ from skyledger.sources.scratch import written
 
 Weighing = Callable[[DataFrame], DataFrame]
 
-# Blocks shrink until the smallest target has this many, so that rounding moves none by over 1%.
-_MIN_BLOCKS_PER_SOURCE = 100
 _LANES_PER_TASK = 16
-_SHARDS_AT_ONCE = 1024
+_BLOCKS_AT_ONCE = 1024
+_DOCUMENT_KEY_BYTES = 16
 
 
 @dataclass(frozen=True)
 class Mix:
-    """The mix is `share` times the corpus's size, and takes no word over `max_epochs` times."""
+    """The mix is `share` times the corpus's size, and takes no word over `max_epochs` times.
+
+    Every block has `block_words`, but for each source's last, which ends at the source's target.
+    """
 
     share: float = 1.0
     max_epochs: int = 3
-    max_block_words: int = 1024
+    block_words: int = 1024
     shard_words: int = 1 << 22
     seed: int = 0
 
@@ -80,41 +82,27 @@ def with_targets(sources: DataFrame, share: float, max_epochs: int) -> DataFrame
         per_weight, n_full = (share * total - words_of_full) / open_weight, now_full
 
 
-def apportion(sources: DataFrame, n_blocks: int, shard_blocks: int) -> DataFrame:
+def apportion(
+    sources: DataFrame, n_blocks: int, shard_blocks: int, wanted: Column | None = None
+) -> DataFrame:
     """Share out blocks by `target`: rows of `source`, `shard`, `first_block` and `quota` above 0.
 
-    A source bids `target / (2 * b + 1)` for its block number `b`. The highest `shard_blocks` bids
-    fill shard 0, the next ones shard 1, and so on; ties go to the first name. Rounding each share
-    misses the true total by at most half the number of sources, so only the bids within that margin
-    of a shard's end are listed and ranked.
+    A source bids `target / (2 * b + 1)` for its block number `b`, up to any number that it has
+    `wanted`. The highest `shard_blocks` bids fill shard 0, the next ones shard 1, and so on; ties
+    go to the first name. Rounding each share misses the true total by at most half the number of
+    sources, so no bid beyond that margin is listed, and there is about one row per block.
     """
-    bidders = sources.where(F.col("target") > 0).select("source", "target")
-    n_bidders, total = bidders.agg(F.count("*"), F.sum("target")).first()
-    seats = F.least((F.col("shard").cast("long") + 1) * shard_blocks, F.lit(n_blocks))
-
-    def rounded_share(margin: float) -> Column:
-        return F.floor(F.col("target") / total * F.greatest(seats + margin, F.lit(0)) + 0.5)
-
-    margin = n_bidders / 2 + 1
-    bids = (
-        _for_every_shard(bidders, max(n_blocks - 1, 0) // shard_blocks)
-        .withColumn("certain", rounded_share(-margin))
-        .withColumn("block", F.explode(F.sequence("certain", rounded_share(margin))))
-        .withColumn("rank_by", -F.col("target") / (2 * F.col("block") + 1))
-    )
-    once_per_source = F.when(F.col("block") == F.col("certain"), F.col("certain"))
-    open_seats = bids.groupBy("shard").agg((seats - F.sum(once_per_source)).alias("n_open"))
-    held = F.max("certain") + F.count_if(F.col("rank") <= F.col("n_open"))
+    bidders = sources.where(F.col("target") > 0)
+    if wanted is None:
+        n_bidders, total = bidders.agg(F.count("*"), F.sum("target")).first()
+        wanted = F.floor(F.col("target") / total * (n_blocks + n_bidders / 2 + 1) + 0.5)
+    bids = _for_every_block(bidders.select("source", "target", wanted.alias("n_bids")))
+    bids = bids.selectExpr("source", "block", "-target / (2 * block + 1) AS rank_by")
     return (
-        rank_in_groups(bids, ["shard"], ["rank_by", "source", "block"])
-        .join(open_seats, "shard")
-        .groupBy("source", "shard")
-        .agg(held.alias("held"))
-        .withColumn(
-            "first_block", F.lag("held", 1, 0).over(Window.partitionBy("source").orderBy("shard"))
-        )
-        .select("source", "shard", "first_block", F.expr("held - first_block").alias("quota"))
-        .where(F.col("quota") > 0)
+        number_rows(bids, ["rank_by", "source", "block"], "seat", start=0)
+        .where(F.col("seat") < n_blocks)
+        .groupBy("source", F.expr(f"int(seat div {shard_blocks})").alias("shard"))
+        .agg(F.min("block").alias("first_block"), F.count("*").alias("quota"))
     )
 
 
@@ -127,20 +115,21 @@ def plan_mix(docs: DataFrame, weigh: Weighing, mix: Mix = Mix()) -> DataFrame:
     `weigh` adds a `weight` to a table of sources.
 
     A null or empty text has size 0 and is not taken. Null is a source like any other. Repeated rows
-    are separate documents, no rows give no rows, and other columns are ignored. The plan depends on
-    the rows and the seed alone, not on their order or partitioning.
+    are separate documents, a long one may fill any number of blocks and shards, and no rows give no
+    rows. Other columns only tell rows apart. The plan depends on the rows and the seed alone, not
+    on their order or partitioning.
     """
     size = F.size(words(text_or_empty())).cast("long")
     sized = written(
-        docs.select("doc_id", "source", size.alias("size"), _row_key().alias("row_key"))
+        docs.select("doc_id", "source", size.alias("size"), _row_key(docs).alias("row_key"))
     )
     weighed = written(weigh(sized.groupBy("source").agg(F.sum("size").alias("source_size"))))
     sources = with_targets(weighed, mix.share, mix.max_epochs)
-    total, smallest = sources.where("target > 0").agg(F.sum("target"), F.min("target")).first()
-    total, smallest = round(total or 0), smallest or 0
-    block_words = int(min(max(smallest // _MIN_BLOCKS_PER_SOURCE, 1), mix.max_block_words))
-    shard_blocks = max(mix.shard_words // block_words, 1)
-    quotas = apportion(sources, round(total / block_words), shard_blocks)
+    sources = sources.withColumn("n_words", F.round("target").cast("long"))
+    block_words, shard_blocks = mix.block_words, max(mix.shard_words // mix.block_words, 1)
+    wanted = F.ceil(F.col("n_words") / block_words)
+    total, n_blocks = (own or 0 for own in sources.agg(F.sum("n_words"), F.sum(wanted)).first())
+    quotas = apportion(sources, n_blocks, shard_blocks, wanted)
 
     # A source's line is binned by about its words per shard, so that a bin meets few quotas.
     n_shards = max(total / (shard_blocks * block_words), 1)
@@ -149,6 +138,7 @@ def plan_mix(docs: DataFrame, weigh: Weighing, mix: Mix = Mix()) -> DataFrame:
         join_null_safe(quotas, sources, ["source"])
         .withColumn("from_word", F.col("first_block") * block_words)
         .withColumn("to_word", F.col("from_word") + F.col("quota") * block_words)
+        .withColumn("to_word", F.least("to_word", "n_words"))
         .select("source", "shard", "from_word", "to_word", _bins("from_word", "to_word"))
     )
     lined_up = join_null_safe(_lined_up(sized, mix.seed), sources, ["source"])
@@ -158,8 +148,7 @@ def plan_mix(docs: DataFrame, weigh: Weighing, mix: Mix = Mix()) -> DataFrame:
 def mix_documents(docs: DataFrame, weigh: Weighing, mix: Mix = Mix()) -> DataFrame:
     """The rows of `docs`, each as often as `plan_mix` takes it, with all their columns.
 
-    Texts stay whole: the one at a source's end counts if half of it is taken. Rows that agree in
-    id, source and text are treated as copies of one of them.
+    Texts stay whole: the one at a source's end counts if half of it is taken.
     """
     copies = F.floor(F.col("taken") / F.col("size") + 0.5)
     wanted = (
@@ -169,23 +158,27 @@ def mix_documents(docs: DataFrame, weigh: Weighing, mix: Mix = Mix()) -> DataFra
         .agg(F.sum(copies).alias("copies"))
         .where(F.col("copies") > 0)
     )
-    chosen = rows_named_by(docs, _row_key(), wanted)
+    chosen = rows_named_by(docs, _row_key(docs), wanted)
     return beside_input(chosen.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))))
 
 
-def _for_every_shard(sources: DataFrame, last_shard: int) -> DataFrame:
-    """In two steps, so that the few rows of sources do not all grow within one task."""
-    last = F.lit(last_shard)
-    firsts = F.explode(F.sequence(F.lit(0), last, F.lit(_SHARDS_AT_ONCE)))
-    shards = F.explode(F.sequence("shard", F.least(F.col("shard") + _SHARDS_AT_ONCE - 1, last)))
-    spread = sources.withColumn("shard", firsts)
-    if last_shard >= _SHARDS_AT_ONCE:
-        spread = spread.repartition(shuffle_partitions(sources.sparkSession), "source", "shard")
-    return spread.withColumn("shard", shards)
+def _for_every_block(sources: DataFrame) -> DataFrame:
+    """In two steps, so that the `n_bids` rows of a large source do not grow within one task."""
+    last = F.col("n_bids") - 1
+    firsts = F.sequence(F.lit(0), last, F.lit(_BLOCKS_AT_ONCE))
+    blocks = F.sequence("block", F.least(F.col("block") + _BLOCKS_AT_ONCE - 1, last))
+    return (
+        sources.where(last >= 0)
+        .withColumn("block", F.explode(firsts))
+        .repartition(shuffle_partitions(sources.sparkSession), "source", "block")
+        .withColumn("block", F.explode(blocks))
+    )
 
 
-def _row_key() -> Column:
-    return fingerprint("doc_id", "source", "text")
+def _row_key(docs: DataFrame) -> Column:
+    """It stands for the whole row, and its first half for just the document."""
+    others = F.to_json(input_row(docs, without=["text"]))
+    return F.concat(fingerprint("doc_id", "source", "text"), fingerprint(others))
 
 
 def _lined_up(sized: DataFrame, seed: int) -> DataFrame:
@@ -195,7 +188,7 @@ def _lined_up(sized: DataFrame, seed: int) -> DataFrame:
     told from its repeats by `lane` and `place`.
     """
     lane_bits = math.ceil(math.log2(shuffle_partitions(sized.sparkSession) * _LANES_PER_TASK))
-    draw = F.xxhash64(F.lit(seed), "row_key")
+    draw = F.xxhash64(F.lit(seed), F.substring("row_key", 1, _DOCUMENT_KEY_BYTES))
     drawn = sized.withColumn("lane", F.shiftright(draw, 64 - lane_bits))
 
     def words_before(window: Window) -> Column:

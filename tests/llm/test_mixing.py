@@ -1,3 +1,4 @@
+import math
 import random
 from collections import Counter
 
@@ -48,7 +49,7 @@ def test_odd_rows_meet_their_capped_targets(spark):
 
 
 def test_quotas_are_those_of_handing_out_one_block_at_a_time(spread_out, monkeypatch):
-    monkeypatch.setattr(mixing, "_SHARDS_AT_ONCE", 8)
+    monkeypatch.setattr(mixing, "_BLOCKS_AT_ONCE", 8)
     targets = {"a": 53.0, "b": 24.0, "c": 24.0, "d": 8.0, "e": 0.3, "f": 0.0}
     held, expected = Counter(), Counter()
     for seat in range(205):
@@ -66,7 +67,7 @@ def test_shards_are_even_and_only_the_seed_changes_the_plan(spread_out):
     weigh = mixing.named_weights({"a": 1, "b": 2, "c": 1})
 
     def plan(own_rows, seed):
-        mix = mixing.Mix(max_block_words=10, shard_words=2000, seed=seed)
+        mix = mixing.Mix(block_words=10, shard_words=2000, seed=seed)
         return sorted(mixing.plan_mix(documents(spread_out, own_rows), weigh, mix).collect())
 
     first = plan(rows, 0)
@@ -82,6 +83,31 @@ def test_shards_are_even_and_only_the_seed_changes_the_plan(spread_out):
     assert shares == {(500, 1000, 500)}
 
 
+def test_blocks_are_cut_as_one_by_one_and_a_tiny_source_shrinks_none(spark):
+    rows = [(n, prose(n, 700), "ab"[n % 2]) for n in range(40)] + [(99, "word", "c")]
+    mix = mixing.Mix(shard_words=3 * 1024)
+    plan = mixing.plan_mix(documents(spark, rows), mixing.cycling_weights(), mix).collect()
+    targets = targets_of({"a": 14_000, "b": 14_000, "c": 1})
+    bids = sorted(
+        (-target / (2 * block + 1), source, min(1024, round(target) - 1024 * block))
+        for source, target in targets.items()
+        for block in range(math.ceil(target / 1024))
+    )
+    expected, found = Counter(), Counter()
+    for seat, (_, source, n_words) in enumerate(bids):
+        expected[seat // 3, source] += n_words
+    for row in plan:
+        for piece in row.pieces:
+            found[piece.shard, row.source] += piece.n_words
+    assert found == expected
+
+
+def test_rows_that_differ_only_in_another_column_keep_it(spark):
+    rows = [(1, prose(1), "a", licence) for licence in ("x", "y", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, licence string")
+    assert rows_of(mixing.mix_documents(docs, mixing.cycling_weights())) == rows_of(docs)
+
+
 def test_documents_are_repeated_or_left_out_whole(spark):
     rows = [(n // 2, prose(n // 2), "ab"[n >= 20]) for n in range(60)]
     docs = documents(spark, rows, clashing=True)
