@@ -76,6 +76,14 @@ class Vocabulary:
                 if max(left, right) < rank:
                     yield left, right, rank
 
+    def joinable(self) -> np.ndarray:
+        """For every two byte values, whether the second follows the first in any piece."""
+        table = np.zeros((256, 256), bool)
+        firsts = b"".join(piece[:-1] for piece in self.ranks)
+        seconds = b"".join(piece[1:] for piece in self.ranks)
+        table[np.frombuffer(firsts, np.uint8), np.frombuffer(seconds, np.uint8)] = True
+        return table
+
     def rank_maps(self) -> pa.MapArray:
         """The link of every pair that merges (see `Merger`).
 
@@ -197,10 +205,11 @@ def frequent_words(texts: DataFrame, vocabulary: Vocabulary, effort: Effort) ->
 
     They lie in the session's shared folder, from which tasks read them with Arrow.
     """
-    pattern, block_bytes = vocabulary.pattern, effort.block_bytes
+    pattern, joinable, block_bytes = vocabulary.pattern, vocabulary.joinable(), effort.block_bytes
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (word_counts(own["text"], pattern) for own in chunks(batches, "text", block_bytes))
+        for block in chunks(batches, "text", block_bytes):
+            yield word_counts(block["text"], pattern, joinable)
 
     words = written(
         texts.select("text")
@@ -223,18 +232,19 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, effort: Effort = Effort()) -
 
     The text of a special token is ordinary text, and a null or empty text has no ids. Every row
     comes back, repeated ones too, no rows give no rows, and other columns pass through unless they
-    are named like a result.
+    are named like a result. A text of any length is encoded whole. A long word is merged in parts
+    that no piece can span; one that has no such parts, like a run of random digits, is slow.
     """
     texts = docs.select(input_row(docs, without=["text"]), text_or_empty().alias("text"))
     known_files = frequent_words(texts, vocabulary, effort)
-    pattern, block_bytes = vocabulary.pattern, effort.block_bytes
+    pattern, joinable, block_bytes = vocabulary.pattern, vocabulary.joinable(), effort.block_bytes
     parts = StructType.fromDDL("runs array<array<int>>, packed_runs array<binary>, gaps array<int>")
     text_type = StructType([texts.schema[INPUT], *parts])
 
     def into_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = read_known(known_files)
         for block in chunks(batches, "text", block_bytes):
-            words, runs, gaps = fill_in(block["text"], pattern, known)
+            words, runs, gaps = fill_in(block["text"], pattern, joinable, known)
             columns = [block[INPUT], runs, as_bytes(runs), gaps]
             rows = pa.StructArray.from_arrays(columns, text_type.names)
             yield pa.record_batch([as_one_row(words), as_one_row(rows)], ["words", "texts"])

@@ -13,28 +13,32 @@ from skyledger.llm.batches import offsets_of
 from skyledger.sources.file_access import file_system_of
 
 _SPACE = ord(" ")
+_MAX_UNCUT_BYTES = 64
 _KNOWN = pa.schema({"word": pa.string(), "ids": pa.list_(pa.int32())})
 
 
-def split_words(texts: pa.StringArray, pattern: str) -> tuple[pa.StringArray, pa.ListArray]:
+def split_words(
+    texts: pa.StringArray, pattern: str, joinable: np.ndarray
+) -> tuple[pa.StringArray, pa.ListArray]:
     """The distinct matches of the pattern, and each text as a list of their numbers.
 
     No match goes on into a space after a printed character. So the texts are first cut there, and
-    the pattern only has to be run on the distinct phrases that this leaves.
+    the pattern only has to be run on the distinct phrases that this leaves. A long match counts as
+    several words, which part wherever two bytes are not `joinable`.
     """
     data, text_edges, is_cut = _end_to_end(texts)
     is_cut[text_edges] = True
     edges = np.flatnonzero(is_cut)
     phrases = _strings(data, edges).dictionary_encode()
-    split = _matches(phrases.dictionary, pattern)
+    split = _matches(phrases.dictionary, pattern, joinable)
     words = split.values.dictionary_encode()
     numbers = _lists(split.offsets, words.indices).take(phrases.indices)
     text_starts = numbers.offsets.take(np.searchsorted(edges, text_edges))
     return words.dictionary, _lists(text_starts, numbers.values)
 
 
-def word_counts(texts: pa.StringArray, pattern: str) -> pa.RecordBatch:
-    words, numbers = split_words(texts, pattern)
+def word_counts(texts: pa.StringArray, pattern: str, joinable: np.ndarray) -> pa.RecordBatch:
+    words, numbers = split_words(texts, pattern, joinable)
     return pa.record_batch([words, np.bincount(numbers.values.to_numpy())], ["word", "n"])
 
 
@@ -47,14 +51,14 @@ def read_known(files: Sequence[str]) -> pa.Table:
 
 
 def fill_in(
-    texts: pa.StringArray, pattern: str, known: pa.Table
+    texts: pa.StringArray, pattern: str, joinable: np.ndarray, known: pa.Table
 ) -> tuple[pa.StringArray, pa.ListArray, pa.ListArray]:
     """Put in the `ids` of each `word` that is `known`.
 
     Returns the distinct other words; each text's runs of known ids; and, for the gap after each run
     but the last, the number of the other word that belongs there.
     """
-    words, numbers = split_words(texts, pattern)
+    words, numbers = split_words(texts, pattern, joinable)
     # Asked this way round, the hash table holds the block's words and not all known ones.
     number_in_block = pc.index_in(known["word"], words)
     present = known["ids"].filter(number_in_block.is_valid()).combine_chunks()
@@ -86,13 +90,22 @@ def as_one_row(items: pa.Array) -> pa.ListArray:
     return _lists([0, len(items)], items)
 
 
-def _matches(phrases: pa.StringArray, pattern: str) -> pa.ListArray:
+def _matches(phrases: pa.StringArray, pattern: str, joinable: np.ndarray) -> pa.ListArray:
     """A call costs far more than a match, so phrases that cannot run together share one."""
     data, edges, is_cut = _end_to_end(phrases)
     stretches = _strings(data, edges[~is_cut[edges]]).to_pylist()
     found = itertools.chain.from_iterable(map(regex.compile(pattern).findall, stretches))
-    matches = pa.array(found, pa.string())
-    return _lists(np.searchsorted(_edges_of(matches), edges), matches)
+    cuts = _with_long_words_cut(data, _edges_of(pa.array(found, pa.string())), joinable)
+    return _lists(np.searchsorted(cuts, edges), _strings(data, cuts))
+
+
+def _with_long_words_cut(data: pa.Buffer, edges: np.ndarray, joinable: np.ndarray) -> np.ndarray:
+    """Merging takes time in the square of a word's length, and no merge crosses these cuts."""
+    sizes, values = np.diff(edges), np.frombuffer(data, np.uint8)
+    inside = np.flatnonzero(np.repeat(sizes > _MAX_UNCUT_BYTES, sizes))
+    starts_a_character = values[inside] >> 6 != 0b10
+    more = inside[starts_a_character & ~joinable[values[inside - 1], values[inside]]]
+    return np.union1d(edges, more) if len(more) else edges
 
 
 def _end_to_end(strings: pa.StringArray) -> tuple[pa.Buffer, np.ndarray, np.ndarray]:
