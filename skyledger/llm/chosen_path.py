@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.shingles import SIGNATURE_TOKENS
-from skyledger.operators.skew import lookup_join
+from skyledger.operators.skew import mark_large_groups
 from skyledger.sources.scratch import checkpointed
 
 # The part of the allowed misses that is spent on comparing signatures before sets.
@@ -103,14 +103,18 @@ def _descend(texts: DataFrame, method: ChosenPath, depth: int) -> DataFrame:
         )
         .where(F.col("bucket_size") > 1)
     )
-    sized = lookup_join(members, shared, ["bucket"], "inner", ["text_key"], "bucket_size")
     is_large = F.col("bucket_size") > method.bucket_limit
-    if deeper == method.max_depth or shared.where(is_large).isEmpty():
-        return sized
-    sized = checkpointed(sized)
-    to_split = sized.where(is_large).groupBy("text_key").agg(F.array_agg("bucket").alias("buckets"))
+    if (crowded := shared.where(is_large)).isEmpty():
+        return members.join(shared, "bucket")
+    # Only small buckets are joined by a shuffle, so none of its keys is hot.
+    marked = mark_large_groups(members, crowded, "bucket", ["text_key"], "bucket_size")
+    others = marked.where(F.col("bucket_size").isNull()).select(*members.columns)
+    small, large = others.join(shared, "bucket"), marked.where(is_large)
+    if deeper == method.max_depth:
+        return small.unionByName(large)
+    to_split = large.groupBy("text_key").agg(F.array_agg("bucket").alias("buckets"))
     going_on = checkpointed(texts.drop("buckets").join(to_split, "text_key"))
-    return sized.where(~is_large).unionByName(_descend(going_on, method, deeper))
+    return small.unionByName(_descend(going_on, method, deeper))
 
 
 def _children(bucket: Column, threshold: float) -> Column:

@@ -3,11 +3,14 @@
 1. Equal texts are folded into one, which counts for all of its copies.
 2. `chosen_path` puts similar texts into common buckets.
 3. Each text gets a home: a block of bounded size that its near copies tend to share.
-4. Brute force on the signatures in each bucket tells a text in which homes it has a likely match.
-5. Each such pair of homes meets once, with full shingle sets, and counts its links exactly.
-
-A task hands on a link count and one edge per text, never pairs. So the rows stay about linear even
-for a crowd of near copies, whose comparisons are spread over many pairs of homes.
+4. A crowd that fills several homes is measured against its centre. Jaccard distance is a metric, so
+   all texts within half the allowed distance are linked to each other. No two of this clique are
+   ever compared, which keeps the work linear in its size.
+5. Brute force on the signatures in each bucket tells a text in which homes it has a likely match.
+6. Each such pair of homes meets once, with full shingle sets, and counts its links exactly.
+
+A task hands on a link count and one edge per text, never pairs. Texts on the fringe of a crowd,
+whose links are in doubt, still meet all of it, spread over many pairs of homes.
 """
 
 from collections.abc import Iterator
@@ -26,11 +29,12 @@ from skyledger.llm.corpus import beside_input, fingerprint, read_table, rows_nam
 from skyledger.llm.text import text_or_empty, words
 from skyledger.operators.components import lowest_linked, with_components
 from skyledger.operators.membership import prefiltered
-from skyledger.operators.skew import lookup_join
+from skyledger.operators.skew import lookup_join, mark_large_groups, with_group_totals
 from skyledger.sources.scratch import checkpointed, written
 
 # Sketches are small, so their blocks are this many times as large as those of shingle sets.
 _SKETCH_BLOCK_FACTOR = 4
+_ROUNDING = 1e-9
 
 
 def jaccard_classes(docs: DataFrame, method: ChosenPath = ChosenPath()) -> DataFrame:
@@ -41,8 +45,8 @@ def jaccard_classes(docs: DataFrame, method: ChosenPath = ChosenPath()) -> DataF
     ids come last, and ties go to the lower `text_key`, which stands for the text.
 
     A text of fewer words than a shingle is one shingle. A null, empty or blank text has none, so it
-    has no links and is its own class. Repeated rows link to each other like any copies. No rows
-    give no rows, and other columns are ignored.
+    has no links and is its own class. Repeated rows link to each other like any copies. A text of
+    any length is compared whole, no rows give no rows, and other columns are ignored.
     """
     signed = written(
         docs.select("doc_id", _text_key(), _word_hashes()).mapInArrow(
@@ -61,8 +65,8 @@ def jaccard_classes(docs: DataFrame, method: ChosenPath = ChosenPath()) -> DataF
             F.any_value("signature").alias("signature"),
         )
     )
-    visits = _likely_visits(leaf_buckets(texts, method), texts, method)
-    classes = _classes(texts, _verified_links(docs, visits, method))
+    placed = _with_anchors(leaf_buckets(texts, method), texts)
+    classes = _classes(texts, _links(docs, placed, method))
     rows = signed.select("doc_id", "text_key")
     classed = lookup_join(
         rows.where(has_words), classes, ["text_key"], spread_by=["doc_id"], counted_by="copies"
@@ -114,44 +118,95 @@ def _sign(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         )
 
 
-def _with_homes(leaves: DataFrame, method: ChosenPath) -> DataFrame:
-    """Per text, its distinct `buckets` and its `home`: a block of the texts with its anchor."""
-    placed = checkpointed(
-        leaves.groupBy("text_key", "n_shingles").agg(
-            F.min("anchor").alias("anchor"),
-            F.collect_set(F.struct("membership", "bucket_size")).alias("buckets"),
-        )
+def _with_anchors(leaves: DataFrame, texts: DataFrame) -> DataFrame:
+    """Per text in any bucket: its distinct `buckets`, their lowest `anchor`, and its `sketch`."""
+    # One byte of each token is enough to compare signatures.
+    sketch = F.transform("signature", lambda token: F.shiftright(token, 24).cast("byte"))
+    placed = leaves.groupBy("text_key", "n_shingles").agg(
+        F.min("anchor").alias("anchor"),
+        F.collect_set(F.struct("membership", "bucket_size")).alias("buckets"),
     )
+    sketches = texts.select("text_key", "doc_id", "copies", sketch.alias("sketch"))
+    return checkpointed(placed.join(sketches, "text_key"))
+
+
+def _with_homes(placed: DataFrame, method: ChosenPath, min_homes: int = 1) -> DataFrame:
+    """Add the `home`: one `block` of the `n_homes` that the texts with one anchor fill."""
     n_texts = F.count("*")
     load = F.greatest(n_texts / method.block_texts, F.sum("n_shingles") / method.block_shingles)
     anchors = placed.groupBy("anchor").agg(n_texts.alias("n_texts"), F.ceil(load).alias("n_homes"))
-    home = F.xxhash64("anchor", _block_among(F.col("n_homes")))
-    sized = lookup_join(placed, anchors, ["anchor"], "inner", ["text_key"], "n_texts")
-    return sized.select("text_key", "buckets", home.alias("home"))
+    anchors = anchors.where(F.col("n_homes") >= min_homes)
+    return (
+        lookup_join(placed, anchors, ["anchor"], "inner", ["text_key"], "n_texts")
+        .withColumn("block", _block_among(F.col("n_homes")))
+        .withColumn("home", F.xxhash64("anchor", "block"))
+    )
+
+
+def _cliques(docs: DataFrame, crowds: DataFrame, method: ChosenPath) -> DataFrame:
+    """The texts close to their crowd's centre, with their `clique` and their links in it."""
+    width, closeness = method.shingle_words, (1 + method.threshold) / 2 + _ROUNDING
 
+    def find_centre(home: pa.Table) -> pa.Table:
+        centre = shingles.centre(_shingle_sets(home, width)).view(np.int64)
+        return home.select(["anchor", "n_homes"])[:1].append_column("centre", pack_lists([centre]))
 
-def _likely_visits(leaves: DataFrame, texts: DataFrame, method: ChosenPath) -> DataFrame:
+    def keep_close(home: pa.Table, centres: pa.Table) -> pa.Table:
+        texts = home.select(["text_key", "copies", "anchor"])
+        if not (home.num_rows and centres.num_rows):
+            return texts[:0]
+        sets = [unpack_lists(centres["centre"])[0].view(np.uint64), *_shingle_sets(home, width)]
+        return texts.filter(shingles.jaccard(sets, [0], np.arange(1, len(sets)))[0] > closeness)
+
+    members = checkpointed(_with_word_hashes(crowds, docs))
+    centres = (
+        members.where(F.col("block") == 0)
+        .groupBy("anchor")
+        .applyInArrow(find_centre, "anchor long, n_homes long, centre array<long>")
+        .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_homes") - 1)))
+    )
+    close = checkpointed(
+        members.groupBy("anchor", "block")
+        .cogroup(centres.groupBy("anchor", "block"))
+        .applyInArrow(keep_close, "text_key binary, copies long, anchor long")
+    )
+    totals = {"n_rows": F.sum("copies"), "linked_to": F.min("text_key")}
+    return with_group_totals(close, ["anchor"], ["text_key"], **totals).selectExpr(
+        "text_key", "linked_to", "n_rows - copies AS n_linked", "xxhash64(anchor) | 1 AS clique"
+    )
+
+
+def _links(docs: DataFrame, placed: DataFrame, method: ChosenPath) -> DataFrame:
+    """Rows of `text_key`, a text `linked_to` it and `n_linked`, which add up to all its links."""
+    crowds = checkpointed(_with_homes(placed, method, min_homes=2).drop("buckets", "sketch"))
+    if crowds.isEmpty():
+        visits = _likely_visits(placed.withColumn("clique", F.lit(None).cast("long")), method)
+        return _verified_links(docs, visits, method)
+    cliques = checkpointed(_cliques(docs, crowds, method))
+    placed = placed.join(cliques.select("text_key", "clique"), "text_key", "left")
+    placed = checkpointed(placed.withColumn("anchor", F.coalesce("clique", "anchor")))
+    verified = _verified_links(docs, _likely_visits(placed, method), method)
+    return verified.unionByName(cliques.drop("clique"))
+
+
+def _likely_visits(placed: DataFrame, method: ChosenPath) -> DataFrame:
     """The texts whose signature is close to others in a bucket, whose homes are its `hosts`."""
     min_shared = method.min_shared_tokens
     about_text = ["text_key", "doc_id", "copies", "home"]
 
     def compare(tile: pa.Table) -> pa.Table:
         sketches = pc.list_flatten(tile["sketch"]).to_numpy().reshape(tile.num_rows, -1)
-        hosts = shingles.homes_with_a_match(sketches, tile["home"].to_numpy(), min_shared)
+        homes, cliques = tile["home"].to_numpy(), tile["clique"].fill_null(0).to_numpy()
+        hosts = shingles.homes_with_a_match(sketches, homes, cliques, min_shared)
         hosts = pa.array(hosts, pa.list_(pa.int64()))
         found = tile.select(about_text).append_column("hosts", hosts)
         return found.filter(hosts.value_lengths().to_numpy() > 0)
 
-    # One byte of each token is enough to compare signatures.
-    sketch = F.transform("signature", lambda token: F.shiftright(token, 24).cast("byte"))
-    n_blocks = F.ceil(F.col("bucket_size") / (method.block_texts * _SKETCH_BLOCK_FACTOR))
-    own, other = _block_among(n_blocks), F.col("other_block")
+    housed = _with_homes(placed, method)
+    housed = housed.select(*about_text, "clique", "sketch", F.inline("buckets"))
+    members = mark_large_groups(housed, _main_cliques(placed), "membership", ["text_key"], "n_main")
     return checkpointed(
-        _with_homes(leaves, method)
-        .join(texts.select("text_key", "doc_id", "copies", sketch.alias("sketch")), "text_key")
-        .select(*about_text, "sketch", F.inline("buckets"))
-        .withColumn("other_block", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
-        .withColumns({"low": F.least(own, other), "high": F.greatest(own, other)})
+        _in_tiles(members.fillna(0, "n_main"), method.block_texts * _SKETCH_BLOCK_FACTOR)
         .groupBy("membership", "low", "high")
         .applyInArrow(
             compare, "text_key binary, doc_id long, copies long, home long, hosts array<long>"
@@ -161,6 +216,45 @@ def _likely_visits(leaves: DataFrame, texts: DataFrame, method: ChosenPath) -> D
     )
 
 
+def _main_cliques(placed: DataFrame) -> DataFrame:
+    """Per bucket that has any, its largest clique as `main`, and how many texts that has there."""
+    members = placed.dropna(subset="clique").select("clique", F.inline("buckets"))
+    sizes = members.groupBy("membership", "clique").count().toDF("membership", "main", "n_main")
+    largest = sizes.groupBy("membership").agg(F.max(F.struct("n_main", "main")).alias("largest"))
+    return checkpointed(largest.select("membership", "largest.*"))
+
+
+def _in_tiles(members: DataFrame, block_texts: int) -> DataFrame:
+    """Copy a text to each pair of blocks, `low` and `high`, of its bucket that it is compared in.
+
+    The main clique has blocks of its own, after the others, and those do not meet each other.
+    """
+    n_main = F.ceil(F.col("n_main") / block_texts)
+    n_others = F.ceil((F.col("bucket_size") - F.col("n_main")) / block_texts)
+    is_main = F.col("clique") == F.col("main")
+    own = F.when(is_main, n_others + _block_among(n_main)).otherwise(_block_among(n_others))
+    n_met = F.when(is_main, n_others).otherwise(n_others + n_main)
+    return (
+        members.where(n_met > 0)
+        .withColumn("met", F.explode(F.sequence(F.lit(0), n_met - 1)))
+        .withColumns({"low": F.least(own, "met"), "high": F.greatest(own, "met")})
+    )
+
+
+def _with_word_hashes(texts: DataFrame, docs: DataFrame) -> DataFrame:
+    return (
+        prefiltered(docs.select(F.col("doc_id").cast("long"), "text"), texts, ["doc_id"])
+        .select(_text_key(), "text")
+        .dropDuplicates(["text_key"])
+        .join(texts, "text_key")
+        .select(*texts.columns, _word_hashes())
+    )
+
+
+def _shingle_sets(texts: pa.Table, width: int) -> list[np.ndarray]:
+    return [shingles.shingle_set(own, width) for own in unpack_lists(texts["word_hashes"])]
+
+
 def _verified_links(docs: DataFrame, visits: DataFrame, method: ChosenPath) -> DataFrame:
     """Per text and meeting of two homes: the rows it links to, and one text `linked_to` it."""
     width, threshold = method.shingle_words, method.threshold
@@ -169,7 +263,7 @@ def _verified_links(docs: DataFrame, visits: DataFrame, method: ChosenPath) -> D
         meeting = meeting.sort_by("text_key")
         homes, copies = meeting["home"].to_numpy(), meeting["copies"].to_numpy()
         left, right = (np.flatnonzero(homes == meeting[end][0].as_py()) for end in ("low", "high"))
-        sets = [shingles.shingle_set(own, width) for own in unpack_lists(meeting["word_hashes"])]
+        sets = _shingle_sets(meeting, width)
         rows, columns = np.nonzero(shingles.jaccard(sets, left, right) >= threshold)
         one, other = left[rows], right[columns]
         is_new = (one < other) | (homes[one] != homes[other])
@@ -182,14 +276,10 @@ def _verified_links(docs: DataFrame, visits: DataFrame, method: ChosenPath) -> D
         return pa.table(columns, ["text_key", "linked_to", "n_linked"]).filter(n_linked > 0)
 
     return checkpointed(
-        prefiltered(docs.select(F.col("doc_id").cast("long"), "text"), visits, ["doc_id"])
-        .select(_text_key(), "text")
-        .dropDuplicates(["text_key"])
-        .join(visits, "text_key")
-        .select("text_key", "copies", "home", "hosts", _word_hashes())
+        _with_word_hashes(visits, docs)
         .withColumn("host", F.explode("hosts"))
         .withColumns({"low": F.least("home", "host"), "high": F.greatest("home", "host")})
-        .drop("host", "hosts")
+        .drop("doc_id", "host", "hosts")
         .groupBy("low", "high")
         .applyInArrow(verify, "text_key binary, linked_to binary, n_linked long")
     )

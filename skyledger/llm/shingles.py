@@ -41,15 +41,26 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return np.min(least, axis=0).astype(np.int32)
 
 
-def homes_with_a_match(sketches: np.ndarray, homes: np.ndarray, min_shared: int) -> list[list[int]]:
+def centre(sets: Sequence[np.ndarray]) -> np.ndarray:
+    """The shingles that most of the sets have."""
+    values, counts = np.unique(np.concatenate(sets), return_counts=True)
+    return values[2 * counts > len(sets)]
+
+
+def homes_with_a_match(
+    sketches: np.ndarray, homes: np.ndarray, cliques: np.ndarray, min_shared: int
+) -> list[list[int]]:
     """For each sketch, the homes of the other sketches that share `min_shared` tokens with it.
 
     One match settles a home, so a crowd of near copies is done after a few comparisons each.
+    Members of the same clique, where that is not 0, are not compared at all.
     """
     matched = [[] for _ in homes]
     for home in set(homes.tolist()):
-        open_rows, open_sketches = np.arange(len(homes)), sketches
-        for resident in np.flatnonzero(homes == home):
+        residents = np.flatnonzero(homes == home)
+        open_rows = np.flatnonzero((cliques == 0) | (cliques != cliques[residents[0]]))
+        open_sketches = sketches[open_rows]
+        for resident in residents:
             shared = (open_sketches == sketches[resident]).sum(axis=1, dtype=np.uint8)
             is_close = (shared >= min_shared) & (open_rows != resident)
             if is_close.any():

@@ -62,6 +62,21 @@ def test_crowds_chains_and_shared_passages_lose_no_link_in_small_blocks(spread_o
     assert classes_of(spread_out, texts, bucket_limit=8, block_texts=12) == brute_force(texts)
 
 
+def test_only_the_fringe_of_a_crowd_is_compared_with_all_of_it(spark, monkeypatch):
+    n_trips, verified_links = [], near_duplicates._verified_links
+
+    def counted(docs, visits, method):
+        n_trips.append(visits.selectExpr("explode(hosts)").count())
+        return verified_links(docs, visits, method)
+
+    monkeypatch.setattr(near_duplicates, "_verified_links", counted)
+    fringe = [edited(prose("crowd", 150), 3, -seed) for seed in range(1, 6)]
+    for size in (60, 240):
+        texts = [edited(prose("crowd", 150), 1, seed) for seed in range(size)] + fringe
+        assert classes_of(spark, texts, bucket_limit=8, block_texts=12) == brute_force(texts)
+        assert n_trips[-1] < 2 * size
+
+
 def test_few_runs_still_reach_the_recall_that_they_aim_at(spark):
     method = dict(recall=0.9, max_depth=1)
     assert ChosenPath(**method).n_runs == 2 < ChosenPath().n_runs
