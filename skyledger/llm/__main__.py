@@ -19,7 +19,7 @@ from skyledger.llm import (
 
 JOBS = {
     "judge": [quality.quality_rules, language.language_id, toxicity.toxicity_scores],
-    "protect": [pseudonyms.pii_pseudonyms, credentials.secret_scan],
+    "protect": [pseudonyms.pii_pseudonyms, pseudonyms.trial_pseudonyms, credentials.secret_scan],
     "compare": [near_duplicates.near_duplicate_classes, vector_search.top_k_search],
     "clean": [substring_dedup.substring_dedup, conversation_repair.repair_conversations],
     "prepare": [web_archive.warc_round_trip, mixing.source_mix],

@@ -1,11 +1,12 @@
 """A keyed permutation of tuples of bounded numbers, as a column expression.
 
 This is an alternating Feistel network with addition per symbol, as in FFX (Bellare, Rogaway and
-Spies 2010). Each symbol has a radix of its own, so the result always lies in the input's format and
-no cycle walking is needed. It is not one of the certified modes FF1 and FF3.
+Spies 2010). Each symbol has a radix of its own, so the result always lies in the input's format.
+It is not one of the certified modes FF1 and FF3.
 """
 
 import hashlib
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column
@@ -15,6 +16,9 @@ from skyledger.functions.evaluation import let
 
 _STEPS = 10
 
+# The chance that a walk needs more turns is below one in 10 ** 22.
+_LONGEST_WALK = 128
+
 
 @dataclass(frozen=True)
 class Feistel:
@@ -48,3 +52,22 @@ class Feistel:
             return F.aggregate(steps, symbols.cast("array<long>"), step)
 
         return let(radices.cast("array<long>"), network)
+
+
+def walked(
+    start: Column, permuted: Callable[[Column], Column], belongs: Callable[[Column], Column]
+) -> Column:
+    """Narrow a permutation to the values that belong, as `start` does, by repeating it.
+
+    This is cycle walking (Black and Rogaway 2002). A third of all values or more should belong.
+    """
+
+    def with_verdict(value: Column, has_arrived: Column) -> Column:
+        return F.struct(value.cast("array<long>").alias("value"), has_arrived.alias("has_arrived"))
+
+    def further(state: Column, _: Column) -> Column:
+        moved = let(permuted(state["value"]), lambda new: with_verdict(new, belongs(new)))
+        return F.when(state["has_arrived"], state).otherwise(moved)
+
+    turns = F.array_repeat(F.lit(0), _LONGEST_WALK)
+    return F.aggregate(turns, with_verdict(start, F.lit(False)), further)["value"]

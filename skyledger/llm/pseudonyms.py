@@ -6,22 +6,19 @@ valid, equal values get equal pseudonyms in every document, different ones never
 key undoes it all. It is one pass of built-in Spark functions, without a shuffle or a lookup table.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.evaluation import let, pinned
 from skyledger.llm.corpus import INPUT, beside_input, input_row, read_table
-from skyledger.llm.feistel import Feistel
+from skyledger.llm.feistel import Feistel, walked
 from skyledger.llm.text import find_all, locate_all, replace_all, text_or_empty
 
-# Anyone can undo pseudonyms made with this key. It is for trial runs.
-PUBLIC_TRIAL_KEY = "public trial key"
-
 # The years 1800 to 2199 are one whole cycle of the calendar, whose days factor into two halves.
 _FIRST_DAY = date(1800, 1, 1)
 _DAY_RADICES = (189, 773)
@@ -30,35 +27,105 @@ _DAY_RADICES = (189, 773)
 _START = r"(?<![0-9A-Za-z])(?<![0-9]\.)"
 _END = r"(?![0-9A-Za-z]|\.[0-9])"
 
-_EMAIL = r"[0-9A-Za-z][0-9A-Za-z._%+-]{0,63}+@(?:[0-9A-Za-z-]{1,63}\.){1,8}[A-Za-z]{2,24}"
-_CARD = r"[2-9]\d{12,18}|[2-9]\d{3}(?:[ -]\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{4,5}"
+# Digits, and the letters and accents of the Latin, Greek and Cyrillic scripts.
+_SIGNS = "0-9A-Za-zÀ-ÖØ-öø-ԯ"
+
+# The first and last of each run of characters that can stand in for each other in an address.
+_ALPHABETS = ["09", "AZ", "az", "ÀÖ", "ØÞ", "àö", "øþ", "Āſ", "ΑΡ", "ΣΩ", "αρ", "σω", "АЯ", "ая"]
+
+_EMAIL = rf"[{_SIGNS}][{_SIGNS}._%+-]{{0,63}}+@(?:[{_SIGNS}-]{{1,63}}\.){{1,8}}[A-Za-z]{{2,24}}"
+_CARD = r"[2-9]\d{12,18}|3\d{3}[ -]\d{6}[ -]\d{4,5}"
+
+# Four groups of four digits or more, up to one that starts a date or a card of another form.
+_CARD_GROUPS = r"\d{4}(?:[ -]\d{4}){3}(?:[ -]\d{4}(?![-/]\d\d[-/]\d\d)(?![ -]\d{6}[ -]\d{4}))*"
+_DATE = rf"\d{{4}}[-/]\d\d[-/]\d\d(?:(?=T\d)|{_END})|(?:\d\d\.\d\d\.|\d\d/\d\d/)\d{{4}}{_END}"
 _OCTET = r"(?:0|[1-9]\d{0,2})"
 _AMERICAN_PHONE = r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}"
 _INTERNATIONAL_PHONE = r"\+[1-9](?:(?:[ -]| ?\(|\) ?)?\d){7,14}"
 _COUNTRY_CODE = r"^\+(?:[17]|\d\d)"
 
+Rewrite = Callable[[Column, Feistel], Column]
+
 
 @dataclass(frozen=True)
 class Kind:
-    """`pseudonym` takes a match of `pattern` and a cipher, and gives null if it is not valid."""
+    """`swaps` takes a match of `pattern` and a cipher, and lists what may be replaced in it.
+
+    Each item has its `offset` in the match and the `pseudonym`, which is null if it is not valid.
+    """
 
     name: str
     pattern: str
-    pseudonym: Callable[[Column, Feistel], Column]
+    swaps: Rewrite
+
+    @classmethod
+    def of_whole_matches(cls, name: str, pattern: str, pseudonym: Rewrite) -> "Kind":
+        return cls(name, pattern, lambda *given: F.array(_swap(F.lit(0), pseudonym(*given))))
+
+
+def _swap(offset: Column, pseudonym: Column) -> Column:
+    return F.struct(offset.alias("offset"), pseudonym.alias("pseudonym"))
 
 
 def _card(value: Column, cipher: Feistel) -> Column:
-    """Valid by its Luhn digit. The first digit names the network and stays."""
+    def permuted(digits: Column, _widths: Column) -> Column:
+        return F.when(_is_card(digits), _other_card(digits, cipher))
+
+    return _with_numbers(value, r"\d", permuted)
+
+
+def _cards_among_groups(value: Column, cipher: Feistel) -> Column:
+    """Any four groups in a row may be a card. Of valid ones that overlap, the first counts.
+
+    A pseudonym must not make a card with the groups before it, or undoing it would find that one.
+    """
+
+    def swaps(groups: Column) -> Column:
+        def written(first: Column, n_groups: Column) -> Column:
+            own = F.transform(F.array_repeat(first, n_groups), lambda start, i: groups[start + i])
+            return F.array_join(own, "")
+
+        def digits_of(first: Column, n_groups: Column) -> Column:
+            return find_all(written(first, n_groups), r"\d").cast("array<long>")
+
+        def choose(cards: Column, first: Column) -> Column:
+            free = F.coalesce(F.try_element_at(cards, F.lit(-1))["first"] + 4, F.lit(0))
+            card = F.struct(first.alias("first"), F.least(first - free, F.lit(3)).alias("n_before"))
+            return F.when(first >= free, F.array_append(cards, card)).otherwise(cards)
+
+        def swap(card: Column) -> Column:
+            first, n_before = card["first"], card["n_before"]
+
+            def comes_first(digits: Column) -> Column:
+                joined = F.concat(digits_of(first - n_before, n_before), digits)
+                rivals = F.slice(F.lit([1, 5, 9]), 1, n_before)
+                return ~F.exists(rivals, lambda start: let(F.slice(joined, start, 16), _is_card))
 
-    def permuted(digits: Column) -> Column:
-        account = F.slice(digits, 2, F.size(digits) - 2)
-        radices = F.array_repeat(F.lit(10), F.size(account))
-        body = F.concat(F.slice(digits, 1, 1), cipher.permute(account, radices, "card"))
-        whole = let(body, lambda new: F.array_append(new, _luhn_digit(new)))
-        is_valid = _luhn_digit(F.slice(digits, 1, F.size(digits) - 1)) == F.element_at(digits, -1)
-        return F.when(is_valid, whole)
+            def permuted(digits: Column, _widths: Column) -> Column:
+                return walked(digits, lambda old: _other_card(old, cipher), comes_first)
 
-    return _with_numbers(value, r"\d", lambda digits, _: permuted(digits))
+            spelled = F.rtrim(written(first, F.lit(4)), F.lit(" -"))
+            return _swap(5 * first, let(spelled, lambda own: _with_numbers(own, r"\d", permuted)))
+
+        firsts = F.sequence(F.lit(0), F.size(groups) - 4)
+        valid = F.filter(firsts, lambda first: let(digits_of(first, F.lit(4)), _is_card))
+        none = F.array().cast("array<struct<first: int, n_before: int>>")
+        return F.transform(F.aggregate(valid, none, choose), swap)
+
+    return let(find_all(value, r"\d{4}\D?"), swaps)
+
+
+def _is_card(digits: Column) -> Column:
+    check = _luhn_digit(F.slice(digits, 1, F.size(digits) - 1))
+    return (digits[0] >= 2) & (check == F.element_at(digits, -1))
+
+
+def _other_card(digits: Column, cipher: Feistel) -> Column:
+    """The first digit names the network and stays, and the last is the new Luhn digit."""
+    account = F.slice(digits, 2, F.size(digits) - 2)
+    radices = F.array_repeat(F.lit(10), F.size(account))
+    body = F.concat(F.slice(digits, 1, 1), cipher.permute(account, radices, "card"))
+    return let(body, lambda new: F.array_append(new, _luhn_digit(new)))
 
 
 def _luhn_digit(body: Column) -> Column:
@@ -108,43 +175,64 @@ def _phone(value: Column, cipher: Feistel) -> Column:
         ranges = F.transform(groups, bounds)
         return let(ranges, lambda own: _within(groups, own["low"], own["high"], cipher, "phone"))
 
-    national = F.regexp_replace(value, _COUNTRY_CODE, "")
-    return F.concat(
-        F.regexp_extract(value, _COUNTRY_CODE, 0),
-        _with_numbers(national, r"\d{4}$|\d{1,3}", permuted),
-    )
+    def from_bare(bare: Column) -> Column:
+        national = F.regexp_replace(bare, _COUNTRY_CODE, "")
+        new = _with_numbers(national, r"\d{4}$|\d{1,3}", permuted)
+        digits = find_all(F.concat(F.regexp_extract(bare, _COUNTRY_CODE, 0), new), r"\d")
+        return replace_all(value, r"\d", digits)
+
+    # Only the digits decide, so a number is the same however it is spaced.
+    return let(F.regexp_replace(value, r"[^+\d]", ""), from_bare)
 
 
-def _calendar_date(order: str, value: Column, cipher: Feistel) -> Column:
-    """A day that exists. It maps to the same day in whichever `order` it is written."""
+def _calendar_date(value: Column, cipher: Feistel) -> Column:
+    """A day that exists. It maps to the same day in whichever order it is written.
+
+    With slashes the month comes first, unless that number can only be a day. So that a pseudonym
+    reads like its original, days after the 12th map to each other.
+    """
     first_day, radix = F.lit(_FIRST_DAY), _DAY_RADICES[1]
-    lows, highs = F.lit([0, 0]), F.lit([size - 1 for size in _DAY_RADICES])
+    order = (
+        F.when(value.rlike(r"^\d{4}"), "ymd")
+        .when(value.rlike(r"\.|^1[3-9]|^[23]"), "dmy")
+        .otherwise("mdy")
+    )
+
+    def day_of(halves: Column) -> Column:
+        return F.date_add(first_day, (halves[0] * radix + halves[1]).cast("int"))
 
-    def fields(halves: Column) -> Column:
-        day = F.date_add(first_day, (halves[0] * radix + halves[1]).cast("int"))
-        parts = {"y": F.year(day), "m": F.month(day), "d": F.day(day)}
-        return F.when(halves.isNotNull(), F.array(*(parts[letter] for letter in order)))
+    def fields(day: Column) -> Column:
+        parts, letters = F.array(F.year(day), F.month(day), F.day(day)), F.split(order, "")
+        return F.transform(letters, lambda letter: parts[F.instr(F.lit("ymd"), letter) - 1])
+
+    def other_day(day: Column) -> Column:
+        number = F.datediff(day, first_day)
+        halves = walked(
+            F.array(F.floor(number / radix), number % radix),
+            lambda old: cipher.permute(old, F.lit(list(_DAY_RADICES)), "date"),
+            lambda new: (F.day(day_of(new)) > 12) == (F.day(day) > 12),
+        )
+        return F.when(number.between(0, math.prod(_DAY_RADICES) - 1), let(day_of(halves), fields))
 
     def permuted(parts: Column, _widths: Column) -> Column:
-        day = F.concat_ws("-", *(parts[order.index(letter)] for letter in "ymd")).try_cast("date")
-        halves = let(F.datediff(day, first_day), lambda n: F.array(F.floor(n / radix), n % radix))
-        return let(_within(halves, lows, highs, cipher, "date"), fields)
+        in_order = (parts[F.instr(order, letter) - 1] for letter in "ymd")
+        return let(F.concat_ws("-", *in_order).try_cast("date"), other_day)
 
     return _with_numbers(value, r"\d+", permuted)
 
 
 def _email(value: Column, cipher: Feistel) -> Column:
-    """Digits stay digits and letters keep their case. The top-level domain stays."""
-    changing = r"[0-9A-Za-z](?=.*\.)"
+    """Each character stays within its alphabet and case. The top-level domain stays."""
+    changing = rf"[{''.join(map('-'.join, _ALPHABETS))}](?=.*\.)"
+    firsts, lasts = (F.lit([ord(alphabet[end]) for alphabet in _ALPHABETS]) for end in (0, 1))
 
-    def first_alike(code: Column) -> Column:
-        letter = F.when(code >= ord("a"), ord("a")).when(code >= ord("A"), ord("A"))
-        return letter.otherwise(ord("0"))
+    def spelled(code: Column) -> Column:
+        return F.decode(F.unhex(F.lpad(F.hex(code), 4, "0")), "UTF-16BE")
 
     def permuted(codes: Column) -> Column:
-        lows = F.transform(codes, first_alike)
-        highs = F.transform(lows, lambda low: low + F.when(low == ord("0"), 9).otherwise(25))
-        return F.transform(_within(codes, lows, highs, cipher, "email"), lambda code: F.char(code))
+        lows = F.transform(codes, lambda code: F.array_max(F.filter(firsts, lambda n: n <= code)))
+        highs = F.transform(codes, lambda code: F.array_min(F.filter(lasts, lambda n: n >= code)))
+        return F.transform(_within(codes, lows, highs, cipher, "email"), spelled)
 
     codes = F.transform(find_all(value, changing), lambda char: F.ascii(char))
     return replace_all(value, changing, let(codes, permuted))
@@ -180,14 +268,13 @@ def _within(numbers: Column, lows: Column, highs: Column, cipher: Feistel, tweak
 
 
 KINDS = (
-    Kind("email", _EMAIL, _email),
-    Kind("card", rf"(?:{_CARD}){_END}", _card),
-    Kind("ip", rf"{_OCTET}(?:\.{_OCTET}){{3}}{_END}", _ip_address),
-    Kind("ssn", rf"\d{{3}}-\d\d-\d{{4}}{_END}", _social_security_number),
-    Kind("phone", rf"(?:{_AMERICAN_PHONE}|{_INTERNATIONAL_PHONE}){_END}", _phone),
-    Kind("date", rf"\d{{4}}[-/]\d\d[-/]\d\d(?:(?=T\d)|{_END})", partial(_calendar_date, "ymd")),
-    Kind("date", rf"\d\d\.\d\d\.\d{{4}}{_END}", partial(_calendar_date, "dmy")),
-    Kind("date", rf"\d\d/\d\d/\d{{4}}{_END}", partial(_calendar_date, "mdy")),
+    Kind.of_whole_matches("email", _EMAIL, _email),
+    Kind.of_whole_matches("card", rf"(?:{_CARD}){_END}", _card),
+    Kind("card", _CARD_GROUPS + _END, _cards_among_groups),
+    Kind.of_whole_matches("ip", rf"{_OCTET}(?:\.{_OCTET}){{3}}{_END}", _ip_address),
+    Kind.of_whole_matches("ssn", rf"\d{{3}}-\d\d-\d{{4}}{_END}", _social_security_number),
+    Kind.of_whole_matches("phone", rf"(?:{_AMERICAN_PHONE}|{_INTERNATIONAL_PHONE}){_END}", _phone),
+    Kind.of_whole_matches("date", f"(?:{_DATE})", _calendar_date),
 )
 
 
@@ -196,8 +283,9 @@ def pseudonymize(docs: DataFrame, key: str, kinds: tuple[Kind, ...] = KINDS) ->
 
     An entry has the `kind`, `start`, `end` (code points from 0, end excluded) and the `pseudonym`,
     never the original. Look-alikes that fail validation stay as they are. A null text stays null
-    and an empty one empty, both without entries. Every row comes back, repeated ones too, and
-    other columns pass through unless they are named like a result.
+    and an empty one empty, both without entries. A text of any length is searched to its end. Every
+    row comes back, repeated ones too, no rows give no rows, and other columns pass through unless
+    they are named like a result.
 
     Values derived from `key` are part of the query plan: guard event logs like the key itself.
     """
@@ -212,29 +300,40 @@ def restore(docs: DataFrame, key: str, kinds: tuple[Kind, ...] = KINDS) -> DataF
 def _rewrite(docs: DataFrame, cipher: Feistel, kinds: tuple[Kind, ...]) -> DataFrame:
     pattern = f"{_START}(?:{'|'.join(kind.pattern for kind in kinds)})"
 
-    def entry(match: Column) -> Column:
+    def swaps_in(match: Column) -> Column:
         def as_kind(kind: Kind) -> Column:
-            fields = F.struct(
-                F.lit(kind.name).alias("kind"),
-                match["start"].alias("start"),
-                match["end"].alias("end"),
-                kind.pseudonym(match["value"], cipher).alias("pseudonym"),
-            )
+            swaps = kind.swaps(match["value"], cipher)
+            valid = F.filter(swaps, lambda swap: swap["pseudonym"].isNotNull())
+            fields = F.struct(F.lit(kind.name).alias("kind"), valid.alias("swaps"))
             return F.when(match["value"].rlike(f"^{kind.pattern}$"), fields)
 
         return F.coalesce(*map(as_kind, kinds))
 
-    def outcome(found: Column, entries: Column) -> Column:
-        values = F.zip_with(entries["pseudonym"], found["value"], lambda a, b: F.coalesce(a, b))
+    def swapped(match: Column, change: Column) -> Column:
+        def put(value: Column, swap: Column) -> Column:
+            return F.overlay(value, swap["pseudonym"], swap["offset"] + 1)
+
+        return F.aggregate(change["swaps"], match["value"], put)
+
+    def entries(match: Column, change: Column) -> Column:
+        def entry(swap: Column) -> Column:
+            start, new = match["start"] + swap["offset"], swap["pseudonym"]
+            span = start.alias("start"), (start + F.length(new)).alias("end")
+            return F.struct(change["kind"].alias("kind"), *span, new.alias("pseudonym"))
+
+        return F.transform(change["swaps"], entry)
+
+    def outcome(found: Column, changes: Column) -> Column:
+        values = F.zip_with(found, changes, swapped)
         text = F.when(F.size(found) > 0, replace_all(F.col("text"), pattern, values))
         return F.struct(
             text.otherwise(F.col("text")).alias("text"),
-            F.filter(entries, lambda own: own["pseudonym"].isNotNull()).alias("pseudonyms"),
+            F.flatten(F.zip_with(found, changes, entries)).alias("pseudonyms"),
         )
 
     rewritten = let(
         locate_all(text_or_empty(), pattern),
-        lambda found: let(F.transform(found, entry), lambda entries: outcome(found, entries)),
+        lambda found: let(F.transform(found, swaps_in), lambda changes: outcome(found, changes)),
     )
     rows = (
         docs.select(input_row(docs, without=["text"]), pinned(rewritten).alias("outcome"))
@@ -244,6 +343,11 @@ def _rewrite(docs: DataFrame, cipher: Feistel, kinds: tuple[Kind, ...]) -> DataF
     return beside_input(rows, "text", "n_pseudonyms", "pseudonyms")
 
 
-def pii_pseudonyms(spark: SparkSession, data_dir: str, key: str = PUBLIC_TRIAL_KEY) -> DataFrame:
-    """Every document with pseudonyms for its personal data. Pass a secret `key` for real use."""
+def pii_pseudonyms(spark: SparkSession, data_dir: str, key: str) -> DataFrame:
+    """Every document with pseudonyms for its personal data, under a secret `key`."""
     return pseudonymize(read_table(spark, data_dir, "documents").select("doc_id", "text"), key)
+
+
+def trial_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what `pii_pseudonyms` would replace. The key is public, so this protects nothing."""
+    return pii_pseudonyms(spark, data_dir, "public trial key")

@@ -1,6 +1,7 @@
 """All numbers and addresses here are made up for the tests."""
 
 import itertools
+import random
 import re
 from datetime import datetime
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm import pseudonyms
 from skyledger.llm.feistel import Feistel
+from tests.llm.plain_pseudonyms import PlainPseudonyms
 from tests.llm.support import assert_extras_survive, documents, odd_rows, table_rows
 from tests.support.comparing import rows_of
 
@@ -80,6 +82,40 @@ def test_a_value_stays_linked_and_valid_in_every_spelling(swapped):
     assert email[0].lower() == email[1]
 
 
+def test_awkward_spellings_leave_nothing_in_the_clear(spark):
+    values = ["2024 4111 1111 1111 1111", "+44 20 7946 0958", "+442079460958"]
+    values += ["25/12/1990", "25.12.1990", "jörg.müller@example.com"]
+    docs = documents(spark, enumerate(values))
+    result = pseudonyms.pseudonymize(docs, KEY).checkpoint()
+    card, spaced, bare, slashed, dotted, email = dict(rows_of(result, "doc_id", "text")).values()
+    assert card.startswith("2024 4") and "1111 1111" not in card
+    assert spaced.replace(" ", "") == bare != values[2]
+    assert slashed.replace("/", ".") == dotted != values[4]
+    assert "rg.m" not in email and "ller" not in email and len(email) == len(values[5])
+    assert rows_of(pseudonyms.restore(result, KEY), *docs.columns) == rows_of(docs)
+
+
+def test_generated_texts_are_rewritten_as_in_plain_python_and_restored(spark):
+    draw = random.Random(0)
+    forms = ["4###############", "3###-######-#####", "1##.##.#.2##", "###-##-####"]
+    forms += ["(###) ###-####", "+7##########"]
+    forms += ["+4# ## #### ####", "+1 ###-###-####", "19##-0#-2#", "2#.1#.20##", "1#/0#/19##"]
+    forms += ["Zoë.x#@ex-#.example.org", "иван#@пример.example.ru", "#### #### #### ####", "word"]
+
+    def value(form):
+        return re.sub("#", lambda _: draw.choice("0123456789"), form)
+
+    texts = [", ".join(map(value, draw.choices(forms, k=8))) for _ in range(150)]
+    texts += [value(" ".join(["####"] * n)) for n in [*range(5, 40), 5000]]
+    docs = documents(spark, enumerate(texts))
+    result = pseudonyms.pseudonymize(docs, KEY).checkpoint()
+    expected = list(enumerate(map(PlainPseudonyms(KEY).rewrite, texts)))
+    assert rows_of(result, "doc_id", "text") == expected
+    for row in result.collect():
+        assert all(row.text[own.start : own.end] == own.pseudonym for own in row.pseudonyms)
+    assert rows_of(pseudonyms.restore(result, KEY), *docs.columns) == rows_of(docs)
+
+
 def test_the_network_is_a_permutation_that_depends_on_the_key(spark):
     symbols = F.array(F.col("id") % 7, F.floor(F.col("id") / 7) % 10, F.floor(F.col("id") / 70))
     radices = F.lit([7, 10, 3])
@@ -105,7 +141,7 @@ def test_odd_rows_pass_through_and_a_long_list_is_rewritten_to_its_end(spark):
 
 def test_the_job_leaves_no_personal_data_and_touches_nothing_else(spark, sample_dir):
     personal = re.compile(r"\S+@\S+|\b\d{16}\b|\d+\.\d+\.\d+\.\d+|\(\d{3}\) \d{3}-\d{4}")
-    new = dict(rows_of(pseudonyms.pii_pseudonyms(spark, sample_dir), "doc_id", "text"))
+    new = dict(rows_of(pseudonyms.pii_pseudonyms(spark, sample_dir, KEY), "doc_id", "text"))
     for doc in table_rows(sample_dir, "documents"):
         for value in personal.findall(doc["text"]):
             is_look_alike = value.isdigit() and not passes_luhn(value)
