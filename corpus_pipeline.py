@@ -3,6 +3,9 @@
 Each stage takes `(spark, docs, sf_dir)` and works on all that the stage before it kept. All but the
 last return the columns they were given. `run` stores each result as Parquet in the session's shared
 folder, so a lost executor never costs more than the stage it was in.
+
+In every stage, texts of any length are read whole, no rows give no rows, and other columns pass
+through under any name, but for those of the last stage's results.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,12 +27,18 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return near_duplicates.drop_near_duplicates(docs)
 
 
-def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def redact_secrets(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, mask_examples: bool = True
+) -> DataFrame:
     """Mask every secret found, and bring `n_chars` up to date. Other rows stay as they are.
 
-    Widely copied values are masked too: one that has leaked far is not thereby harmless.
+    Widely copied values are masked too unless `mask_examples` is off, since one that has leaked far
+    is not thereby harmless. Null and empty texts stay so, and repeated rows all come back.
     """
     found = credentials.find_secrets(_shielded(docs))
+    if not mask_examples:
+        own = F.filter("findings", lambda finding: finding["verdict"] != credentials.EXAMPLE)
+        found = found.withColumn("findings", own)
     masked = found.withColumn("text", credentials.redacted(F.col("text"), F.col("findings")))
     if "n_chars" in docs.columns:
         stated = F.col(INPUT)["n_chars"]
@@ -39,12 +48,18 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until the sources weigh 5, 2 and 1 in turn."""
+    """Leave out or repeat documents until the sources weigh 5, 2 and 1 in turn.
+
+    Texts without words are left out. Null is a source, and repeated rows are separate documents.
+    """
     return mixing.mix_documents(docs, mixing.cycling_weights())
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Swap each text for `token_ids` and `n_tokens`, and say whether decoding gives it back."""
+    """Swap each text for `token_ids` and `n_tokens`, and say whether decoding gives it back.
+
+    A null text has no ids, like an empty one, and repeated rows all come back.
+    """
     vocabulary, ids = bpe.Vocabulary.load(), F.col("token_ids")
     digested = _shielded(docs).withColumn("text_sha256", F.sha2(text_or_empty(), 256))
     encoded = (
