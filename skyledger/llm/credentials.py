@@ -120,8 +120,9 @@ def find_secrets(
     `repository` and `owner` name columns; by default a document is a repository of its source.
 
     A null or empty text has no findings, and all null owners are one owner. Every row comes back,
-    and repeating one changes no count. Other columns pass through, unless named `findings`.
-    Texts are scanned once, and the rows stored in between: drop the text if it is not needed.
+    and repeating one changes no count. No rows give no rows, and other columns pass through unless
+    named `findings`. Texts of any length are scanned once to their end, and the rows are stored in
+    between: drop the text if it is not needed.
     """
     scanned = written(
         docs.select(

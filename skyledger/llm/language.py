@@ -102,8 +102,8 @@ def identify(docs: DataFrame, model: LanguageModel, keep_text: bool = True) -> D
     """Add `lang_pred` and its posterior probability `score`, from the whole text and nothing else.
 
     A text that is null or has no letter gets `und` and 0, as does every text if the model knows no
-    language. Ties go to the first language by name. Every row comes back, repeated ones too, and
-    other columns pass through unless they are named like a result.
+    language. Ties go to the first language by name. Every row comes back, repeated ones too, no
+    rows give no rows, and other columns pass through unless they are named like a result.
     """
     shared = docs.sparkSession.sparkContext.broadcast((_letter_codes(), model.log_probabilities))
     features, log_priors = model.features, model.log_priors

@@ -120,7 +120,8 @@ def judge_documents(
     no host and is judged alone. Repeated rows each count and each come back; no rows give no rows.
     Other columns pass through, unless they are named like a result.
 
-    Texts are measured once, and the rows stored in between: drop the text if it is not needed.
+    Texts of any length are measured once and whole, and the rows are stored in between: drop the
+    text if it is not needed.
     """
     measured = written(
         docs.select(

@@ -96,7 +96,8 @@ def train(
 def score_documents(docs: DataFrame, net: ConvNet, keep_text: bool = True) -> DataFrame:
     """Add `score`, from 0 to 1, for the whole text. A null text scores like an empty one.
 
-    Every row comes back, repeated ones too, and other columns pass through unless named `score`.
+    Every row comes back, repeated ones too, no rows give no rows, and other columns pass through
+    unless named `score`.
     """
     arrays = docs.sparkSession.sparkContext.broadcast(vars(net))
 

@@ -1,6 +1,7 @@
 """All credentials here are made up for the tests."""
 
 import hashlib
+import random
 import re
 
 from pyspark.sql import functions as F
@@ -82,3 +83,27 @@ def test_redaction_masks_overlapping_secrets_once(spark):
 
 def test_no_documents(spark):
     assert credentials.find_secrets(documents(spark, [])).collect() == []
+
+
+def test_ownership_and_added_spans_agree_with_counting_by_hand(spark):
+    draw = random.Random(0)
+    forms = [("hex", HEX + "{:x}"), ("opaque", OPAQUE + "{}"), ("login", "://user:made-up{}")]
+    values = [(kind, form.format(number)) for number in range(12) for kind, form in forms]
+    owners, chances = [*"abcdefg", None], [1 / (1 + n // 3) ** 2 for n in range(len(values))]
+    held = [(draw.randrange(90), draw.choices(values, chances, k=3)) for _ in range(120)]
+    rows = [(n, "".join(f"{text}@ " for _, text in own), owners[n % 8]) for n, own in held]
+
+    def findings(doc_id, own):
+        start = 0
+        for kind, text in own:
+            repositories = {n for n, others in held if (kind, text) in others}
+            n_owners = len({n % 8 for n in repositories})
+            verdict = "example" if n_owners >= 5 and len(repositories) >= 10 else "live"
+            if kind == "hex" or verdict == "live":
+                yield doc_id, kind, start, start + len(text), len(repositories), n_owners, verdict
+            start += len(text) + 2
+
+    found = credentials.find_secrets(documents(spark, rows)).select("doc_id", F.inline("findings"))
+    expected = sorted(finding for doc in held for finding in findings(*doc))
+    assert rows_of(found.drop("secret_start", "secret_hash")) == expected
+    assert len({(finding[1], finding[-1]) for finding in expected}) == 4

@@ -39,3 +39,11 @@ def test_every_stage_takes_effect_on_odd_rows(spark):
 def test_a_run_over_no_documents(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_widely_copied_examples_can_be_left_unmasked(spark):
+    # Both values are made up for the test.
+    rows = [(n, "0123456789abcdef" * 2, f"owner {n}") for n in range(20)]
+    docs = documents(spark, [*rows, (20, "token=n0t-real-at-all", "a"), (21, None, None)])
+    masked = corpus_pipeline.redact_secrets(spark, docs, "unused", mask_examples=False).collect()
+    assert Counter(row.text for row in masked) == {rows[0][1]: 20, "token=[SECRET]": 1, None: 1}

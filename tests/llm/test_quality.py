@@ -1,3 +1,4 @@
+import statistics
 from collections import Counter
 
 import numpy as np
@@ -71,3 +72,24 @@ def test_the_prior_is_the_one_that_the_rates_were_drawn_from(spark):
 
 def test_no_documents(spark):
     assert quality.judge_documents(documents(spark, [])).collect() == []
+
+
+def test_host_verdicts_are_those_of_a_beta_posterior_worked_out_by_hand(spark):
+    hosts = {"a": (40, 38), "b": (3, 3), "c": (60, 5), "d": (25, 1), "e": (1, 1), "f": (30, 17)}
+    hosts |= {f"usual {number}": (10, 2 + number % 3) for number in range(14)}
+    rates = [n_failed / n_docs for n_docs, n_failed in hosts.values()]
+    mean, by_chance = statistics.mean(rates), statistics.mean(1 / n for n, _ in hosts.values())
+    correlation = (statistics.variance(rates) / (mean * (1 - mean)) - by_chance) / (1 - by_chance)
+    alpha, beta = (share * (1 / correlation - 1) for share in (mean, 1 - mean))
+    assert alpha + beta > 2
+    rows, expected = [], []
+    for host, (n_docs, n_failed) in hosts.items():
+        a, b = alpha + n_failed, beta + n_docs - n_failed
+        rate, spread = a / (a + b), (a * b / ((a + b) ** 2 * (a + b + 1))) ** 0.5
+        for number in range(n_docs):
+            kept = number >= n_failed and rate - 2 * spread <= max(0.5, mean)
+            expected.append(dict(doc_id=len(rows), host_failure_rate=rate, kept=kept))
+            rows.append((len(rows), "too short" if number < n_failed else prose(number), host))
+    judged = quality.judge_documents(documents(spark, rows))
+    assert_same_rows(judged.select("doc_id", "host_failure_rate", "kept"), expected)
+    assert {row.host for row in judged.where("host_rejected").collect()} == {"a"}

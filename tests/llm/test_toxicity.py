@@ -91,3 +91,26 @@ def test_each_language_gets_the_threshold_of_its_own_false_alarms(spark):
     thresholds = dict(rows_of(flagged, "lang", "threshold"))
     assert thresholds == pytest.approx({"noisy": 0.891, "quiet": 0.5, "rare": 0.7, None: 0.7})
     assert rows_of(flagged.where("flagged"), "lang") == [(None,), ("noisy",), ("noisy",), ("rare",)]
+
+
+def test_scores_are_those_of_a_plain_forward_pass(monkeypatch):
+    monkeypatch.setattr(convnet, "_WINDOWS_AT_ONCE", 7)
+    random = np.random.default_rng(1)
+    training = convnet.Training(table_bits=8, n_steps=20)
+    net = convnet.ConvNet.fit(random_texts(random, 40), np.arange(40) % 2 == 0, training)
+    blank, width = np.zeros(training.dimensions), max(training.widths)
+
+    def embedded(hashed):
+        row = hashed % len(net.owners)
+        return net.embeddings[row] if net.owners[row] == hashed else blank
+
+    def forward(text):
+        words = [blank] * (width - 1) + [embedded(own) for (own,) in text] + [blank] * (width - 1)
+        windows = [np.concatenate(words[i : i + width]) for i in range(len(words) - width + 1)]
+        logit = net.intercept[0]
+        for own, bias, weight in zip(net.filters, net.biases, net.weights):
+            logit += weight * max(max(own @ window for window in windows) + bias, 0)
+        return 1 / (1 + np.exp(-logit))
+
+    texts = [random_texts(random, 1, n_words)[0] for n_words in (0, 1, 2, 3, 30, 500)]
+    assert net.scores(texts) == pytest.approx(list(map(forward, texts)), abs=1e-5)
