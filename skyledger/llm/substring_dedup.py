@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.llm.batches import chunks
+from skyledger.llm.batches import ask_for_small_batches, chunks
 from skyledger.llm.corpus import INPUT, beside_input, input_row, read_table
 from skyledger.llm.suffix_trees import Suffixes, Windows, cut_out, maximal_repeats
 from skyledger.llm.text import text_or_empty
@@ -68,6 +68,7 @@ def remove_repeats(
     rows are copies of each other whatever their ids, which may be null. No rows give no rows, and
     other columns pass through unless they are named like a result.
     """
+    ask_for_small_batches(docs.sparkSession)
     texts = docs.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("row_id"),
         F.xxhash64("text").alias("text_hash"),
