@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.llm.batches import chunks, offsets_of, text_bytes
+from skyledger.llm.batches import ask_for_small_batches, chunks, offsets_of, text_bytes
 from skyledger.llm.corpus import INPUT, beside_input, input_row, read_table
 from skyledger.llm.token_groups import ID_BITS, Groups
 from skyledger.llm.tokenizer_files import ByteLevelBpe, SentencePiece, Tokenizer, encode_texts
@@ -79,6 +79,7 @@ def align_tokens(
     Every row comes back and counts as a document, whatever its id and however often it is repeated.
     No rows give no rows, and other columns pass through unless they are named like a result.
     """
+    ask_for_small_batches(docs.sparkSession)
     numbered = {"row_id": F.monotonically_increasing_id()}
     stored = written(_aligned(docs, a, b, views, memory).withColumns(numbered))
     pairs = _pair_counts(stored, memory)
