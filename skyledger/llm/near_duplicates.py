@@ -5,7 +5,8 @@
 3. Each text gets a home: a block of bounded size that its near copies tend to share.
 4. A crowd that fills several homes is measured against its centre. Jaccard distance is a metric, so
    all texts within half the allowed distance are linked to each other. No two of this clique are
-   ever compared, which keeps the work linear in its size.
+   ever compared, which keeps the work linear in its size. Where only classes are asked for, the
+   centre is the most typical text itself, and all that link to it count as its clique.
 5. Brute force on the signatures in each bucket tells a text in which homes it has a likely match.
 6. Each such pair of homes meets once, with full shingle sets, and counts its links exactly.
 
@@ -37,12 +38,15 @@ _SKETCH_BLOCK_FACTOR = 4
 _ROUNDING = 1e-9
 
 
-def jaccard_classes(docs: DataFrame, method: ChosenPath = ChosenPath()) -> DataFrame:
+def jaccard_classes(
+    docs: DataFrame, method: ChosenPath = ChosenPath(), count_links: bool = True
+) -> DataFrame:
     """One row per input row: `doc_id`, `class_id`, `n_links`, `is_first` and `text_key`.
 
     `n_links` counts the other rows that are similar enough, each of them verified. A class is all
     that links connect, and is named by its lowest id. `is_first` marks the row with that id; null
-    ids come last, and ties go to the lower `text_key`, which stands for the text.
+    ids come last, and ties go to the lower `text_key`, which stands for the text. Without
+    `count_links` the classes are the same, there is no `n_links`, and crowds cost far less.
 
     A text of fewer words than a shingle is one shingle. A null, empty or blank text has none, so it
     has no links and is its own class. Repeated rows link to each other like any copies. A text of
@@ -66,7 +70,7 @@ def jaccard_classes(docs: DataFrame, method: ChosenPath = ChosenPath()) -> DataF
         )
     )
     placed = _with_anchors(leaf_buckets(texts, method), texts)
-    classes = _classes(texts, _links(docs, placed, method))
+    classes = _classes(texts, _links(docs, placed, method, count_links))
     rows = signed.select("doc_id", "text_key")
     classed = lookup_join(
         rows.where(has_words), classes, ["text_key"], spread_by=["doc_id"], counted_by="copies"
@@ -75,7 +79,7 @@ def jaccard_classes(docs: DataFrame, method: ChosenPath = ChosenPath()) -> DataF
     return classed.unionByName(rows.where(~has_words), allowMissingColumns=True).select(
         "doc_id",
         first["doc_id"].alias("class_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        *[F.coalesce("n_links", F.lit(0)).alias("n_links")] * count_links,
         (first == _precedence()).alias("is_first"),
         "text_key",
     )
@@ -83,7 +87,7 @@ def jaccard_classes(docs: DataFrame, method: ChosenPath = ChosenPath()) -> DataF
 
 def drop_near_duplicates(docs: DataFrame, method: ChosenPath = ChosenPath()) -> DataFrame:
     """The first row of each class of `jaccard_classes`, once, with all its columns."""
-    firsts = jaccard_classes(docs, method).where("is_first")
+    firsts = jaccard_classes(docs, method, count_links=False).where("is_first")
     wanted = firsts.select(fingerprint("doc_id", F.hex("text_key")).alias("row_key")).distinct()
     return beside_input(rows_named_by(docs, fingerprint("doc_id", F.hex(_text_key())), wanted))
 
@@ -130,6 +134,14 @@ def _with_anchors(leaves: DataFrame, texts: DataFrame) -> DataFrame:
     return checkpointed(placed.join(sketches, "text_key"))
 
 
+def _with_anchor_of_anchor(placed: DataFrame) -> DataFrame:
+    """Brings into a crowd those of its texts that share no bucket with its lowest."""
+    as_anchors = placed.groupBy(F.xxhash64("text_key").alias("near"))
+    further = as_anchors.agg(F.min("anchor").alias("anchor"))
+    rows = placed.withColumnRenamed("anchor", "near")
+    return lookup_join(rows, further, ["near"], "inner", ["text_key"]).drop("near")
+
+
 def _with_homes(placed: DataFrame, method: ChosenPath, min_homes: int = 1) -> DataFrame:
     """Add the `home`: one `block` of the `n_homes` that the texts with one anchor fill."""
     n_texts = F.count("*")
@@ -143,20 +155,30 @@ def _with_homes(placed: DataFrame, method: ChosenPath, min_homes: int = 1) -> Da
     )
 
 
-def _cliques(docs: DataFrame, crowds: DataFrame, method: ChosenPath) -> DataFrame:
+def _cliques(
+    docs: DataFrame, crowds: DataFrame, method: ChosenPath, count_links: bool
+) -> DataFrame:
     """The texts close to their crowd's centre, with their `clique` and their links in it."""
-    width, closeness = method.shingle_words, (1 + method.threshold) / 2 + _ROUNDING
+    width = method.shingle_words
+    closeness = (1 + method.threshold) / 2 + _ROUNDING if count_links else method.threshold
+
+    def similarities(centre: np.ndarray, sets: list[np.ndarray]) -> np.ndarray:
+        return shingles.jaccard([centre, *sets], np.arange(1), np.arange(1, len(sets) + 1))[0]
 
     def find_centre(home: pa.Table) -> pa.Table:
-        centre = shingles.centre(_shingle_sets(home, width)).view(np.int64)
-        return home.select(["anchor", "n_homes"])[:1].append_column("centre", pack_lists([centre]))
+        sets = _shingle_sets(home.sort_by("text_key"), width)
+        centre = shingles.centre(sets)
+        if not count_links:
+            centre = sets[similarities(centre, sets).argmax()]
+        crowd = home.select(["anchor", "n_homes"])[:1]
+        return crowd.append_column("centre", pack_lists([centre.view(np.int64)]))
 
     def keep_close(home: pa.Table, centres: pa.Table) -> pa.Table:
         texts = home.select(["text_key", "copies", "anchor"])
         if not (home.num_rows and centres.num_rows):
             return texts[:0]
-        sets = [unpack_lists(centres["centre"])[0].view(np.uint64), *_shingle_sets(home, width)]
-        return texts.filter(shingles.jaccard(sets, [0], np.arange(1, len(sets)))[0] > closeness)
+        centre = unpack_lists(centres["centre"])[0].view(np.uint64)
+        return texts.filter(similarities(centre, _shingle_sets(home, width)) >= closeness)
 
     members = checkpointed(_with_word_hashes(crowds, docs))
     centres = (
@@ -176,13 +198,14 @@ def _cliques(docs: DataFrame, crowds: DataFrame, method: ChosenPath) -> DataFram
     )
 
 
-def _links(docs: DataFrame, placed: DataFrame, method: ChosenPath) -> DataFrame:
+def _links(docs: DataFrame, placed: DataFrame, method: ChosenPath, count_links: bool) -> DataFrame:
     """Rows of `text_key`, a text `linked_to` it and `n_linked`, which add up to all its links."""
-    crowds = checkpointed(_with_homes(placed, method, min_homes=2).drop("buckets", "sketch"))
-    if crowds.isEmpty():
+    if _with_homes(placed, method, min_homes=2).isEmpty():
         visits = _likely_visits(placed.withColumn("clique", F.lit(None).cast("long")), method)
         return _verified_links(docs, visits, method)
-    cliques = checkpointed(_cliques(docs, crowds, method))
+    placed = checkpointed(_with_anchor_of_anchor(placed))
+    crowds = checkpointed(_with_homes(placed, method, min_homes=2).drop("buckets", "sketch"))
+    cliques = checkpointed(_cliques(docs, crowds, method, count_links))
     placed = placed.join(cliques.select("text_key", "clique"), "text_key", "left")
     placed = checkpointed(placed.withColumn("anchor", F.coalesce("clique", "anchor")))
     verified = _verified_links(docs, _likely_visits(placed, method), method)

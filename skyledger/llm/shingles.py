@@ -58,8 +58,9 @@ def homes_with_a_match(
     matched = [[] for _ in homes]
     for home in set(homes.tolist()):
         residents = np.flatnonzero(homes == home)
-        open_rows = np.flatnonzero((cliques == 0) | (cliques != cliques[residents[0]]))
-        open_sketches = sketches[open_rows]
+        open_rows, open_sketches = np.arange(len(homes)), sketches
+        if clique := cliques[residents[0]]:
+            open_rows, open_sketches = open_rows[cliques != clique], sketches[cliques != clique]
         for resident in residents:
             shared = (open_sketches == sketches[resident]).sum(axis=1, dtype=np.uint8)
             is_close = (shared >= min_shared) & (open_rows != resident)

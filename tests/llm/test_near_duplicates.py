@@ -62,7 +62,9 @@ def test_crowds_chains_and_shared_passages_lose_no_link_in_small_blocks(spread_o
     assert classes_of(spread_out, texts, bucket_limit=8, block_texts=12) == brute_force(texts)
 
 
-def test_only_the_fringe_of_a_crowd_is_compared_with_all_of_it(spark, monkeypatch):
+@pytest.fixture
+def n_trips(monkeypatch):
+    """For each join so far, how many copies of texts were sent to be compared."""
     n_trips, verified_links = [], near_duplicates._verified_links
 
     def counted(docs, visits, method):
@@ -70,6 +72,25 @@ def test_only_the_fringe_of_a_crowd_is_compared_with_all_of_it(spark, monkeypatc
         return verified_links(docs, visits, method)
 
     monkeypatch.setattr(near_duplicates, "_verified_links", counted)
+    return n_trips
+
+
+def test_the_classes_of_a_loose_crowd_take_no_comparisons_within_it(spark, n_trips):
+    template = prose("template", 150)
+    texts = [template, *(edited(template, 3, seed) for seed in range(24))]
+    texts += [edited(texts[1], 3, "far"), prose("other")]
+    method = ChosenPath(bucket_limit=8, block_texts=20)
+    found = near_duplicates.jaccard_classes(documents(spark, enumerate(texts)), method, False)
+    assert rows_of(found, "doc_id", "class_id") == [row[:2] for row in brute_force(texts)]
+
+    for size in (300, 1200):
+        texts = [f"{template} {prose(seed, 5 + seed % 26)}" for seed in range(size)]
+        method = ChosenPath(bucket_limit=8, block_texts=100)
+        kept = near_duplicates.drop_near_duplicates(documents(spark, enumerate(texts)), method)
+        assert rows_of(kept, "doc_id") == [(0,)] and n_trips[-1] < size
+
+
+def test_only_the_fringe_of_a_crowd_is_compared_with_all_of_it(spark, n_trips):
     fringe = [edited(prose("crowd", 150), 3, -seed) for seed in range(1, 6)]
     for size in (60, 240):
         texts = [edited(prose("crowd", 150), 1, seed) for seed in range(size)] + fringe
