@@ -77,7 +77,7 @@ class Table:
         """The table's rows, in the declared schema or else in that of the latest write."""
         if not self.folders and not self._schema:
             raise FileNotFoundError(f"no table has been written at {self.path}")
-        return self._read(self.folders, self._schema or StructType.fromJson(self._state.schema))
+        return self._rows_in(self.folders)
 
     def appended_since(self, version: int) -> DataFrame | None:
         """The rows added after that version, or None if any of its own have changed since."""
@@ -102,6 +102,15 @@ class Table:
         self._commit(_Version(parts=[part], notes={**self.notes, **(notes or {})}))
         return self.folders[0]
 
+    def _rows_in(self, folders: list[str]) -> DataFrame:
+        """Without the old rows of any ranges that `TableByIds` has rewritten."""
+        schema = self._schema or StructType.fromJson(self._state.schema)
+        if not self._state.rewritten_ranges:
+            return self._read(folders, schema)
+        whole = self._read([own for own in folders if _range_of(own) is None], schema)
+        ranged = self._read([own for own in folders if _range_of(own) is not None], schema)
+        return whole.where(~_is_in(self._state.rewritten_ranges)).union(ranged)
+
     def _read(self, folders: list[str], schema: StructType) -> DataFrame:
         if not folders:
             return conform(self.spark.range(0).select(), schema).limit(0)
@@ -157,9 +166,6 @@ class TableByIds(Table):
     as a whole table stay where they are, and are filtered out once their range has been rewritten.
     """
 
-    def read(self) -> DataFrame:
-        return self._rows_in(self.folders)
-
     def rewrite(
         self, ids: DataFrame, change: Callable[[DataFrame], DataFrame], notes: Notes | None = None
     ) -> None:
@@ -181,13 +187,6 @@ class TableByIds(Table):
         )
         self._write(change(rows).repartition(_id_range()), kept, notes)
 
-    def _rows_in(self, folders: list[str]) -> DataFrame:
-        if not self._state.rewritten_ranges:
-            return self._read(folders, self._schema)
-        whole = self._read([own for own in folders if _range_of(own) is None], self._schema)
-        ranged = self._read([own for own in folders if _range_of(own) is not None], self._schema)
-        return whole.where(~_is_in(self._state.rewritten_ranges)).union(ranged)
-
     def _store(self, rows: DataFrame, is_whole: bool) -> list[str]:
         if is_whole:
             return super()._store(rows, is_whole)

@@ -94,9 +94,10 @@ def test_an_ingest_files_what_it_can_and_the_rest_later(spark, archive_of, work_
 
     storage.mend()
     status = ingest_new_arrivals(spark, data_dir, work_dir)
-    assert rows_of(status, "id", "run_no", "status") == [(n, 1 + n // 4, "filed") for n in range(1, 7)]
+    filed = rows_of(status.where("status = 'filed'"), "id", "run_no")
+    assert filed == [(1, 1), (2, 1), (3, 1), (4, 2), (5, 2), (6, 2)]
     assert table("quarantine") == table("unlisted_paths") == table("open_entries") == []
-    assert table("ingest_counts", "run_no", "new_files", "unreadable_files") == [(1, 3, 2), (2, 3, 0)]
+    assert table("ingest_counts") == [(1, 3, 0, 0, 2), (2, 3, 0, 0, 0)]
     assert "/landing/good.fit" not in storage.paths("open")
 
 

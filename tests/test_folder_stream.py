@@ -62,7 +62,8 @@ def test_a_sweep_gives_new_and_changed_files_and_gives_them_again(tmp_path):
     sweeps.put("/.b/2.fit", "/old.fit", content=b"longer")
     os.utime(sweeps.root / "old.fit", (0, 0))
     (sweeps.root / "_a").rename(tmp_path / "away")
-    assert sweeps.read(sweeps.reader.partitions(*sweeps.offsets[1:])) == ["/.b/2.fit", "/_a/1:0.fit"]
+    replayed = sweeps.reader.partitions(*sweeps.offsets[1:])
+    assert sweeps.read(replayed) == ["/.b/2.fit", "/_a/1:0.fit"]
     assert sweeps.next() == ["/.b/2.fit", "/old.fit"]
     assert sweeps.next() == []
     assert len(sweeps.read(sweeps.reader.partitions(sweeps.offsets[0], sweeps.offsets[-1]))) == 4
@@ -141,7 +142,9 @@ def test_odd_files_are_watched_as_by_brute_force(spark, awkward_dir, tmp_path, w
     landing = tables["landing_files"]
     for number in (1, 2, 3):
         write_tree(root, [row for row in landing if brute_force.delivery_of(row) == number])
-        files = watch_landing_folder(spark, awkward_dir, work_dir, str(root), include_duplicates=True)
+        files = watch_landing_folder(
+            spark, awkward_dir, work_dir, str(root), include_duplicates=True
+        )
     expected = list(brute_force.watch_landing_folder(tables))
     assert_same_rows(files, expected)
     assert read_tree(root) == {path(row): row["file_bytes"] for row in landing + expected}

@@ -16,9 +16,10 @@ from skyledger.functions.paths import frame_names, is_frame_file
 from skyledger.ingest.landing import ingest_landing
 from skyledger.ingest.triage import list_new_frames, list_new_frames_by_index
 from skyledger.integrity.repair import backfill_checksums
+from skyledger.plain_sql import plain_sql
 from skyledger.sources import folder_tree, tables
 from skyledger.sources.archive import Archive
-from tests.support.comparing import rows_of
+from tests.support.comparing import assert_same_rows, rows_of, run_sql
 from tests.support.samples import deliver, file, frame, image, md5, path, write_tree
 
 
@@ -60,12 +61,14 @@ def test_appends_changes_and_replacements_mix_freely(spark, archive_of, work_dir
         assert (table.appended_since(x - 1) is None) == (action != "append")
 
 
-def test_the_index_gives_the_same_new_frames(spark, data_dir):
+def test_the_index_gives_the_same_new_frames(spark, data_dir, work_dir):
+    expected = run_sql(data_dir, plain_sql(index_checksums)).to_pylist()
+    assert_same_rows(index_checksums(spark, data_dir, work_dir), expected)
     by_index = list_new_frames_by_index(spark, data_dir)
     assert rows_of(by_index) == rows_of(list_new_frames(spark, data_dir))
 
 
-def test_the_index_is_joined_where_it_lies_or_read_in_part(spread_out, archive_of, tmp_path, capsys):
+def test_the_index_is_joined_in_place_or_read_in_part(spread_out, archive_of, tmp_path, capsys):
     spark, work_dir = spread_out, str(tmp_path / "Jo's work")
     data_dir = archive_of(frame_catalog=[frame(n, md5sum=str(n % 500)) for n in range(1, 2000)])
     assert index_checksums(spark, data_dir, work_dir).count() == 500
@@ -109,7 +112,8 @@ def test_the_index_keeps_up_with_the_catalog(spark, archive_of, work_dir):
 def test_no_file_with_another_name_is_looked_up(spark, tmp_path, storage, monkeypatch):
     monkeypatch.setattr(folder_tree, "_FILES_PER_WALK", 5)
     images = [f"/night {n % 3}/m{n}.fits" for n in range(20)]
-    others = [own.replace(*change) for own in images for change in [(".fits", ".log"), ("/m", "/n")]]
+    changes = [(".fits", ".log"), ("/m", "/n")]
+    others = [own.replace(*change) for own in images for change in changes]
     root = write_tree(tmp_path / "volume", [file(own, b"") for own in images + others])
     assert folder_tree.scan_frame_files(spark, root, prefix="m").count() == len(images)
     assert sorted(storage.paths("look up")) == sorted(["", *images])
@@ -125,17 +129,18 @@ def test_a_walk_and_a_filter_choose_the_same_names(spark, glob):
 
 
 def test_tasks_get_equal_bytes_from_files_of_any_size(spark, tmp_path):
-    draw = random.Random(0)
-    sizes = [3_000] * 3000 + [draw.randrange(1, 51) * 10**6 for _ in range(60)]
-    rows = [(str(number // 2 if size == 3_000 else -number), size) for number, size in enumerate(sizes)]
+    draw, n_large = random.Random(0), 8 * spark.sparkContext.defaultParallelism
+    sizes = [3_000] * 3000 + [draw.randrange(1, 51) * 10**6 for _ in range(n_large)]
+    rows = [(str(n // 2 if size == 3_000 else n), size) for n, size in enumerate(sizes)]
     files = spark.createDataFrame(rows, "name string, size_bytes long")
 
     def tell_task(_, row):
         yield row | {"task": TaskContext.get().partitionId()}
 
     schema = folder_tree.with_fields(files.schema, "task int")
-    dealt = folder_tree.for_each_row(folder_tree.below(files, str(tmp_path)), tell_task, schema, ["name"])
+    listing = folder_tree.below(files, str(tmp_path))
+    dealt = folder_tree.for_each_row(listing, tell_task, schema, ["name"])
     loads = [load for _, load in dealt.groupBy("task").sum("size_bytes").collect()]
     assert sum(loads) == sum(sizes) and len(loads) > 1
-    assert max(loads) <= max(2 * statistics.median(loads), 2 * max(sizes))
+    assert max(loads) <= 1.5 * statistics.median(loads)
     assert dealt.select("name", "task").distinct().count() == len(dict(rows))

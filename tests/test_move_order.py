@@ -5,11 +5,12 @@ import random
 import pytest
 
 from skyledger.operators.list_ranking import rank_lists
+from skyledger.plain_sql import plain_sql
 from skyledger.plans.layout import repair_id_prefixes
 from skyledger.plans.sequencing import order_moves, order_planned_moves
 from skyledger.sources.archive import Archive
 from tests.support.brute_force import ordered_moves
-from tests.support.comparing import assert_same_rows, rows_of
+from tests.support.comparing import assert_same_rows, rows_of, run_sql
 from tests.support.samples import frame, path
 
 MOVES = "src_path string, dst_path string"
@@ -66,6 +67,18 @@ def test_long_chains_and_cycles_agree_with_following_each_move(spread_out, archi
     assert played_through(steps) == made
 
 
+def test_several_plans_are_each_ordered_alone_as_in_sql(spark, tmp_path):
+    draw, moves = random.Random(0), []
+    for plan_name in "abcdef":
+        targets = draw.sample(range(42), 40) + draw.choices(range(42), k=draw.randrange(3))
+        moves += [(plan_name, f"/{n % 40}", f"/{target}") for n, target in enumerate(targets)]
+    plans = spark.createDataFrame(moves, f"plan_name string, {MOVES}")
+    plans.write.parquet(str(tmp_path / "moves.parquet"))
+    expected = run_sql(tmp_path, plain_sql(order_moves)).to_pylist()
+    assert len({row["status"] for row in expected}) == 4
+    assert_same_rows(order_moves(plans, ["plan_name"]), expected)
+
+
 def test_files_with_each_others_ids_swap_names(spark, archive_of, work_dir):
     rows = [frame(1, file_name="000002_a.fit"), frame(2, file_name="000001_a.fit")]
     data_dir = archive_of(frame_catalog=rows)
