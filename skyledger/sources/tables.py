@@ -164,6 +164,7 @@ class TableByIds(Table):
 
     Added and changed rows are written with `partitionBy`, a folder for each range. Rows that came
     as a whole table stay where they are, and are filtered out once their range has been rewritten.
+    This suits ids that are given in sequence; scattered ones would make a folder each.
     """
 
     def rewrite(

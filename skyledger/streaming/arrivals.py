@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skyledger.catalog.checksums import catalog_checksums
 from skyledger.catalog.selections import light_frames
 from skyledger.functions.numbers import sum_or_zero
 from skyledger.functions.times import hour_start, night_of
@@ -58,7 +59,8 @@ def stream_arrival_counts(
     hour = hour_start(F.col("modified_at")).alias("hour_start")
 
     def count(delivery: Delivery) -> None:
-        counts.add(count_verdicts(with_known(delivery.rows, archive.catalog()), hour), delivery)
+        judged = with_known(delivery.rows, catalog_checksums(archive))
+        counts.add(count_verdicts(judged, hour), delivery)
 
     handle_deliveries(archive, "arrival_counts", images.drop("header"), count)
     return counts.read()

@@ -52,7 +52,9 @@ def ingest_stream(
 
     The growing catalog is the stream's memory, so content is compared with all history. Rejected
     files are added to `stream_quarantine` and `stream_purge_list`. Returns the first row of each
-    content that the stream has added so far. `watch_landing_folder` also copies the files.
+    content that the stream has added so far.
+
+    No file is copied or tried a second time; `watch_landing_folder` does both.
     """
     archive = Archive(spark, data_dir, work_dir)
 

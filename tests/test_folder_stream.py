@@ -4,17 +4,20 @@ import errno
 import os
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pytest
 
+from skyledger.catalog.checksums import index_checksums
 from skyledger.functions.paths import frame_names
 from skyledger.ingest.filing import ingest_new_arrivals
 from skyledger.sources.archive import Archive
 from skyledger.sources.folder_stream import SweepReader
+from skyledger.streaming import arrivals, library
 from skyledger.streaming.ingest import ingest_stream
 from skyledger.streaming.watching import watch_landing_folder
-from tests.support import brute_force
+from tests.support import awkward, brute_force
 from tests.support.comparing import assert_same_rows, load_tables, rows_of
 from tests.support.samples import file, frame, image, md5, path, read_tree, write_tree
 from tests.support.stops import forget_last_delivery, stopping_at
@@ -126,6 +129,7 @@ def test_three_deliveries_are_catalogued_once_across_stops(spark, archive_of, wo
         write_tree(data_dir, [file(f"/landing/{name}", image(name)) for name in names])
         job(spark, data_dir, work_dir, include_duplicates=True)
 
+    index_checksums(spark, data_dir, work_dir)
     deliver_and_run(DELIVERIES[0])
     forget_last_delivery(work_dir)
     with stopping_at("frame_catalog"):
@@ -136,6 +140,20 @@ def test_three_deliveries_are_catalogued_once_across_stops(spark, archive_of, wo
     assert origins == list(enumerate((f"/landing/{n}" for own in DELIVERIES for n in own), 10))
 
 
+def test_the_other_streams_read_real_folders_like_tables(spark, archive_of):
+    tables, streamed = awkward.tables(), ("landing_files", "library_files", "solver_sidecars")
+    data_dir = archive_of(**tables | dict.fromkeys(streamed))
+    for row in (row for name in streamed for row in tables[name]):
+        since = row["modified_at"].replace(tzinfo=UTC) - datetime.fromtimestamp(0, UTC)
+        nanoseconds = since // timedelta(microseconds=1) * 1000
+        os.utime(write_tree(data_dir, [row]) + path(row), ns=(nanoseconds, nanoseconds))
+    jobs = [arrivals.stream_arrival_counts, arrivals.stream_target_totals]
+    jobs += [library.stream_solve_backlog, library.stream_integrity_alerts]
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        for job, result in zip(jobs, pool.map(lambda job: job(spark, data_dir), jobs)):
+            assert_same_rows(result, getattr(brute_force, job.__name__)(tables))
+
+
 def test_odd_files_are_watched_as_by_brute_force(spark, awkward_dir, tmp_path, work_dir):
     tables, root = load_tables(awkward_dir), tmp_path / "volume"
     (root / "landing").mkdir(parents=True)

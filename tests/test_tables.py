@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from skyledger.schemas import CATALOG
 from skyledger.sources.archive import Archive
 from skyledger.sources.scratch import shared_folder
+from skyledger.sources.storage import qualified
 from skyledger.sources.tables import ConcurrentWriteError, Table
 from tests.support.comparing import rows_of
 from tests.support.samples import frame, read_tree
@@ -66,6 +67,19 @@ def test_output_without_a_work_folder_goes_to_the_shared_folder(spark, archive_o
     assert work_dir.parent == Path(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_plain_path_gets_the_scheme_of_a_default_store_that_is_not_local(spark, tmp_path):
+    settings = spark._jsc.hadoopConfiguration()
+    usual = settings.get("fs.defaultFS")
+    settings.set("fs.viewfs.mounttable.cluster.link./shared", tmp_path.as_uri())
+    settings.set("fs.defaultFS", "viewfs://cluster")
+    try:
+        assert qualified(spark, "/shared/") == "viewfs://cluster/shared"
+        assert qualified(spark, "file:///shared") == "file:/shared"
+    finally:
+        settings.set("fs.defaultFS", usual)
+    assert qualified(spark, "/shared/") == "/shared"
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
