@@ -3,7 +3,7 @@
 A file's time cannot serve as the stream's position, because images keep theirs and arrive years
 late. So the offset is the number of a sweep. In a sweep, each task walks one range of paths and
 compares it with what that range held before. A range that has grown is cut up for the next sweep,
-which spreads even a single crowded folder over many tasks, and the driver never lists a file.
+which spreads even a single crowded folder over many tasks. Only tasks ever list a file.
 
 What a task finds goes into the stream's journal before any of it is handed on, and the first entry
 for a sweep and range stands. So a sweep that Spark reads again gives the same rows, whatever has
