@@ -7,7 +7,6 @@ from functools import cached_property
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.functions.paths import LANDING_ROOT, LIBRARY_ROOT, RESTORE_ROOT, SIDECAR_ENDING

@@ -20,7 +20,7 @@ from skyledger.plain_sql import plain_sql
 from skyledger.sources import folder_tree, tables
 from skyledger.sources.archive import Archive
 from tests.support.comparing import assert_same_rows, rows_of, run_sql
-from tests.support.samples import deliver, file, frame, image, md5, path, write_tree
+from tests.support.samples import deliver, file, frame, image, path, write_tree
 
 
 @pytest.fixture

@@ -92,5 +92,6 @@ def test_files_with_each_others_ids_swap_names(spark, archive_of, work_dir):
 @pytest.mark.parametrize(("last_link", "goal"), [(-7, -7), (0, 0)])
 def test_a_long_list_is_ranked_in_few_passes(spark, last_link, goal):
     n = 20_000
-    links = spark.range(n).selectExpr("id AS node", f"if(id + 1 < {n}, id + 1, {last_link}) AS next")
+    following = f"if(id + 1 < {n}, id + 1, {last_link}) AS next"
+    links = spark.range(n).selectExpr("id AS node", following)
     assert rows_of(rank_lists(links)) == [(node, goal, n - node) for node in range(n)]
