@@ -16,6 +16,19 @@ _SPACE = ord(" ")
 _MAX_UNCUT_BYTES = 64
 _KNOWN = pa.schema({"word": pa.string(), "ids": pa.list_(pa.int32())})
 
+# Letters and digits that came after Unicode 16.0, the version by which tiktoken splits texts.
+_LATER_CODE_POINTS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F
+    12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA
+    18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24
+    1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED
+    1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+""".split()
+
+# For each length in UTF-8, a sign that is no letter, digit or space in any version.
+_SIGN_OF_LENGTH = {2: "\u00a6", 3: "\ue000", 4: "\U000f0000"}
+
 
 def split_words(
     texts: pa.StringArray, pattern: str, joinable: np.ndarray
@@ -93,12 +106,25 @@ def as_one_row(items: pa.Array) -> pa.ListArray:
 def _matches(phrases: pa.StringArray, pattern: str, joinable: np.ndarray) -> pa.ListArray:
     """A call costs far more than a match, so phrases that cannot run together share one."""
     data, edges, is_cut = _end_to_end(phrases)
-    stretches = _strings(data, edges[~is_cut[edges]]).to_pylist()
+    stretches = _without_later_letters(_strings(data, edges[~is_cut[edges]])).to_pylist()
     found = itertools.chain.from_iterable(map(regex.compile(pattern).findall, stretches))
     cuts = _with_long_words_cut(data, _edges_of(pa.array(found, pa.string())), joinable)
     return _lists(np.searchsorted(cuts, edges), _strings(data, cuts))
 
 
+def _without_later_letters(texts: pa.StringArray) -> pa.StringArray:
+    """Signs of the same length take their place, so the edges of matches hold for the real text."""
+    for length, spans in itertools.groupby(_LATER_CODE_POINTS, _utf8_length):
+        members = regex.sub(r"\w+", lambda digits: rf"\x{{{digits[0]}}}", " ".join(spans))
+        any_member = f"[{members.replace(' ', '')}]"
+        texts = pc.replace_substring_regex(texts, any_member, _SIGN_OF_LENGTH[length])
+    return texts
+
+
+def _utf8_length(span: str) -> int:
+    return len(chr(int(span.partition("-")[0], 16)).encode())
+
+
 def _with_long_words_cut(data: pa.Buffer, edges: np.ndarray, joinable: np.ndarray) -> np.ndarray:
     """Merging takes time in the square of a word's length, and no merge crosses these cuts."""
     sizes, values = np.diff(edges), np.frombuffer(data, np.uint8)
