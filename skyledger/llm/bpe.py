@@ -2,7 +2,7 @@
 
 A fold merges the bytes of each distinct word by a literal rank map. Joining its results back would
 shuffle every word of every text, so they meet the texts in two other ways. The most frequent words,
-of which there is a fixed number, are folded once into a small table that every task reads. All
+of which there is a fixed number, are folded once into a small table that each worker reads. All
 others are folded where they occur, once per block of texts. So no text is shuffled, and no
 frequent word is a hot key.
 """
@@ -23,7 +23,7 @@ from pyspark.sql.types import ArrayType, StructType
 from skyledger.functions.evaluation import let
 from skyledger.llm.batches import chunks, offsets_of
 from skyledger.llm.corpus import INPUT, beside_input, input_row, read_table
-from skyledger.llm.text import text_or_empty
+from skyledger.llm.text import running, text_or_empty
 from skyledger.llm.word_blocks import as_bytes, as_one_row, fill_in, read_known, word_counts
 from skyledger.sources.scratch import written
 
@@ -44,6 +44,10 @@ _NO_MERGE = _EDGE << _RANK_SHIFT
 _STEPS_PER_SWEEP = 1024
 _MANY_PLACES = 24
 
+# A long word is merged in windows that start a stride apart and overlap by a quarter of it.
+_FIRST_STRIDE = 96
+_STRIDE_GROWTH = 8
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -109,6 +113,7 @@ class Merger:
     """
 
     byte_ids: Column
+    piece_sizes: Column
     rank_maps: Column
 
     @classmethod
@@ -121,13 +126,67 @@ class Merger:
         After computed columns it may copy the map for each row instead.
         """
         byte_ids = _literal([vocabulary.ranks[bytes([byte])] for byte in range(256)], "array<long>")
+        piece_sizes = _literal([len(piece) for piece in vocabulary.pieces()], "array<long>")
         rank_maps = _large_literal(rows.sparkSession, vocabulary.rank_maps())
-        result = let(F.col(name), lambda bound: body(cls(byte_ids, bound)))
+        result = let(F.col(name), lambda bound: body(cls(byte_ids, piece_sizes, bound)))
         return rows.withColumn(name, rank_maps).withColumn(name, result)
 
     def ids(self, word: Column) -> Column:
         """The ids of a word that is not empty.
 
+        Folding takes time in the square of the length, so a long word is folded in windows. These
+        grow until they can be stitched together, at worst to a single one.
+        """
+        data, size = word.cast("binary"), F.octet_length(word)
+
+        def unless_found(found: Column, power: Column) -> Column:
+            stride = F.least(_FIRST_STRIDE * F.pow(_STRIDE_GROWTH, power), size).cast("int")
+            return F.coalesce(found, let(stride, lambda own: self._stitched(data, own)))
+
+        powers = F.sequence(F.lit(0), F.floor(F.log(float(_STRIDE_GROWTH), size)))
+        in_windows = F.aggregate(powers, F.lit(None).cast("array<int>"), unless_found)
+        return F.when(size > 2 * _FIRST_STRIDE, in_windows).otherwise(self._folded(data))
+
+    def _stitched(self, data: Column, stride: Column) -> Column:
+        """The ids from overlapping windows, or null if two neighbours have no token in common.
+
+        A row of tokens is a word's encoding exactly if every two adjacent ones are the encoding of
+        their own bytes (Berglund and van der Merwe 2023, "Formalizing BPE Tokenization"). Changing
+        windows at a token that both have in the same place leaves no pair that no window had.
+        """
+
+        def placed(start: Column) -> Column:
+            """The window's ids, with the offset where each ends in the bits above it."""
+
+            def with_ends(ids: Column) -> Column:
+                sizes = F.transform(ids, lambda own: self.piece_sizes[own])
+                ends = running(sizes, lambda a, b: a + b)
+                return F.zip_with(ends, ids, lambda a, b: F.shiftleft(start + a, _ID_BITS) + b)
+
+            window = F.substring(data, start + 1, stride + F.shiftright(stride, 2))
+            return let(self._folded(window), with_ends)
+
+        def stitch(windows: Column) -> Column:
+            def seam_after(own: Column, i: Column) -> Column:
+                common = F.array_intersect(own, F.coalesce(F.get(windows, i + 1), own))
+                return F.array_max(common)
+
+            def between(seams: Column) -> Column:
+                def share(own: Column, i: Column) -> Column:
+                    start = F.coalesce(F.get(seams, i - 1), F.lit(0))
+                    return F.filter(own, lambda token: (token > start) & (token <= seams[i]))
+
+                ids = _ids_of(F.flatten(F.transform(windows, share))).cast("array<int>")
+                return F.when(F.forall(seams, lambda seam: seam.isNotNull()), ids)
+
+            return let(F.transform(windows, seam_after), between)
+
+        last_start = F.octet_length(data) - F.shiftright(stride, 2) - 1
+        return let(F.transform(F.sequence(F.lit(0), last_start, stride), placed), stitch)
+
+    def _folded(self, data: Column) -> Column:
+        """The ids of bytes that are merged as a whole.
+
         A fold cannot stop early, and copies its state even in idle steps. So the steps come in
         sweeps, of which a long word skips those that it does not need.
         """
@@ -141,9 +200,9 @@ class Merger:
             return _ids_of(F.slice(links, 2, F.size(links) - 2)).cast("array<int>")
 
         edge = F.array(F.lit(_EDGE))
-        all_bytes = F.split(F.decode(word.cast("binary"), "ISO-8859-1"), "")
+        all_bytes = F.split(F.decode(data, "ISO-8859-1"), "")
         ids = _joined(edge, F.transform(all_bytes, lambda byte: self.byte_ids[F.ascii(byte)]), edge)
-        sweeps = F.sequence(F.lit(0), F.octet_length(word), F.lit(_STEPS_PER_SWEEP))
+        sweeps = F.sequence(F.lit(0), F.octet_length(data), F.lit(_STEPS_PER_SWEEP))
         return F.aggregate(sweeps, let(ids, self._links), sweep, without_edges)
 
     def _step(self, links: Column) -> Column:
@@ -233,7 +292,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, effort: Effort = Effort()) -
     The text of a special token is ordinary text, and a null or empty text has no ids. Every row
     comes back, repeated ones too, no rows give no rows, and other columns pass through unless they
     are named like a result. A text of any length is encoded whole. A long word is merged in parts
-    that no piece can span; one that has no such parts, like a run of random digits, is slow.
+    that no piece can span, and in overlapping windows where it has none, as in a run of digits.
     """
     texts = docs.select(input_row(docs, without=["text"]), text_or_empty().alias("text"))
     known_files = frequent_words(texts, vocabulary, effort)
@@ -241,8 +300,13 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, effort: Effort = Effort()) -
     parts = StructType.fromDDL("runs array<array<int>>, packed_runs array<binary>, gaps array<int>")
     text_type = StructType([texts.schema[INPUT], *parts])
 
+    # A Python worker keeps its copy of a broadcast value from task to task, so it reads only once.
+    kept_by_worker = docs.sparkSession.sparkContext.broadcast([])
+
     def into_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = read_known(known_files)
+        if not kept_by_worker.value:
+            kept_by_worker.value.append(read_known(known_files))
+        (known,) = kept_by_worker.value
         for block in chunks(batches, "text", block_bytes):
             words, runs, gaps = fill_in(block["text"], pattern, joinable, known)
             columns = [block[INPUT], runs, as_bytes(runs), gaps]
