@@ -116,6 +116,10 @@ class Archive:
             files = files.option("maxFilesPerTrigger", files_per_delivery)
         return files.parquet(pattern)
 
+    def root_of(self, name: str) -> str | None:
+        """Where the paths of a table of files start, if a real folder stands in for it."""
+        return self._data_dir if self._is_a_tree(name) else None
+
     def journal_of(self, reader: str) -> str:
         """Where a streaming query notes what it has seen of a real folder."""
         return f"{self.work_dir}/journals/{reader}"

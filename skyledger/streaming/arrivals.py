@@ -15,6 +15,7 @@ from skyledger.schemas import PLACE
 from skyledger.sources.archive import Archive
 from skyledger.sources.contents import without_content
 from skyledger.streaming.deliveries import Delivery, RunningTotals, handle_deliveries
+from skyledger.streaming.reading import handle_files, is_unopened
 
 # A transfer has gone quiet when its folder gets no file for longer than this.
 QUIET_SECONDS = 600
@@ -51,18 +52,23 @@ def stream_arrival_counts(
     work_dir: str | None = None,
     files_per_delivery: int | None = None,
 ) -> DataFrame:
-    """Keep `arrival_counts`: new, known, bad and unreadable images per hour of arrival."""
+    """Keep `arrival_counts`: new, known, bad and unreadable images per hour of arrival.
+
+    A file that cannot be opened is counted once it can.
+    """
     archive = Archive(spark, data_dir, work_dir)
     table = archive.table("arrival_counts", StructType.fromDDL(_HOURLY_COUNTS))
     counts = RunningTotals(table, dict.fromkeys([*VERDICT_COUNTS, "total_bytes"], F.sum))
-    images = screen_files(archive.stream("landing_files", "arrival_counts", files_per_delivery))
     hour = hour_start(F.col("modified_at")).alias("hour_start")
 
+    def screen(files: DataFrame) -> DataFrame:
+        return screen_files(files).drop("header")
+
     def count(delivery: Delivery) -> None:
-        judged = with_known(delivery.rows, catalog_checksums(archive))
+        judged = with_known(delivery.rows.where(~is_unopened()), catalog_checksums(archive))
         counts.add(count_verdicts(judged, hour), delivery)
 
-    handle_deliveries(archive, "arrival_counts", images.drop("header"), count)
+    handle_files(archive, "arrival_counts", "landing_files", screen, count, files_per_delivery)
     return counts.read()
 
 

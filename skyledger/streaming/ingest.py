@@ -16,7 +16,8 @@ from skyledger.plans.layout import plan_layout
 from skyledger.schemas import PLACE, TYPED_FRAME_COLUMNS
 from skyledger.sources.archive import Archive
 from skyledger.sources.scratch import checkpointed
-from skyledger.streaming.deliveries import Delivery, handle_deliveries
+from skyledger.streaming.deliveries import Delivery
+from skyledger.streaming.reading import handle_files
 
 _ADDED_BY = "stream"
 
@@ -54,15 +55,18 @@ def ingest_stream(
     files are added to `stream_quarantine` and `stream_purge_list`. Returns the first row of each
     content that the stream has added so far.
 
-    No file is copied or tried a second time; `watch_landing_folder` does both.
+    A file that could not be opened is taken by the first delivery that can open it. No file is
+    copied; `watch_landing_folder` does that too.
     """
     archive = Archive(spark, data_dir, work_dir)
 
+    def scan(files: DataFrame) -> DataFrame:
+        return with_frame_metadata(screen_files(files))
+
     def take(delivery: Delivery) -> None:
         ingest_delivery(archive, delivery, library_root, include_duplicates)
 
-    files = archive.stream("landing_files", "ingest", files_per_delivery)
-    handle_deliveries(archive, "ingest", with_frame_metadata(screen_files(files)), take)
+    handle_files(archive, "ingest", "landing_files", scan, take, files_per_delivery)
     added = archive.table("frame_catalog").read().where(F.col("added_by") == _ADDED_BY)
     frames = typed_catalog(added).select(*TYPED_FRAME_COLUMNS).drop(*PLACE)
     return first_per_key(frames, ["md5sum"], "id")

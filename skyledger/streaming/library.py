@@ -11,13 +11,14 @@ from skyledger.catalog.places import join_files
 from skyledger.catalog.selections import light_frames
 from skyledger.functions.paths import is_frame_file, sidecar_name
 from skyledger.functions.times import seconds_between
-from skyledger.ingest.metadata import read_frames
+from skyledger.ingest.metadata import with_frame_metadata
 from skyledger.operators.membership import prefiltered
 from skyledger.schemas import PLACE
 from skyledger.sources.archive import Archive
-from skyledger.sources.contents import is_readable, open_files
+from skyledger.sources.contents import is_readable, open_files, open_headers
 from skyledger.sources.scratch import checkpointed
 from skyledger.streaming.deliveries import Delivery, handle_deliveries
+from skyledger.streaming.reading import handle_files
 
 # A filed light frame is overdue unless the solver leaves its sidecar within this time.
 SOLVE_WITHIN_SECONDS = 24 * 3600
@@ -32,8 +33,8 @@ def written_files(files: DataFrame) -> DataFrame:
         .when(~is_readable(), "unreadable")
         .otherwise("changed")
     )
-    actual = F.col("md5sum").alias("actual_md5")
-    return open_files(files).select(*PLACE, "modified_at", actual, damage.alias("damage"))
+    judged = open_files(files).withColumn("damage", damage)
+    return judged.drop("header").withColumnRenamed("md5sum", "actual_md5")
 
 
 def integrity_alerts(written: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -61,10 +62,12 @@ def stream_integrity_alerts(
     alerts = archive.table("integrity_alerts")
 
     def check(delivery: Delivery) -> None:
-        delivery.add(alerts, integrity_alerts(checkpointed(delivery.rows), archive.catalog()))
+        written = checkpointed(delivery.rows.select(*PLACE, "modified_at", "actual_md5", "damage"))
+        delivery.add(alerts, integrity_alerts(written, archive.catalog()))
 
-    files = written_files(archive.stream("library_files", "integrity_alerts", files_per_delivery))
-    handle_deliveries(archive, "integrity_alerts", files, check)
+    handle_files(
+        archive, "integrity_alerts", "library_files", written_files, check, files_per_delivery
+    )
     return alerts.read()
 
 
@@ -91,8 +94,16 @@ def stream_solve_backlog(
             delivery.add(pairs, timely_sidecars(prefiltered(lights.read(), new, _SIDECAR), new))
         delivery.add(sidecars, new)
 
+    def read_types(files: DataFrame) -> DataFrame:
+        return with_frame_metadata(open_headers(files.where(is_frame_file())), "frame_type")
+
     def take_lights(delivery: Delivery) -> None:
-        new = checkpointed(delivery.rows)
+        filed = light_frames(delivery.rows.where(is_readable())).select(
+            *PLACE,
+            sidecar_name(F.col("file_name")).alias("sidecar"),
+            F.col("modified_at").alias("filed_at"),
+        )
+        new = checkpointed(filed)
         # Logged first, so that sidecars which come before this delivery is replayed find it.
         delivery.add(lights, new)
         delivery.add(pairs, timely_sidecars(new, prefiltered(sidecars.read(), new, _SIDECAR)))
@@ -100,13 +111,7 @@ def stream_solve_backlog(
     written = archive.stream("solver_sidecars", "sidecars", files_per_delivery)
     written = written.select(*PLACE, "modified_at")
     handle_deliveries(archive, "sidecars", written.toDF(*_SIDECAR, "sidecar_at"), take_sidecars)
-    images = archive.stream("library_files", "lights", files_per_delivery).where(is_frame_file())
-    filed = light_frames(read_frames(images, "frame_type")).select(
-        *PLACE,
-        sidecar_name(F.col("file_name")).alias("sidecar"),
-        F.col("modified_at").alias("filed_at"),
-    )
-    handle_deliveries(archive, "lights", filed, take_lights)
+    handle_files(archive, "lights", "library_files", read_types, take_lights, files_per_delivery)
 
     frames = lights.read().drop("sidecar")
     backlog = frames.join(pairs.read().distinct(), frames.columns, "left")
