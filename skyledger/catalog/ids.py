@@ -59,11 +59,23 @@ def reserve_ids(archive: Archive, n_ids: int, request: str, holder: Callable[[in
     if n_ids or is_repeat:
         values = map(F.lit, (first_id, first_id + n_ids - 1, holder(first_id)))
         new = archive.spark.range(min(n_ids, 1), numPartitions=1).select(*values)
-        rows = table.read().where(F.col("first_id") < first_id).union(new).coalesce(1)
+        rows = table.read().where(F.col("first_id") < first_id).union(new).hint("rebalance")
         table.replace(rows, {_REQUEST: request, _FIRST_ID: first_id, _NEXT_ID: first_id + n_ids})
     return first_id
 
 
+def reserve_ranges(archive: Archive, ranges: DataFrame) -> None:
+    """Reserve ids that were given elsewhere: rows of `first_id`, `last_id` and `holder`.
+
+    They must be free. No reservation made before them can be taken over by a rerun any more.
+    """
+    table = archive.table("id_reservations")
+    (highest,) = ranges.agg(F.max("last_id")).first()
+    if highest is not None:
+        notes = {_REQUEST: "", _NEXT_ID: max(highest + 1, table.notes.get(_NEXT_ID, 1))}
+        table.append(ranges.select("first_id", "last_id", "holder"), notes)
+
+
 def reservations(archive: Archive) -> DataFrame | None:
     table = archive.table("id_reservations")
     return table.read() if table.version else None

@@ -49,6 +49,11 @@ def batch_holder(batch_id: int) -> str:
     return f"{_BATCH} {batch_id}"
 
 
+def batch_tag() -> Column:
+    """The `batch_holder` of each row's batch."""
+    return F.concat_ws(" ", F.lit(_BATCH), "batch_id")
+
+
 def append_catalog(
     archive: Archive,
     staged: DataFrame,
@@ -61,7 +66,7 @@ def append_catalog(
     The catalog records what they were `added_by`, which by default is their batch. Knowing their
     `lowest_id` saves reading the ids before it.
     """
-    tagged = staged.withColumn("added_by", _batch_tag() if added_by is None else added_by)
+    tagged = staged.withColumn("added_by", batch_tag() if added_by is None else added_by)
     require_unique_ids(tagged, archive.catalog(), reservations(archive), lowest_id)
     _append_checked(archive, tagged, notes)
 
@@ -88,10 +93,10 @@ def judge_rows(
     rows = staged.withColumn("already_in", F.lit(False))
     if "added_by" in catalog.columns:
         earlier = catalog.select("id", "added_by", F.lit(True).alias("already_in")).dropna()
-        tagged = staged.withColumn("added_by", _batch_tag())
+        tagged = staged.withColumn("added_by", batch_tag())
         rows = lookup_join(tagged, earlier, ["id", "added_by"], spread_by=STAGED_ROW)
         rows = checkpointed(rows.drop("added_by").fillna(False, "already_in"))
-    claims = rows.where(~F.col("already_in")).withColumn("added_by", _batch_tag())
+    claims = rows.where(~F.col("already_in")).withColumn("added_by", batch_tag())
     clashes = clashing_ids(claims, catalog, reserved)
     judged = lookup_join(rows, clashes, ["id"], spread_by=STAGED_ROW)
     return checkpointed(judged.withColumn("reason", F.when(~F.col("already_in"), F.col("reason"))))
@@ -140,7 +145,7 @@ def append_staged_batches(
     archive = Archive(spark, data_dir, work_dir)
     rows = judge_rows(archive.read(staging_table), archive.catalog(), reservations(archive))
     batches = checkpointed(
-        rows.groupBy("batch_id", _batch_tag().alias("added_by")).agg(
+        rows.groupBy("batch_id", batch_tag().alias("added_by")).agg(
             F.count("*").alias("n_rows"),
             F.count("reason").alias("n_clashes"),
             (F.count("reason") == 0).alias("appended"),
@@ -148,7 +153,7 @@ def append_staged_batches(
         )
     )
     verdicts = batches.select("added_by", "n_rows", "appended")
-    tagged = rows.where(~F.col("already_in")).withColumn("added_by", _batch_tag())
+    tagged = rows.where(~F.col("already_in")).withColumn("added_by", batch_tag())
     judged = lookup_join(tagged, verdicts, ["added_by"], "inner", STAGED_ROW, counted_by="n_rows")
     refused = judged.where(~F.col("appended")).fillna("clash_in_batch", "reason")
     archive.save("refused_rows", refused.drop(*verdicts.columns, "already_in"))
@@ -188,7 +193,7 @@ def merge_staged_edits(
 def _with_reserved_in_conflict(
     edits: DataFrame, catalog: DataFrame, reserved: DataFrame
 ) -> DataFrame:
-    held = held_by_others(edits.withColumn("added_by", _batch_tag()), reserved)
+    held = held_by_others(edits.withColumn("added_by", batch_tag()), reserved)
     new = held.join(prefiltered(catalog.select("id"), edits, ["id"]), "id", "anti")
     marked = edits.join(new.withColumn("is_held", F.lit(True)), "id", "left")
     return marked.withColumn("in_conflict", F.coalesce("is_held", "in_conflict")).drop("is_held")
@@ -197,7 +202,3 @@ def _with_reserved_in_conflict(
 def _append_checked(archive: Archive, tagged: DataFrame, notes: Notes | None = None) -> DataFrame:
     rows = as_typed(tagged).select(*FRAME_COLUMNS, *ORIGIN, "added_by")
     return archive.table("frame_catalog").append(rows, notes)
-
-
-def _batch_tag() -> Column:
-    return F.concat_ws(" ", F.lit(_BATCH), "batch_id")

@@ -119,6 +119,16 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     )
 
 
+def consecutive_runs(rows: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
+    """Per group, each unbroken run of distinct integers as `first_<number>` and `last_<number>`."""
+    ranked = rank_in_groups(rows.select(*keys, number), keys, [number])
+    return (
+        ranked.groupBy(*keys, (F.col(number) - F.col("rank")).alias("_run"))
+        .agg(F.min(number).alias(f"first_{number}"), F.max(number).alias(f"last_{number}"))
+        .drop("_run")
+    )
+
+
 def _slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Range bounds come from a sample, so the checkpoint is what keeps the slices fixed."""
     return checkpointed(

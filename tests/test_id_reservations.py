@@ -6,6 +6,7 @@ import os
 import pytest
 
 from skyledger.catalog import ids
+from skyledger.catalog.reserving import reserve_staged_ids, unreserved_ranges
 from skyledger.catalog.staging import append_catalog, append_staged_batches, merge_staged_edits
 from skyledger.ingest import landing
 from skyledger.ingest.filing import ingest_new_arrivals
@@ -67,6 +68,35 @@ def test_a_batch_under_review_can_be_appended_after_a_nightly_run(spark, archive
     assert rows_of(archive.read("id_reservations")) == [(1, 2, "batch 1"), (3, 4, "run 1")]
 
 
+def test_a_batch_from_elsewhere_keeps_its_ids_once_reserved(spark, archive_of, work_dir):
+    batches = [staged(1, 2), staged(1, 3), staged(1, 5), staged(2, 1), staged(2, 6)]
+    data_dir = archive_of(frame_catalog=[frame(1)], staged_frames=batches, landing_files=ARRIVAL)
+    held = [(1, 2, 3, 2), (1, 5, 5, 1), (2, 6, 6, 1)]
+    assert rows_of(reserve_staged_ids(spark, data_dir, work_dir)) == held
+    assert rows_of(landing.stage_landing_batch(spark, data_dir, work_dir), "id") == [(7,)]
+    assert rows_of(reserve_staged_ids(spark, data_dir, work_dir)) == held
+    assert Archive(spark, data_dir, work_dir).table("id_reservations").version == 2
+    appended = append_staged_batches(spark, data_dir, work_dir)
+    assert rows_of(appended, "batch_id", "appended") == [(1, True), (2, False)]
+
+
+def test_a_rerun_takes_over_no_ids_below_a_staged_range(spark, archive_of, work_dir):
+    data_dir = archive_of(staged_frames=[staged(1, number) for number in (2, 3, 4)])
+    assert ids.reserve_ids(Archive(spark, data_dir, work_dir), 2, "run", str) == 1
+    assert rows_of(reserve_staged_ids(spark, data_dir, work_dir)) == [(1, 3, 4, 2)]
+    archive = Archive(spark, data_dir, work_dir)
+    assert ids.reserve_ids(archive, 3, "run", str) == 5
+    assert rows_of(ids.reservations(archive)) == [(1, 2, "1"), (3, 4, "batch 1"), (5, 7, "5")]
+
+
+def test_the_ranges_of_a_large_batch_reach_across_tasks(spread_out):
+    earlier = spread_out.range(1, 30_001).selectExpr("id", "1L AS batch_id")
+    later = spread_out.range(20_001, 20_011).selectExpr("id", "2L AS batch_id")
+    ranges = unreserved_ranges(earlier.union(later).union(later), spread_out.range(100, 200))
+    expected = [(1, 1, 99), (1, 200, 20_000), (1, 20_011, 30_000), (2, 20_001, 20_010)]
+    assert rows_of(ranges) == expected
+
+
 def test_a_reservation_holds_from_its_first_id_to_its_last(spark, archive_of, work_dir):
     archive = Archive(spark, archive_of(frame_catalog=[frame(999)]), work_dir)
     assert ids.reserve_ids(archive, 3000, "first", str) == 1000
