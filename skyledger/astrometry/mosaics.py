@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.astrometry.solutions import solved_frames
 from skyledger.functions.numbers import sum_or_zero
-from skyledger.functions.sky import mean_position
+from skyledger.functions.sky import mean_position, position_of, unit_vector
 from skyledger.operators.footprints import find_holes, rectangle_spans, square_degrees, sweep
 from skyledger.operators.proximity import as_points, with_clusters
 from skyledger.operators.skew import lookup_join, with_group_totals
@@ -25,6 +25,9 @@ _ANGLE_STEP = 5
 
 _STRIPS_PER_DIAGONAL = 100
 
+_PANEL = ["panel_id", "object_name", "target", "usual"]
+_DIRECTION = ["sum_x", "sum_y", "sum_z"]
+
 # One setup has one scale. A solution this many times larger or smaller than its median is false.
 _SETUP = ["object_name", "camera", "telescope", "focal_length", "x", "y"]
 _MAX_SCALE_RATIO = 1.25
@@ -55,12 +58,13 @@ def measure_mosaics(outlines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """One table of panels, each with its mosaic's totals, and one of the holes between them."""
     usual = _median(F.hypot("width", "height"))
     frames = with_group_totals(outlines, ["object_name"], target=F.min("id"), usual=usual)
-    frames = _clustered(frames, _PANEL_REACH, "panel_id")
-    centres = frames.groupBy(F.col("panel_id").alias("id"), "object_name", "target", "usual").agg(
-        *_middle(), F.count("*").alias("n_frames")
-    )
-    panels = _clustered(centres, _MOSAIC_REACH, "mosaic_id").withColumnRenamed("id", "panel_id")
-    stretches = checkpointed(sweep(rectangle_spans(_rectangles(frames, panels))))
+    frames = frames.select("id", *_PANEL[1:], "ra", "dec", "width", "height", "angle")
+    shapes = checkpointed(_shapes(_clustered(frames, _PANEL_REACH, "panel_id")))
+    totals = (F.sum(name).alias(name) for name in [*_DIRECTION, "n_frames"])
+    centres = _located(shapes.groupBy(*_PANEL).agg(*totals)).withColumnRenamed("panel_id", "id")
+    panels = checkpointed(_clustered(centres, _MOSAIC_REACH, "mosaic_id"))
+    panels = panels.withColumnRenamed("id", "panel_id")
+    stretches = checkpointed(sweep(rectangle_spans(_rectangles(shapes, panels))))
     holes = checkpointed(find_holes(stretches))
     holes = holes.toDF("mosaic_id", "ra_deg", "dec_deg", "area_sq_deg")
     return _panel_report(panels, stretches, holes), holes
@@ -86,7 +90,7 @@ def mosaic_panel_overlaps(
 
 def _clustered(rows: DataFrame, reach: float, name: str) -> DataFrame:
     points = as_points(rows, "ra", "dec", F.col("usual") * reach, scope=F.col("target"))
-    return checkpointed(with_clusters(points, name))
+    return with_clusters(points, name)
 
 
 def _median(size: Column | str) -> Column:
@@ -99,20 +103,34 @@ def _middle() -> list[Column]:
     return [ra.alias("ra"), dec.alias("dec")]
 
 
-def _rectangles(frames: DataFrame, panels: DataFrame) -> DataFrame:
-    """Each panel's few different outlines, however many frames it has, with its mosaic's grid."""
-    strip_width = F.max("usual") / _STRIPS_PER_DIAGONAL
-    grid = F.struct(*_middle(), strip_width.alias("width"))
-    grids = with_group_totals(panels, ["mosaic_id"], ["panel_id"], grid=grid)
+def _shapes(frames: DataFrame) -> DataFrame:
+    """Each panel's few different outlines, however many frames it has. They stand for them all."""
     likeness = [
         *(F.floor(F.log(_SIZE_STEP, side)) for side in ("width", "height")),
         F.floor(F.col("angle") / _ANGLE_STEP),
     ]
-    shapes = frames.groupBy("panel_id", F.array(*likeness).alias("likeness")).agg(
-        *_middle(), *(F.avg(name).alias(name) for name in ("width", "height", "angle"))
+    direction = zip(_DIRECTION, unit_vector(F.col("ra"), F.col("dec")))
+    shapes = frames.groupBy(*_PANEL, F.array(*likeness).alias("likeness")).agg(
+        F.count("*").alias("n_frames"),
+        *(F.sum(part).alias(name) for name, part in direction),
+        *(F.avg(name).alias(name) for name in ("width", "height", "angle")),
     )
+    return shapes.drop("likeness")
+
+
+def _located(totals: DataFrame) -> DataFrame:
+    """Swap the sum of some frames' directions for the `ra` and `dec` of their middle."""
+    ra, dec = position_of(tuple(map(F.col, _DIRECTION)))
+    return totals.withColumns({"ra": ra, "dec": dec}).drop(*_DIRECTION)
+
+
+def _rectangles(shapes: DataFrame, panels: DataFrame) -> DataFrame:
+    """The shapes with their mosaic's grid."""
+    strip_width = F.max("usual") / _STRIPS_PER_DIAGONAL
+    grid = F.struct(*_middle(), strip_width.alias("width"))
+    grids = with_group_totals(panels, ["mosaic_id"], ["panel_id"], grid=grid)
     grids = checkpointed(grids.select("panel_id", "mosaic_id", "grid"))
-    return shapes.drop("likeness").join(grids, "panel_id")
+    return _located(shapes).join(grids, "panel_id")
 
 
 def _panel_report(panels: DataFrame, stretches: DataFrame, holes: DataFrame) -> DataFrame:
