@@ -9,6 +9,7 @@ from skyledger.catalog import (
     history,
     importing,
     quality,
+    reserving,
     selections,
     staging,
     typed,
@@ -17,6 +18,7 @@ from skyledger.ingest import (
     clearance,
     equipment,
     filing,
+    incidents,
     landing,
     metadata,
     prefilter,
@@ -44,6 +46,7 @@ JOBS = {
         landing.ingest_landing,
         filing.ingest_folder_tree,
         filing.ingest_new_arrivals,
+        incidents.storage_incidents,
         clearance.plan_landing_clearance,
         rollback.return_ingest_run,
         landing.stage_landing_batch,
@@ -63,6 +66,7 @@ JOBS = {
     "Catalog": [
         importing.create_archive,
         typed.load_catalog,
+        reserving.reserve_staged_ids,
         staging.append_staged_batches,
         staging.merge_staged_edits,
         export.export_catalog,
