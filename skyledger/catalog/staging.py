@@ -130,6 +130,23 @@ def merge_edits(catalog: DataFrame, edits: DataFrame) -> DataFrame:
     )
 
 
+def upsert_catalog(archive: Archive, edits: DataFrame) -> DataFrame:
+    """Make `merge_edits` take effect in one step, and return each edit's `id` and `action`.
+
+    A relayout stages every frame and moves few. So an edit that equals its row counts as `updated`,
+    but gives no cause to rewrite that row's range of ids.
+    """
+    values = F.struct(*FRAME_COLUMNS)
+    old = prefiltered(archive.catalog(), edits, ["id"]).select("id", values.alias("old"))
+    compared = as_typed(edits).select("id", values.alias("new")).join(old, "id", "left")
+    action = F.when(F.isnull("old"), "inserted").otherwise("updated").alias("action")
+    judged = checkpointed(compared.select("id", action, F.equal_null("old", "new").alias("same")))
+    changing = judged.where(~F.col("same"))
+    changes = edits.join(changing, "id", "semi")
+    archive.table("frame_catalog").rewrite(changing, lambda rows: merge_edits(rows, changes))
+    return judged.drop("same")
+
+
 def append_staged_batches(
     spark: SparkSession,
     data_dir: str,
@@ -173,21 +190,23 @@ def merge_staged_edits(
     """Upsert staged rows into the catalog, so that hand edits and new places take effect.
 
     An id's latest batch decides. If that batch has differing rows for it, the id is left alone and
-    those rows go to `merge_conflicts`. So do new rows whose id is reserved for something else.
+    those rows go to `merge_conflicts`. So do rows without an id, and new rows whose id is reserved
+    for something else. Only the ranges of ids in which a row changes are rewritten, so a rerun
+    leaves the catalog as it is. Returns the catalog, with the `action` taken for each row.
     """
     archive = Archive(spark, data_dir, work_dir)
     staged = archive.read(staging_table)
-    edits = checkpointed(latest_edits(staged))
+    edits = checkpointed(latest_edits(staged.dropna(subset="id")))
     if (reserved := reservations(archive)) is not None:
         edits = checkpointed(_with_reserved_in_conflict(edits, archive.catalog(), reserved))
     keys = ["id", "batch_id"]
     undecided = edits.where("in_conflict").select(*keys)
-    archive.save("merge_conflicts", lookup_join(staged, undecided, keys, "semi", staged.columns))
-    merged = merge_edits(archive.catalog(), edits.where(~F.col("in_conflict")))
+    conflicts = lookup_join(staged, undecided, keys, "semi", staged.columns)
+    archive.save("merge_conflicts", conflicts.unionByName(staged.where(F.isnull("id"))))
+    actions = upsert_catalog(archive, edits.where(~F.col("in_conflict")))
+    merged = archive.catalog().join(actions, "id", "left").fillna("kept", "action")
     shown = ["object_name", "filter_name", "focal_length", "exposure", "md5sum", "purged", "bad"]
-    return archive.save("frame_catalog", merged).select(
-        "id", "file_name", "folder", *shown, "action"
-    )
+    return merged.select("id", "file_name", "folder", *shown, "action")
 
 
 def _with_reserved_in_conflict(

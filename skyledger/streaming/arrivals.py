@@ -1,5 +1,7 @@
 """Live figures on what reaches the landing folder. None depends on the order of arrival."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -8,12 +10,15 @@ from skyledger.catalog.checksums import catalog_checksums
 from skyledger.catalog.selections import light_frames
 from skyledger.functions.numbers import sum_or_zero
 from skyledger.functions.times import hour_start, night_of
-from skyledger.ingest.metadata import read_hashed_frames, wanted_images
+from skyledger.ingest.metadata import read_hashed_frames, wanted_images, with_frame_metadata
 from skyledger.ingest.triage import VERDICT_COUNTS, count_verdicts, screen_files, with_known
+from skyledger.operators.membership import prefiltered
 from skyledger.operators.spells import group_by_slot, group_by_spell
 from skyledger.schemas import PLACE
 from skyledger.sources.archive import Archive
-from skyledger.sources.contents import without_content
+from skyledger.sources.contents import is_readable, open_files, without_content
+from skyledger.sources.scratch import checkpointed
+from skyledger.sources.tables import Table
 from skyledger.streaming.deliveries import Delivery, RunningTotals, handle_deliveries
 from skyledger.streaming.reading import handle_files, is_unopened
 
@@ -30,6 +35,7 @@ _HOURLY_COUNTS = (
 _TARGET_TOTALS = (
     "object_name string, filter_name string, night date, n bigint, total_exposure double"
 )
+_COUNTED_CONTENT = "md5sum string, delivery_no bigint"
 _TRANSFER_SLOTS = (
     "folder string, slot bigint, first_at timestamp_ntz, last_at timestamp_ntz, "
     "n_files bigint, total_bytes bigint"
@@ -46,6 +52,22 @@ def first_arrivals(frames: DataFrame) -> DataFrame:
     return salted.dropDuplicates(["md5sum", "salt"]).dropDuplicates(["md5sum"]).drop("salt")
 
 
+def first_deliveries(frames: DataFrame, delivery: Delivery, counted: Table) -> DataFrame:
+    """`first_arrivals` for rows that are read within a delivery, out of reach of a stream's state.
+
+    Rows with one checksum must be alike. `counted` notes which delivery brought each checksum, so
+    a replayed delivery gets the same rows whether or not it had noted them before it stopped.
+    """
+    new = frames.distinct()
+    if counted.version:
+        earlier = counted.read().where(F.col("delivery_no") < delivery.number)
+        new = new.join(prefiltered(earlier, frames, ["md5sum"]), "md5sum", "anti")
+    new = checkpointed(new)
+    if not new.isEmpty():
+        delivery.add(counted, new.select("md5sum", F.lit(delivery.number).alias("delivery_no")))
+    return new
+
+
 def stream_arrival_counts(
     spark: SparkSession,
     data_dir: str,
@@ -78,13 +100,15 @@ def stream_target_totals(
     work_dir: str | None = None,
     files_per_delivery: int | None = None,
 ) -> DataFrame:
-    """Keep `target_totals`: arriving light frames per target, filter and night, resends once."""
+    """Keep `target_totals`: arriving light frames per target, filter and night, resends once.
+
+    A file that cannot be opened is counted once it can, unless a copy of it was counted meanwhile.
+    """
     archive = Archive(spark, data_dir, work_dir)
     table = archive.table("target_totals", StructType.fromDDL(_TARGET_TOTALS))
     totals = RunningTotals(table, {"n": F.sum, "total_exposure": F.sum})
-    images = wanted_images(archive.stream("landing_files", "target_totals", files_per_delivery))
+    counted = archive.table("counted_lights", StructType.fromDDL(_COUNTED_CONTENT))
     needed = ("frame_type", "object_name", "filter_name", "obs_ts", "exposure")
-    frames = read_hashed_frames(images, *needed)
 
     def add_up(delivery: Delivery) -> None:
         night = night_of(F.col("obs_ts")).alias("night")
@@ -93,7 +117,19 @@ def stream_target_totals(
         )
         totals.add(gained, delivery)
 
-    handle_deliveries(archive, "target_totals", first_arrivals(light_frames(frames)), add_up)
+    def read(files: DataFrame) -> DataFrame:
+        return with_frame_metadata(open_files(wanted_images(files)), *needed)
+
+    def add_up_opened(delivery: Delivery) -> None:
+        lights = light_frames(delivery.rows.where(is_readable())).select("md5sum", *needed)
+        add_up(replace(delivery, rows=first_deliveries(lights, delivery, counted)))
+
+    if archive.root_of("landing_files"):
+        handle_files(archive, "target_totals", "landing_files", read, add_up_opened)
+    else:
+        files = archive.stream("landing_files", "target_totals", files_per_delivery)
+        lights = light_frames(read_hashed_frames(wanted_images(files), *needed))
+        handle_deliveries(archive, "target_totals", first_arrivals(lights), add_up)
     return totals.read()
 
 

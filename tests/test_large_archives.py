@@ -11,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from skyledger.catalog.checksums import ChecksumIndex, index_checksums
-from skyledger.catalog.staging import update_catalog
+from skyledger.catalog.staging import merge_staged_edits, update_catalog
 from skyledger.functions.paths import frame_names, is_frame_file
 from skyledger.ingest.landing import ingest_landing
 from skyledger.ingest.triage import list_new_frames, list_new_frames_by_index
@@ -20,7 +20,7 @@ from skyledger.plain_sql import plain_sql
 from skyledger.sources import folder_tree, tables
 from skyledger.sources.archive import Archive
 from tests.support.comparing import assert_same_rows, rows_of, run_sql
-from tests.support.samples import deliver, file, frame, image, path, write_tree
+from tests.support.samples import deliver, file, frame, image, path, staged, write_tree
 
 
 @pytest.fixture
@@ -39,6 +39,26 @@ def test_one_repair_rewrites_one_range_of_ids(spark, archive_of, work_dir, small
     assert rows_of(catalog, "id", "md5sum") == [(row["id"], row["md5sum"]) for row in rows]
 
 
+def stored_ids(work_dir):
+    """The ids of all catalog rows that were ever written into the work folder."""
+    files = Path(work_dir, "frame_catalog").rglob("*.parquet")
+    return sorted(n for stored in files for n in pq.ParquetFile(stored).read()["id"].to_pylist())
+
+
+def test_a_merge_rewrites_only_the_ranges_that_change(spark, archive_of, work_dir, small_ranges):
+    unchanged = [staged(1, number) for number in range(1, 90)]
+    edits = [*unchanged, staged(2, 40, object_name=None), staged(2, 200), staged(2, None)]
+    data_dir = archive_of(frame_catalog=[frame(n) for n in range(1, 100)], staged_frames=edits)
+    expected = [(n, "M31", "updated" if n < 90 else "kept") for n in range(1, 100)]
+    expected[39] = (40, None, "updated")
+    for action in ("inserted", "updated"):
+        merged = merge_staged_edits(spark, data_dir, work_dir)
+        assert rows_of(merged, "id", "object_name", "action") == [*expected, (200, "M31", action)]
+        assert stored_ids(work_dir) == [*range(32, 48), 200]
+    conflicts = Archive(spark, data_dir, work_dir).read("merge_conflicts")
+    assert rows_of(conflicts, "batch_id", "id") == [(2, None)]
+
+
 def test_appends_changes_and_replacements_mix_freely(spark, archive_of, work_dir, small_ranges):
     data_dir = archive_of(frame_catalog=[frame(number, x=0) for number in range(0, 90, 3)])
     expected, draw = dict.fromkeys(range(0, 90, 3), 0), random.Random(0)

@@ -58,6 +58,31 @@ def test_a_changed_file_counts_once_and_a_lost_one_is_given_up(
     assert run() == (2, 0, 0)
 
 
+def test_the_totals_count_each_content_once_whenever_it_opens(spark, archive_of, work_dir, storage):
+    files = landing("fine", "locked") + [
+        file("/landing/twin.fit", image("fine")),
+        file("/landing/locked twin.fit", image("fine")),
+        file("/landing/dark.fit", image("dark", IMAGETYP="DARK")),
+        file("/landing/BAD_marked.fit", image("marked")),
+        file("/landing/empty.fit", b""),
+    ]
+    data_dir = write_tree(archive_of(landing_files=None), files)
+
+    def run():
+        totals = arrivals.stream_target_totals(spark, data_dir, work_dir)
+        return rows_of(totals, "object_name", "n", "total_exposure")
+
+    storage.fail("open", "/locked.fit", errno.EACCES)
+    storage.fail("open", "/locked twin.fit", errno.EACCES)
+    with stopping_at("counted_lights", after_commit=True):
+        run()
+    assert run() == [("M31", 1, 60)]
+    storage.mend()
+    assert run() == [("M31", 2, 120)]
+    forget_last_delivery(work_dir)
+    assert run() == [("M31", 2, 120)]
+
+
 @pytest.mark.parametrize("job", [library.stream_integrity_alerts, library.stream_solve_backlog])
 def test_the_library_streams_wait_for_a_file(spark, archive_of, work_dir, storage, job):
     data_dir = archive_of(frame_catalog=[frame(1)], library_files=None)
