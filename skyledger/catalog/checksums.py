@@ -2,6 +2,8 @@
 
 import hashlib
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from skyledger.sources.storage import Storage
 _CHECKSUMS_PER_BUCKET = 1 << 20
 _MAX_UNINDEXED_APPENDS = 64
 
-_CATALOG_VERSION, _N_BUCKETS = "catalog_version", "n_buckets"
+_CATALOG_VERSION, _INDEX_VERSION, _N_BUCKETS = "catalog_version", "index_version", "n_buckets"
 
 
 class ChecksumIndex:
@@ -22,13 +24,15 @@ class ChecksumIndex:
 
     However many files are compared with it, only their side of the join is shuffled, and a few
     files read only their own buckets. Rows appended to the catalog since it was built are looked
-    through as well. After many appends, or any other change, it is built again at its next use.
+    through as well. After many appends, or any other change that it was not `kept` across, it is
+    built again at its next use.
     """
 
     def __init__(self, archive: Archive):
         self._spark = archive.spark
         self._catalog = archive.table("frame_catalog")
         self._table = archive.table("checksum_index")
+        self._carried = archive.table("unindexed_checksums")
 
     @property
     def exists(self) -> bool:
@@ -63,26 +67,50 @@ class ChecksumIndex:
 
     def known_among(self, files: DataFrame) -> DataFrame:
         """Each `md5sum` of the files that is on a catalog row, once."""
-        unindexed, indexed = self._unindexed_rows(), self.read()
+        unindexed, indexed = self._unindexed(), self.read()
         wanted = files.select("md5sum").dropna().distinct()
         few = [md5sum for (md5sum,) in wanted.take(self._table.notes[_N_BUCKETS])]
         if len(few) < self._table.notes[_N_BUCKETS]:
             found = indexed.where(F.col("md5sum").isin(few))
         else:
             found = indexed.join(wanted, "md5sum", "semi")
-        return found.union(unindexed.select("md5sum").distinct().join(wanted, "md5sum")).distinct()
+        return found.union(unindexed.distinct().join(wanted, "md5sum")).distinct()
+
+    @contextmanager
+    def kept(self) -> Iterator[None]:
+        """Enclose a change of the catalog that leaves its checksums alone, to save a rebuild.
+
+        The change may mix appended rows with older ones, so their checksums are set aside. If the
+        job stops before that, the index is simply built again.
+        """
+        unindexed, version = self._added_since_build(), self._catalog.version
+        yield
+        if unindexed is not None and self._catalog.version > version:
+            notes = {_INDEX_VERSION: self._table.version, _CATALOG_VERSION: self._catalog.version}
+            self._carried.replace(unindexed, notes)
 
     def _uri_of(self, folder: str) -> str:
         """Spark would look for a named table's relative path in its warehouse."""
         return Storage(self._spark, folder).absolute(folder)
 
-    def _unindexed_rows(self) -> DataFrame:
-        version = self._table.notes.get(_CATALOG_VERSION, 0)
-        is_recent = self.exists and self._catalog.version - version <= _MAX_UNINDEXED_APPENDS
-        if is_recent and (rows := self._catalog.appended_since(version)) is not None:
-            return rows
+    def _unindexed(self) -> DataFrame:
+        if (checksums := self._added_since_build()) is not None:
+            return checksums
         self.build()
-        return self._catalog.appended_since(self._catalog.version)
+        return self._added_since_build()
+
+    def _added_since_build(self) -> DataFrame | None:
+        """The checksums that the index may lack, or None if it has to be built."""
+        version = self._table.notes.get(_CATALOG_VERSION, 0)
+        if not self.exists or self._catalog.version - version > _MAX_UNINDEXED_APPENDS:
+            return None
+        was_kept = self._carried.notes.get(_INDEX_VERSION) == self._table.version
+        if was_kept:
+            version = self._carried.notes[_CATALOG_VERSION]
+        if (rows := self._catalog.appended_since(version)) is None:
+            return None
+        appended = rows.select("md5sum")
+        return appended.union(self._carried.read()) if was_kept else appended
 
 
 Checksums = DataFrame | ChecksumIndex

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.catalog.selections import light_frames, timed_frames, with_time
+from skyledger.catalog.staging import update_catalog
 from skyledger.functions.numbers import sum_or_zero
 from skyledger.functions.times import month_of, time_slot
 from skyledger.operators.skew import first_per_key, lookup_join, with_group_totals
@@ -14,6 +15,9 @@ from skyledger.sources.scratch import checkpointed
 # 2^14 registers keep a sketch near 16 kB and its standard error near 0.8%.
 _SKETCH_LOG_SIZE = 14
 
+_MARKS = ("instances", "duplicate", "keep_id", "delete_me")
+_WAS_MARKED = "duplicates_marked"
+
 
 def with_duplicate_marks(catalog: DataFrame) -> DataFrame:
     """Set `instances` and `duplicate` afresh, and mark all but each content's lowest id.
@@ -76,17 +80,29 @@ def estimate_contents(sketches: DataFrame, *by: str) -> DataFrame:
     )
 
 
+def stale_marks(catalog: DataFrame) -> DataFrame:
+    """The `id` and fresh marks of each row that holds other marks, in the catalog's types."""
+    rows = catalog.select("id", "md5sum", F.struct(*_MARKS).alias("stored"))
+    fresh = [F.col(name).cast(catalog.schema[name].dataType).alias(name) for name in _MARKS]
+    is_stale = F.col("stored") != F.struct(*fresh)
+    return with_duplicate_marks(rows).where(is_stale).select("id", *fresh)
+
+
 def mark_duplicates(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Mark for deletion every catalog row that repeats an earlier one's content; delete none.
 
     The catalog's new version has `duplicate` and `instances` afresh, and `keep_id` and `delete_me`
-    beside them.
+    beside them. The first run writes every row; later ones only the ranges of ids that changed.
     """
     archive = Archive(spark, data_dir, work_dir)
-    marked = with_duplicate_marks(archive.catalog())
-    as_stored = F.col("duplicate").cast("double")
-    stored = archive.save("frame_catalog", marked.withColumn("duplicate", as_stored))
-    return stored.select(
+    catalog = archive.table("frame_catalog")
+    if _WAS_MARKED in catalog.notes:
+        update_catalog(archive, checkpointed(stale_marks(catalog.read())))
+    else:
+        marked = with_duplicate_marks(archive.catalog())
+        as_stored = F.col("duplicate").cast("double")
+        catalog.replace(marked.withColumn("duplicate", as_stored), {_WAS_MARKED: 1})
+    return catalog.read().select(
         "id",
         "md5sum",
         F.col("instances").cast("long"),

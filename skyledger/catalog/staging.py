@@ -1,8 +1,11 @@
 """Staging tables hold batches for review; appending or merging takes them into the catalog."""
 
+from contextlib import nullcontext
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.catalog.checksums import ChecksumIndex
 from skyledger.catalog.ids import clashing_ids, held_by_others, require_unique_ids, reservations
 from skyledger.functions.numbers import parse_number
 from skyledger.functions.times import iso_text, parse_obs_timestamp
@@ -83,7 +86,8 @@ def apply_changes(catalog: DataFrame, changes: DataFrame) -> DataFrame:
 
 def update_catalog(archive: Archive, changes: DataFrame) -> None:
     """Make `apply_changes` take effect, rewriting only the ranges of ids that it touches."""
-    archive.table("frame_catalog").rewrite(changes, lambda rows: apply_changes(rows, changes))
+    with nullcontext() if "md5sum" in changes.columns else ChecksumIndex(archive).kept():
+        archive.table("frame_catalog").rewrite(changes, lambda rows: apply_changes(rows, changes))
 
 
 def judge_rows(
@@ -139,12 +143,18 @@ def upsert_catalog(archive: Archive, edits: DataFrame) -> DataFrame:
     values = F.struct(*FRAME_COLUMNS)
     old = prefiltered(archive.catalog(), edits, ["id"]).select("id", values.alias("old"))
     compared = as_typed(edits).select("id", values.alias("new")).join(old, "id", "left")
-    action = F.when(F.isnull("old"), "inserted").otherwise("updated").alias("action")
-    judged = checkpointed(compared.select("id", action, F.equal_null("old", "new").alias("same")))
-    changing = judged.where(~F.col("same"))
-    changes = edits.join(changing, "id", "semi")
-    archive.table("frame_catalog").rewrite(changing, lambda rows: merge_edits(rows, changes))
-    return judged.drop("same")
+    findings = {
+        "action": F.when(F.isnull("old"), "inserted").otherwise("updated"),
+        "alters_row": ~F.equal_null("old", "new"),
+        "alters_checksum": ~F.equal_null("old.md5sum", "new.md5sum"),
+    }
+    judged = checkpointed(compared.withColumns(findings).drop("old", "new"))
+    altered, index = judged.where("alters_row"), ChecksumIndex(archive)
+    changes = edits.join(altered, "id", "semi")
+    keeps_index = index.exists and judged.where("alters_checksum").isEmpty()
+    with index.kept() if keeps_index else nullcontext():
+        archive.table("frame_catalog").rewrite(altered, lambda rows: merge_edits(rows, changes))
+    return judged.select("id", "action")
 
 
 def append_staged_batches(

@@ -11,6 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from skyledger.catalog.checksums import ChecksumIndex, index_checksums
+from skyledger.catalog.duplicates import mark_duplicates
 from skyledger.catalog.staging import merge_staged_edits, update_catalog
 from skyledger.functions.paths import frame_names, is_frame_file
 from skyledger.ingest.landing import ingest_landing
@@ -21,6 +22,7 @@ from skyledger.sources import folder_tree, tables
 from skyledger.sources.archive import Archive
 from tests.support.comparing import assert_same_rows, rows_of, run_sql
 from tests.support.samples import deliver, file, frame, image, path, staged, write_tree
+from tests.support.stops import stopping_at
 
 
 @pytest.fixture
@@ -59,6 +61,25 @@ def test_a_merge_rewrites_only_the_ranges_that_change(spark, archive_of, work_di
     assert rows_of(conflicts, "batch_id", "id") == [(2, None)]
 
 
+def rows_with(spark, number, **values):
+    return spark.range(number, number + 1).withColumns({k: F.lit(v) for k, v in values.items()})
+
+
+def test_marking_again_rewrites_only_changed_ranges(spark, archive_of, work_dir, small_ranges):
+    checksums = {n: str(n) for n in range(1, 80)} | {20: None, 50: "40"}
+    data_dir = archive_of(frame_catalog=[frame(n, md5sum=own) for n, own in checksums.items()])
+    mark_duplicates(spark, data_dir, work_dir)
+    catalog = Archive(spark, data_dir, work_dir).table("frame_catalog")
+    catalog.append(rows_with(spark, 99, md5sum="3"))
+    expected = {n: (1, False, n, False) for n in checksums} | {20: (None,) * 4}
+    for first, copy in [(3, 99), (40, 50)]:
+        expected |= {first: (2, True, first, False), copy: (2, True, first, True)}
+    for _ in range(2):
+        marks = mark_duplicates(spark, data_dir, work_dir).drop("md5sum")
+        assert rows_of(marks) == [(n, *own) for n, own in sorted(expected.items())]
+        assert stored_ids(work_dir) == sorted([*checksums, 99, *range(1, 16), 99])
+
+
 def test_appends_changes_and_replacements_mix_freely(spark, archive_of, work_dir, small_ranges):
     data_dir = archive_of(frame_catalog=[frame(number, x=0) for number in range(0, 90, 3)])
     expected, draw = dict.fromkeys(range(0, 90, 3), 0), random.Random(0)
@@ -129,6 +150,35 @@ def test_the_index_keeps_up_with_the_catalog(spark, archive_of, work_dir):
     assert new_files_and_builds() == ([], 2)
 
 
+def test_the_index_outlives_changes_that_leave_checksums_alone(spark, archive_of, work_dir):
+    data_dir = archive_of(
+        frame_catalog=[frame(1, md5sum="a")], staged_frames=[staged(1, 1, md5sum="a", x=1)]
+    )
+    files = spark.createDataFrame([(letter,) for letter in "abcde"], "md5sum string")
+
+    def archive():
+        return Archive(spark, data_dir, work_dir)
+
+    def known_and_builds():
+        known = rows_of(ChecksumIndex(archive()).known_among(files))
+        return "".join(md5sum for (md5sum,) in known), archive().table("checksum_index").version
+
+    index_checksums(spark, data_dir, work_dir)
+    archive().table("frame_catalog").append(rows_with(spark, 2, md5sum="b"))
+    update_catalog(archive(), rows_with(spark, 1, object_name="M33"))
+    archive().table("frame_catalog").append(rows_with(spark, 3, md5sum="c"))
+    merge_staged_edits(spark, data_dir, work_dir)
+    assert known_and_builds() == ("abc", 1)
+    deliver(data_dir, "staged_frames", [staged(2, 2, md5sum="d")])
+    merge_staged_edits(spark, data_dir, work_dir)
+    # A harmless change must not pass off an index that is already out of date as current.
+    update_catalog(archive(), rows_with(spark, 1, object_name="M42"))
+    assert known_and_builds() == ("acd", 2)
+    with stopping_at("unindexed_checksums"):
+        update_catalog(archive(), rows_with(spark, 1, object_name="M45"))
+    assert known_and_builds() == ("acd", 3)
+
+
 def test_no_file_with_another_name_is_looked_up(spark, tmp_path, storage, monkeypatch):
     monkeypatch.setattr(folder_tree, "_FILES_PER_WALK", 5)
     images = [f"/night {n % 3}/m{n}.fits" for n in range(20)]
