@@ -1,10 +1,14 @@
 """Data sources that are written in Python."""
 
 from functools import cache
+from threading import Lock
 
 from pyspark.sql import SparkSession
 from pyspark.sql.datasource import DataSource
 
+# Spark refuses a name that another thread is registering at the same moment.
+_REGISTERING = Lock()
+
 
 def offer_source(spark: SparkSession, source: type[DataSource]) -> None:
     """Make the source usable by its name in the calling thread.
@@ -12,7 +16,8 @@ def offer_source(spark: SparkSession, source: type[DataSource]) -> None:
     Spark looks such a name up in the thread's active session, and a new thread has none.
     """
     spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
-    _register(spark, source)
+    with _REGISTERING:
+        _register(spark, source)
 
 
 @cache
