@@ -5,6 +5,7 @@ from skyledger.llm import (
     bpe,
     conversation_repair,
     credentials,
+    exports,
     language,
     mixing,
     near_duplicates,
@@ -24,6 +25,7 @@ JOBS = {
     "clean": [substring_dedup.substring_dedup, conversation_repair.repair_conversations],
     "prepare": [web_archive.warc_round_trip, mixing.source_mix],
     "tokenize": [bpe.bpe_round_trip, token_alignment.token_alignment],
+    "export": [exports.export_without_repeats, exports.export_token_pairs],
 }
 
 if __name__ == "__main__":
