@@ -18,6 +18,7 @@ from skyledger.ingest.landing import ingest_landing
 from skyledger.ingest.triage import list_new_frames, list_new_frames_by_index
 from skyledger.integrity.repair import backfill_checksums
 from skyledger.plain_sql import plain_sql
+from skyledger.plans.layout import repair_id_prefixes
 from skyledger.sources import folder_tree, tables
 from skyledger.sources.archive import Archive
 from tests.support.comparing import assert_same_rows, rows_of, run_sql
@@ -166,7 +167,8 @@ def test_the_index_outlives_changes_that_leave_checksums_alone(spark, archive_of
     index_checksums(spark, data_dir, work_dir)
     archive().table("frame_catalog").append(rows_with(spark, 2, md5sum="b"))
     update_catalog(archive(), rows_with(spark, 1, object_name="M33"))
-    archive().table("frame_catalog").append(rows_with(spark, 3, md5sum="c"))
+    archive().table("frame_catalog").append(rows_with(spark, 3, md5sum="c", file_name="c.fit"))
+    assert repair_id_prefixes(spark, data_dir, work_dir).count() == 1
     merge_staged_edits(spark, data_dir, work_dir)
     assert known_and_builds() == ("abc", 1)
     deliver(data_dir, "staged_frames", [staged(2, 2, md5sum="d")])
