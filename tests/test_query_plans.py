@@ -8,10 +8,13 @@ from skyledger.catalog.places import intact_frames
 from skyledger.ingest.metadata import read_header_cards
 from skyledger.ingest.triage import list_landing_images
 from skyledger.integrity.audit import header_catalog_drift
+from skyledger.integrity.backup import damaged_rows
 from skyledger.plans.sidecars import orphan_sidecars
 from skyledger.reports.files import folder_storage_rollup
 from skyledger.reports.targets import nightly_progress, target_summary
 from skyledger.sources.archive import Archive
+from skyledger.sources.folder_tree import list_files
+from tests.support.samples import file, image, write_tree
 
 
 @pytest.fixture
@@ -55,3 +58,10 @@ def test_contents_are_never_shuffled(spread_out, sample_dir, steps_of):
     for result in (verified, header_catalog_drift(spread_out, sample_dir)):
         exchanges = steps_of(result, r"\w*Exchange")
         assert exchanges and not any("file_bytes" in exchange for exchange in exchanges)
+
+
+def test_a_real_library_is_not_broadcast_on_an_estimate(spark, sample_dir, tmp_path, steps_of):
+    listing = list_files(spark, write_tree(tmp_path, [file("/library/a.fit", image(1))]))
+    catalog = Archive(spark, sample_dir).catalog()
+    for result in (intact_frames(catalog, listing), damaged_rows(catalog, listing)):
+        assert steps_of(result, "Exchange") and not steps_of(result, "BroadcastExchange")
