@@ -216,3 +216,15 @@ def test_tasks_get_equal_bytes_from_files_of_any_size(spark, tmp_path):
     assert sum(loads) == sum(sizes) and len(loads) > 1
     assert max(loads) <= 1.5 * statistics.median(loads)
     assert dealt.select("name", "task").distinct().count() == len(dict(rows))
+
+
+def test_many_small_files_take_one_wave_of_tasks(spark, tmp_path):
+    n_cores = spark.sparkContext.defaultParallelism
+    files = folder_tree.below(spark.range(5000 * n_cores), str(tmp_path))
+
+    def n_tasks(rows):
+        dealt = folder_tree.for_each_row(rows, lambda _, row: [row], rows.schema, ["id"])
+        return dealt.rdd.getNumPartitions()
+
+    assert n_tasks(files) == n_tasks(files.withColumn("size_bytes", F.lit(3000))) == n_cores
+    assert n_tasks(files.withColumn("size_bytes", F.lit(1 << 20))) == 6 * n_cores
