@@ -2,6 +2,7 @@
 
 import errno
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -145,3 +146,11 @@ def test_a_listing_warns_of_what_it_could_not_see(spark, tmp_path, storage):
     storage.fail("list", "/shut", errno.EACCES)
     with pytest.warns(UserWarning, match=r"/shut \(forbidden\)"):
         assert rows_of(list_files(spark, root), "file_name") == [("a",)]
+
+
+def test_copies_make_their_folder_once_and_remove_only_refused_drafts(volume, tmp_path):
+    volume._files = store = Mock(wraps=volume._files)
+    assert [volume.copy(own, f"/new{own}").outcome for own in ("/a", "/b")] == ["copied"] * 2
+    assert (store.create_dir.call_count, store.delete_file.call_count) == (1, 0)
+    assert volume.copy("/a", "/new/c", md5(b"c")).outcome == "source_changed"
+    assert read_tree(tmp_path / "volume/new") == {"/a": b"a", "/b": b"b"}
