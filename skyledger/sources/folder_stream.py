@@ -3,7 +3,8 @@
 A file's time cannot serve as the stream's position, because images keep theirs and arrive years
 late. So the offset is the number of a sweep. In a sweep, each task walks one range of paths and
 compares it with what that range held before. A range that has grown is cut up for the next sweep,
-which spreads even a single crowded folder over many tasks. Only tasks ever list a file.
+which spreads even a single crowded folder over many tasks. The first sweep's ranges come from a
+walk of the tree. Only tasks ever list a file.
 
 What a task finds goes into the stream's journal before any of it is handed on, and the first entry
 for a sweep and range stands. So a sweep that Spark reads again gives the same rows, whatever has
@@ -23,14 +24,24 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from skyledger.functions.paths import path_of
+from skyledger.operators.ordering import number_rows
 from skyledger.schemas import FILE_LISTING
 from skyledger.sources.file_access import Volume, file_system_of
 from skyledger.sources.file_errors import FileProblem
-from skyledger.sources.folder_tree import ANY_NAME, absolute_root, below, described, require_folder
+from skyledger.sources.folder_tree import (
+    ANY_NAME,
+    absolute_root,
+    below,
+    described,
+    require_folder,
+    walk_tree,
+)
 from skyledger.sources.python_sources import offer_source
 from skyledger.sources.storage import qualified
 
@@ -66,6 +77,9 @@ def follow_folder(
         "settle_seconds": settle_seconds,
         "files_per_range": files_per_range,
     }
+    if not _Journal(options["journal"]).last_sweep():
+        files = walk_tree(spark, root, start, names).files
+        options["first_cuts"] = json.dumps(_cuts(files, files_per_range))
     return below(spark.readStream.load(format=FolderSource.name(), **options), root)
 
 
@@ -97,7 +111,7 @@ class PathRange(InputPartition):
 class SweepReader(DataSourceStreamReader):
     def __init__(self, options: Mapping[str, str]):
         self._root, self._start = options["root"], options.get("start", "")
-        self._journal = _Journal(options["journal"])
+        self._journal = _Journal(options["journal"], json.loads(options.get("first_cuts", "[]")))
         self._names = re.compile(options.get("names", ANY_NAME), re.DOTALL)
         self._settle_seconds = float(options.get("settle_seconds", 0))
         self._files_per_range = int(options.get("files_per_range", FILES_PER_RANGE))
@@ -180,7 +194,8 @@ class SweepReader(DataSourceStreamReader):
 class _Journal:
     """For each sweep, a folder with its plan, and one with the outcome of each range."""
 
-    def __init__(self, location: str):
+    def __init__(self, location: str, first_cuts: Sequence[str] = ()):
+        self._first_cuts = first_cuts
         files, folder = file_system_of(location)
         files.create_dir(folder)
         self._files = fs.SubTreeFileSystem(folder, files)
@@ -199,7 +214,7 @@ class _Journal:
         """The sweep's plan, made at first need. A range without files joins the one before it."""
         entry = f"{sweep:08d}/plan"
         if not self._content(entry):
-            planned = []
+            planned = [] if sweep > 1 else [[low, None] for low in ["", *self._first_cuts]]
             for paths in self.ranges(sweep - 1) if sweep > 1 else []:
                 outcome = self.outcome(paths)
                 planned += outcome["ranges"] if outcome else [[paths.low, paths.seen]]
@@ -242,6 +257,16 @@ class _Journal:
             return json.loads(stream.read())
 
 
+def _cuts(files: DataFrame, files_per_range: int) -> list[str]:
+    """The keys at which the second and each later range of a listing begins."""
+    if files.count() <= files_per_range:
+        return []
+    keys = files.select(F.replace(path_of(), F.lit("/"), F.lit("\0")).alias("key"))
+    numbered, position = number_rows(keys, ["key"], "position", 0), F.col("position")
+    firsts = numbered.where((position > 0) & (position % files_per_range == 0))
+    return sorted(key for (key,) in firsts.select("key").collect())
+
+
 def _key(folder: str, name: str) -> str:
     """Sorts paths level by level, so that all below a folder follow it without a gap."""
     return f"{folder}/{name}".replace("/", "\0")

@@ -13,7 +13,7 @@ from skyledger.catalog.checksums import index_checksums
 from skyledger.functions.paths import frame_names
 from skyledger.ingest.filing import ingest_new_arrivals
 from skyledger.sources.archive import Archive
-from skyledger.sources.folder_stream import SweepReader
+from skyledger.sources.folder_stream import SweepReader, follow_folder
 from skyledger.streaming import arrivals, library
 from skyledger.streaming.ingest import ingest_stream
 from skyledger.streaming.watching import watch_landing_folder
@@ -92,6 +92,19 @@ def test_ranges_follow_the_files_and_lose_none(tmp_path, storage):
     assert sweeps.next() == ["/ first.fit", "/inbox/new.fit", "/ü last.fit"]
 
 
+def test_the_first_sweep_is_spread_over_tasks_too(spark, tmp_path):
+    folders = ["", "/a", "/a b", "/a/b", "/inbox", "/inbox", "/é"]
+    paths = [f"/landing{folders[n % 7]}/{n}.fit" for n in range(30)]
+    root = write_tree(tmp_path / "volume", [file(own, b"x") for own in paths])
+    stream = follow_folder(spark, root, "/landing", str(tmp_path / "journal"), files_per_range=5)
+    tasks = []
+    writer = stream.writeStream.foreachBatch(lambda new, _: tasks.extend(new.rdd.glom().collect()))
+    position = str(tmp_path / "position")
+    writer.trigger(availableNow=True).start(checkpointLocation=position).awaitTermination()
+    assert list(map(len, tasks)) == [5] * 6
+    assert sorted(path(row) for rows in tasks for row in rows) == sorted(paths)
+
+
 def test_the_first_of_two_attempts_at_a_task_stands(tmp_path):
     sweeps = Sweeps(tmp_path)
     sweeps.put("/a")
