@@ -2,6 +2,7 @@
 
 import errno
 
+from skyledger.ingest import filing
 from skyledger.ingest.filing import ingest_folder_tree
 from skyledger.ingest.incidents import file_incidents, storage_incidents
 from skyledger.schemas import COPY_LOG, LEDGER
@@ -54,3 +55,16 @@ def test_a_file_is_judged_as_it_was_last_seen(spark):
         ("open", "/flaky", "io_error", 5, False),
         ("open", "/known", "forbidden", None, True),
     ]
+
+
+def test_new_entries_are_stored_once_before_copying(spark, archive_of, work_dir, monkeypatch):
+    data_dir = write_tree(archive_of(), [file("/landing/a.fit", image("a"))])
+    stored, store = [], filing.checkpointed
+
+    def store_and_note(rows):
+        stored.append(set(rows.columns))
+        return store(rows)
+
+    monkeypatch.setattr(filing, "checkpointed", store_and_note)
+    assert rows_of(ingest_folder_tree(spark, data_dir, work_dir), "outcome") == [("copied",)]
+    assert stored.count(set(LEDGER.names)) == 1
